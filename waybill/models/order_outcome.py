@@ -133,24 +133,26 @@ def _creations_with_customer_history(events: DataFrame) -> DataFrame:
 
 
 def _with_facility_activity(orders: DataFrame, events: DataFrame) -> DataFrame:
-    """Add the facility's events, cancellations and stalls in several spans closed before creation."""
-    orders = orders.withColumn("slot", slot_of(closed_until("created_at")))
-    asked = orders.select("facility_id", "slot").distinct()
-    panes = feature_panes(events, breach_from=PROCESSING).withColumn("slot", slot_of("pane_start"))
+    """Add the facility's events, cancellations and stalls in spans that closed before creation."""
+    # An order looks back from the start of its own pane or the one before, so both get a row.
+    slot = slot_of("pane_start")
+    slots = feature_panes(events, breach_from=PROCESSING).withColumn(
+        "slot", F.explode(F.array(slot, slot - 1))
+    )
     in_time = Window.partitionBy("facility_id").orderBy("slot")
     recent = (
-        F.sum(count)
+        F.sum(F.when(F.col("slot") == slot, F.col(count)))
         .over(in_time.rangeBetween(-(timedelta(minutes=minutes) // WINDOW), -1))
         .alias(f"{count}_{minutes}m")
         for minutes in _RECENT_MINUTES
         for count in _RECENT_COUNTS
     )
-    activity = (
-        panes.unionByName(asked, allowMissingColumns=True)
-        .select("facility_id", "slot", "pane_start", *recent)
-        .where(F.isnull("pane_start"))
+    activity = slots.select("facility_id", "slot", *recent).distinct()
+    return (
+        orders.withColumn("slot", slot_of(closed_until("created_at")))
+        .join(activity, ["facility_id", "slot"], "left")
+        .drop("slot")
     )
-    return orders.join(activity, ["facility_id", "slot"], "left").drop("slot", "pane_start")
 
 
 def _inputs() -> dict[str, Column]:

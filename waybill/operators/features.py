@@ -110,36 +110,31 @@ def freshest_features(features: DataFrame) -> DataFrame:
 
 
 def closed_until(time: Column | str) -> Column:
-    """The end of the newest window that has closed by ``time``."""
+    """The end of the newest window closed by ``time``: the start of its pane or the one before."""
     return window_start(shift(time, -WAIT))
 
 
 def attach_features(points: DataFrame, features: DataFrame, time_column: str) -> DataFrame:
     """Give each point the newest row of ``features`` that its facility had closed by then.
 
-    ``features`` has one row per ``facility_id`` and ``window_end``. The search runs over the
-    distinct five-minute slots that the points fall in, never over the points, so the sort for a
-    facility grows with the time span alone. The points then take part in a plain equi-join.
+    ``features`` has one row per ``facility_id`` and window, made from events that include the
+    points. So a point's own event starts a feature row one or two slides after ``closed_until``,
+    and each row is the answer for at most the two slides before its successor. That turns the
+    search into an equi-join, and the points of a facility are never sorted together.
     """
-    columns = [name for name in features.columns if name not in ("key", "facility_id")]
-    points = points.withColumn("_closed_until", closed_until(time_column))
-    questions = points.select("facility_id", "_closed_until").distinct()
-    known = features.select(
-        "facility_id", F.col("window_end").alias("_closed_until"), F.struct(*columns).alias("_row")
-    )
-    so_far = (
-        Window.partitionBy("facility_id")
-        .orderBy("_closed_until", "_is_question")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
+    in_time = Window.partitionBy("facility_id").orderBy("window_end")
+    before_successor = F.array(shift("_next_end", -WINDOW), shift("_next_end", -2 * WINDOW))
     answers = (
-        known.unionByName(questions, allowMissingColumns=True)
-        .withColumn("_is_question", F.isnull("_row"))
-        .withColumn("_row", F.last("_row", ignorenulls=True).over(so_far))
-        .where("_is_question")
-        .select("facility_id", "_closed_until", "_row.*")
+        features.withColumn("_next_end", F.lead("window_end").over(in_time))
+        .withColumn("_closed_until", F.explode(before_successor))
+        .where(F.col("_closed_until") >= F.col("window_end"))
+        .drop("key", "_next_end")
+    )
+    return (
+        points.withColumn("_closed_until", closed_until(time_column))
+        .join(answers, ["facility_id", "_closed_until"], "left")
+        .drop("_closed_until")
     )
-    return points.join(answers, ["facility_id", "_closed_until"], "left").drop("_closed_until")
 
 
 def panes_still_needed(panes: DataFrame, now: Column) -> DataFrame:

@@ -20,6 +20,7 @@ from waybill.schema import (
     DELIVERED,
     DELIVERY_LINE,
     IN_TRANSIT,
+    POSITION,
     PROCESSING,
     RECORD_ID,
 )
@@ -133,40 +134,45 @@ def funnel(events: DataFrame) -> DataFrame:
     """Per day and facility type of creation, the orders that reach each step in the right order.
 
     An order advances whenever it meets the step that it is waiting for. Each chunk of its history
-    is reduced to a small table from the steps reached before it to the steps reached after it, so
+    is reduced to a small table from the steps taken before it to the steps taken after it, so
     chunks are worked out independently and then chained.
     """
-    step = F.array_position(F.lit(list(DELIVERY_LINE)), F.col("order_state")).cast("int") - 1
+    step = F.array_position(F.lit(list(DELIVERY_LINE)), F.col("order_state")) - 1
     steps = events.where(in_state(*DELIVERY_LINE)).select(
         "order_id",
-        "rowtime",
-        step.alias("step"),
-        *RECORD_ID,
-        F.when(in_state(CREATED), F.col("facility_type")).alias("facility_type"),
+        *POSITION,
+        # Steps at the same instant count as taken in turn, whatever their offsets.
+        (F.unix_millis("rowtime") * len(FUNNEL_STEPS) + step).alias("moment"),
+        F.when(in_state(CREATED), in_sequence("facility_type")).alias("creation"),
     )
-    # Steps at the same instant count as taken in turn, whatever their offsets.
-    timeline = Timeline.of(steps, "order_id", ["rowtime", "step", *RECORD_ID])
+    timeline = Timeline.of(steps, "order_id", ["moment", *RECORD_ID])
     chunks = timeline.rows.groupBy(*timeline.chunk_columns).agg(
-        F.sort_array(F.collect_list(F.struct("rowtime", "step")))["step"].alias("steps"),
-        F.min(F.when(F.col("step") == 0, in_sequence("facility_type"))).alias("creation"),
-    )
-    outcomes = F.transform(
-        F.sequence(F.lit(0), F.when(F.col("chunk") == 0, 0).otherwise(len(FUNNEL_STEPS))),
-        lambda before: F.aggregate("steps", before, lambda done, met: done + (met == done).cast("int")),
+        F.sort_array(F.collect_list("moment")).alias("moments"),
+        F.min("creation").alias("creation"),
     )
+    most_before = F.when(F.col("chunk") == 0, 0).otherwise(len(FUNNEL_STEPS))
+    after = F.transform(F.sequence(F.lit(0), most_before), _steps_after_chunk).alias("after")
     orders = chunks.groupBy("order_id").agg(
-        F.sort_array(F.collect_list(F.struct("chunk", outcomes.alias("after")))).alias("chunks"),
+        F.sort_array(F.collect_list(F.struct("chunk", after))).alias("chunks"),
         F.min("creation").alias("creation"),
     )
+    reached = (F.count_if(F.col("taken") > at).alias(name) for at, name in enumerate(FUNNEL_STEPS))
     return (
         orders.where(F.isnotnull("creation"))
-        .withColumn("reached", F.aggregate("chunks.after", F.lit(0), lambda done, after: after[done]))
+        .withColumn("taken", F.aggregate("chunks.after", F.lit(0), lambda n, table: table[n]))
         .groupBy(utc_day("creation.rowtime").alias("created_day"), "creation.facility_type")
-        .agg(*(F.count_if(F.col("reached") > index).alias(name) for index, name in enumerate(FUNNEL_STEPS)))
+        .agg(*reached)
         .withColumn("delivery_rate", F.col("delivered") / F.col("created"))
     )
 
 
+def _steps_after_chunk(steps_before: Column) -> Column:
+    def meet(taken: Column, moment: Column) -> Column:
+        return taken + (F.pmod(moment, F.lit(len(FUNNEL_STEPS))) == taken).cast("int")
+
+    return F.aggregate("moments", steps_before, meet)
+
+
 def open_backlog(events: DataFrame) -> DataFrame:
     """Per facility and five-minute window with a change: orders opened, closed, and still open."""
     orders = events.groupBy("order_id").agg(

@@ -14,6 +14,7 @@ from waybill.functions.times import SECOND, millis_between, slot_of, utc_day
 from waybill.functions.totals import share_of_total
 from waybill.operators.timeline import Timeline, greatest, last
 from waybill.schema import CANCELLED, CREATED, DELIVERED, POSITION, RECORD_ID
+from waybill.session import checkpointed
 
 # An order that has been reporting a stall for this long is overdue.
 STALL_LIMIT = timedelta(minutes=8)
@@ -27,8 +28,8 @@ STATUS_SCHEMA = (
 
 
 def order_histories(events: DataFrame, *columns: Column | str) -> Timeline:
-    """Each order's distinct records in sequence, narrowed to their position and ``columns``."""
-    return Timeline.of(events.select("order_id", *POSITION, *columns), "order_id", POSITION).distinct()
+    """Each order's rows in sequence, narrowed to their position and ``columns``."""
+    return Timeline.of(events.select("order_id", *POSITION, *columns), "order_id", POSITION)
 
 
 def derive_previous_state(events: DataFrame) -> DataFrame:
@@ -38,7 +39,8 @@ def derive_previous_state(events: DataFrame) -> DataFrame:
     """
     placed = events.dropna(subset=["order_id", "order_state"])
     histories = order_histories(placed, "order_state", "previous_state")
-    return histories.with_earlier(derived_previous_state=last(F.col("order_state"))).rows.select(
+    records = histories.with_earlier(derived_previous_state=last(F.col("order_state"))).distinct()
+    return records.rows.select(
         *RECORD_ID,
         "order_id",
         "rowtime",
@@ -50,8 +52,8 @@ def derive_previous_state(events: DataFrame) -> DataFrame:
 
 
 def order_outcomes(events: DataFrame) -> DataFrame:
-    """One row per order with its fate: sla_breach, cancel, complete or open, whichever comes first."""
-    records = order_histories(events, "order_state", is_stall().alias("stalled")).rows
+    """One row per order with the first fate that applies: sla_breach, cancel, complete or open."""
+    records = order_histories(events, "order_state", is_stall().alias("stalled")).distinct().rows
     return records.groupBy("order_id").agg(
         F.when(F.bool_or("stalled"), "sla_breach")
         .when(F.bool_or(in_state(CANCELLED)), "cancel")
@@ -71,6 +73,7 @@ def stall_episodes(events: DataFrame, overdue_after: timedelta = STALL_LIMIT) ->
     stalls = (
         order_histories(events, "facility_id", is_stall().alias("stalled"))
         .with_earlier(was_stalled=last(F.col("stalled")))
+        .distinct()
         .with_run_number("episode", starts)
         .rows.where("stalled")
     )
@@ -88,25 +91,35 @@ def stall_episodes(events: DataFrame, overdue_after: timedelta = STALL_LIMIT) ->
 
 
 def inconsistent_orders(events: DataFrame) -> DataFrame:
-    """The orders whose records point to a shared id, to lost events, or to events after the end."""
-    details = {"customer_count": "customer_id", "facility_count": "facility_id", "value_count": "order_value"}
-    records = (
-        order_histories(events, "order_state", *details.values())
-        .with_earlier(had_ended=greatest(is_terminal()))
-        .rows
-    )
-    # Most orders have a single variant, which leaves little for the distinct counts to do.
-    variants = records.groupBy("order_id", *details.values()).agg(
+    """The orders whose records point to a shared id, to lost events or to events after the end."""
+    details = {
+        "customer_count": "customer_id",
+        "facility_count": "facility_id",
+        "value_count": "order_value",
+    }
+    histories = order_histories(events, "order_state", *details.values())
+    records = histories.with_earlier(had_ended=greatest(is_terminal())).distinct().rows
+    variants = records.groupBy(*histories.chunk_columns, *details.values()).agg(
         F.bool_or(in_state(CREATED)).alias("created"),
         F.bool_or(in_state(DELIVERED)).alias("delivered"),
         F.bool_or(in_state(CANCELLED)).alias("cancelled"),
         F.count_if("had_ended").alias("after_end"),
     )
-    orders = variants.groupBy("order_id").agg(
-        *(F.count_distinct(column).alias(name) for name, column in details.items()),
-        (~F.bool_or("created")).alias("missing_creation"),
-        (F.bool_or("delivered") & F.bool_or("cancelled")).alias("both_endings"),
-        F.sum("after_end").alias("events_after_end"),
+    # Most orders come down to one faultless variant, and need not be shuffled to be counted.
+    is_whole_order = ~F.col("is_heavy") & (F.col("variants") == 1)
+    is_faultless = (
+        F.col("created") & ~(F.col("delivered") & F.col("cancelled")) & (F.col("after_end") == 0)
+    )
+    orders = (
+        variants.withColumn("variants", F.count("*").over(histories.whole_chunk()))
+        .where(~(is_whole_order & is_faultless))
+        .groupBy("order_id")
+        .agg(
+            *(F.count_distinct(column).alias(name) for name, column in details.items()),
+            (~F.bool_or("created")).alias("missing_creation"),
+            (F.bool_or("delivered") & F.bool_or("cancelled")).alias("both_endings"),
+            F.sum("after_end").alias("events_after_end"),
+        )
     )
     return orders.where(
         (F.greatest(*details) > 1)
@@ -122,14 +135,16 @@ def path_variants(events: DataFrame) -> DataFrame:
     Repeats are dropped and each chunk is joined into text first, so all that ever comes together
     for one order is its path itself.
     """
-    histories = order_histories(events, "order_state").with_earlier(before=last(F.col("order_state")))
+    histories = order_histories(events, "order_state")
+    rows = histories.with_earlier(before=last(F.col("order_state"))).rows
     change = F.when(~F.equal_null("order_state", "before"), in_sequence("order_state"))
-    pieces = histories.rows.groupBy(*histories.chunk_columns).agg(
+    pieces = rows.groupBy(*histories.chunk_columns).agg(
         F.sort_array(F.collect_list(change))["order_state"].alias("states"),
         F.min("rowtime").alias("first"),
         F.max("rowtime").alias("last"),
     )
-    piece = F.when(F.size("states") > 0, F.struct("chunk", F.array_join("states", ">").alias("text")))
+    text = F.array_join("states", ">").alias("text")
+    piece = F.when(F.size("states") > 0, F.struct("chunk", text))
     orders = pieces.groupBy("order_id").agg(
         F.array_join(F.sort_array(F.collect_list(piece))["text"], ">").alias("state_path"),
         millis_between(F.min("first"), F.max("last")).alias("span_ms"),
@@ -137,6 +152,7 @@ def path_variants(events: DataFrame) -> DataFrame:
     paths = orders.groupBy("state_path").agg(
         F.count("*").alias("order_count"), F.avg("span_ms").alias("avg_span_ms")
     )
+    paths = checkpointed(paths)
     share = share_of_total(paths, "order_count").alias("order_share")
     return paths.select("state_path", "order_count", share, "avg_span_ms")
 

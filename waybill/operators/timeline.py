@@ -65,8 +65,9 @@ def total(value: Column) -> Running:
 class Timeline:
     """The rows of each ``key`` in ``order``, with heavy keys cut into chunks.
 
-    ``rows`` has the input's columns and two more. ``chunk`` rises along a key's rows, and no chunk
-    is too large for a task. ``copies`` is the number of input rows that the row stands for.
+    Beside the input's columns, ``rows`` has three more. ``is_heavy`` says whether the key was cut.
+    ``chunk`` rises from 0 along the rows of such a key. ``copies`` is the number of input rows that
+    the row stands for.
     """
 
     rows: DataFrame
@@ -83,67 +84,77 @@ class Timeline:
         order = tuple(order)
         cuts = _draw_cuts(rows, key, order)
         if cuts is None:
-            return cls(rows.withColumns({"copies": F.lit(1), "chunk": F.lit(0)}), key, order, False)
+            whole = {"is_heavy": F.lit(False), "chunk": F.lit(0), "copies": F.lit(1)}
+            return cls(rows.withColumns(whole), key, order, is_cut=False)
         distinct_cuts = cuts.group_by(cuts.column_names).aggregate([])
-        if distinct_cuts.num_rows < cuts.num_rows:
-            # A row that was drawn twice has very many copies, and no cut can fall between them.
+        if cuts.num_rows - distinct_cuts.num_rows >= _CHUNKS_PER_HEAVY_KEY // 2:
+            # Rows that were drawn again and again have very many copies, which no cut can part.
             rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
         else:
             rows = rows.withColumn("copies", F.lit(1))
-        return cls(_with_chunk(rows, key, order, distinct_cuts), key, order, True)
+        return cls(_with_chunk(rows, key, order, distinct_cuts), key, order, is_cut=True)
 
     @property
-    def chunk_columns(self) -> tuple[str, ...]:
+    def chunk_columns(self) -> list[str]:
         """The columns to group by in order to get groups of bounded size."""
-        return (self.key, "chunk")
-
-    def distinct(self) -> "Timeline":
-        """Keep one of each set of copies. This shares the shuffle and sort of what follows."""
-        place = F.struct(*self.order)
-        is_copy = F.lag(place).over(self._in_chunk()).eqNullSafe(place)
-        marked = self.rows.withColumn("_is_copy", is_copy)
-        return replace(self, rows=marked.where(~F.col("_is_copy")).drop("_is_copy", "copies"))
+        return [self.key, "is_heavy", "chunk"]
 
     def with_earlier(self, **aggregates: Running) -> "Timeline":
         """Add one column per aggregate, taken over the rows of the key that come before the row."""
         before = self._in_chunk().rowsBetween(Window.unboundedPreceding, -1)
-        rows = self.rows.withColumns(
-            {name: each.over_rows(each.value).over(before) for name, each in aggregates.items()}
-        )
+        local = {name: each.over_rows(each.value).over(before) for name, each in aggregates.items()}
+        # Marking copies here lets a following ``distinct`` share the pass; unused, it is pruned.
+        rows = self.rows.withColumns({**local, "_is_copy": self._is_copy()})
         carried = dict.fromkeys(aggregates, F.lit(None))
         if self.is_cut:
-            rows = rows.join(F.broadcast(self._carries(aggregates)), [*self.chunk_columns], "left")
+            rows = rows.join(F.broadcast(self._carries(aggregates)), self.chunk_columns, "left")
             carried = {name: F.col("_carry")[name] for name in aggregates}
         rows = rows.withColumns(
             {name: each.combine(carried[name], F.col(name)) for name, each in aggregates.items()}
         )
         return replace(self, rows=rows.drop("_carry"))
 
+    def distinct(self) -> "Timeline":
+        """Keep the first of each set of copies, without a shuffle or sort of its own.
+
+        Copies do not affect ``last`` and ``greatest``, which are cheapest before this step.
+        """
+        is_copy = F.col("_is_copy") if "_is_copy" in self.rows.columns else self._is_copy()
+        marked = self.rows.withColumn("_is_copy", is_copy)
+        return replace(self, rows=marked.where(~F.col("_is_copy")).drop("_is_copy", "copies"))
+
     def with_run_number(self, name: str, starts: Column) -> "Timeline":
         """Number a key's runs from 1; a run begins at each row for which ``starts`` is true."""
         starts = F.coalesce(starts, F.lit(False))
         counted = self.with_earlier(**{name: total(starts)}).rows
         return replace(self, rows=counted.withColumn(name, F.col(name) + starts.cast("int")))
 
+    def whole_chunk(self) -> WindowSpec:
+        """The window of all rows in a row's chunk."""
+        return Window.partitionBy(self.chunk_columns if self.is_cut else [self.key])
+
     def _in_chunk(self) -> WindowSpec:
-        partition = self.chunk_columns if self.is_cut else (self.key,)
-        return Window.partitionBy(*partition).orderBy(*self.order)
+        return self.whole_chunk().orderBy(*self.order)
+
+    def _is_copy(self) -> Column:
+        place = F.struct(*self.order)
+        return F.lag(place).over(self._in_chunk()).eqNullSafe(place)
 
     def _carries(self, aggregates: dict[str, Running]) -> DataFrame:
-        """What precedes each chunk of a heavy key: at most MAX_CUTS + MAX_HEAVY_KEYS rows."""
+        """What precedes each chunk of a heavy key: at most MAX_CUTS + MAX_HEAVY_KEYS rows.
+
+        ``is_heavy`` is among the columns that partition the windows, so the filter on it sinks
+        below them, and the rows of light keys are not worked through a second time.
+        """
         place = F.struct(*self.order)
-        chunks = (
-            self.rows.where("_is_heavy")
-            .groupBy(*self.chunk_columns)
-            .agg(*(each.over_chunk(each.value, place).alias(name) for name, each in aggregates.items()))
-        )
-        before = (
-            Window.partitionBy(self.key).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-        )
-        carry = (
-            each.over_rows(F.col(name)).over(before).alias(name) for name, each in aggregates.items()
-        )
-        return chunks.select(*self.chunk_columns, F.struct(*carry).alias("_carry"))
+        in_turn = Window.partitionBy(self.key).orderBy("chunk")
+        before = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+        totals, carries = [], []
+        for name, each in aggregates.items():
+            totals.append(each.over_chunk(each.value, place).alias(name))
+            carries.append(each.over_rows(F.col(name)).over(before).alias(name))
+        chunks = self.rows.where("is_heavy").groupBy(*self.chunk_columns).agg(*totals)
+        return chunks.select(*self.chunk_columns, F.struct(*carries).alias("_carry"))
 
 
 def colocate(rows: DataFrame, key: str) -> DataFrame:
@@ -205,13 +216,13 @@ def _with_chunk(rows: DataFrame, key: str, order: tuple[str, ...], cuts: pa.Tabl
     rows = (
         rows.withColumn("_key_hash", F.xxhash64(key))
         .join(F.broadcast(cuts_by_key), "_key_hash", "left")
-        .withColumns({"_is_heavy": F.isnotnull("_cuts"), "_reached": F.lit(0)})
+        .withColumns({"is_heavy": F.isnotnull("_cuts"), "_place": place, "_reached": F.lit(0)})
     )
     for bit in reversed(range(cuts.num_rows.bit_length())):
         further = F.col("_reached") + 2**bit
-        gets_there = F.get("_cuts", further - 1) <= place
+        gets_there = F.get("_cuts", further - 1) <= F.col("_place")
         rows = rows.withColumn("_reached", F.when(gets_there, further).otherwise(F.col("_reached")))
     # The optimizer inlines the definition of a join key, which here would triple with every step.
     # It does not look behind a generator.
     chunk = F.explode(F.array("_reached"))
-    return rows.withColumn("chunk", chunk).drop("_key_hash", "_cuts", "_reached")
+    return rows.withColumn("chunk", chunk).drop("_key_hash", "_cuts", "_place", "_reached")

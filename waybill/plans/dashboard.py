@@ -6,7 +6,7 @@ from waybill.operators import breaches, dashboard
 from waybill.operators.enrich import enrich
 from waybill.plans._sql import MEASURES, METRICS, STALL, WITH_EVENTS
 from waybill.plans.metrics import facility_metrics
-from waybill.sinks.folders import new_run_folder
+from waybill.session import new_run_folder
 from waybill.sinks.tables import save
 from waybill.sources.tables import read_events, read_table, stream_events
 from waybill.streaming.runtime import finish

@@ -7,7 +7,7 @@ from waybill.operators import facilities
 from waybill.operators.enrich import enrich
 from waybill.plans._sql import EVENT_FIELDS, EVENT_FIELDS_V1, SEQUENCE, TERMINAL, WITH_EVENTS
 from waybill.schema import FACILITY, RECORD_ID
-from waybill.sinks.folders import new_run_folder
+from waybill.session import new_run_folder
 from waybill.sources.tables import read_events, read_table, stream_events
 from waybill.streaming import core, routing
 from waybill.streaming.orders import EventDeduplicator

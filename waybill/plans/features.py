@@ -10,7 +10,7 @@ from waybill.operators.fulfillment import first_records
 from waybill.plans import _sql
 from waybill.plans._sql import CLOSED, WITH_EVENTS
 from waybill.schema import CREATED, FEATURE_SCHEMA, PROCESSING
-from waybill.sinks.folders import new_run_folder
+from waybill.session import new_run_folder
 from waybill.sinks.layout import read_days, replace_days
 from waybill.sources.tables import read_events, stream_events
 from waybill.streaming import core

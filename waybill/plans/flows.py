@@ -12,7 +12,7 @@ from waybill.operators.validation import queue_depth
 from waybill.plans import _sql
 from waybill.plans._sql import CLOSED, METRICS, WITH_EVENTS
 from waybill.schema import FACILITY, FEATURE_SCHEMA, METRIC_SCHEMA, RECORD_ID
-from waybill.sinks.folders import new_run_folder
+from waybill.session import new_run_folder
 from waybill.sinks.layout import EVENT_BUCKETS, WINDOW_BUCKETS, read_bucketed, write_bucketed
 from waybill.sources.tables import read_events, read_table, stream_events, stream_table
 from waybill.sources.topics import FolderTopic

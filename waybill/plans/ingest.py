@@ -9,7 +9,7 @@ from waybill.operators.payloads import parse_payloads
 from waybill.operators.validation import check_events
 from waybill.plans._sql import EVENT_FIELDS_V1
 from waybill.schema import EVENT_COLUMNS, EVENT_FIELDS, PAYLOAD_SCHEMA, RECORD_ID, ddl
-from waybill.sinks.folders import new_run_folder
+from waybill.session import new_run_folder
 from waybill.sinks.layout import (
     EVENT_BUCKETS,
     read_bucketed,

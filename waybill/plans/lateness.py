@@ -11,7 +11,7 @@ from waybill.operators.enrich import enrich, gate
 from waybill.operators.metrics import facility_metrics, with_business_time
 from waybill.plans._sql import CLOSED, MEASURES, WITH_EVENTS
 from waybill.schema import RECORD_ID
-from waybill.sinks.folders import new_run_folder
+from waybill.session import new_run_folder
 from waybill.sources.tables import read_events, stream_events
 from waybill.streaming import core
 from waybill.streaming.late_events import ArrivalOrderMetrics, BusinessTimeMetrics, CorrectedMetrics

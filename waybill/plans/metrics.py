@@ -9,7 +9,7 @@ from waybill.operators import metrics
 from waybill.operators.enrich import enrich, enriched_schema
 from waybill.plans._sql import CLOSED, METRICS, WITH_EVENTS, with_events
 from waybill.schema import METRIC_SCHEMA
-from waybill.sinks.folders import new_run_folder
+from waybill.session import new_run_folder
 from waybill.sinks.layout import read_bucketed, read_days, replace_days
 from waybill.sources.tables import read_events, stream_events, stream_files, stream_table
 from waybill.streaming import core

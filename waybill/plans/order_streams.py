@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.operators.enrich import gate
 from waybill.plans._sql import SEQUENCE, STALL, TERMINAL, WITH_EVENTS
-from waybill.sinks.folders import new_run_folder
+from waybill.session import new_run_folder
 from waybill.sources.tables import stream_events
 from waybill.streaming import orders
 from waybill.streaming.runtime import finish

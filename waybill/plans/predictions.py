@@ -15,7 +15,7 @@ from waybill.models.order_outcome import RISKS, OrderOutcomeModel, outcome_examp
 from waybill.models.training import report
 from waybill.models.volume_forecast import VolumeForecast, forecast_errors, hourly_volume
 from waybill.operators.enrich import gate
-from waybill.sinks.folders import new_run_folder
+from waybill.session import new_run_folder
 from waybill.sinks.tables import cached, save
 from waybill.sources.tables import read_events, stream_events
 from waybill.streaming.runtime import append_stream, finish

@@ -1,8 +1,10 @@
-"""A Spark session for callers that do not bring their own."""
+"""The Spark session, and the shared folder in which jobs keep what must outlive an executor."""
 
+import tempfile
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -10,6 +12,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python line of every column expression slows down each micro-batch's planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -19,3 +23,27 @@ def build_session(
     """Get or create a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("waybill").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        shared = tempfile.mkdtemp(prefix="waybill-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared)
+    return shared.rstrip("/")
+
+
+def new_run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh path in the shared folder, for one run of ``job``."""
+    return f"{shared_folder(spark)}/waybill/{job}-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, for a plan that goes on to use them twice."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

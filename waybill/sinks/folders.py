@@ -1,27 +1,10 @@
 """Folders on whichever file system the cluster uses."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def new_run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh path for one run of ``job``, under the shared folder in ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark).rstrip('/')}/waybill/{job}-{uuid.uuid4().hex}"
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if shared:
-        return shared
-    if context.master.split("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="waybill-"))
-    return context.getCheckpointDir()
-
-
 class Folder:
     """A path, with the few file operations that DataFrame writers do not offer."""
 

@@ -15,7 +15,8 @@ from waybill.functions.events import capped_business_time
 from waybill.functions.times import WAIT, WINDOW, millis, shift
 from waybill.operators import lateness, metrics
 from waybill.schema import FACILITY, FACILITY_SCHEMA, METRIC_SCHEMA, POSITION
-from waybill.sinks.folders import Folder, new_run_folder
+from waybill.session import new_run_folder
+from waybill.sinks.folders import Folder
 from waybill.sinks.layout import EVENT_BUCKETS
 from waybill.sinks.tables import AppendTable, MergeTable, SnapshotTable, cached
 from waybill.streaming.core import append_keyed, read_metrics

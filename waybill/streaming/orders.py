@@ -39,7 +39,7 @@ class PreviousStates(Tracker):
         return events.select("order_id", "order_state", *POSITION).dropna()
 
     def advance(self, batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
-        rows = _after_memory(batch.records, batch.remembered)
+        rows = _after_memory(batch)
         open_state = F.when(~is_terminal(), F.col("order_state")).alias("open_state")
         sequenced = _with_record_before(rows, open_state).rows
         output = sequenced.where("is_new").withColumn(
@@ -79,7 +79,7 @@ class Completions(Tracker):
         )
 
     def advance(self, batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
-        rows = _after_memory(batch.records, batch.remembered)
+        rows = _after_memory(batch)
         starts_run = ~_follows_in_time() | F.col("before.has_ended")
         runs = batch.cache(
             _with_record_before(rows, F.isnotnull("ending").alias("has_ended"))
@@ -122,36 +122,32 @@ class StuckOrderAlerts(Tracker):
     def advance(self, batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
         stalled = F.col("stalls") > 0
         starts_episode = stalled & ~(_follows_in_time() & F.col("before.stalled"))
-        # An episode is known by the number of stalls that its order had reported before it.
-        episode = F.struct("earlier_stalls", F.coalesce("stalled_since", "rowtime").alias("since"))
-        beginning = F.when(starts_episode, episode)
+        since = F.coalesce("stalled_since", "rowtime").alias("since")
+        beginning = F.when(starts_episode, in_sequence(since))
         rows = (
-            _with_record_before(
-                _after_memory(batch.records, batch.remembered),
-                stalled.alias("stalled"),
-                earlier_stalls=total(F.col("stalls")),
-            )
-            .with_earlier(episode=last(beginning))
+            _with_record_before(_after_memory(batch), stalled.alias("stalled"))
+            .with_earlier(episode=last(beginning), earlier_stalls=total(F.col("stalls")))
             .rows.withColumn("episode", F.coalesce(beginning, "episode"))
         )
         is_overdue = stalled & (F.col("rowtime") >= shift("episode.since", self._limit))
-        so_far = F.col("earlier_stalls") + F.col("stalls") - F.col("episode.earlier_stalls")
         # A remembered episode that is overdue sorts first, and so keeps a second alert away.
-        alert = F.struct("is_new", *POSITION, "facility_id", so_far.alias("stall_events"))
+        alert = F.struct("is_new", *POSITION, "facility_id", "earlier_stalls")
         episodes = batch.cache(
             rows.where(F.isnotnull("episode"))
             .groupBy("order_id", "episode")
             .agg(
                 F.min(F.when(is_overdue, alert)).alias("alert"),
+                F.min("earlier_stalls").alias("stalls_before_episode"),
                 F.max("rowtime").alias("rowtime"),
                 F.sum("stalls").alias("stalls"),
                 F.bool_and(stalled).alias("goes_on"),
             )
             .withColumn("stalled_since", F.col("episode.since"))
         )
+        stall_events = F.col("alert.earlier_stalls") - F.col("stalls_before_episode") + 1
         output = (
             episodes.where("alert.is_new")
-            .select("order_id", "stalled_since", "alert.*")
+            .select("order_id", "stalled_since", "alert.*", stall_events.alias("stall_events"))
             .withColumnRenamed("rowtime", "alert_at")
         )
         return output, episodes.where(F.col("goes_on") & batch.is_within("rowtime", ORDER_TIMEOUT))
@@ -203,18 +199,19 @@ def start_silent_order_alerts(
     return append_stream(alerts, path, every=every)
 
 
-def _after_memory(records: DataFrame, remembered: DataFrame) -> DataFrame:
+def _after_memory(batch: MicroBatch) -> DataFrame:
     """The new records, and before them one row for each remembered order."""
-    stand_ins = remembered.withColumns(
+    stand_ins = batch.remembered.withColumns(
         {"is_new": F.lit(False), "source_partition": F.lit(-1), "source_offset": F.lit(-1)}
     )
-    return records.withColumn("is_new", F.lit(True)).unionByName(stand_ins, allowMissingColumns=True)
+    records = batch.records.withColumn("is_new", F.lit(True))
+    return records.unionByName(stand_ins, allowMissingColumns=True)
 
 
-def _with_record_before(rows: DataFrame, fact: Column, **aggregates) -> Timeline:
-    """Sequence each order's rows and add ``before``: the ``rowtime`` and ``fact`` of the last one."""
-    histories = Timeline.of(rows, "order_id", ["is_new", *POSITION]).distinct()
-    return histories.with_earlier(before=last(F.struct("rowtime", fact)), **aggregates)
+def _with_record_before(rows: DataFrame, fact: Column) -> Timeline:
+    """Each order's distinct rows with ``before``, the ``rowtime`` and ``fact`` of the last one."""
+    histories = Timeline.of(rows, "order_id", ["is_new", *POSITION])
+    return histories.with_earlier(before=last(F.struct("rowtime", fact))).distinct()
 
 
 def _follows_in_time() -> Column:
