@@ -1,4 +1,4 @@
-"""Comparing a query's result with its SQL, whatever the order of the rows."""
+"""Reading results, and comparing them whatever the order of their rows."""
 
 from pathlib import Path
 
@@ -21,6 +21,17 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def records(rows: DataFrame) -> list[dict]:
+    """The rows as dictionaries whose times are UTC instants."""
+    return rows.toArrow().to_pylist()
+
+
+def values(rows: DataFrame, *columns: str, by: str | list[str] | None = None) -> list:
+    """The ``columns`` of each row as a tuple, or bare if there is one; sorted by them or ``by``."""
+    found = [tuple(row.values()) for row in records(rows.sort(by or list(columns)).select(*columns))]
+    return found if len(columns) > 1 else [value for (value,) in found]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Names, types and rows agree. Doubles may differ as far as the order of a sum makes them."""
     actual, expected = _sorted(actual), _sorted(expected)

@@ -20,6 +20,6 @@ def sum_if(condition: Column, count: str) -> Column:
 
 
 def percentiles_ms(duration: Column | str, percents: Sequence[int]) -> list[Column]:
-    """Columns such as ``p99_ms``, all from one mergeable sketch that is off by at most 0.1% in rank."""
+    """Columns such as ``p99_ms``, from one mergeable sketch that is at most 0.1% off in rank."""
     estimates = F.percentile_approx(duration, [percent / 100 for percent in percents], 2_000)
     return [estimates[index].alias(f"p{percent}_ms") for index, percent in enumerate(percents)]

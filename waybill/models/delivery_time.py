@@ -1,7 +1,7 @@
 """Predicting, at an order's creation, the minutes until it is delivered.
 
 Facility, tier, order size and current load stretch a delivery by factors, so the model is a ridge
-regression on the logarithm of the minutes. It is solved from sums taken in one pass over the orders.
+regression on the logarithm of the minutes. It is solved from sums taken in a single pass.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.times import MINUTE, millis, millis_between
-from waybill.models.training import ORDER_DETAILS, fit, order_inputs, rolling_inputs
+from waybill.models.training import ORDER_DETAILS, clamped, fit, order_inputs, rolling_inputs
 from waybill.operators.features import attach_features, rolling_features
 from waybill.operators.fulfillment import creations_with_delivery
 
@@ -27,10 +27,12 @@ _LEAST_MINUTES, _MOST_MINUTES = 0.01, 525_600.0
 
 def delivery_examples(events: DataFrame) -> DataFrame:
     """Per order: its details and facility features at creation, and ``actual_minutes`` if known."""
-    orders = creations_with_delivery(events, *ORDER_DETAILS).withColumnRenamed("rowtime", "created_at")
-    minutes = millis_between("created_at", "delivered_at") / millis(MINUTE)
-    features = rolling_features(events, group=["facility_id"])
-    return attach_features(orders.withColumn("actual_minutes", minutes), features, "created_at")
+    orders = (
+        creations_with_delivery(events, *ORDER_DETAILS)
+        .withColumnRenamed("rowtime", "created_at")
+        .withColumn("actual_minutes", millis_between("created_at", "delivered_at") / millis(MINUTE))
+    )
+    return attach_features(orders, rolling_features(events, ["facility_id"]), "created_at")
 
 
 @dataclass(frozen=True)
@@ -42,10 +44,12 @@ class DeliveryTimeModel:
     @classmethod
     def train(cls, examples: DataFrame, cut: datetime) -> "DeliveryTimeModel":
         """Learn from those of ``delivery_examples`` that were delivered before ``cut``."""
-        known = examples.where(F.col("delivered_at") < cut).withColumn("label", F.log("actual_minutes"))
+        known = _delivered_before(examples, cut).withColumn("label", F.log("actual_minutes"))
         inputs = _inputs()
         stages = [
-            FeatureHasher(inputCols=["facility_id"], outputCol="facility", numFeatures=_FACILITY_EFFECTS),
+            FeatureHasher(
+                inputCols=["facility_id"], outputCol="facility", numFeatures=_FACILITY_EFFECTS
+            ),
             VectorAssembler(inputCols=[*inputs, "facility"], outputCol="features"),
             LinearRegression(solver="normal", regParam=0.005, weightCol="weight"),
         ]
@@ -62,21 +66,30 @@ class DeliveryTimeModel:
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add ``predicted_minutes`` to rows with an order's details and rolling features."""
-        minutes = F.least(F.greatest(F.exp("prediction"), F.lit(_LEAST_MINUTES)), F.lit(_MOST_MINUTES))
+        minutes = clamped(F.exp("prediction"), _LEAST_MINUTES, _MOST_MINUTES)
         scored = self.stages.transform(orders.withColumns(_inputs()))
         return scored.select(*orders.columns, minutes.alias("predicted_minutes"))
 
-    def evaluate(self, examples: DataFrame, cut: datetime) -> dict[str, float | None]:
-        """The mean absolute error on orders from ``cut`` on, beside that of the earlier median."""
-        earlier = examples.where(F.col("delivered_at") < cut)
-        median = earlier.agg(F.percentile_approx("actual_minutes", 0.5)).first()[0]
-        actual = F.col("actual_minutes")
-        errors = self.predict(examples.where(F.col("created_at") >= cut)).agg(
-            F.count(actual).alias("orders"),
-            F.avg(F.abs(actual - F.col("predicted_minutes"))).alias("mean_absolute_error"),
-            F.avg(F.abs(actual - F.lit(median))).alias("baseline_mean_absolute_error"),
-        )
-        return errors.first().asDict()
+
+def delivery_errors(predicted: DataFrame, baseline: float | None) -> dict[str, float | None]:
+    """The mean absolute error of ``predicted`` orders, beside that of always saying ``baseline``."""
+    actual = F.col("actual_minutes")
+    errors = predicted.agg(
+        F.count(actual).alias("orders"),
+        F.avg(F.abs(actual - F.col("predicted_minutes"))).alias("mean_absolute_error"),
+        F.avg(F.abs(actual - F.lit(baseline))).alias("baseline_mean_absolute_error"),
+    )
+    return errors.first().asDict()
+
+
+def median_minutes(examples: DataFrame, cut: datetime) -> float | None:
+    """The median delivery time of the orders delivered before ``cut``: the baseline to beat."""
+    median = F.percentile_approx("actual_minutes", 0.5)
+    return _delivered_before(examples, cut).agg(median).first()[0]
+
+
+def _delivered_before(examples: DataFrame, cut: datetime) -> DataFrame:
+    return examples.where(F.col("delivered_at") < cut)
 
 
 def _inputs() -> dict[str, Column]:

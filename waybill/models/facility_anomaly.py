@@ -52,7 +52,7 @@ class FacilityAnomalyModel:
     def train(
         cls, features: DataFrame, path: str, flagged_share: float = 0.01
     ) -> "FacilityAnomalyModel":
-        """Learn from ``watched_features`` so as to flag ``flagged_share`` of them; save to ``path``."""
+        """Learn from ``watched_features`` to flag ``flagged_share`` of them; save to ``path``."""
         profiles = save(_profiles(features), f"{path}/profiles")
         averages = (F.zeroifnull(F.sum(name) / F.sum("windows")).alias(name) for name in _SUMS)
         model = cls(profiles, profiles.agg(*averages).first().asDict(), threshold=None)
@@ -149,7 +149,8 @@ def _cancellation_surprise() -> Column:
     """The root of the binomial deviance, where the rate is above the usual one."""
     rate = F.col("rolling_cancel_rate")
     usual = (F.col("normal.cancellations") + 0.5) / (F.col("normal.events") + 1)
-    divergence = rate * F.log(rate / usual) + F.zeroifnull((1 - rate) * F.log((1 - rate) / (1 - usual)))
+    of_the_rest = F.zeroifnull((1 - rate) * F.log((1 - rate) / (1 - usual)))
+    divergence = rate * F.log(rate / usual) + of_the_rest
     return F.when(rate > usual, F.sqrt(2 * F.col("rolling_order_volume") * F.abs(divergence)))
 
 

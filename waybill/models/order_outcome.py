@@ -33,7 +33,8 @@ _RISK_STEPS = 100_000
 
 def outcome_examples(events: DataFrame) -> DataFrame:
     """Per order: what was known at ``created_at``, and when it was first cancelled or stalled."""
-    outcomes = events.where(in_state(CANCELLED) | is_stall()).select("order_id", "order_state", "rowtime")
+    setbacks = events.where(in_state(CANCELLED) | is_stall())
+    outcomes = setbacks.select("order_id", "order_state", "rowtime")
     orders = (
         _creations_with_customer_history(events)
         .unionByName(outcomes, allowMissingColumns=True)
@@ -89,22 +90,14 @@ class OrderOutcomeModel:
             rows = model.transform(rows).select(*rows.columns, chance)
         return rows.select(*examples.columns, *RISKS)
 
-    def evaluate(self, examples: DataFrame, cut: datetime) -> dict[str, float | None]:
-        """The area under the ROC curve of each risk, on the orders from ``cut`` on."""
-        scored = self.predict(examples.where(F.col("created_at") >= cut))
-        return {
-            f"{risk}_auc": area_under_curve(scored, risk, F.isnotnull(came_true_at))
-            for risk, came_true_at in RISKS.items()
-        }
 
-
-def area_under_curve(scored: DataFrame, risk: str, came_true: Column) -> float | None:
+def area_under_curve(scored: DataFrame, risk: str, came_true: str) -> float | None:
     """The chance that a case that came true has a higher ``risk`` than one that did not.
 
     It is taken from a histogram of the risk in steps of 0.00001, and is None if a class is missing.
     """
     steps = scored.groupBy(F.floor(F.col(risk) * _RISK_STEPS)).agg(
-        F.count_if(came_true), F.count_if(~came_true)
+        F.count_if(came_true), F.count_if(~F.col(came_true))
     )
     wins = positives = negatives = 0
     for _, true_here, false_here in sorted(steps.collect()):
@@ -117,11 +110,12 @@ def area_under_curve(scored: DataFrame, risk: str, came_true: Column) -> float |
 def _creations_with_customer_history(events: DataFrame) -> DataFrame:
     """Creation records with how many orders their customer had placed and cancelled before."""
     customer = F.coalesce("customer_id", F.lit("")).alias("customer")
+    record = (customer, *POSITION, "order_state")
     creations = events.where(in_state(CREATED)).select(
-        customer, *POSITION, "order_state", F.lit(False).alias("is_history"), "order_id", *ORDER_DETAILS
+        *record, F.lit(False).alias("is_history"), "order_id", *ORDER_DETAILS
     )
     history = events.where(in_state(CREATED, CANCELLED) & (F.col("customer_id") != "")).select(
-        customer, *POSITION, "order_state", F.lit(True).alias("is_history")
+        *record, F.lit(True).alias("is_history")
     )
     # A creation sorts before the history of its own instant, and so sees only what is earlier.
     rows = creations.unionByName(history, allowMissingColumns=True)

@@ -1,16 +1,13 @@
-"""What the models share: fitting from column expressions, and reporting how well they did."""
+"""What the models share: their numeric inputs, and fitting on whatever history there is."""
 
-import json
-import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.events import is_high_value, tier
 from waybill.schema import FACILITY_TYPES, PRIORITY_TIERS
-from waybill.sinks.folders import Folder
 
 ORDER_DETAILS = ("facility_id", "facility_type", "priority_tier", "item_count", "order_value")
 
@@ -18,8 +15,6 @@ _PRIOR_WEIGHT = 0.01
 _TYPICAL_ITEMS, _MANY_ITEMS = 4, 20
 _TYPICAL_VALUE, _BULK_VALUE = 100.0, 5_000.0
 
-log = logging.getLogger(__name__)
-
 
 def order_inputs() -> dict[str, Column]:
     """Numeric inputs from ORDER_DETAILS. Each is finite and bounded, however odd the order is."""
@@ -46,7 +41,12 @@ def rolling_inputs() -> dict[str, Column]:
 
 def bounded(column: str, typical: float, most: float) -> Column:
     """``column`` kept between 0 and ``most``, and ``typical`` where it is null."""
-    return F.least(F.greatest(F.coalesce(column, F.lit(typical)), F.lit(0.0)), F.lit(float(most)))
+    return clamped(F.coalesce(column, F.lit(typical)), 0.0, float(most))
+
+
+def clamped(value: Column, least: float, most: float) -> Column:
+    """``value`` kept between ``least`` and ``most``."""
+    return F.least(F.greatest(value, F.lit(least)), F.lit(most))
 
 
 def flag(condition: Column) -> Column:
@@ -65,17 +65,11 @@ def fit(
     ``prior_labels`` enter as faint examples with no known details. They decide only where the data
     says nothing, as on a first day without history or without a single cancellation.
     """
-    prior = examples.sparkSession.range(1).select(
+    prior = examples.sparkSession.range(0, 1, numPartitions=1).select(
         F.explode(F.lit(list(prior_labels))).alias("label"), F.lit(_PRIOR_WEIGHT).alias("weight")
     )
-    weighted = examples.withColumn("weight", F.lit(1.0)).unionByName(prior, allowMissingColumns=True)
-    return Pipeline(stages=list(stages)).fit(weighted.withColumns(dict(inputs)))
-
-
-def report(spark: SparkSession, path: str, figures: Mapping[str, float | None]) -> None:
-    """Log a model's held-out figures and store them as ``evaluation.json`` under ``path``."""
-    log.info("held-out figures of %s: %s", path, figures)
-    Folder(spark, path).write_text("evaluation.json", json.dumps(dict(figures), indent=2))
+    rows = examples.withColumn("weight", F.lit(1.0)).unionByName(prior, allowMissingColumns=True)
+    return Pipeline(stages=list(stages)).fit(rows.withColumns(dict(inputs)))
 
 
 def _indicators(text: Column, symbols: Sequence[str]) -> dict[str, Column]:

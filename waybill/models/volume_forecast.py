@@ -17,7 +17,7 @@ from waybill.functions.times import HOUR, millis, millis_between, slot_of, slot_
 from waybill.models.training import fit
 from waybill.sinks.tables import save
 
-# An hour of the day follows the network's rhythm until the facility has about this many events in it.
+# An hour of the day follows the network's rhythm until the facility has about this many events then.
 _PRIOR_EVENTS = 5.0
 _LAGS = (1, 2)
 
@@ -38,13 +38,14 @@ class VolumeForecast:
 
     @classmethod
     def train(cls, volume: DataFrame, cut: datetime, path: str) -> "VolumeForecast":
-        """Learn from the hours of ``hourly_volume`` before ``cut``, and save to the new ``path``."""
+        """Learn from the hours of ``hourly_volume`` before ``cut``; save to the new ``path``."""
         history = volume.where(F.col("hour") < _hour_of(cut))
         began = F.timestamp_millis(
             F.lit(history.agg(F.min(F.unix_millis("first_seen"))).first()[0]).cast("bigint")
         )
         hours = F.sequence(slot_of(began, HOUR), _hour_of(cut) - 1)
-        rhythms = save(_rhythms(history, hours, millis_between(began, F.lit(cut))), f"{path}/rhythms")
+        span_ms = millis_between(began, F.lit(cut))
+        rhythms = save(_rhythms(history, hours, span_ms), f"{path}/rhythms")
         examples = _with_surprises(rhythms, history, hours).withColumn("label", F.col("events"))
         inputs = _inputs()
         stages = [
@@ -66,8 +67,9 @@ class VolumeForecast:
         ``flat_events`` is the forecast of the plain mean, for comparison.
         """
         first = _hour_of(start)
-        rows = _with_surprises(self.rhythms, volume, F.sequence(first - max(_LAGS), first + hours - 1))
-        return self.correction.transform(rows.where(F.col("hour") >= first).withColumns(_inputs())).select(
+        with_lead_in = F.sequence(first - max(_LAGS), first + hours - 1)
+        rows = _with_surprises(self.rhythms, volume, with_lead_in).where(F.col("hour") >= first)
+        return self.correction.transform(rows.withColumns(_inputs())).select(
             "facility_id",
             slot_start(F.col("hour"), HOUR).alias("hour_start"),
             F.col("events").alias("actual_events"),
@@ -118,7 +120,8 @@ def _rhythms(history: DataFrame, hours: Column, span_ms: Column) -> DataFrame:
     network_events = F.zeroifnull("network_events")
     share = network_events / F.sum(network_events).over(Window.partitionBy("facility_id"))
     by_shape = F.col("facility_events") * share
-    usual = by_shape * (F.col("events") + _PRIOR_EVENTS) / (by_shape + _PRIOR_EVENTS) / F.col("days")
+    own_factor = (F.col("events") + _PRIOR_EVENTS) / (by_shape + _PRIOR_EVENTS)
+    usual = by_shape * own_factor / F.col("days")
     return own.join(network, "hour_of_day", "left").select(
         "facility_id",
         "hour_of_day",
@@ -130,13 +133,14 @@ def _rhythms(history: DataFrame, hours: Column, span_ms: Column) -> DataFrame:
 def _with_surprises(rhythms: DataFrame, volume: DataFrame, hours: Column) -> DataFrame:
     """Each of ``hours`` with its usual events, and by how much the hours before exceeded theirs."""
     facility = Window.partitionBy("facility_id")
+    in_time = facility.orderBy("hour")
     surprise = F.col("events") - F.col("usual_events")
     return (
         _every_hour(rhythms, volume, hours)
         .join(rhythms, ["facility_id", "hour_of_day"], "left")
         .withColumn("flat_events", F.max("flat_events").over(facility))
         .withColumn("usual_events", F.coalesce("usual_events", "flat_events"))
-        .withColumns({f"surprise_{lag}": F.lag(surprise, lag).over(facility.orderBy("hour")) for lag in _LAGS})
+        .withColumns({f"surprise_{lag}": F.lag(surprise, lag).over(in_time) for lag in _LAGS})
     )
 
 

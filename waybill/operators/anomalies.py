@@ -63,14 +63,17 @@ def anomaly_scores(
 
 def _role(side: str, block: Column, place: Column, asks: bool) -> Column:
     return F.struct(
-        F.lit(side).alias("side"), block.alias("block"), place.alias("place"), F.lit(asks).alias("asks")
+        F.lit(side).alias("side"),
+        block.alias("block"),
+        place.alias("place"),
+        F.lit(asks).alias("asks"),
     )
 
 
 def _running_moments(name: str, so_far: WindowSpec) -> list[Column]:
     value = F.when(~F.col("asks"), F.col(name))
     moments = {"count": F.count, "mean": F.avg, "variance": F.var_pop, "min": F.min, "max": F.max}
-    return [moment(value).over(so_far).alias(f"{name}_{label}") for label, moment in moments.items()]
+    return [of(value).over(so_far).alias(f"{name}_{label}") for label, of in moments.items()]
 
 
 def _deviation(name: str) -> Column:

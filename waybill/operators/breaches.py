@@ -45,7 +45,10 @@ def worst_facilities(events: DataFrame, facilities: DataFrame, places: int = 3)
     daily = (
         events.where(is_stall())
         .groupBy(utc_day("rowtime").alias("event_day"), "facility_id")
-        .agg(F.count_distinct("order_id").alias("stuck_orders"), F.count("*").alias("sla_breach_count"))
+        .agg(
+            F.count_distinct("order_id").alias("stuck_orders"),
+            F.count("*").alias("sla_breach_count"),
+        )
     )
     worst_first = Window.partitionBy("event_day", "lookup.region").orderBy(
         F.desc("stuck_orders"), F.desc("sla_breach_count"), "facility_id"
@@ -54,5 +57,7 @@ def worst_facilities(events: DataFrame, facilities: DataFrame, places: int = 3)
         with_lookup(daily, facilities)
         .withColumn("place", F.row_number().over(worst_first))
         .where(F.col("place") <= places)
-        .select("event_day", "lookup.region", "place", "facility_id", "stuck_orders", "sla_breach_count")
+        .select(
+            "event_day", "lookup.region", "place", "facility_id", "stuck_orders", "sla_breach_count"
+        )
     )

@@ -119,18 +119,13 @@ def reach_sketches(enriched: DataFrame) -> DataFrame:
 def reach_rollup(sketches: DataFrame) -> DataFrame:
     """Distinct orders and customers per facility and day, facility, day, and overall."""
     levels = F.lit(["facility_day", "facility", "day", "all"])
-    return (
-        sketches.cube("facility_id", "event_day")
-        .agg(
-            F.get(levels, F.grouping_id().cast("int")).alias("rollup_level"),
-            F.sum("event_count").alias("event_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
-            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
-        )
-        .select(
-            "rollup_level", "facility_id", "event_day", "event_count", "approx_orders", "approx_customers"
-        )
+    groups = sketches.cube("facility_id", "event_day").agg(
+        F.sum("event_count").alias("event_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+        F.get(levels, F.grouping_id().cast("int")).alias("rollup_level"),
     )
+    return groups.select("rollup_level", *groups.columns[:-1])
 
 
 def dashboard_changes(enriched: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Each facility's state changes as an absorbing Markov chain."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.events import in_state
@@ -19,26 +19,12 @@ def delivery_chances(events: DataFrame) -> DataFrame:
     Bypassing the open states one by one solves it exactly, and without a single subtraction, so an
     ending that cannot be reached comes out as exactly 0.
     """
-    moves = (
-        events.where(F.col("previous_state").isin(*OPEN_STATES) & in_state(*ORDER_STATES))
-        .groupBy("facility_id", "previous_state")
-        .agg(
-            F.count("*").alias("move_count"),
-            F.array(*(F.count_if(in_state(target)).cast("double") for target in _TARGETS)).alias("weights"),
-        )
-    )
-    no_moves = F.array_repeat(F.lit(0.0), len(_TARGETS))
-    chains = moves.groupBy("facility_id").agg(
-        F.collect_list(F.struct(F.col("previous_state").alias("from_state"), "move_count")).alias("starts"),
-        *(
-            F.coalesce(F.max(F.when(F.col("previous_state") == state, F.col("weights"))), no_moves).alias(state)
-            for state in OPEN_STATES
-        ),
-    )
+    chains = _count_moves(events)
     for state in OPEN_STATES:
         chains = _bypass(chains, state)
-    chances = F.map_from_arrays(F.lit(list(OPEN_STATES)), F.array(*OPEN_STATES))[F.col("from_state")]
-    # Rounding must not carry the two chances over a total of 1.
+    by_state = F.map_from_arrays(F.lit(list(OPEN_STATES)), F.array(*OPEN_STATES))
+    chances = by_state[F.col("from_state")]
+    # Floating-point error must not carry the two chances over a total of 1.
     delivered = F.least(chances[_TARGETS.index(DELIVERED)], F.lit(1.0))
     cancelled = F.least(chances[_TARGETS.index(CANCELLED)], 1 - delivered)
     return chains.select("*", F.inline("starts")).select(
@@ -50,25 +36,41 @@ def delivery_chances(events: DataFrame) -> DataFrame:
     )
 
 
+def _count_moves(events: DataFrame) -> DataFrame:
+    """Per facility, the ``starts`` that have moves, and each open state's moves to each target."""
+    to_each_target = F.array(*(F.count_if(in_state(target)).cast("double") for target in _TARGETS))
+
+    def weights_from(state: str) -> Column:
+        weights = F.max(F.when(F.col("from_state") == state, F.col("weights")))
+        return F.coalesce(weights, F.lit([0.0] * len(_TARGETS))).alias(state)
+
+    starts = F.collect_list(F.struct("from_state", "move_count")).alias("starts")
+    return (
+        events.where(F.col("previous_state").isin(*OPEN_STATES) & in_state(*ORDER_STATES))
+        .groupBy("facility_id", F.col("previous_state").alias("from_state"))
+        .agg(F.count("*").alias("move_count"), to_each_target.alias("weights"))
+        .groupBy("facility_id")
+        .agg(starts, *map(weights_from, OPEN_STATES))
+    )
+
+
 def _bypass(chains: DataFrame, state: str) -> DataFrame:
     """Send every move into ``state`` straight on to where a walk goes when it leaves there."""
     own = _TARGETS.index(state)
+    without_loop = F.transform(state, lambda weight, at: F.when(at == own, 0.0).otherwise(weight))
+    leaving = F.aggregate(state, F.lit(0.0), lambda total, weight: total + weight)
+    as_chances = F.transform(state, lambda weight: weight / F.col("leaving"))
     ends_nowhere = F.lit([float(target == _NOWHERE) for target in _TARGETS])
-    chains = (
-        chains.withColumn(state, F.transform(state, lambda weight, at: weight * (at != own).cast("int")))
-        .withColumn("leaving", F.aggregate(state, F.lit(0.0), lambda total, weight: total + weight))
-        .withColumn(
-            state,
-            F.when(F.col("leaving") == 0, ends_nowhere).otherwise(
-                F.transform(state, lambda weight: weight / F.col("leaving"))
-            ),
-        )
-    )
 
-    def redirected(other: str):
-        return F.transform(
-            other,
-            lambda weight, at: F.when(at == own, 0.0).otherwise(weight + F.col(other)[own] * F.col(state)[at]),
-        )
+    def redirected(other: str) -> Column:
+        def with_detour(weight: Column, at: Column) -> Column:
+            return F.when(at == own, 0.0).otherwise(weight + F.col(other)[own] * F.col(state)[at])
+
+        return F.transform(other, with_detour)
 
-    return chains.withColumns({other: redirected(other) for other in OPEN_STATES if other != state})
+    return (
+        chains.withColumn(state, without_loop)
+        .withColumn("leaving", leaving)
+        .withColumn(state, F.when(F.col("leaving") == 0, ends_nowhere).otherwise(as_chances))
+        .withColumns({other: redirected(other) for other in OPEN_STATES if other != state})
+    )

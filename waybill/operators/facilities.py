@@ -54,7 +54,8 @@ def attribute_history(events: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(-F.col("count"), pair))["pair"].alias("pair"))
         .withColumn("continues", F.lag("pair").over(by_day).eqNullSafe(F.col("pair")))
         .where(~F.col("continues"))
-        .select("facility_id", "pair.*", "valid_from", F.lead("valid_from").over(by_day).alias("valid_to"))
+        .select("facility_id", "pair.*", "valid_from")
+        .withColumn("valid_to", F.lead("valid_from").over(by_day))
         .withColumn("is_current", F.isnull("valid_to"))
     )
 

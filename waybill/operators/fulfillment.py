@@ -35,8 +35,12 @@ def first_in(state: str, *columns: Column | str) -> Column:
 
 def first_records(events: DataFrame, state: str, *columns: str) -> DataFrame:
     """Per order that reaches ``state``, the position and ``columns`` of its first such record."""
-    firsts = events.where(in_state(state)).groupBy("order_id").agg(F.min(in_sequence(*columns)).alias("first"))
-    return firsts.select("order_id", "first.*")
+    return (
+        events.where(in_state(state))
+        .groupBy("order_id")
+        .agg(F.min(in_sequence(*columns)).alias("first"))
+        .select("order_id", "first.*")
+    )
 
 
 def creations_with_delivery(events: DataFrame, *columns: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.events import capped_business_time, latency_ms
@@ -127,37 +127,47 @@ def tail_latency(events: DataFrame, coverage: Fraction = Fraction(99, 100)) -> t
     found = 0
     for lower_bits in (2 * _DIGIT_BITS, _DIGIT_BITS, 0):
         candidates = latencies.where(F.shiftright("seconds", lower_bits + _DIGIT_BITS) == found)
-        found, rank = _digit_at(_digit_counts(candidates, F.shiftright("seconds", lower_bits)), rank)
+        counts = _digit_counts(candidates, F.shiftright("seconds", lower_bits))
+        found, rank = _digit_at(counts, rank)
     return timedelta(seconds=found)
 
 
-def with_partition_watermark(events: DataFrame, wait: timedelta = WAIT) -> DataFrame:
-    """Add what each record met on arrival: ``watermark``, ``window_end`` and ``is_late``.
+def window_closings(events: DataFrame, wait: timedelta = WAIT) -> DataFrame:
+    """Per partition and ``window_end``, the ``closing_offset``; null while the window is open.
 
-    The watermark is the greatest ``rowtime`` at a smaller offset of the partition, less ``wait``.
-    A topic has few partitions, all of them heavy, so each is cut into ranges of offsets. A row
-    stands for ``copies`` input rows.
+    That is the first offset whose ``rowtime`` passed the window's end by ``wait``, so the records
+    of the window at greater offsets are late. Every window with a record is listed. The result
+    grows with the time span and not with the events, which need no sorting to be told late.
     """
-    arrivals = Timeline.of(events, "source_partition", ["source_offset"])
+    passed_until = window_start(shift("rowtime", -wait)).alias("passed_until")
+    passing_offset = F.when(F.col("window_end") == F.col("passed_until"), F.col("first_offset"))
+    this_or_later = Window.partitionBy("source_partition").orderBy(F.desc("window_end"))
     return (
-        arrivals.with_earlier(newest=greatest(F.col("rowtime")))
-        .rows.select(
-            *events.columns,
-            "copies",
-            window_end("rowtime").alias("window_end"),
-            shift("newest", -wait).alias("watermark"),
-        )
-        .withColumn("is_late", F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False)))
+        events.groupBy("source_partition", passed_until, window_end("rowtime").alias("own_end"))
+        .agg(F.min("source_offset").alias("first_offset"))
+        .withColumn("window_end", F.explode(F.array("passed_until", "own_end")))
+        .withColumn("closing_offset", F.min(passing_offset).over(this_or_later))
+        .select("source_partition", "window_end", "closing_offset")
+        .distinct()
     )
 
 
 def late_records(events: DataFrame, wait: timedelta = WAIT) -> DataFrame:
-    """The records whose five-minute window their partition had already closed, and by how much."""
+    """The records whose five-minute window their partition had already closed, and by how much.
+
+    A record's watermark is the greatest ``rowtime`` at a smaller offset of its partition, less
+    ``wait``. A topic has few partitions, all of them heavy, so each is cut into ranges of offsets.
+    """
     records = events.select(*RECORD_ID, "order_id", "facility_id", "rowtime")
+    arrivals = Timeline.of(records, "source_partition", ["source_offset"])
     return (
-        with_partition_watermark(records, wait)
-        .where("is_late")
-        .select(*records.columns, "window_end", "watermark")
+        arrivals.with_earlier(newest=greatest(F.col("rowtime")))
+        .rows.select(
+            *records.columns,
+            window_end("rowtime").alias("window_end"),
+            shift("newest", -wait).alias("watermark"),
+        )
+        .where(F.col("window_end") <= F.col("watermark"))
         .distinct()
         .withColumn("late_by_ms", millis_between("window_end", "watermark"))
     )

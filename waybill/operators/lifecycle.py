@@ -159,7 +159,8 @@ def path_variants(events: DataFrame) -> DataFrame:
 
 def order_status(events: DataFrame) -> DataFrame:
     """Each order's current status in STATUS_SCHEMA, going by business time rather than arrival."""
-    return merge_statuses(events.withColumns({"priority_tier": tier(), "first_seen": F.col("rowtime")}))
+    statuses = events.withColumns({"priority_tier": tier(), "first_seen": F.col("rowtime")})
+    return merge_statuses(statuses)
 
 
 def merge_statuses(statuses: DataFrame) -> DataFrame:

@@ -84,19 +84,21 @@ def decode_messages(
         "_record", decode_record(body, F.col("_writer.field_count"), message_format.fields)
     )
     is_ok = F.isnotnull("_record")
+    is_framed = (F.length(value) >= _HEADER_BYTES) & (F.substring(value, 1, 1) == b"\x00")
+    values = {
+        field.name: F.coalesce(F.col("_record")[field.name], F.lit(field.default))
+        for field in message_format.fields
+    }
     return decoded.select(
         *messages.columns,
         F.when(is_ok, "ok")
         .when(value.isNull(), "no_value")
-        .when((F.length(value) < _HEADER_BYTES) | (F.substring(value, 1, 1) != b"\x00"), "bad_frame")
+        .when(~is_framed, "bad_frame")
         .when(F.isnull("_writer"), "unknown_schema")
         .otherwise("bad_body")
         .alias("status"),
         F.when(is_ok, F.col("_writer.version")).alias("schema_version"),
-        *(
-            F.when(is_ok, F.coalesce(F.col("_record")[field.name], F.lit(field.default))).alias(field.name)
-            for field in message_format.fields
-        ),
+        *(F.when(is_ok, column).alias(name) for name, column in values.items()),
     )
 
 

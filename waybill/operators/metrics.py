@@ -12,21 +12,23 @@ from pyspark.sql import functions as F
 
 from waybill.functions.events import in_state, is_stall
 from waybill.functions.times import WAIT, WINDOW, interval, utc_day, window_start
-from waybill.schema import CANCELLED, FACILITY
-
-TALLIES = (
-    "total_orders",
-    "value_sum",
-    "valued_events",
-    "cancellation_count",
-    "high_value_count",
-    "sla_breach_count",
+from waybill.schema import CANCELLED, FACILITY, FACILITY_SCHEMA, Field, ddl, names
+
+# The columns of an enriched event that go into the tallies.
+TALLIED_COLUMNS = ("order_state", "previous_state", "order_value", "is_high_value")
+TALLY_FIELDS = (
+    Field("total_orders", "bigint"),
+    Field("value_sum", "double", nullable=True),
+    Field("valued_events", "bigint"),
+    Field("cancellation_count", "bigint"),
+    Field("high_value_count", "bigint"),
+    Field("sla_breach_count", "bigint"),
 )
-TALLY_SCHEMA = ", ".join(f"{name} {'double' if name == 'value_sum' else 'bigint'}" for name in TALLIES)
+TALLIES = names(TALLY_FIELDS)
 
 CORRECTED_SCHEMA = (
-    "facility_id string, facility_type string, region string, window_start timestamp, "
-    f"{TALLY_SCHEMA}, load_days array<date>, event_day date"
+    f"{FACILITY_SCHEMA}, window_start timestamp, {ddl(TALLY_FIELDS)}, load_count int, "
+    "last_load_day date, event_day date"
 )
 
 _YEAR_3000_MS = int(datetime(3000, 1, 1, tzinfo=UTC).timestamp()) * 1000
@@ -100,40 +102,28 @@ def with_business_time(events: DataFrame) -> DataFrame:
     return dated.withColumn("business_time", F.timestamp_millis("event_timestamp"))
 
 
-def tallies_by_load_day(enriched: DataFrame) -> DataFrame:
-    """What each UTC day of arrival contributes to each business-time window."""
+def daily_corrections(enriched: DataFrame) -> DataFrame:
+    """What each UTC day of arrival adds to each business-time window, in CORRECTED_SCHEMA."""
     return (
         with_business_time(enriched)
         .groupBy(
-            utc_day("rowtime").alias("load_day"),
             *FACILITY,
             window_start("business_time").alias("window_start"),
+            utc_day("rowtime").alias("last_load_day"),
         )
         .agg(*tallies())
-        .withColumn("event_day", utc_day("window_start"))
+        .withColumns({"load_count": F.lit(1), "event_day": utc_day("window_start")})
     )
 
 
-def apply_corrections(stored: DataFrame, load: DataFrame) -> DataFrame:
-    """Add one day of ``tallies_by_load_day`` to stored windows of CORRECTED_SCHEMA.
-
-    Each window lists the days already in it, so loads may come in any order and more than once.
-    """
-    key = [*FACILITY, "window_start", "event_day"]
-    is_new = F.col("load_day").isNotNull()
-    both = (
-        stored.unionByName(load, allowMissingColumns=True)
-        .groupBy(*key)
+def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Add ``daily_corrections`` of days not yet loaded to stored windows of CORRECTED_SCHEMA."""
+    return (
+        stored.unionByName(corrections)
+        .groupBy(*FACILITY, "window_start", "event_day")
         .agg(
             *sums(),
-            F.max(F.when(~is_new, F.struct(*TALLIES, "load_days"))).alias("stored"),
-            F.max("load_day").alias("load_day"),
+            F.sum("load_count").cast("int").alias("load_count"),
+            F.max("last_load_day").alias("last_load_day"),
         )
     )
-    earlier_days = F.coalesce("stored.load_days", F.array())
-    is_repeat = F.array_contains(earlier_days, F.col("load_day"))
-    return both.select(
-        *key,
-        *(F.when(is_repeat, F.col("stored")[name]).otherwise(F.col(name)).alias(name) for name in TALLIES),
-        F.array_union(earlier_days, F.array_compact(F.array("load_day"))).alias("load_days"),
-    )

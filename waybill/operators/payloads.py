@@ -64,7 +64,8 @@ def _json_kind(name: str) -> Column:
         F.get_json_object("payload", f"$.{name}")
     )
     return F.coalesce(
-        F.schema_of_variant(F.col("_object")[name]), F.when(is_unreadable, "OBJECT").otherwise("VOID")
+        F.schema_of_variant(F.col("_object")[name]),
+        F.when(is_unreadable, "OBJECT").otherwise("VOID"),
     )
 
 

@@ -10,9 +10,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from waybill.session import checkpointed
+
 # A key with about this many rows is heavy. The session setting overrides the default.
 HEAVY_ROWS_SETTING = "spark.waybill.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 50_000
@@ -24,6 +27,8 @@ MAX_CUTS = 400_000
 
 _SAMPLES_PER_HEAVY_KEY = 50
 _CHUNKS_PER_HEAVY_KEY = 10
+# A record that is drawn as a cut this often has enough copies to fill a few chunks by itself.
+_DRAWS_OF_CROWDED_RECORD = 3
 
 
 @dataclass(frozen=True)
@@ -65,9 +70,9 @@ def total(value: Column) -> Running:
 class Timeline:
     """The rows of each ``key`` in ``order``, with heavy keys cut into chunks.
 
-    Beside the input's columns, ``rows`` has three more. ``is_heavy`` says whether the key was cut.
-    ``chunk`` rises from 0 along the rows of such a key. ``copies`` is the number of input rows that
-    the row stands for.
+    Beside the input's columns, ``rows`` has two more. ``is_heavy`` says whether the key was cut,
+    and ``chunk`` rises from 0 along the rows of such a key. Not every copy of a row is kept, so
+    call ``distinct`` before counting.
     """
 
     rows: DataFrame
@@ -84,15 +89,14 @@ class Timeline:
         order = tuple(order)
         cuts = _draw_cuts(rows, key, order)
         if cuts is None:
-            whole = {"is_heavy": F.lit(False), "chunk": F.lit(0), "copies": F.lit(1)}
+            whole = {"is_heavy": F.lit(False), "chunk": F.lit(0)}
             return cls(rows.withColumns(whole), key, order, is_cut=False)
-        distinct_cuts = cuts.group_by(cuts.column_names).aggregate([])
-        if cuts.num_rows - distinct_cuts.num_rows >= _CHUNKS_PER_HEAVY_KEY // 2:
-            # Rows that were drawn again and again have very many copies, which no cut can part.
-            rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-        else:
-            rows = rows.withColumn("copies", F.lit(1))
-        return cls(_with_chunk(rows, key, order, distinct_cuts), key, order, is_cut=True)
+        draws = cuts.group_by(cuts.column_names).aggregate([([], "count_all")])
+        crowded = draws.filter(pc.field("count_all") >= _DRAWS_OF_CROWDED_RECORD)
+        rows = rows.withColumn("_key_hash", F.xxhash64(key))
+        if crowded.num_rows:
+            rows = _drop_copies(rows, crowded.select(cuts.column_names))
+        return cls(_with_chunk(rows, order, draws), key, order, is_cut=True)
 
     @property
     def chunk_columns(self) -> list[str]:
@@ -121,7 +125,7 @@ class Timeline:
         """
         is_copy = F.col("_is_copy") if "_is_copy" in self.rows.columns else self._is_copy()
         marked = self.rows.withColumn("_is_copy", is_copy)
-        return replace(self, rows=marked.where(~F.col("_is_copy")).drop("_is_copy", "copies"))
+        return replace(self, rows=marked.where(~F.col("_is_copy")).drop("_is_copy"))
 
     def with_run_number(self, name: str, starts: Column) -> "Timeline":
         """Number a key's runs from 1; a run begins at each row for which ``starts`` is true."""
@@ -205,20 +209,31 @@ def _draw_cuts(rows: DataFrame, key: str, order: tuple[str, ...]) -> pa.Table |
     return cuts if cuts.num_rows else None
 
 
-def _with_chunk(rows: DataFrame, key: str, order: tuple[str, ...], cuts: pa.Table) -> DataFrame:
+def _drop_copies(rows: DataFrame, crowded: pa.Table) -> DataFrame:
+    """Reduce each of the ``crowded`` records to one row, since no cut can part a record's copies.
+
+    The copies are combined within each task, and all other rows pass without a shuffle.
+    """
+    places = F.broadcast(rows.sparkSession.createDataFrame(crowded))
+    one_each = checkpointed(rows.join(places, crowded.column_names, "left_semi").distinct())
+    return rows.join(places, crowded.column_names, "left_anti").unionByName(one_each)
+
+
+def _with_chunk(rows: DataFrame, order: tuple[str, ...], cuts: pa.Table) -> DataFrame:
     """Number each row by how many of its key's cuts it has reached, found by binary search."""
-    place = F.struct(*order)
-    cuts_by_key = (
-        rows.sparkSession.createDataFrame(cuts)
-        .groupBy("_key_hash")
-        .agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
+    lists = (
+        cuts.sort_by([(name, "ascending") for name in order])
+        .group_by("_key_hash", use_threads=False)
+        .aggregate([([], "count_all"), *((name, "list") for name in order)])
+    )
+    cuts_by_key = rows.sparkSession.createDataFrame(lists).select(
+        "_key_hash",
+        F.arrays_zip(*(F.col(f"{name}_list").alias(name) for name in order)).alias("_cuts"),
     )
-    rows = (
-        rows.withColumn("_key_hash", F.xxhash64(key))
-        .join(F.broadcast(cuts_by_key), "_key_hash", "left")
-        .withColumns({"is_heavy": F.isnotnull("_cuts"), "_place": place, "_reached": F.lit(0)})
+    rows = rows.join(F.broadcast(cuts_by_key), "_key_hash", "left").withColumns(
+        {"is_heavy": F.isnotnull("_cuts"), "_place": F.struct(*order), "_reached": F.lit(0)}
     )
-    for bit in reversed(range(cuts.num_rows.bit_length())):
+    for bit in reversed(range(pc.max(lists["count_all"]).as_py().bit_length())):
         further = F.col("_reached") + 2**bit
         gets_there = F.get("_cuts", further - 1) <= F.col("_place")
         rows = rows.withColumn("_reached", F.when(gets_there, further).otherwise(F.col("_reached")))

@@ -46,9 +46,10 @@ def repair_letters(letters: DataFrame, facilities: DataFrame) -> DataFrame:
 
     Values that the sender gave are never replaced. ``missing_columns`` says what is still null.
     """
+    filled = {name: F.coalesce(name, f"lookup.{name}") for name in ("facility_type", "region")}
     return (
         with_lookup(letters.dropDuplicates([*RECORD_ID]), facilities)
-        .withColumns({name: F.coalesce(name, f"lookup.{name}") for name in ("facility_type", "region")})
+        .withColumns(filled)
         .withColumn("missing_columns", missing_columns())
         .drop("lookup")
     )

@@ -1,6 +1,10 @@
 """Ready-made queries, each a function of a session and a folder of input tables.
 
-A query that streams or writes does so in a fresh folder under ``spark.checkpoint.dir``, and returns
-what it reads back from there. Beside a query ``name`` stands ``NAME_SQL`` wherever plain SQL can
-say what it returns. That SQL is written for DuckDB and for clarity, and the tests compare the two.
+A query that streams or writes takes ``output``, the folder for its tables and checkpoints, and
+returns what it reads back from there. Given the same ``output`` again, a stream resumes. Without
+one, it works in a fresh folder under ``spark.checkpoint.dir``. A stream works off the input that is
+there and ends; given ``every``, it keeps running with one micro-batch per period.
+
+Beside a query ``name`` stands ``NAME_SQL`` wherever plain SQL can say what it returns. That SQL is
+written for DuckDB and for clarity, and the tests compare the two.
 """

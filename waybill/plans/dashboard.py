@@ -1,5 +1,7 @@
 """The operations dashboard: its tiles, its drill-downs and the live table behind it."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.operators import breaches, dashboard
@@ -129,16 +131,20 @@ SELECT facility_id, min(slot) AS incident_start, max(slot) + INTERVAL 5 MINUTE A
 FROM breaches GROUP BY facility_id, incident"""
 
 
-def distinct_reach_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def distinct_reach_rollup(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store sketches of distinct orders and customers, and roll them up without the events."""
     sketches = dashboard.reach_sketches(enrich(read_events(spark, data_dir)))
     return dashboard.reach_rollup(save(sketches, output or new_run_folder(spark, "reach")))
 
 
-def live_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_dashboard_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Stream the events into the live dashboard's table of days, facilities and states."""
-    table = LiveDashboard(spark, new_run_folder(spark, "live-dashboard"))
-    finish(table.start(enrich(stream_events(spark, data_dir))))
+    table = LiveDashboard(spark, output or new_run_folder(spark, "live-dashboard"))
+    finish(table.start(enrich(stream_events(spark, data_dir)), every))
     return table.read()
 
 

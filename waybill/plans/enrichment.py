@@ -1,7 +1,8 @@
 """Gating, enriching, deduplicating and routing the events."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from waybill.operators import facilities
 from waybill.operators.enrich import enrich
@@ -18,11 +19,13 @@ _ENRICHED = f"""
     {TERMINAL} AS is_terminal, rowtime"""
 
 
-def enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrichment_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Stream the events into the enriched table; return it without its wall-clock column."""
-    path = new_run_folder(spark, "enrichment")
-    finish(core.start_enrichment(stream_events(spark, data_dir), path))
-    return core.read_enriched(spark, path).drop("processing_time")
+    output = output or new_run_folder(spark, "enrichment")
+    finish(core.start_enrichment(stream_events(spark, data_dir), output, every=every))
+    return core.read_enriched(spark, output).drop("processing_time")
 
 
 ENRICHMENT_JOB_SQL = f"{WITH_EVENTS} SELECT {_ENRICHED} FROM kept"
@@ -53,10 +56,12 @@ SELECT source_partition, source_offset, order_id, e.facility_id, f.facility_type
 FROM order_events e LEFT JOIN facilities f ON e.facility_id = f.facility_id"""
 
 
-def event_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_dedup_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Stream the gated events without the copies and resends that would inflate the metrics."""
-    job = EventDeduplicator(spark, new_run_folder(spark, "deduplication"))
-    finish(job.start(stream_events(spark, data_dir)))
+    job = EventDeduplicator(spark, output or new_run_folder(spark, "deduplication"))
+    finish(job.start(stream_events(spark, data_dir), every))
     return job.read()
 
 
@@ -67,22 +72,13 @@ QUALIFY coalesce(
         < rowtime - INTERVAL 1 HOUR, true)"""
 
 
-def high_value_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_value_routing(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Stream enriched events into a priority and a normal lane; count each lane per facility."""
-    path = new_run_folder(spark, "lanes")
-    finish(routing.start_value_routing(enrich(stream_events(spark, data_dir)), path))
-    priority, normal = (
-        routing.read_lane(spark, path, lane).withColumn("lane", F.lit(lane)) for lane in routing.LANES
-    )
-    return (
-        priority.unionByName(normal)
-        .groupBy("lane", "facility_id")
-        .agg(
-            F.count("*").alias("event_count"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.count_if("is_terminal").alias("terminal_events"),
-        )
-    )
+    output = output or new_run_folder(spark, "lanes")
+    finish(routing.start_value_routing(enrich(stream_events(spark, data_dir)), output, every))
+    return routing.lane_counts(spark, output)
 
 
 HIGH_VALUE_ROUTING_SQL = f"""{WITH_EVENTS}

@@ -1,8 +1,11 @@
 """The rolling facility features: streamed, rebuilt, served, looked up and scored."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.batch.backfill import backfill_features
 from waybill.operators.anomalies import anomaly_scores
 from waybill.operators.enrich import enrich, gate
 from waybill.operators.features import FEATURES, active_orders, attach_features, rolling_features
@@ -11,27 +14,35 @@ from waybill.plans import _sql
 from waybill.plans._sql import CLOSED, WITH_EVENTS
 from waybill.schema import CREATED, FEATURE_SCHEMA, PROCESSING
 from waybill.session import new_run_folder
-from waybill.sinks.layout import read_days, replace_days
+from waybill.sinks.layout import read_days
 from waybill.sources.tables import read_events, stream_events
-from waybill.streaming import core
+from waybill.streaming.flow import FulfillmentFlow
 from waybill.streaming.runtime import append_stream, finish
 from waybill.streaming.serving import LatestFeatures
 
 
-def ml_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the rolling features; return the windows that have closed."""
-    path = new_run_folder(spark, "features")
-    finish(core.start_features(enrich(stream_events(spark, data_dir)), path))
-    return core.read_features(spark, path)
+def ml_features_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
+    """Stream the enriched table into rolling features, each window written once as it closes."""
+    flow = FulfillmentFlow(spark, output or new_run_folder(spark, "features"), every)
+    flow.run(stream_events(spark, data_dir), metrics=False, warehouse=False)
+    return flow.features()
 
 
 ML_FEATURES_JOB_SQL = f"{WITH_EVENTS} SELECT * FROM ({_sql.features()}) WHERE {CLOSED}"
 
 
-def ml_features_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild the days of a feature table that the stored events cover, and leave its other days."""
+def ml_features_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Rebuild the days of a feature table that the stored events cover; leave its other days."""
     output = output or new_run_folder(spark, "features-backfill")
-    replace_days(rolling_features(gate(read_events(spark, data_dir))), output, "window_start")
+    backfill_features(enrich(read_events(spark, data_dir)), output, first_day, last_day)
     return read_days(spark, output, FEATURE_SCHEMA).drop("event_day")
 
 
@@ -46,10 +57,12 @@ def ml_features_stall_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 ML_FEATURES_STALL_RULE_SQL = f"{WITH_EVENTS} {_sql.features(breach_from=PROCESSING)}"
 
 
-def latest_features_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_features_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Keep a serving table of each facility's freshest closed feature row."""
-    table = LatestFeatures(spark, new_run_folder(spark, "latest-features"))
-    finish(table.start(enrich(stream_events(spark, data_dir))))
+    table = LatestFeatures(spark, output or new_run_folder(spark, "latest-features"))
+    finish(table.start(enrich(stream_events(spark, data_dir)), every))
     return table.read()
 
 
@@ -61,12 +74,14 @@ QUALIFY row_number() OVER (
 ) = 1"""
 
 
-def active_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_orders_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Stream an estimate of each facility's distinct active orders beside its rolling volume."""
-    path = new_run_folder(spark, "active-orders")
+    output = output or new_run_folder(spark, "active-orders")
     windows = active_orders(gate(stream_events(spark, data_dir)))
-    finish(append_stream(windows, path))
-    return spark.read.schema(windows.schema).parquet(path)
+    finish(append_stream(windows, output, every=every))
+    return spark.read.schema(windows.schema).parquet(output)
 
 
 def order_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

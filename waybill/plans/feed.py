@@ -36,8 +36,9 @@ SELECT source_partition, sum(size)::BIGINT AS record_count,
        sum(size) / (SELECT sum(size) FROM keys) AS record_share,
        coalesce(max(size) FILTER (facility_id IS NULL), 0) AS keyless_records,
        count(facility_id) AS key_count,
-       count(*) FILTER (facility_id IN (SELECT facility_id FROM keys GROUP BY 1 HAVING count(*) > 1))
-           AS split_keys,
+       count(*) FILTER (
+           facility_id IN (SELECT facility_id FROM keys GROUP BY 1 HAVING count(*) > 1)
+       ) AS split_keys,
        first(facility_id ORDER BY size DESC, facility_id) FILTER (facility_id IS NOT NULL)
            AS top_key,
        coalesce(max(size) FILTER (facility_id IS NOT NULL), 0) AS top_key_records
@@ -80,7 +81,8 @@ FROM changes"""
 
 def facility_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of half an hour or more in which a listed facility sent nothing."""
-    return facilities.silences(read_events(spark, data_dir), read_table(spark, data_dir, "facilities"))
+    listed = read_table(spark, data_dir, "facilities")
+    return facilities.silences(read_events(spark, data_dir), listed)
 
 
 FACILITY_SILENCES_SQL = f"""{WITH_EVENTS},

@@ -1,19 +1,17 @@
 """Several jobs run together, and the tables and topics that they fill."""
 
-from functools import reduce
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from waybill.operators.enrich import enrich, enriched_schema
-from waybill.operators.features import rolling_features
-from waybill.operators.metrics import facility_metrics
+from waybill.batch.keyed_tables import key_placement, write_keyed_tables
+from waybill.operators.enrich import enrich
 from waybill.operators.validation import queue_depth
 from waybill.plans import _sql
 from waybill.plans._sql import CLOSED, METRICS, WITH_EVENTS
-from waybill.schema import FACILITY, FEATURE_SCHEMA, METRIC_SCHEMA, RECORD_ID
+from waybill.schema import FACILITY, RECORD_ID
 from waybill.session import new_run_folder
-from waybill.sinks.layout import EVENT_BUCKETS, WINDOW_BUCKETS, read_bucketed, write_bucketed
+from waybill.sinks.layout import EVENT_BUCKETS, WINDOW_BUCKETS
 from waybill.sources.tables import read_events, read_table, stream_events, stream_table
 from waybill.sources.topics import FolderTopic
 from waybill.streaming.broker import TopicFlow, unpack
@@ -26,9 +24,11 @@ _IS_DEAD_LETTER = """
     OR order_value IS NULL OR event_timestamp IS NULL"""
 
 
-def fulfillment_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def fulfillment_end_to_end(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Run enrichment, metrics, features and the warehouse load; reconcile them per facility."""
-    flow = FulfillmentFlow(spark, new_run_folder(spark, "end-to-end"))
+    flow = FulfillmentFlow(spark, output or new_run_folder(spark, "end-to-end"), every)
     flow.run(stream_events(spark, data_dir))
     return reconcile(flow.enriched(), flow.metrics(), flow.features())
 
@@ -47,17 +47,19 @@ FROM (SELECT facility_id, count(*) AS enriched_rows FROM kept GROUP BY ALL)
 LEFT JOIN metrics USING (facility_id) LEFT JOIN features USING (facility_id)"""
 
 
-def broker_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_topic_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Run the three core jobs from topic to topic; reconcile the decoded topics per facility.
 
     The topics here are folders, so that the flow needs no broker. ``TopicFlow`` takes Kafka topics
     in their place.
     """
-    folder = new_run_folder(spark, "topics")
-    enriched = FolderTopic(f"{folder}/enriched-events", EVENT_BUCKETS)
-    metrics = FolderTopic(f"{folder}/facility-metrics", WINDOW_BUCKETS)
-    features = FolderTopic(f"{folder}/ml-features", WINDOW_BUCKETS)
-    flow = TopicFlow(spark, enriched, metrics, features, checkpoints=f"{folder}/offsets")
+    output = output or new_run_folder(spark, "topics")
+    enriched = FolderTopic(f"{output}/enriched-events", EVENT_BUCKETS)
+    metrics = FolderTopic(f"{output}/facility-metrics", WINDOW_BUCKETS)
+    features = FolderTopic(f"{output}/ml-features", WINDOW_BUCKETS)
+    flow = TopicFlow(spark, enriched, metrics, features, f"{output}/offsets", every)
     flow.run(stream_table(spark, data_dir, "order_messages"))
     return reconcile(
         unpack(enriched.read(spark), flow.enriched_format),
@@ -66,10 +68,12 @@ def broker_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def warehouse_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_sink_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Stream enriched events and metrics into the warehouse; report what landed per day."""
-    flow = FulfillmentFlow(spark, new_run_folder(spark, "warehouse"))
-    flow.run(stream_events(spark, data_dir), with_features=False)
+    flow = FulfillmentFlow(spark, output or new_run_folder(spark, "warehouse"), every)
+    flow.run(stream_events(spark, data_dir), features=False)
     return flow.load_report()
 
 
@@ -83,9 +87,11 @@ SELECT 'facility_metrics', window_start::DATE AS event_day, count(*), count(DIST
 FROM ({METRICS}) WHERE {CLOSED} GROUP BY event_day"""
 
 
-def dead_letter_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_depth(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Load the warehouse, diverting the rows that it refuses; follow the depth of that queue."""
-    return queue_depth(_checked_warehouse(spark, data_dir).dead_letters.read())
+    return queue_depth(_checked_warehouse(spark, data_dir, output, every).dead_letters.read())
 
 
 DEAD_LETTER_DEPTH_SQL = f"""{WITH_EVENTS}
@@ -94,9 +100,9 @@ SELECT slot AS window_start, count(*) AS new_letters,
 FROM kept e WHERE {_IS_DEAD_LETTER} GROUP BY slot"""
 
 
-def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Repair dead letters from the facility lookup and move the whole ones into the warehouse."""
-    warehouse = _checked_warehouse(spark, data_dir)
+    warehouse = _checked_warehouse(spark, data_dir, output)
     letters = warehouse.replay_dead_letters(read_table(spark, data_dir, "facilities"))
     return letters.select(*RECORD_ID, "order_id", *FACILITY, "status")
 
@@ -115,29 +121,13 @@ FROM repaired e"""
 def keyed_bucket_layout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store enriched events, metrics and features in buckets by key; report where each key lies."""
     output = output or new_run_folder(spark, "buckets")
-    enriched = enrich(read_events(spark, data_dir))
-    tables = {
-        "enriched_events": (enriched, enriched_schema(), EVENT_BUCKETS),
-        "facility_metrics": (facility_metrics(enriched), METRIC_SCHEMA, WINDOW_BUCKETS),
-        "ml_features": (rolling_features(enriched), FEATURE_SCHEMA, WINDOW_BUCKETS),
-    }
-    stored = []
-    for name, (rows, schema, buckets) in tables.items():
-        write_bucketed(rows, f"{output}/{name}", buckets)
-        table = read_bucketed(spark, f"{output}/{name}", schema)
-        stored.append(table.select(F.lit(name).alias("table_name"), "key", "bucket"))
-    return (
-        reduce(DataFrame.unionByName, stored)
-        .groupBy("table_name", "key")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("bucket").cast("int").alias("buckets_used"),
-            F.min("bucket").alias("bucket"),
-        )
-    )
+    write_keyed_tables(enrich(read_events(spark, data_dir)), output)
+    return key_placement(spark, output)
 
 
-def _checked_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse(spark, new_run_folder(spark, "checked-warehouse"))
-    finish(warehouse.start_checked_load(enrich(stream_events(spark, data_dir), RECORD_ID)))
+def _checked_warehouse(
+    spark: SparkSession, data_dir: str, output: str | None, every: timedelta | None = None
+) -> Warehouse:
+    warehouse = Warehouse(spark, output or new_run_folder(spark, "checked-warehouse"))
+    finish(warehouse.start_checked_load(enrich(stream_events(spark, data_dir), RECORD_ID), every))
     return warehouse

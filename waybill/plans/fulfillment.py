@@ -50,7 +50,8 @@ entries AS (
     SELECT *, list_position(
         ['ORDER_CREATED', 'FACILITY_ASSIGNED', 'PROCESSING', 'IN_TRANSIT', 'DELIVERED'], order_state
     ) AS step
-    FROM kept QUALIFY row_number() OVER (PARTITION BY order_id, order_state ORDER BY {SEQUENCE}) = 1),
+    FROM kept
+    QUALIFY row_number() OVER (PARTITION BY order_id, order_state ORDER BY {SEQUENCE}) = 1),
 stays AS (
     SELECT a.facility_id, a.order_state AS stage, epoch_ms(b.rowtime) - epoch_ms(a.rowtime) AS ms
     FROM entries a JOIN entries b ON a.order_id = b.order_id AND b.step = a.step + 1)

@@ -1,35 +1,31 @@
 """Getting events in and out: topic messages, JSON payloads, schema versions and schema checks."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.batch import intake
 from waybill.operators.enrich import fill_defaults
-from waybill.operators.messages import encode_messages
-from waybill.operators.payloads import parse_payloads
-from waybill.operators.validation import check_events
 from waybill.plans._sql import EVENT_FIELDS_V1
-from waybill.schema import EVENT_COLUMNS, EVENT_FIELDS, PAYLOAD_SCHEMA, RECORD_ID, ddl
+from waybill.schema import EVENT_COLUMNS, RECORD_ID
 from waybill.session import new_run_folder
-from waybill.sinks.layout import (
-    EVENT_BUCKETS,
-    read_bucketed,
-    read_route,
-    write_bucketed,
-    write_routed,
-)
 from waybill.sources.tables import read_event_versions, read_events, read_table, stream_table
 from waybill.streaming import routing
 from waybill.streaming.runtime import finish
 
 
-def topic_message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_message_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Stream framed Avro messages into an event table and a dead-letter table; list them all."""
-    path = new_run_folder(spark, "message-ingest")
-    finish(routing.start_message_ingest(stream_table(spark, data_dir, "order_messages"), path))
+    output = output or new_run_folder(spark, "message-ingest")
+    messages = stream_table(spark, data_dir, "order_messages")
+    finish(routing.start_message_ingest(messages, output, every))
     return (
-        routing.read_decoded_events(spark, path)
+        routing.read_decoded_events(spark, output)
         .withColumn("status", F.lit("ok"))
-        .unionByName(routing.read_dead_messages(spark, path), allowMissingColumns=True)
+        .unionByName(routing.read_dead_messages(spark, output), allowMissingColumns=True)
         .select(*RECORD_ID, "rowtime", "status", "schema_version", *EVENT_COLUMNS)
     )
 
@@ -37,12 +33,8 @@ def topic_message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_event_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Encode stored events as keyed messages in an outbox; those that break the schema go aside."""
     output = output or new_run_folder(spark, "publish")
-    checked = check_events(read_events(spark, data_dir))
-    is_valid = F.col("route") == "valid"
-    messages = encode_messages(checked.where(is_valid)).select(*RECORD_ID, "message_key", "message_value")
-    write_bucketed(messages.distinct(), f"{output}/outbox", EVENT_BUCKETS, key="message_key")
-    checked.where(~is_valid).drop("route").write.parquet(f"{output}/refused")
-    return read_bucketed(spark, f"{output}/outbox", messages.schema.toDDL()).select(
+    intake.publish_events(read_events(spark, data_dir), output)
+    return intake.read_outbox(spark, output).select(
         *RECORD_ID, F.hex("message_key").alias("key_hex"), F.hex("message_value").alias("value_hex")
     )
 
@@ -50,28 +42,22 @@ def order_event_publish(spark: SparkSession, data_dir: str, output: str | None =
 def json_payload_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse senders' JSON into a typed event table and a quarantine; give each payload's fate."""
     output = output or new_run_folder(spark, "payload-ingest")
-    is_ok = F.col("status") == "ok"
-    routed = parse_payloads(read_table(spark, data_dir, "order_payloads")).withColumns(
-        {
-            "route": F.when(is_ok, "events").otherwise("quarantine"),
-            "rowtime": F.when(is_ok, F.col("received_at")),
-            **{name: F.when(~is_ok, F.col(name)) for name in ("received_at", "payload")},
-        }
+    intake.ingest_payloads(read_table(spark, data_dir, "order_payloads"), output)
+    return (
+        intake.read_payload_events(spark, output)
+        .withColumn("status", F.lit("ok"))
+        .unionByName(intake.read_quarantined_payloads(spark, output), allowMissingColumns=True)
+        .select("payload_id", "status", "violations", *EVENT_COLUMNS)
     )
-    write_routed(routed, output)
-    verdict = "status string, violations string"
-    events = read_route(spark, output, "events", f"payload_id bigint, {verdict}, {ddl(EVENT_FIELDS)}")
-    quarantine = read_route(spark, output, "quarantine", f"{PAYLOAD_SCHEMA}, {verdict}")
-    return events.unionByName(quarantine, allowMissingColumns=True).select(events.columns)
 
 
 def contract_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the events into a valid and a rejected table; list the rejected with their reasons."""
     output = output or new_run_folder(spark, "schema-check")
-    checked = check_events(read_events(spark, data_dir))
-    write_routed(checked, output)
-    listed = checked.select(*RECORD_ID, "order_id", "facility_id", "violations", "violation_count")
-    return read_route(spark, output, "rejected", listed.schema.toDDL())
+    intake.quarantine_events(read_events(spark, data_dir), output)
+    return intake.read_rejected_events(spark, output).select(
+        *RECORD_ID, "order_id", "facility_id", "violations", "violation_count"
+    )
 
 
 CONTRACT_CHECK_SQL = """

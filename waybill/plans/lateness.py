@@ -1,10 +1,11 @@
 """Arrival latency, watermarks, and metrics that take late events into account."""
 
-import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.batch.corrections import CorrectedMetrics
 from waybill.functions.times import SECOND
 from waybill.operators import lateness
 from waybill.operators.enrich import enrich, gate
@@ -12,14 +13,13 @@ from waybill.operators.metrics import facility_metrics, with_business_time
 from waybill.plans._sql import CLOSED, MEASURES, WITH_EVENTS
 from waybill.schema import RECORD_ID
 from waybill.session import new_run_folder
+from waybill.sinks.reports import report
 from waybill.sources.tables import read_events, stream_events
 from waybill.streaming import core
-from waybill.streaming.late_events import ArrivalOrderMetrics, BusinessTimeMetrics, CorrectedMetrics
-from waybill.streaming.runtime import finish
+from waybill.streaming.late_events import ArrivalOrderMetrics, BusinessTimeMetrics
+from waybill.streaming.runtime import finish, run_in_stages
 from waybill.streaming.serving import LatencyMonitor
 
-log = logging.getLogger(__name__)
-
 _DATED = """
 dated AS (
     SELECT *, make_timestamp(event_timestamp // 300000 * 300000000) AS window_start
@@ -56,12 +56,17 @@ def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.latency_percentiles(gate(read_events(spark, data_dir)))
 
 
-def processing_latency_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def processing_latency_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Run the enrichment job under a monitor of how far it lags behind each facility's events."""
-    folder = new_run_folder(spark, "latency-monitor")
-    finish(core.start_enrichment(stream_events(spark, data_dir), f"{folder}/enriched"))
-    monitor = LatencyMonitor(spark, f"{folder}/latency")
-    finish(monitor.start(core.stream_enriched(spark, f"{folder}/enriched")))
+    output = output or new_run_folder(spark, "latency-monitor")
+    enriched, monitor = f"{output}/enriched", LatencyMonitor(spark, f"{output}/latency")
+    run_in_stages(
+        [lambda: core.start_enrichment(stream_events(spark, data_dir), enriched, every=every)],
+        [lambda: monitor.start(core.stream_enriched(spark, enriched), every)],
+        overlap=every is not None,
+    )
     return monitor.read()
 
 
@@ -89,12 +94,15 @@ SELECT DISTINCT source_partition, source_offset, order_id, facility_id, rowtime,
 FROM arrivals WHERE window_end <= watermark"""
 
 
-def facility_metrics_drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
+def facility_metrics_drop_late(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Stream the metrics in each partition's arrival order, leaving out what comes too late."""
-    job = ArrivalOrderMetrics(spark, new_run_folder(spark, "arrival-order-metrics"))
-    finish(job.start(enrich(stream_events(spark, data_dir), RECORD_ID)))
+    output = output or new_run_folder(spark, "arrival-order-metrics")
+    job = ArrivalOrderMetrics(spark, output)
+    finish(job.start(enrich(stream_events(spark, data_dir), RECORD_ID), every))
     job.close_out()
-    log.warning("%d rows arrived after their window had closed", job.late_rows())
+    report(spark, output, {"late_rows": job.late_rows()})
     return job.read().drop("key")
 
 
@@ -105,7 +113,8 @@ FROM arrivals WHERE (watermark IS NULL OR watermark < window_end) AND {CLOSED} G
 
 def facility_metrics_business_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute metrics by when events happened rather than when they arrived."""
-    return facility_metrics(with_business_time(enrich(read_events(spark, data_dir))), "business_time")
+    events = with_business_time(enrich(read_events(spark, data_dir)))
+    return facility_metrics(events, "business_time")
 
 
 FACILITY_METRICS_BUSINESS_TIME_SQL = f"""{WITH_EVENTS}, {_DATED}
@@ -114,14 +123,17 @@ SELECT facility_id AS key, facility_id, facility_type, region, window_start,
 FROM dated GROUP BY ALL"""
 
 
-def business_time_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_time_metrics_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Stream the metrics on business time, waiting as long as 99% of the stored events needed."""
-    delay = lateness.tail_latency(gate(read_events(spark, data_dir)))
-    job = BusinessTimeMetrics(spark, new_run_folder(spark, "business-time-metrics"), delay)
-    query = job.start(enrich(stream_events(spark, data_dir)))
+    output = output or new_run_folder(spark, "business-time-metrics")
+    job = BusinessTimeMetrics.sized_to(gate(read_events(spark, data_dir)), output)
+    query = job.start(enrich(stream_events(spark, data_dir)), every)
     finish(query)
-    log.warning("%d rows arrived more than %s after their window", job.late_rows(query), delay)
-    return job.read().drop("key").withColumn("delay_seconds", F.lit(delay // SECOND).cast("bigint"))
+    delay_seconds = job.delay // SECOND
+    report(spark, output, {"delay_seconds": delay_seconds, "late_rows": job.late_rows(query)})
+    return job.read().drop("key").withColumn("delay_seconds", F.lit(delay_seconds).cast("bigint"))
 
 
 BUSINESS_TIME_METRICS_STREAM_SQL = f"""{WITH_EVENTS}, {_CAPPED},
@@ -140,7 +152,9 @@ FROM on_time WHERE window_end + to_seconds(delay_seconds) <= (SELECT max(happene
 GROUP BY ALL"""
 
 
-def late_correction_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def late_correction_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load each day of arrivals into business-time metrics, correcting the earlier windows."""
     table = CorrectedMetrics(spark, output or new_run_folder(spark, "corrected-metrics"))
     table.load(enrich(read_events(spark, data_dir)))

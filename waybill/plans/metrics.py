@@ -1,17 +1,18 @@
 """The five-minute facility metrics: streamed, resumed, upgraded and rebuilt."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.batch.backfill import backfill_metrics
 from waybill.operators import metrics
-from waybill.operators.enrich import enrich, enriched_schema
+from waybill.operators.enrich import enrich
 from waybill.plans._sql import CLOSED, METRICS, WITH_EVENTS, with_events
-from waybill.schema import METRIC_SCHEMA
+from waybill.schema import FACILITY, METRIC_SCHEMA
 from waybill.session import new_run_folder
-from waybill.sinks.layout import read_bucketed, read_days, replace_days
-from waybill.sources.tables import read_events, stream_events, stream_files, stream_table
+from waybill.sinks.layout import read_bucketed, read_days
+from waybill.sources.tables import read_events, stream_event_versions, stream_events, stream_files
 from waybill.streaming import core
 from waybill.streaming.flow import FulfillmentFlow
 from waybill.streaming.runtime import finish
@@ -28,22 +29,28 @@ def facility_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 FACILITY_METRICS_SQL = f"{WITH_EVENTS} {METRICS}"
 
 
-def facility_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the metrics; return the windows that have closed."""
-    path = new_run_folder(spark, "metrics")
-    finish(core.start_metrics(enrich(stream_events(spark, data_dir)), path))
-    return core.read_metrics(spark, path)
+def facility_metrics_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
+    """Stream the enriched table into five-minute metrics, each window written once as it closes."""
+    flow = FulfillmentFlow(spark, output or new_run_folder(spark, "metrics"), every)
+    flow.run(stream_events(spark, data_dir), features=False, warehouse=False)
+    return flow.metrics()
 
 
 FACILITY_METRICS_JOB_SQL = f"{WITH_EVENTS} SELECT * FROM ({METRICS}) WHERE {CLOSED}"
 
 
 def facility_metrics_backfill(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
-    """Rebuild the days of a metrics table that the stored events cover, and leave its other days."""
+    """Rebuild the days of a metrics table that the stored events cover; leave its other days."""
     output = output or new_run_folder(spark, "metrics-backfill")
-    replace_days(facility_metrics(spark, data_dir), output, dated_by="window_start")
+    backfill_metrics(enrich(read_events(spark, data_dir)), output, first_day, last_day)
     return read_days(spark, output, METRIC_SCHEMA).drop("event_day")
 
 
@@ -59,14 +66,15 @@ def metrics_restart_after_stop(
     which run wrote it, and the measures are those of an unbroken run.
     """
     folder = new_run_folder(spark, "restart-drill")
-    enriched = enrich(read_events(spark, data_dir))
+    landing, table = f"{folder}/landing", f"{folder}/metrics"
+    needed = (*FACILITY, *metrics.TALLIED_COLUMNS, "rowtime")
+    events = enrich(read_events(spark, data_dir)).select(*needed)
     is_early = F.col("rowtime") < stop_at
     for run, has_arrived in enumerate([is_early, ~is_early], start=1):
-        enriched.where(has_arrived).write.mode("append").parquet(f"{folder}/enriched")
-        windows = metrics.facility_metrics(stream_files(spark, f"{folder}/enriched", enriched_schema()))
-        finish(core.append_keyed(windows.withColumn("written_in_run", F.lit(run)), f"{folder}/metrics"))
-    written = read_bucketed(spark, f"{folder}/metrics", f"{METRIC_SCHEMA}, written_in_run int")
-    return written.drop("key", "bucket")
+        events.where(has_arrived).write.mode("append").parquet(landing)
+        windows = metrics.facility_metrics(stream_files(spark, landing, events.schema))
+        finish(core.append_keyed(windows.withColumn("written_in_run", F.lit(run)), table))
+    return read_bucketed(spark, table, f"{METRIC_SCHEMA}, written_in_run int").drop("key", "bucket")
 
 
 METRICS_RESTART_AFTER_STOP_SQL = f"""{WITH_EVENTS}
@@ -77,12 +85,13 @@ SELECT * EXCLUDE (key),
 FROM ({METRICS}) WHERE {CLOSED}"""
 
 
-def schema_upgrade_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_upgrade_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Stream both schema versions through one enrichment job into metrics of unchanged columns."""
-    flow = FulfillmentFlow(spark, new_run_folder(spark, "upgrade"), passthrough=("priority_tier",))
-    events = stream_table(spark, data_dir, "order_events_v1").union(stream_events(spark, data_dir))
-    finish(flow.start_enrichment(events))
-    finish(flow.start_metrics())
+    output = output or new_run_folder(spark, "upgrade")
+    flow = FulfillmentFlow(spark, output, every, passthrough=("priority_tier",))
+    flow.run(stream_event_versions(spark, data_dir), features=False, warehouse=False)
     return flow.metrics()
 
 

@@ -1,5 +1,7 @@
 """Following each order live: its previous state, its status, its end, and alerts on the way."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.operators.enrich import gate
@@ -23,10 +25,12 @@ runs AS (
     WINDOW {_HISTORY})"""
 
 
-def previous_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def previous_state_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Stream each record with the state that its order was in before."""
-    job = orders.PreviousStates(spark, new_run_folder(spark, "previous-states"))
-    finish(job.start(stream_events(spark, data_dir)))
+    job = orders.PreviousStates(spark, output or new_run_folder(spark, "previous-states"))
+    finish(job.start(stream_events(spark, data_dir), every))
     return job.read()
 
 
@@ -38,10 +42,12 @@ FROM (SELECT DISTINCT * FROM events WHERE order_id IS NOT NULL AND order_state I
 WINDOW {_HISTORY}"""
 
 
-def order_completion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_completion_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Stream one summary for each delivery and each cancellation."""
-    job = orders.Completions(spark, new_run_folder(spark, "completions"))
-    finish(job.start(stream_events(spark, data_dir)))
+    job = orders.Completions(spark, output or new_run_folder(spark, "completions"))
+    finish(job.start(stream_events(spark, data_dir), every))
     return job.read()
 
 
@@ -54,10 +60,12 @@ SELECT source_partition, source_offset, order_id, facility_id, order_state AS fi
 FROM runs WINDOW whole AS (PARTITION BY order_id, run) QUALIFY {TERMINAL}"""
 
 
-def stuck_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stuck_order_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Stream one alert as soon as an order has been reporting a stall for eight minutes."""
-    job = orders.StuckOrderAlerts(spark, new_run_folder(spark, "stuck-orders"))
-    finish(job.start(stream_events(spark, data_dir)))
+    job = orders.StuckOrderAlerts(spark, output or new_run_folder(spark, "stuck-orders"))
+    finish(job.start(stream_events(spark, data_dir), every))
     return job.read()
 
 
@@ -72,11 +80,13 @@ FROM stalls WHERE rowtime >= stalled_since + INTERVAL 480 SECOND
 QUALIFY row_number() OVER (PARTITION BY order_id, run ORDER BY stall_events) = 1"""
 
 
-def silent_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def silent_order_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Stream alerts on unfinished orders that have sent nothing for six hours."""
-    path = new_run_folder(spark, "silent-orders")
-    finish(orders.start_silent_order_alerts(stream_events(spark, data_dir), path))
-    return spark.read.schema(orders.SILENT_ORDER_SCHEMA).parquet(path)
+    output = output or new_run_folder(spark, "silent-orders")
+    finish(orders.start_silent_order_alerts(stream_events(spark, data_dir), output, every=every))
+    return spark.read.schema(orders.SILENT_ORDER_SCHEMA).parquet(output)
 
 
 SILENT_ORDER_ALERTS_SQL = f"""{WITH_EVENTS},
@@ -89,10 +99,12 @@ FROM runs GROUP BY order_id, run
 HAVING NOT bool_or({TERMINAL}) AND due_at <= (SELECT max(rowtime) FROM kept) - INTERVAL 30 SECOND"""
 
 
-def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Stream the events into a table of every order's current status."""
-    table = OrderStatus(spark, new_run_folder(spark, "order-status"))
-    finish(table.start(gate(stream_events(spark, data_dir))))
+    table = OrderStatus(spark, output or new_run_folder(spark, "order-status"))
+    finish(table.start(gate(stream_events(spark, data_dir)), every))
     return table.read()
 
 
@@ -103,5 +115,6 @@ SELECT order_id, facility_id, order_state, customer_id, order_value,
 FROM kept
 QUALIFY row_number() OVER (
     PARTITION BY order_id
-    ORDER BY event_timestamp DESC NULLS LAST, rowtime DESC, source_partition DESC, source_offset DESC
+    ORDER BY event_timestamp DESC NULLS LAST, rowtime DESC, source_partition DESC,
+             source_offset DESC
 ) = 1"""

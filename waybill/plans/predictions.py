@@ -1,22 +1,34 @@
 """Models trained on the events before a cut and applied to the events from then on.
 
-Each query saves its model. Those that can be scored store their held-out figures beside it.
+Each query saves its model in ``<output>/model``. Those that can be scored report their held-out
+figures in ``<output>/_reports``. A stream that is resumed goes on with the model that it has.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.times import LOOKBACK
-from waybill.models.delivery_time import DeliveryTimeModel, delivery_examples
+from waybill.models.delivery_time import (
+    DeliveryTimeModel,
+    delivery_errors,
+    delivery_examples,
+    median_minutes,
+)
 from waybill.models.facility_anomaly import FacilityAnomalyModel, watched_features
-from waybill.models.order_outcome import RISKS, OrderOutcomeModel, outcome_examples
-from waybill.models.training import report
+from waybill.models.order_outcome import (
+    RISKS,
+    OrderOutcomeModel,
+    area_under_curve,
+    outcome_examples,
+)
 from waybill.models.volume_forecast import VolumeForecast, forecast_errors, hourly_volume
 from waybill.operators.enrich import gate
-from waybill.session import new_run_folder
-from waybill.sinks.tables import cached, save
+from waybill.session import cached, new_run_folder
+from waybill.sinks.folders import Folder
+from waybill.sinks.reports import report
+from waybill.sinks.tables import save
 from waybill.sources.tables import read_events, stream_events
 from waybill.streaming.runtime import append_stream, finish
 from waybill.streaming.scoring import DeliveryTimeScorer
@@ -24,67 +36,98 @@ from waybill.streaming.scoring import DeliveryTimeScorer
 TRAINING_CUT = datetime(2025, 3, 8, tzinfo=UTC)
 
 
-def delivery_time_model(spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT) -> DataFrame:
-    """Predict the delivery time of each order created from ``cut`` on, beside the actual one."""
-    folder = new_run_folder(spark, "delivery-time")
-    examples = save(delivery_examples(gate(read_events(spark, data_dir))), f"{folder}/examples")
+def delivery_time_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, cut: datetime = TRAINING_CUT
+) -> DataFrame:
+    """Predict the delivery time of each order created from the cut on, beside the actual one."""
+    output = output or new_run_folder(spark, "delivery-time")
+    examples = save(delivery_examples(gate(read_events(spark, data_dir))), f"{output}/examples")
     model = DeliveryTimeModel.train(examples, cut)
-    model.save(f"{folder}/model")
-    report(spark, folder, model.evaluate(examples, cut))
-    return model.predict(examples.where(F.col("created_at") >= cut)).select(
+    model.save(f"{output}/model")
+    predicted = model.predict(examples.where(F.col("created_at") >= cut)).select(
         "order_id", "created_at", "actual_minutes", "predicted_minutes"
     )
+    predicted = save(predicted, f"{output}/predictions")
+    report(spark, output, delivery_errors(predicted, baseline=median_minutes(examples, cut)))
+    return predicted
 
 
 def delivery_time_scoring_stream(
-    spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: timedelta | None = None,
+    cut: datetime = TRAINING_CUT,
 ) -> DataFrame:
-    """Stream the events from ``cut`` on, scoring each new order with a saved delivery time model."""
-    folder = new_run_folder(spark, "delivery-scoring")
+    """Stream the events from the cut on, scoring new orders with a saved delivery time model."""
+    output = output or new_run_folder(spark, "delivery-scoring")
     history = gate(read_events(spark, data_dir)).where(F.col("rowtime") < cut)
-    with cached(delivery_examples(history)) as examples:
-        DeliveryTimeModel.train(examples, cut).save(f"{folder}/model")
-    scorer = DeliveryTimeScorer(spark, f"{folder}/scores", DeliveryTimeModel.load(f"{folder}/model"))
+    saved = Folder(spark, f"{output}/model")
+    if not saved.exists():
+        with cached(delivery_examples(history)) as examples, saved.drafted() as draft:
+            DeliveryTimeModel.train(examples, cut).save(draft.path)
+    scorer = DeliveryTimeScorer(spark, f"{output}/scores", DeliveryTimeModel.load(saved.path))
     scorer.warm_up(history, cut)
-    finish(scorer.start(stream_events(spark, data_dir).where(F.col("rowtime") >= cut)))
+    finish(scorer.start(stream_events(spark, data_dir).where(F.col("rowtime") >= cut), every))
     return scorer.read()
 
 
-def order_outcome_model(spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT) -> DataFrame:
-    """The risks of cancellation and of a stall for each order from ``cut`` on, beside its fate."""
-    folder = new_run_folder(spark, "order-outcome")
-    examples = save(outcome_examples(gate(read_events(spark, data_dir))), f"{folder}/examples")
+def order_outcome_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, cut: datetime = TRAINING_CUT
+) -> DataFrame:
+    """The risks of cancellation and of a stall for each order from the cut on, beside its fate."""
+    output = output or new_run_folder(spark, "order-outcome")
+    examples = save(outcome_examples(gate(read_events(spark, data_dir))), f"{output}/examples")
     model = OrderOutcomeModel.train(examples, cut)
-    model.save(f"{folder}/model")
-    report(spark, folder, model.evaluate(examples, cut))
-    return model.predict(examples.where(F.col("created_at") >= cut)).select(
+    model.save(f"{output}/model")
+    predicted = model.predict(examples.where(F.col("created_at") >= cut)).select(
         "order_id",
         F.isnotnull("cancelled_at").alias("was_cancelled"),
         F.isnotnull("stalled_at").alias("was_stalled"),
         *RISKS,
     )
+    predicted = save(predicted, f"{output}/predictions")
+    areas = {
+        "cancel_risk_auc": area_under_curve(predicted, "cancel_risk", "was_cancelled"),
+        "stall_risk_auc": area_under_curve(predicted, "stall_risk", "was_stalled"),
+    }
+    report(spark, output, areas)
+    return predicted
 
 
 def facility_volume_forecast(
-    spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT, hours: int = 48
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cut: datetime = TRAINING_CUT,
+    hours: int = 48,
 ) -> DataFrame:
-    """Forecast each facility's events one hour ahead, for each of the ``hours`` from ``cut``."""
-    folder = new_run_folder(spark, "volume-forecast")
-    volume = save(hourly_volume(gate(read_events(spark, data_dir))), f"{folder}/volume")
-    forecast = VolumeForecast.train(volume, cut, f"{folder}/model").predict(volume, cut, hours)
-    forecast = save(forecast, f"{folder}/forecast")
-    report(spark, folder, forecast_errors(forecast))
+    """Forecast each facility's events one hour ahead, for each of the hours after the cut."""
+    output = output or new_run_folder(spark, "volume-forecast")
+    volume = save(hourly_volume(gate(read_events(spark, data_dir))), f"{output}/volume")
+    forecast = VolumeForecast.train(volume, cut, f"{output}/model").predict(volume, cut, hours)
+    forecast = save(forecast, f"{output}/forecast")
+    report(spark, output, forecast_errors(forecast))
     return forecast.drop("flat_events")
 
 
-def facility_anomaly_model(spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT) -> DataFrame:
-    """Learn each facility's normal features up to ``cut``; score the later windows as they close."""
-    folder = new_run_folder(spark, "facility-anomalies")
-    history = watched_features(gate(read_events(spark, data_dir)).where(F.col("rowtime") < cut))
-    with cached(history.where(F.col("window_end") <= cut)) as closed:
-        model = FacilityAnomalyModel.train(closed, f"{folder}/model")
+def facility_anomaly_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: timedelta | None = None,
+    cut: datetime = TRAINING_CUT,
+) -> DataFrame:
+    """Learn each facility's normal features up to the cut; score later windows as they close."""
+    output = output or new_run_folder(spark, "facility-anomalies")
+    saved = Folder(spark, f"{output}/model")
+    if not saved.exists():
+        history = watched_features(gate(read_events(spark, data_dir)).where(F.col("rowtime") < cut))
+        with cached(history.where(F.col("window_end") <= cut)) as closed, saved.drafted() as draft:
+            FacilityAnomalyModel.train(closed, draft.path)
+    model = FacilityAnomalyModel.load(spark, saved.path)
     # The first windows after the cut reach back before it.
     events = gate(stream_events(spark, data_dir)).where(F.col("rowtime") >= cut - LOOKBACK)
     scores = model.score(watched_features(events).where(F.col("window_end") > cut))
-    finish(append_stream(scores, f"{folder}/scores"))
-    return spark.read.schema(scores.schema).parquet(f"{folder}/scores")
+    finish(append_stream(scores, f"{output}/scores", every=every))
+    return spark.read.schema(scores.schema).parquet(f"{output}/scores")

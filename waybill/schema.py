@@ -125,6 +125,7 @@ FACILITY = ("facility_id", "facility_type", "region")
 RECORD_ID = ("source_partition", "source_offset")
 POSITION = names(POSITION_FIELDS)
 
+RECORD_ID_SCHEMA = ddl(field for field in POSITION_FIELDS if field.name in RECORD_ID)
 EVENT_SCHEMA = ddl(LANDED_EVENT_FIELDS)
 METRIC_SCHEMA = ddl(METRIC_FIELDS)
 FEATURE_SCHEMA = ddl(FEATURE_FIELDS)

@@ -1,6 +1,8 @@
 """Folders on whichever file system the cluster uses."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,12 +13,17 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._spark = spark
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
+    @property
+    def scheme(self) -> str:
+        """The kind of file system, such as ``file`` or ``hdfs``."""
+        return self._files.getUri().getScheme()
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._files.exists(self._location)
@@ -33,15 +40,29 @@ class Folder:
         """Make this folder if it is missing."""
         self._files.mkdirs(self._location)
 
+    @contextmanager
+    def drafted(self) -> Iterator["Folder"]:
+        """Give a hidden path to write to, which becomes this one if the block succeeds.
+
+        It takes one rename, so this path appears whole or not at all. It must not exist yet.
+        """
+        draft = Folder(self._spark, f"{self._location.getParent()}/_draft-{uuid.uuid4().hex}")
+        try:
+            yield draft
+            if self.exists() or not self._files.rename(draft._location, self._location):
+                raise OSError(f"cannot publish {self.path}: is another writer at work?")
+        except Exception:
+            draft.remove()
+            raise
+
     def write_text(self, name: str, text: str) -> None:
         """Write a small new file into this folder; it appears whole or not at all."""
-        draft = self / f"_draft-{uuid.uuid4().hex}"
-        stream = self._files.create(draft._location, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        draft.move_to(self / name)
+        with (self / name).drafted() as draft:
+            stream = self._files.create(draft._location, False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
 
     def read_text(self, name: str) -> str:
         """Read a small file in this folder."""
@@ -51,11 +72,6 @@ class Folder:
         finally:
             stream.close()
 
-    def move_to(self, target: "Folder") -> None:
-        """Rename this path to ``target``, which must not exist."""
-        if target.exists() or not self._files.rename(self._location, target._location):
-            raise OSError(f"cannot publish {target.path}: is another writer at work?")
-
     def remove(self) -> None:
         """Delete this folder. Only for folders that the caller wrote itself in this run."""
         self._files.delete(self._location, True)

@@ -4,10 +4,13 @@ No layout funnels a bucket or a day through one task. Each task writes its own f
 folders, so a facility with a third of all rows is written, and later read, by many tasks.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.times import utc_day
+from waybill.sinks.folders import Folder
 
 # Events are spread over as many buckets as the order topic has partitions; windows over fewer.
 EVENT_BUCKETS = 6
@@ -56,6 +59,11 @@ def replace_days(rows: DataFrame, path: str, dated_by: str) -> None:
     )
 
 
+def stored_days(spark: SparkSession, path: str) -> set[date]:
+    """The days that a dated table holds; none if there is no such table."""
+    return set(map(date.fromisoformat, Folder(spark, path).values_of("event_day")))
+
+
 def read_days(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A dated table, with its ``event_day``."""
     return spark.read.schema(f"{schema}, event_day date").parquet(path)
@@ -67,6 +75,6 @@ def write_routed(rows: DataFrame, path: str, *partition_by: str) -> None:
 
 
 def read_route(spark: SparkSession, path: str, route: str, schema: str) -> DataFrame:
-    """The table of one route. Only its folder is scanned, and only for the columns of ``schema``."""
+    """The table of one route. Only its folder is scanned, for the columns of ``schema``."""
     routes = spark.read.schema(f"{schema}, route string").parquet(path)
     return routes.where(F.col("route") == route).drop("route")

@@ -5,25 +5,16 @@ half a write, and a repeated write finds its name taken and does nothing.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waybill.session import cached
 from waybill.sinks.folders import Folder
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` within the block. The lineage stays, so a lost executor costs only time."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new table and read it back, which cuts the lineage durably."""
     rows.write.parquet(path)
@@ -36,10 +27,8 @@ class _Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._spark = spark
 
-    def _draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Folder:
-        draft = self.folder / f"_draft-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, draft: Folder, partition_by: Sequence[str] = ()) -> None:
         rows.select(self.schema.names).write.partitionBy(*partition_by).parquet(draft.path)
-        return draft
 
     def _scan(self, subfolders: Iterable[str]) -> DataFrame:
         paths = [f"{self.folder.path}/{name}" for name in subfolders]
@@ -52,6 +41,9 @@ class _Table:
     def _versions(self) -> list[int]:
         return sorted(int(version) for version in self.folder.values_of("version"))
 
+    def _version(self, number: int) -> Folder:
+        return self.folder / f"version={number}"
+
 
 class AppendTable(_Table):
     """A table that grows by named loads. Any Parquet reader can read its folder."""
@@ -70,7 +62,8 @@ class AppendTable(_Table):
         """Add ``rows``, unless a load of that name is already there."""
         target = self.folder / f"load={load}"
         if not target.exists():
-            self._draft(rows, self._partition_by).move_to(target)
+            with target.drafted() as draft:
+                self._write(rows, draft, self._partition_by)
 
     def loads(self) -> list[str]:
         """The names of the loads so far."""
@@ -95,8 +88,9 @@ class SnapshotTable(_Table):
         """Store ``rows`` as ``version``, unless the table has already got that far."""
         if any(stored >= version for stored in self._versions()):
             return
-        target = self.folder / f"version={version}"
-        self._draft(rows).move_to(target)
+        target = self._version(version)
+        with target.drafted() as draft:
+            self._write(rows, draft)
         self._written.append(target)
         if len(self._written) > 2:
             self._written.pop(0).remove()
@@ -129,9 +123,14 @@ class MergeTable(_Table):
         return {
             value: version
             for version in self._versions()
-            for value in (self.folder / f"version={version}").values_of(self._partition_by)
+            for value in self._version(version).values_of(self._partition_by)
         }
 
+    def loads(self) -> set[str]:
+        """The names that the changes so far were given."""
+        versions = map(self._version, self._versions())
+        return {load for version in versions for load in version.values_of("_load")}
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows of all partitions, or of the given ones."""
         current = self.partitions()
@@ -139,21 +138,28 @@ class MergeTable(_Table):
         return self._scan(self._copy_name(current[value], value) for value in sorted(wanted))
 
     def replace(
-        self, rows: DataFrame, emptying: Iterable[str] = (), version: int | None = None
+        self,
+        rows: DataFrame,
+        emptying: Iterable[str] = (),
+        version: int | None = None,
+        load: str | None = None,
     ) -> None:
         """Replace the partitions that occur in ``rows``, and empty the others in ``emptying``.
 
-        With a ``version``, such as the id of a micro-batch, a second call does nothing.
+        With a ``version``, such as the id of a micro-batch, a second call does nothing. The name
+        ``load`` is committed together with the rows, and from then on shows among ``loads``.
         """
         following = self.next_version()
         version = following if version is None else version
         if version < following:
             return
-        draft = self._draft(rows.hint("rebalance", self._partition_by), [self._partition_by])
-        for value in emptying:
-            (draft / f"{self._partition_by}={value}").create()
-        changed = draft.values_of(self._partition_by)
-        draft.move_to(self.folder / f"version={version}")
+        with self._version(version).drafted() as draft:
+            self._write(rows.hint("rebalance", self._partition_by), draft, [self._partition_by])
+            for value in emptying:
+                (draft / f"{self._partition_by}={value}").create()
+            if load is not None:
+                (draft / f"_load={load}").create()
+            changed = draft.values_of(self._partition_by)
         for value in changed:
             self._retire_copies(value, version)
 
@@ -182,8 +188,7 @@ class MergeTable(_Table):
         written = self._written.setdefault(value, [])
         written.append(newest)
         if len(written) > 2:
-            oldest = written.pop(0)
-            (self.folder / self._copy_name(oldest, value)).remove()
-            version = self.folder / f"version={oldest}"
-            if not version.values_of(self._partition_by):
-                version.remove()
+            oldest = self._version(written.pop(0))
+            (oldest / f"{self._partition_by}={value}").remove()
+            if not oldest.values_of(self._partition_by) and not oldest.values_of("_load"):
+                oldest.remove()

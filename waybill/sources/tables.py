@@ -8,6 +8,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waybill.schema import EVENT_SCHEMA, FACILITY_SCHEMA, MESSAGE_SCHEMA, PAYLOAD_SCHEMA
 
@@ -45,7 +46,7 @@ def read_event_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream a Parquet file, or the files that land in a folder, oldest first.
 
@@ -68,3 +69,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order events, as a stream."""
     return stream_table(spark, data_dir, "order_events")
+
+
+def stream_event_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived and the current events as one stream, under the newest schema."""
+    return stream_table(spark, data_dir, "order_events_v1").union(stream_events(spark, data_dir))

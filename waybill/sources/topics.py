@@ -19,7 +19,7 @@ class Topic(Protocol):
         """The topic's messages from the beginning, or from where a checkpoint left off."""
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer of ``message_key`` and ``message_value`` that keeps each key in one partition."""
+        """A writer of ``message_key`` and ``message_value``; a key stays in one partition."""
 
 
 @dataclass(frozen=True)

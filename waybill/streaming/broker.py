@@ -56,7 +56,7 @@ class TopicFlow:
     feature_format: MessageFormat = FEATURE_FORMAT
 
     def run(self, messages: DataFrame) -> None:
-        """Run all jobs on the order topic's ``messages``: to their end, or with ``every`` for good."""
+        """Run all jobs on the order ``messages``: to their end, or with ``every`` for good."""
         run_in_stages(
             [lambda: self.start_enrichment(messages)],
             [self.start_metrics, self.start_features],

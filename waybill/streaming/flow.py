@@ -34,13 +34,22 @@ class FulfillmentFlow:
         """The warehouse, which receives enriched events and metrics but not features."""
         return Warehouse(self.spark, f"{self.output}/warehouse")
 
-    def run(self, events: DataFrame, with_features: bool = True) -> None:
-        """Run all jobs on the stream ``events``: until it is worked off, or with ``every`` for good."""
-        consumers = [self.start_metrics, self.start_event_load]
+    def run(
+        self, events: DataFrame, metrics: bool = True, features: bool = True, warehouse: bool = True
+    ) -> None:
+        """Run enrichment on the stream ``events``, and after it the jobs that are asked for.
+
+        Returns when the stream is worked off; with ``every``, the jobs run until they are stopped.
+        """
+        consumers = {
+            self.start_metrics: metrics,
+            self.start_features: features,
+            self.start_event_load: warehouse,
+        }
         run_in_stages(
             [lambda: self.start_enrichment(events)],
-            [*consumers, self.start_features] if with_features else consumers,
-            [self.start_metric_load],
+            [start for start, is_wanted in consumers.items() if is_wanted],
+            [self.start_metric_load] if metrics and warehouse else [],
             overlap=self.every is not None,
         )
 
@@ -54,11 +63,13 @@ class FulfillmentFlow:
 
     def start_features(self) -> StreamingQuery:
         """Start the job that writes the rolling features."""
-        return core.start_features(self._follow_enriched(), self._path("features"), every=self.every)
+        enriched = self._follow_enriched()
+        return core.start_features(enriched, self._path("features"), every=self.every)
 
     def start_event_load(self) -> StreamingQuery:
         """Start the job that loads the enriched events into the warehouse."""
-        return self.warehouse.start_load(ENRICHED_EVENTS, self._follow_enriched(), "rowtime", self.every)
+        enriched = self._follow_enriched()
+        return self.warehouse.start_load(ENRICHED_EVENTS, enriched, "rowtime", self.every)
 
     def start_metric_load(self) -> StreamingQuery:
         """Start the job that loads the metrics into the warehouse."""
@@ -78,12 +89,13 @@ class FulfillmentFlow:
         return core.read_features(self.spark, self._path("features"))
 
     def load_report(self) -> DataFrame:
-        """Per warehouse table and day: its rows, its facilities, and the events the rows stand for."""
+        """Per warehouse table and day: its rows, their facilities and the events they stand for."""
+        events_per_row = {ENRICHED_EVENTS: F.lit(1), FACILITY_METRICS: F.col("total_orders")}
         events, metrics = (
             self.warehouse.read(name).select(
                 F.lit(name).alias("table_name"), "event_day", "facility_id", weight.alias("events")
             )
-            for name, weight in ((ENRICHED_EVENTS, F.lit(1)), (FACILITY_METRICS, F.col("total_orders")))
+            for name, weight in events_per_row.items()
         )
         return (
             events.unionByName(metrics)

@@ -1,8 +1,8 @@
-"""Three ways for the five-minute metrics to deal with events that arrive late.
+"""Two ways for the streamed five-minute metrics to leave out events that arrive late.
 
 ``ArrivalOrderMetrics`` drops what comes after its partition has moved on. ``BusinessTimeMetrics``
-waits as long as the observed tail latency and drops the rest. ``CorrectedMetrics`` drops nothing
-and revises stored windows instead.
+waits as long as the observed tail latency and drops the rest. To drop nothing and revise stored
+windows instead, see ``waybill.batch.corrections``.
 """
 
 from datetime import timedelta
@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.functions.events import capped_business_time
-from waybill.functions.times import WAIT, WINDOW, millis, shift
+from waybill.functions.times import SECOND, WAIT, WINDOW, millis, shift, window_end
 from waybill.operators import lateness, metrics
-from waybill.schema import FACILITY, FACILITY_SCHEMA, METRIC_SCHEMA, POSITION
-from waybill.session import new_run_folder
+from waybill.operators.metrics import TALLIED_COLUMNS, TALLY_FIELDS
+from waybill.schema import FACILITY, FACILITY_SCHEMA, METRIC_SCHEMA, POSITION, ddl
+from waybill.session import cached
 from waybill.sinks.folders import Folder
 from waybill.sinks.layout import EVENT_BUCKETS
-from waybill.sinks.tables import AppendTable, MergeTable, SnapshotTable, cached
+from waybill.sinks.tables import AppendTable, SnapshotTable
 from waybill.streaming.core import append_keyed, read_metrics
 from waybill.streaming.runtime import for_each_batch
 
-_TALLIED = ("order_state", "previous_state", "order_value", "is_high_value")
+_OPEN_WINDOW_SCHEMA = f"{FACILITY_SCHEMA}, window_end timestamp, {ddl(TALLY_FIELDS)}"
+_CLOCK_SCHEMA = "source_partition int, watermark timestamp, late_rows bigint"
 
 
 class ArrivalOrderMetrics:
@@ -34,49 +36,31 @@ class ArrivalOrderMetrics:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partitions: int = EVENT_BUCKETS, wait: timedelta = WAIT
+        self,
+        spark: SparkSession,
+        path: str,
+        partitions: int = EVENT_BUCKETS,
+        wait: timedelta = WAIT,
     ):
         self._path, self._partitions, self._wait = path, partitions, wait
         self._closed = AppendTable(spark, f"{path}/metrics", METRIC_SCHEMA)
-        self._open = SnapshotTable(
-            spark, f"{path}/open_windows", f"{FACILITY_SCHEMA}, window_end timestamp, {metrics.TALLY_SCHEMA}"
-        )
-        self._clocks = SnapshotTable(
-            spark, f"{path}/partitions", "source_partition int, watermark timestamp, late_rows bigint"
-        )
+        self._open = SnapshotTable(spark, f"{path}/open_windows", _OPEN_WINDOW_SCHEMA)
+        self._clocks = SnapshotTable(spark, f"{path}/partitions", _CLOCK_SCHEMA)
 
     def start(self, enriched: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume the job on enriched events that carry their partition and offset."""
-        needed = enriched.select(*FACILITY, *POSITION, *_TALLIED)
+        needed = enriched.select(*FACILITY, *POSITION, *TALLIED_COLUMNS)
         return for_each_batch(needed, self.process, self._path, every)
 
     def process(self, enriched: DataFrame, batch_id: int) -> None:
         """Handle one batch. It can break off anywhere and be run again."""
         clocks = self._clocks.read(before=batch_id)
-        with cached(self._tally(enriched, clocks)) as tallied:
-            progress = tallied.select(
-                "source_partition",
-                "watermark",
-                F.when(F.col("is_late"), F.col("total_orders")).otherwise(0).alias("late_rows"),
-            )
-            self._clocks.write(
-                progress.unionByName(clocks)
-                .groupBy("source_partition")
-                .agg(F.max("watermark").alias("watermark"), *metrics.sums(["late_rows"])),
-                batch_id,
-            )
-            still_open = self._open.read(before=batch_id)
-            windows = (
-                tallied.where(~F.col("is_late"))
-                .select(still_open.columns)
-                .unionByName(still_open)
-                .groupBy(*FACILITY, "window_end")
-                .agg(*metrics.sums())
-            )
-            heard, slowest, _ = self._watermarks()
-            if heard >= self._partitions:
-                self._close(windows, slowest)
-            self._open.write(windows.where(~self._is_written()), batch_id)
+        with cached(lateness.window_closings(enriched, self._wait)) as closings:
+            # Once they are computed Spark knows their size, and broadcasts them if that is small.
+            closings.count()
+            with cached(self._tally(enriched, closings, clocks)) as tallied:
+                self._advance_clocks(tallied, clocks, batch_id)
+                self._advance_windows(tallied, batch_id)
 
     def close_out(self) -> None:
         """At the end of the input, write the windows that the furthest partition has passed.
@@ -96,21 +80,43 @@ class ArrivalOrderMetrics:
         """How many rows the job has left out since it first started."""
         return self._clocks.read().agg(F.sum("late_rows")).first()[0] or 0
 
-    def _tally(self, enriched: DataFrame, clocks: DataFrame) -> DataFrame:
+    def _tally(self, enriched: DataFrame, closings: DataFrame, clocks: DataFrame) -> DataFrame:
         """Tallies per partition and window, split by lateness, with the watermark they lead to."""
-        in_batch = (
-            lateness.with_partition_watermark(enriched, self._wait)
-            .groupBy("source_partition", *FACILITY, "window_end", "is_late", "copies")
+        closed_in_batch = (F.col("source_offset") > F.col("closing_offset")).alias("is_late")
+        closed_before = (F.col("window_end") <= F.col("watermark")) | self._is_written()
+        return (
+            enriched.withColumn("window_end", window_end("rowtime"))
+            .join(closings, ["source_partition", "window_end"], "left")
+            .groupBy("source_partition", *FACILITY, "window_end", closed_in_batch)
             .agg(*metrics.tallies(), F.max("rowtime").alias("newest"))
+            .join(clocks, "source_partition", "left")
+            .withColumn("is_late", F.coalesce(F.col("is_late") | closed_before, F.lit(False)))
+            .withColumn("watermark", shift("newest", -self._wait))
         )
-        had_passed = F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False))
-        return in_batch.join(clocks, "source_partition", "left").withColumns(
-            {
-                **{name: F.col(name) * F.col("copies") for name in metrics.TALLIES},
-                "is_late": F.col("is_late") | had_passed | self._is_written(),
-                "watermark": shift("newest", -self._wait),
-            }
+
+    def _advance_clocks(self, tallied: DataFrame, clocks: DataFrame, batch_id: int) -> None:
+        late_rows = F.when(F.col("is_late"), F.col("total_orders")).otherwise(0)
+        advanced = (
+            tallied.select("source_partition", "watermark", late_rows.alias("late_rows"))
+            .unionByName(clocks)
+            .groupBy("source_partition")
+            .agg(F.max("watermark").alias("watermark"), *metrics.sums(["late_rows"]))
         )
+        self._clocks.write(advanced, batch_id)
+
+    def _advance_windows(self, tallied: DataFrame, batch_id: int) -> None:
+        still_open = self._open.read(before=batch_id)
+        windows = (
+            tallied.where(~F.col("is_late"))
+            .select(still_open.columns)
+            .unionByName(still_open)
+            .groupBy(*FACILITY, "window_end")
+            .agg(*metrics.sums())
+        )
+        heard, slowest, _ = self._watermarks()
+        if heard >= self._partitions:
+            self._close(windows, slowest)
+        self._open.write(windows.where(~self._is_written()), batch_id)
 
     def _watermarks(self) -> tuple[int, int, int]:
         """The number of partitions heard from, and their least and greatest watermark in ms."""
@@ -142,18 +148,30 @@ class BusinessTimeMetrics:
     """
 
     def __init__(self, spark: SparkSession, path: str, delay: timedelta):
-        self._spark, self._path, self._delay = spark, path, delay
+        self._spark, self._path, self.delay = spark, path, delay
+
+    @classmethod
+    def sized_to(cls, history: DataFrame, path: str) -> "BusinessTimeMetrics":
+        """A job whose delay is the tail latency of ``history``, measured before its first run.
+
+        The delay is stored with the job, so that a resumed job judges events by the same rule.
+        """
+        settings = Folder(history.sparkSession, f"{path}/_settings")
+        if not (settings / "delay_seconds").exists():
+            settings.write_text("delay_seconds", str(lateness.tail_latency(history) // SECOND))
+        return cls(history.sparkSession, path, int(settings.read_text("delay_seconds")) * SECOND)
 
     def start(self, enriched: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume the job. Each progress report observes ``lateness.late_rows``."""
-        is_late = lateness.misses_business_window(self._delay)
+        business_time = capped_business_time().alias("business_time")
+        is_late = lateness.misses_business_window(self.delay).alias("is_late")
         on_time = (
             lateness.with_sender_clock(enriched)
-            .select(*FACILITY, *_TALLIED, capped_business_time().alias("business_time"), is_late.alias("is_late"))
+            .select(*FACILITY, *TALLIED_COLUMNS, business_time, is_late)
             .observe("lateness", F.count_if("is_late").alias("late_rows"))
             .where(~F.col("is_late"))
         )
-        windows = metrics.facility_metrics(on_time, "business_time", wait=self._delay)
+        windows = metrics.facility_metrics(on_time, "business_time", wait=self.delay)
         return append_keyed(windows, self._path, every=every)
 
     def read(self) -> DataFrame:
@@ -165,35 +183,3 @@ class BusinessTimeMetrics:
         """How many rows ``query`` left out in the batches whose progress it still holds."""
         observed = (progress.observedMetrics.get("lateness") for progress in query.recentProgress)
         return sum(row["late_rows"] for row in observed if row)
-
-
-class CorrectedMetrics:
-    """Metrics by when events happened, in a table that each day's arrivals correct."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._table = MergeTable(spark, path, metrics.CORRECTED_SCHEMA, partition_by="event_day")
-
-    def load(self, enriched: DataFrame) -> None:
-        """Merge whole UTC days of arrivals, one commit per day. A day already loaded adds nothing.
-
-        The events are read once. Each load then touches only its own tallies and the stored days
-        that they correct.
-        """
-        loads = Folder(self._spark, new_run_folder(self._spark, "daily-loads"))
-        tallies = metrics.tallies_by_load_day(enriched)
-        tallies.hint("rebalance", "load_day").write.partitionBy("load_day").parquet(loads.path)
-        reader = self._spark.read.schema(tallies.schema).option("basePath", loads.path)
-        for day in sorted(loads.values_of("load_day")):
-            load = reader.parquet((loads / f"load_day={day}").path)
-            self._table.merge(load, metrics.apply_corrections)
-
-    def read(self) -> DataFrame:
-        """The windows as corrected so far, with how many loads brought rows and the latest one."""
-        return self._table.read().select(
-            *FACILITY,
-            "window_start",
-            *metrics.measures(),
-            F.size("load_days").alias("load_count"),
-            F.array_max("load_days").alias("last_load_day"),
-        )

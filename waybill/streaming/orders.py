@@ -12,7 +12,7 @@ from waybill.operators.enrich import gate
 from waybill.operators.lifecycle import STALL_LIMIT
 from waybill.operators.resends import RESEND_HORIZON, drop_resends, last_arrivals
 from waybill.operators.timeline import Timeline, last, total
-from waybill.schema import EVENT_COLUMNS, EVENT_FIELDS, POSITION, ddl
+from waybill.schema import EVENT_COLUMNS, EVENT_FIELDS, POSITION, RECORD_ID_SCHEMA, ddl
 from waybill.streaming.runtime import append_stream
 from waybill.streaming.tracker import MicroBatch, Tracker
 
@@ -23,14 +23,13 @@ SILENT_ORDER_SCHEMA = (
     "order_id string, first_seen timestamp, last_seen timestamp, due_at timestamp, "
     "facility_id string, last_state string"
 )
-_RECORD_ID_SCHEMA = "source_partition int, source_offset bigint"
 
 
 class PreviousStates(Tracker):
     """Gives each record the state that its order was in before, or null if it had none or ended."""
 
     output_schema = (
-        f"{_RECORD_ID_SCHEMA}, order_id string, rowtime timestamp, order_state string, "
+        f"{RECORD_ID_SCHEMA}, order_id string, rowtime timestamp, order_state string, "
         "derived_previous_state string"
     )
     memory_schema = "order_id string, rowtime timestamp, order_state string"
@@ -57,10 +56,10 @@ class PreviousStates(Tracker):
 
 
 class Completions(Tracker):
-    """Sums up an order when it is delivered or cancelled: how long it took, how often it stalled."""
+    """Sums up each delivered or cancelled order: how long it took, and how often it stalled."""
 
     output_schema = (
-        f"{_RECORD_ID_SCHEMA}, order_id string, facility_id string, final_state string, "
+        f"{RECORD_ID_SCHEMA}, order_id string, facility_id string, final_state string, "
         "started_at timestamp, ended_at timestamp, duration_ms bigint, event_count bigint, "
         "stall_events bigint"
     )
@@ -106,7 +105,7 @@ class StuckOrderAlerts(Tracker):
     """Raises one alert per run of stall reports, at the first report that comes after the limit."""
 
     output_schema = (
-        f"{_RECORD_ID_SCHEMA}, order_id string, facility_id string, stalled_since timestamp, "
+        f"{RECORD_ID_SCHEMA}, order_id string, facility_id string, stalled_since timestamp, "
         "alert_at timestamp, stall_events bigint"
     )
     memory_schema = "order_id string, rowtime timestamp, stalled_since timestamp, stalls bigint"
@@ -156,7 +155,7 @@ class StuckOrderAlerts(Tracker):
 class EventDeduplicator(Tracker):
     """Passes each event on once, however often it is resent or landed within the hour."""
 
-    output_schema = f"{_RECORD_ID_SCHEMA}, rowtime timestamp, {ddl(EVENT_FIELDS)}"
+    output_schema = f"{RECORD_ID_SCHEMA}, rowtime timestamp, {ddl(EVENT_FIELDS)}"
     memory_schema = f"{ddl(EVENT_FIELDS)}, rowtime timestamp"
 
     def narrow(self, events: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ LANES = PRIORITY_LANE, NORMAL_LANE = ("priority", "normal")
 def start_value_routing(
     enriched: DataFrame, path: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Send the events of high-value orders to the priority lane, and all others to the normal one."""
+    """Send the events of high-value orders to the priority lane, the rest to the normal one."""
     lane = F.when(F.col("is_high_value"), PRIORITY_LANE).otherwise(NORMAL_LANE)
     return append_stream(enriched.withColumn("route", lane), path, ["route"], every)
 
@@ -32,10 +32,26 @@ def read_lane(spark: SparkSession, path: str, lane: str) -> DataFrame:
     return read_route(spark, path, lane, enriched_schema())
 
 
+def lane_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Per lane and facility: the events routed, their distinct orders, and the orders' endings."""
+    priority, normal = (
+        read_lane(spark, path, lane).withColumn("lane", F.lit(lane)) for lane in LANES
+    )
+    return (
+        priority.unionByName(normal)
+        .groupBy("lane", "facility_id")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_distinct("order_id").alias("order_count"),
+            F.count_if("is_terminal").alias("terminal_events"),
+        )
+    )
+
+
 def start_message_ingest(
     messages: DataFrame, path: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Decode topic messages into an event table; keep the others, bytes and all, as dead letters."""
+    """Decode topic messages into an event table; keep the others whole, as dead letters."""
     is_ok = F.col("status") == "ok"
     routed = decode_messages(messages).withColumns(
         {

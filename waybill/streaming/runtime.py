@@ -5,7 +5,7 @@ a scheduler. Given, it keeps running with one micro-batch per period. Either way
 inside its output folder, so starting it again on that folder resumes it.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import timedelta
 
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from waybill.functions.times import interval
-from waybill.sinks.tables import cached
+from waybill.session import cached, is_local
+from waybill.sinks.folders import Folder
 
 # These apply to a job unless the session sets them itself.
 STREAM_DEFAULTS = {
@@ -25,7 +26,12 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A heavy key's events are merged into sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Unlike the default INT96, this type has statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+_PLAIN_RENAMES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
 
 def start(
@@ -33,7 +39,7 @@ def start(
 ) -> StreamingQuery:
     """Start ``writer`` with its checkpoint under ``path``."""
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
-    with _stream_defaults(spark):
+    with _defaults_applied(spark, _defaults_for(spark, path)):
         return writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger).start()
 
 
@@ -52,7 +58,7 @@ def for_each_batch(
     every: timedelta | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``handle`` with each micro-batch and its id. After a stop the last one may come again."""
+    """Call ``handle`` with each micro-batch and its id. After a stop the last may come again."""
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
     return start(rows.sparkSession, writer, path, every)
 
@@ -105,12 +111,23 @@ def run_in_stages(*stages: Sequence[Callable[[], StreamingQuery]], overlap: bool
         finish(*queries)
 
 
+def _defaults_for(spark: SparkSession, path: str) -> dict[str, str]:
+    defaults = dict(STREAM_DEFAULTS)
+    if is_local(spark):
+        # Each partition has a state store of its own, and Spark never coalesces those.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    if Folder(spark, path).scheme == "file":
+        # A rename is atomic here, and the default manager starts several processes for each one.
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
+    return defaults
+
+
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they are set just for that moment."""
-    unset = [key for key in STREAM_DEFAULTS if spark.conf.get(key, None) is None]
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STREAM_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -1,11 +1,12 @@
 """Scoring live events with saved models."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.events import in_state
+from waybill.functions.times import DAY, shift
 from waybill.models.delivery_time import DeliveryTimeModel
 from waybill.models.training import ORDER_DETAILS
 from waybill.operators import features
@@ -18,8 +19,9 @@ from waybill.streaming.tracker import MicroBatch, Tracker
 class DeliveryTimeScorer(Tracker):
     """Predicts the delivery time of each new order from its facility's latest closed features.
 
-    The job remembers a few five-minute panes per facility and looks features up as of each order's
-    own time. A prediction is thus the same in any batch, and the same as in training.
+    The job remembers each facility's five-minute panes and looks features up as of each order's own
+    time, for orders that are up to ``lateness`` behind the stream. A prediction is thus the same in
+    any batch, and the same as in training.
     """
 
     output_schema = (
@@ -28,17 +30,23 @@ class DeliveryTimeScorer(Tracker):
     )
     memory_schema = features.PANE_SCHEMA
 
-    def __init__(self, spark: SparkSession, path: str, model: DeliveryTimeModel):
+    def __init__(
+        self, spark: SparkSession, path: str, model: DeliveryTimeModel, lateness: timedelta = DAY
+    ):
         super().__init__(spark, path)
         self._model = model
+        self._lateness = lateness
 
     def warm_up(self, history: DataFrame, start: datetime) -> None:
         """Before the first run, take in the gated events that precede the stream's ``start``."""
         panes = features.feature_panes(history.where(F.col("rowtime") < start))
-        self._memory.write(features.panes_still_needed(panes, F.lit(start)), version=-1)
+        needed = features.panes_still_needed(panes, F.lit(start - self._lateness))
+        self._memory.write(needed, version=-1)
 
     def narrow(self, events: DataFrame) -> DataFrame:
-        return gate(events).select("order_id", "order_state", "previous_state", *ORDER_DETAILS, *POSITION)
+        return gate(events).select(
+            "order_id", "order_state", "previous_state", *ORDER_DETAILS, *POSITION
+        )
 
     def advance(self, batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
         panes = batch.cache(
@@ -49,4 +57,5 @@ class DeliveryTimeScorer(Tracker):
         )
         orders = batch.records.where(in_state(CREATED)).distinct()
         informed = features.attach_features(orders, features.features_from_panes(panes), "rowtime")
-        return self._model.predict(informed), features.panes_still_needed(panes, batch.watermark)
+        needed = features.panes_still_needed(panes, shift(batch.watermark, -self._lateness))
+        return self._model.predict(informed), needed

@@ -14,7 +14,8 @@ from waybill.operators.features import freshest_features, rolling_features
 from waybill.operators.lateness import PROCESSING_LATENCY_SCHEMA, processing_latency
 from waybill.operators.lifecycle import STATUS_SCHEMA, merge_statuses, order_status
 from waybill.schema import FEATURE_SCHEMA
-from waybill.sinks.tables import MergeTable, SnapshotTable, cached
+from waybill.session import cached
+from waybill.sinks.tables import MergeTable, SnapshotTable
 from waybill.streaming.runtime import for_each_batch, for_each_result
 
 
@@ -30,7 +31,9 @@ class LiveDashboard:
 
     def start(self, enriched: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Keep the table current from a stream of enriched events."""
-        needed = enriched.select("rowtime", "facility_id", "order_state", "previous_state", "order_value")
+        needed = enriched.select(
+            "rowtime", "facility_id", "order_state", "previous_state", "order_value"
+        )
         return for_each_batch(needed, self.upsert, self._table.folder.path, every)
 
     def upsert(self, enriched: DataFrame, batch_id: int) -> None:
@@ -66,7 +69,8 @@ class OrderStatus:
         with cached(order_status(events)) as changes:
             known = table.read().join(changes, "order_id", "left_semi")
             touched = table.partitions_of(known.unionByName(changes))
-            table.replace(merge_statuses(table.read(touched).unionByName(changes)), touched, batch_id)
+            merged = merge_statuses(table.read(touched).unionByName(changes))
+            table.replace(merged, touched, batch_id)
 
     def read(self) -> DataFrame:
         """One row per order."""
@@ -81,7 +85,8 @@ class LatestFeatures:
 
     def start(self, enriched: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Keep the table current from a stream of enriched events."""
-        return for_each_result(rolling_features(enriched), self.upsert, self._table.folder.path, every)
+        features = rolling_features(enriched)
+        return for_each_result(features, self.upsert, self._table.folder.path, every)
 
     def upsert(self, features: DataFrame, batch_id: int) -> None:
         """Take in closed feature rows. An older window never replaces a newer one."""

@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waybill.functions.times import HOUR, WAIT, shift
 from waybill.schema import POSITION, POSITION_FIELDS, RECORD_ID, ddl
-from waybill.sinks.tables import AppendTable, SnapshotTable, cached
+from waybill.session import cached
+from waybill.sinks.tables import AppendTable, SnapshotTable
 from waybill.streaming.runtime import for_each_batch
 
 
@@ -41,7 +42,8 @@ class Tracker(ABC):
     """A job that turns each micro-batch and its memory into rows to append and a new memory.
 
     Records are sequenced by ``rowtime`` within a batch and by arrival across batches, so none is
-    dropped as late. A copy of a record counts once if it lands within ``copy_horizon`` of event time.
+    dropped as late. The copies of a record count once, also across batches, until event time has
+    passed the record by ``copy_horizon``.
     """
 
     output_schema: str

@@ -39,7 +39,7 @@ class Warehouse:
         stored = self._stored_schema(name)
         for field in schema:
             if field.name in stored.names and stored[field.name].dataType != field.dataType:
-                raise ValueError(f"{name}.{field.name} is {stored[field.name].dataType.simpleString()}")
+                raise ValueError(f"{name}.{field.name} is stored with another type")
         added = [field for field in schema if field.name not in stored.names]
         if added:
             widened = StructType([*stored, *added]).toNullable()
