@@ -32,6 +32,11 @@ def values(rows: DataFrame, *columns: str, by: str | list[str] | None = None) ->
     return found if len(columns) > 1 else [value for (value,) in found]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Names, types and rows agree. Doubles may differ as far as the order of a sum makes them."""
     actual, expected = _sorted(actual), _sorted(expected)

@@ -1,6 +1,7 @@
 """The Spark session and the tables that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -17,14 +18,14 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "2",
+        "spark.default.parallelism": "2",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Many short jobs finish sooner without the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         # This zone is half an hour off UTC's grid, and its clocks change within the tables' week.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -61,15 +62,40 @@ def empty_dir(tmp_path_factory) -> str:
     return land(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
 
 
+@pytest.fixture(scope="session")
+def workers(spark):
+    """A few threads, and the cases that they have been given."""
+    pool = ThreadPoolExecutor(4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, workers):
+    """Run a parametrized test's cases in threads, since one small query leaves most cores idle.
+
+    The first case hands ``check`` the parameters of all selected cases. Each then awaits its own.
+    """
+    pool, started = workers
+
+    def run(check):
+        for case in request.session.items:
+            if case.function is request.function and case not in started:
+                started[case] = pool.submit(check, **case.callspec.params)
+        started[request.node].result()
+
+    return run
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     """A path for a job to write to."""
     return str(tmp_path / "output")
 
 
-@pytest.fixture
-def heavy_keys(spark):
-    """Count a key with a few dozen rows as heavy, so that small tables are cut into chunks."""
-    spark.conf.set(HEAVY_ROWS_SETTING, "40")
-    yield
-    spark.conf.unset(HEAVY_ROWS_SETTING)
+@pytest.fixture(scope="session")
+def skewed_spark(spark):
+    """A session in which a few dozen rows make a key heavy, so that small tables are cut up too."""
+    session = spark.newSession()
+    session.conf.set(HEAVY_ROWS_SETTING, "40")
+    return session

@@ -9,17 +9,26 @@ STATED = [name for name in QUERIES if sql_of(name)]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, small_dir, name):
-    assert_same_rows(QUERIES[name](spark, small_dir), run_sql(sql_of(name), small_dir))
+def test_query_matches_its_sql(spark, small_dir, side_by_side, name):
+    def check(name):
+        assert_same_rows(QUERIES[name](spark, small_dir), run_sql(sql_of(name), small_dir))
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql_on_awkward_rows_with_heavy_keys(spark, awkward_dir, heavy_keys, name):
-    expected = run_sql(sql_of(name), awkward_dir)
-    assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+def test_query_matches_its_sql_on_awkward_rows(skewed_spark, awkward_dir, side_by_side, name):
+    def check(name):
+        expected = run_sql(sql_of(name), awkward_dir)
+        assert expected.num_rows
+        assert_same_rows(QUERIES[name](skewed_spark, awkward_dir), expected)
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_an_empty_result(spark, empty_dir, side_by_side, name):
+    def check(name):
+        assert QUERIES[name](spark, empty_dir).collect() == []
+
+    side_by_side(check)

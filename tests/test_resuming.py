@@ -1,4 +1,4 @@
-"""Streams that get their input in parts, and break off before each commit, lose and double nothing."""
+"""Streams that get their input in parts and break off before a commit lose and double nothing."""
 
 from itertools import pairwise
 from pathlib import Path
@@ -40,17 +40,22 @@ def forget_last_commits(output: str) -> None:
 
 
 @pytest.mark.parametrize("name", RESUMABLE)
-def test_interrupted_stream_equals_one_computation(spark, tmp_path, output, name):
+def test_interrupted_stream_equals_one_computation(spark, tmp_path, side_by_side, name):
     tables = awkward_tables()
-    for start, end in pairwise(CUTS):
-        arrived = {
-            table: [row for row in tables[table] if start <= row["rowtime"] < end]
-            for table in ("order_events", "order_events_v1")
-        }
-        data_dir = land(tmp_path / "data", **arrived)
-        forget_last_commits(output)
-        result = QUERIES[name](spark, data_dir, output)
-    assert_same_rows(result, run_sql(sql_of(name), data_dir))
+
+    def check(name):
+        output = str(tmp_path / name / "output")
+        for start, end in pairwise(CUTS):
+            arrived = {
+                table: [row for row in tables[table] if start <= row["rowtime"] < end]
+                for table in ("order_events", "order_events_v1")
+            }
+            data_dir = land(tmp_path / name / "data", **arrived)
+            forget_last_commits(output)
+            result = QUERIES[name](spark, data_dir, output)
+        assert_same_rows(result, run_sql(sql_of(name), data_dir))
+
+    side_by_side(check)
 
 
 def test_interrupted_message_ingest_equals_one_run(spark, small_dir, tmp_path, output):

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
-from waybill.plans.catalog import QUERIES
+from waybill.plans.catalog import QUERIES, options_of
 from waybill.session import build_session
 from waybill.sources.topics import BrokerTopic
 from waybill.streaming.broker import TopicFlow
@@ -54,14 +54,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _list_queries(_: argparse.Namespace) -> None:
     lines = []
     for name, query in QUERIES.items():
-        lines.append(" ".join([name, *(f"[{_flag(option)}]" for option in _options_of(name))]))
+        lines.append(" ".join([name, *(f"[{_flag(option)}]" for option in options_of(name))]))
         lines.append(f"    {inspect.getdoc(query).splitlines()[0]}")
     print("\n".join(lines))
 
 
 def _run_query(arguments: argparse.Namespace) -> None:
     given = {name: getattr(arguments, name) for name in QUERY_OPTIONS if name in arguments}
-    if unknown := [_flag(name) for name in given if name not in _options_of(arguments.query)]:
+    if unknown := [_flag(name) for name in given if name not in options_of(arguments.query)]:
         raise SystemExit(f"{arguments.query} does not take {', '.join(unknown)}")
     result = QUERIES[arguments.query](build_session(arguments.master), arguments.data, **given)
     if arguments.explain:
@@ -81,10 +81,6 @@ def _run_topics(arguments: argparse.Namespace) -> None:
     TopicFlow(spark, *sinks, arguments.checkpoints, arguments.every).run(orders.follow(spark))
 
 
-def _options_of(query: str) -> list[str]:
-    return list(inspect.signature(QUERIES[query]).parameters)[2:]
-
-
 def _flag(option: str) -> str:
     return "--" + option.replace("_", "-")
 

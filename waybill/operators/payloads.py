@@ -8,6 +8,11 @@ from waybill.schema import EVENT_COLUMNS, EVENT_FIELDS, Field
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark reads any JSON value as text, which makes "7" and 7 alike. So every string first gets a mark
+# after its opening quote, a character that no other JSON value starts with. Names get it too.
+_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+_MARK = "_"
+
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``status``, ``violations`` and the event's columns to rows with a JSON ``payload``.
@@ -16,71 +21,62 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     missing, unlisted, out of range or of the wrong JSON type, and otherwise ok. Only ok rows have
     event values. Unknown fields are ignored, and of repeated fields the last one counts.
     """
-    parsed = _with_object(payloads)
-    typed = parsed.withColumn(
-        "_kinds", F.struct(*(_json_kind(name).alias(name) for name in EVENT_COLUMNS))
-    ).withColumns({field.name: _typed_value(field) for field in EVENT_FIELDS})
-    checked = typed.withColumn(
-        "violations", failing_names((field.name, _fails(field)) for field in EVENT_FIELDS)
-    ).withColumn(
-        "status",
-        F.when(F.isnull("_object"), "malformed")
+    violations = failing_names((field.name, _fails(field)) for field in EVENT_FIELDS)
+    status = (
+        F.when(F.isnull("_members"), "malformed")
         .when(F.col("violations") != "", "invalid")
-        .otherwise("ok"),
+        .otherwise("ok")
     )
     is_ok = F.col("status") == "ok"
-    return checked.select(
-        *payloads.columns,
-        "status",
-        F.when(F.col("status") == "invalid", F.col("violations")).alias("violations"),
-        *(
-            F.when(is_ok, F.coalesce(field.name, F.lit(field.default))).alias(field.name)
-            for field in EVENT_FIELDS
-        ),
+    return (
+        _with_members(payloads)
+        .withColumns({field.name: _typed_value(field) for field in EVENT_FIELDS})
+        .withColumn("violations", violations)
+        .withColumn("status", status)
+        .select(
+            *payloads.columns,
+            "status",
+            F.when(F.col("status") == "invalid", F.col("violations")).alias("violations"),
+            *(
+                F.when(is_ok, F.coalesce(field.name, F.lit(field.default))).alias(field.name)
+                for field in EVENT_FIELDS
+            ),
+        )
     )
 
 
-def _with_object(payloads: DataFrame) -> DataFrame:
-    """Add ``_object``: the event's fields as variants, which keep their JSON types.
+def _with_members(payloads: DataFrame) -> DataFrame:
+    """Add ``_members``: the event's fields as marked text, or null if there is no whole object.
 
     Spark's parser stops after the first value and would accept whatever follows it. So the payload
-    is parsed as the first of two array items. The second holds the payload's own hash, and comes
-    back in its place only if the payload was one whole value.
+    is parsed as the first of two array items. The second has a name without the mark, which no
+    payload can hold, and comes back in its place only if the payload was exactly one value.
     """
-    seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    members = ", ".join(f"{name}: variant" for name in (*EVENT_COLUMNS, "_seal"))
-    items = F.from_json(sealed, f"array<struct<{members}>>", _STRICT_JSON)
-    is_whole = F.try_variant_get(F.get("_items", 1)["_seal"], "$", "bigint") == seal
+    marked = F.regexp_replace("payload", _STRING, f'"{_MARK}$1')
+    sealed = F.concat(F.lit("["), marked, F.lit(',{"is_seal":true}]'))
+    members = ", ".join(f"{_MARK}{name}: string" for name in EVENT_COLUMNS)
+    items = F.from_json(sealed, f"array<struct<{members}, is_seal: boolean>>", _STRICT_JSON)
     return payloads.withColumn("_items", items).withColumn(
-        "_object", F.when(is_whole, F.get("_items", 0))
+        "_members", F.when(F.get("_items", 1)["is_seal"], F.get("_items", 0))
     )
 
 
-def _json_kind(name: str) -> Column:
-    """The type of a field's JSON value, in Spark's words; VOID if it is null or absent."""
-    # A variant cannot hold an object with repeated names, so such a value looks like none at all.
-    is_unreadable = F.col("payload").contains(name) & F.isnotnull(
-        F.get_json_object("payload", f"$.{name}")
-    )
-    return F.coalesce(
-        F.schema_of_variant(F.col("_object")[name]),
-        F.when(is_unreadable, "OBJECT").otherwise("VOID"),
-    )
+def _member(field: Field) -> Column:
+    return F.col("_members")[f"{_MARK}{field.name}"]
 
 
 def _typed_value(field: Field) -> Column:
     """The field's value if it has the right JSON type and fits, else null."""
-    variant, kind = F.col("_object")[field.name], F.col("_kinds")[field.name]
+    text = _member(field)
     if field.type == "float":
-        value = F.try_variant_get(variant, "$", "double").cast("float")
-        is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-        return F.when(is_number & (F.abs(value) < float("inf")), value)
-    value = F.try_variant_get(variant, "$", field.type)
-    fits = kind == ("STRING" if field.type == "string" else "BIGINT")
-    return F.when(fits & value.isin(*field.symbols) if field.symbols else fits, value)
+        number = text.try_cast("double").cast("float")
+        return F.when(F.abs(number) < float("inf"), number)
+    if field.type != "string":
+        return text.try_cast(field.type)
+    listed = [f"{_MARK}{symbol}" for symbol in field.symbols]
+    return F.when(text.isin(listed) if listed else text.startswith(_MARK), F.substr(text, F.lit(2)))
 
 
 def _fails(field: Field) -> Column:
-    was_given = F.col("_kinds")[field.name] != "VOID"
-    return F.isnull(field.name) & (was_given | F.lit(field.required))
+    is_unusable = F.isnull(field.name)
+    return is_unusable if field.required else is_unusable & _member(field).isNotNull()

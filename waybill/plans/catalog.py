@@ -45,6 +45,11 @@ QUERIES: dict[str, Query] = {
 }
 
 
+def options_of(name: str) -> list[str]:
+    """The parameters that the query takes beyond the session and the data folder."""
+    return list(inspect.signature(QUERIES[name]).parameters)[2:]
+
+
 def sql_of(name: str) -> str | None:
     """The SQL that states what the query returns, if there is any."""
     return getattr(inspect.getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)

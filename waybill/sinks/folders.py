@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -13,8 +14,6 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._spark = spark
-        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
@@ -75,3 +74,11 @@ class Folder:
     def remove(self) -> None:
         """Delete this folder. Only for folders that the caller wrote itself in this run."""
         self._files.delete(self._location, True)
+
+    @cached_property
+    def _location(self):
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._location.getFileSystem(self._spark._jsc.hadoopConfiguration())

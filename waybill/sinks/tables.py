@@ -6,6 +6,7 @@ half a write, and a repeated write finds its name taken and does nothing.
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,6 +114,8 @@ class MergeTable(_Table):
         super().__init__(spark, path, schema)
         self._partition_by = partition_by
         self._written: dict[str, list[int]] = {}
+        # A version never gains a partition, so each needs to be listed only once.
+        self._partitions_in = cache(lambda version: self._version(version).values_of(partition_by))
 
     def next_version(self) -> int:
         """The lowest version that would still change the table."""
@@ -121,9 +124,7 @@ class MergeTable(_Table):
     def partitions(self) -> dict[str, int]:
         """Each partition's value, as text, with the version that holds its newest copy."""
         return {
-            value: version
-            for version in self._versions()
-            for value in self._version(version).values_of(self._partition_by)
+            value: version for version in self._versions() for value in self._partitions_in(version)
         }
 
     def loads(self) -> set[str]:

@@ -5,6 +5,7 @@ a scheduler. Given, it keeps running with one micro-batch per period. Either way
 inside its output folder, so starting it again on that folder resumes it.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import timedelta
@@ -32,6 +33,7 @@ STREAM_DEFAULTS = {
 _PLAIN_RENAMES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
+_starting = threading.Lock()
 
 
 def start(
@@ -125,11 +127,9 @@ def _defaults_for(spark: SparkSession, path: str) -> dict[str, str]:
 @contextmanager
 def _defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they are set just for that moment."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
+    with _starting, ExitStack() as applied:
+        for key, value in defaults.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                applied.callback(spark.conf.unset, key)
         yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
