@@ -28,7 +28,8 @@ def records(rows: DataFrame) -> list[dict]:
 
 def values(rows: DataFrame, *columns: str, by: str | list[str] | None = None) -> list:
     """The ``columns`` of each row as a tuple, or bare if there is one; sorted by them or ``by``."""
-    found = [tuple(row.values()) for row in records(rows.sort(by or list(columns)).select(*columns))]
+    in_order = rows.sort(by or list(columns)).select(*columns)
+    found = [tuple(row.values()) for row in records(in_order)]
     return found if len(columns) > 1 else [value for (value,) in found]
 
 

@@ -123,6 +123,13 @@ def awkward_tables() -> dict[str, list[dict]]:
     return {
         "order_events": awkward_events(seed=1, orders=160),
         "order_events_v1": awkward_events(seed=2, orders=30),
+        # Made-up keys and headers, some of them corrupted on purpose.
+        "order_messages": [
+            event(seconds, message_key=key, message_value=value)
+            for seconds in (DAYS - 0.001, DAYS)
+            for key in (None, b"", b"F1", b"\xff")
+            for value in (None, b"", b"text", b"\0\0\0\x10\x05", b"\0\0\0\x10\x06\x02")
+        ],
         "facilities": [
             {"facility_id": facility, "facility_type": "WAREHOUSE", "region": region}
             for facility, region in listed
@@ -137,8 +144,8 @@ def awkward_events(seed: int, orders: int) -> list[dict]:
         if chance.random() < 0.2:
             for name in chance.sample(sorted(_ODD_VALUES), chance.choice([1, 1, 3])):
                 row[name] = chance.choice(_ODD_VALUES[name])
-    resent = chance.sample(rows, len(rows) // 10)
-    rows += [row | {"rowtime": row["rowtime"] + (at(chance.choice(_GAPS)) - START)} for row in resent]
+    for row in chance.sample(rows, len(rows) // 10):
+        rows.append(row | {"rowtime": row["rowtime"] + timedelta(seconds=chance.choice(_GAPS))})
     rows += [stall(9 * HOURS, order_id="shared") for _ in range(orders // 3)]
     lags = [timedelta()] * 20 + [timedelta(seconds=seconds) for seconds in (30, 330, 2 * HOURS)]
     rows.sort(key=lambda row: row["rowtime"] + chance.choice(lags))

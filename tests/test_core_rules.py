@@ -42,7 +42,8 @@ def test_enriched_columns_are_fixed_unless_a_field_is_passed_through(spark):
     events = frame(spark, [event(priority_tier=None)])
     assert tuple(enrich(events).columns) == names(ENRICHED_FIELDS)
     enriched = enrich(events, ["priority_tier"], clock=F.lit(at(9)))
-    assert values(enriched, "key", "priority_tier", "processing_time") == [("F1", "STANDARD", at(9))]
+    assert values(enriched, "key", "priority_tier") == [("F1", "STANDARD")]
+    assert values(enriched, "processing_time") == [at(9)]
 
 
 def test_absent_optional_fields_take_their_defaults(spark):
@@ -90,9 +91,13 @@ def test_a_facility_that_changes_region_has_one_row_per_region(spark):
 
 @pytest.mark.parametrize(
     ("after", "breaches", "flag", "stall_flag"),
-    [("FACILITY_ASSIGNED", 0, True, False), ("PROCESSING", 1, False, True), (None, 0, False, False)],
+    [
+        ("FACILITY_ASSIGNED", 0, True, False),
+        ("PROCESSING", 1, False, True),
+        (None, 0, False, False),
+    ],
 )
-def test_metrics_and_features_test_for_breaches_differently(spark, after, breaches, flag, stall_flag):
+def test_metrics_and_features_differ_on_breaches(spark, after, breaches, flag, stall_flag):
     enriched = enrich(frame(spark, [event(0, "PROCESSING", after)]))
     by_stalls = rolling_features(enriched, breach_from="PROCESSING")
     assert values(facility_metrics(enriched), "sla_breach_count") == [breaches]

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -55,7 +56,7 @@ def test_latency_percentiles_are_close_in_rank(spark, data_dir):
 
 def test_delivery_time_percentiles_are_close_in_rank(spark, data_dir):
     firsts, exact = {}, defaultdict(list)
-    for row in sorted(kept(stored_rows(data_dir)), key=lambda row: [row[name] for name in POSITION]):
+    for row in sorted(kept(stored_rows(data_dir)), key=itemgetter(*POSITION)):
         firsts.setdefault((row["order_id"], row["order_state"]), row)
     for (order_id, state), creation in firsts.items():
         delivery = firsts.get((order_id, "DELIVERED"), creation)
@@ -77,7 +78,8 @@ def test_latency_monitor_describes_the_enriched_table(spark, data_dir, output):
         exact[row["facility_id"]].append(epoch_ms(row["processing_time"]) - row["event_timestamp"])
     for row in readings:
         gaps = exact.pop(row["facility_id"])
-        assert (row["event_count"], row["min_ms"], row["max_ms"]) == (len(gaps), min(gaps), max(gaps))
+        assert row["event_count"] == len(gaps)
+        assert (row["min_ms"], row["max_ms"]) == (min(gaps), max(gaps))
         assert row["avg_ms"] == pytest.approx(sum(gaps) / len(gaps))
         assert_percentiles(row, gaps, (50, 95, 99))
     assert not exact
@@ -94,9 +96,9 @@ def test_reach_is_close_to_the_distinct_counts_at_every_level(spark, data_dir):
     for found in records(distinct_reach_rollup(spark, data_dir)):
         rows = groups.pop((found["rollup_level"], found["facility_id"], found["event_day"]))
         assert found["event_count"] == len(rows)
-        for estimate, column in (("approx_orders", "order_id"), ("approx_customers", "customer_id")):
-            distinct = len({row[column] for row in rows} - {None})
-            assert found[estimate] == pytest.approx(distinct, rel=0.05, abs=2)
+        for counted in ("order", "customer"):
+            distinct = len({row[f"{counted}_id"] for row in rows} - {None})
+            assert found[f"approx_{counted}s"] == pytest.approx(distinct, rel=0.05, abs=2)
     assert not groups
 
 
@@ -139,8 +141,9 @@ def test_delivery_chances_equal_those_of_a_very_long_walk(spark, data_dir):
         for state in np.flatnonzero(leaving):
             exact[facility, ORDER_STATES[state]] = [leaving[state, 0], *ends[state, -2:]]
     for row in records(delivery_chance_by_state(spark, data_dir)):
-        expected = pytest.approx(exact.pop((row["facility_id"], row["from_state"])), rel=1e-9, abs=0)
-        assert [row["move_count"], row["p_delivered"], row["p_cancelled"]] == expected
+        expected = exact.pop((row["facility_id"], row["from_state"]))
+        found = [row["move_count"], row["p_delivered"], row["p_cancelled"]]
+        assert found == pytest.approx(expected, rel=1e-9, abs=0)
     assert not exact
 
 

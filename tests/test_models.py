@@ -32,7 +32,7 @@ def area_under_curve(risk: pd.Series, came_true: pd.Series) -> float:
     return (risk.rank()[came_true].mean() - (positives + 1) / 2) / negatives
 
 
-def test_delivery_times_beat_the_median_and_equal_the_live_scores(spark, medium_dir, tmp_path, output):
+def test_delivery_times_beat_the_median_and_equal_live_scores(spark, medium_dir, tmp_path, output):
     rows = kept(stored_rows(medium_dir))
     created, delivered = first_times(rows, "ORDER_CREATED").align(first_times(rows, "DELIVERED"))
     minutes = (delivered - created).dt.total_seconds() / 60
@@ -47,7 +47,7 @@ def test_delivery_times_beat_the_median_and_equal_the_live_scores(spark, medium_
     assert figures["mean_absolute_error"] == pytest.approx(error)
     assert figures["baseline_mean_absolute_error"] == pytest.approx(baseline, rel=0.01)
 
-    # The stream's first run has nothing after MIDWAY, so equal scores show that neither looks ahead.
+    # The stream's first run has nothing after MIDWAY, so equal scores mean neither looks ahead.
     for is_early in (True, False):
         arrived = [row for row in rows if (row["rowtime"] < MIDWAY) == is_early]
         data_dir = land(tmp_path / "data", order_events=arrived)
@@ -110,7 +110,8 @@ def test_volume_forecast_beats_the_plain_mean_from_earlier_hours_alone(spark, me
     earlier = hourly_volume(gate(read_events(spark, medium_dir)).where(F.col("rowtime") < MIDWAY))
     ahead = VolumeForecast.load(spark, f"{output}/model").predict(earlier, MIDWAY, hours=1)
     columns = ["facility_id", "hour_start", "predicted_events"]
-    assert_same_rows(ahead.select(columns), result.where(result.hour_start == MIDWAY).select(columns))
+    same_hour = result.where(F.col("hour_start") == MIDWAY)
+    assert_same_rows(ahead.select(columns), same_hour.select(columns))
 
 
 def test_unusual_windows_are_flagged_with_their_cause(spark, tmp_path):
@@ -147,7 +148,7 @@ def test_unusual_windows_are_flagged_with_their_cause(spark, tmp_path):
     ],
 )
 @pytest.mark.parametrize("cut", [at(HOURS), TRAINING_CUT], ids=["first hour", "two days"])
-def test_odd_rows_get_finite_predictions(spark, awkward_dir, side_by_side, query, columns, most, cut):
+def test_odd_rows_get_finite_scores(spark, awkward_dir, side_by_side, query, columns, most, cut):
     def check(query, columns, most, cut):
         found = records(query(spark, awkward_dir, cut=cut))
         assert found

@@ -16,6 +16,7 @@ from waybill.operators.features import rolling_features
 from waybill.operators.lateness import tail_latency
 from waybill.operators.messages import decode_messages
 from waybill.operators.metrics import facility_metrics
+from waybill.operators.resends import drop_resends, last_arrivals
 from waybill.plans import lateness
 from waybill.plans.catalog import QUERIES, sql_of
 from waybill.plans.flows import broker_topic_job
@@ -146,7 +147,8 @@ def test_a_copy_in_a_later_batch_counts_once(spark, output):
 
 def test_a_stall_alerts_once_as_soon_as_it_is_overdue(spark, output):
     job = orders.StuckOrderAlerts(spark, output)
-    feed(job, spark, [stall(0), stall(479.999)], [stall(480)], [stall(500), event(510, "IN_TRANSIT")])
+    moves_on = event(510, "IN_TRANSIT")
+    feed(job, spark, [stall(0), stall(479.999)], [stall(480)], [stall(500), moves_on])
     assert values(job.read(), "stalled_since", "alert_at", "stall_events") == [(at(0), at(480), 3)]
     assert job.remembered().isEmpty()
 
@@ -162,6 +164,12 @@ def test_resends_chain_across_batches_until_an_hour_passes_without_one(spark, ou
     assert values(job.remembered(), "order_state") == ["ORDER_CREATED"]
 
 
+def test_a_late_original_is_a_resend_only_near_what_was_passed_on(spark):
+    passed_on = last_arrivals(frame(spark, [event(3 * HOURS, event_timestamp=0)]))
+    late = frame(spark, [event(hours * HOURS, event_timestamp=0) for hours in (0, 2)])
+    assert values(drop_resends(late, passed_on), "rowtime") == [at(0)]
+
+
 def test_topics_carry_what_the_batch_operators_compute(spark, small_dir, output):
     reconciled = broker_topic_job(spark, small_dir, output)
     decoded = decode_messages(read_table(spark, small_dir, "order_messages"))

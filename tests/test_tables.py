@@ -162,7 +162,7 @@ def test_a_warehouse_table_gains_columns_but_never_changes_a_type(spark, output)
         warehouse.create_table("orders", StructType.fromDDL("items string"))
 
 
-def test_repaired_letters_reach_the_warehouse_once_and_the_rest_stay_parked(spark, tmp_path, output):
+def test_repaired_letters_are_loaded_once_and_the_rest_stay_parked(spark, tmp_path, output):
     repairable = event(order_id="repairable", region=None)
     rows = [
         event(order_id="sound"),

@@ -30,7 +30,7 @@ def skewed_rows() -> list[tuple]:
 def timeline_with(spark, heavy_rows: int) -> Timeline:
     session = spark.newSession()
     session.conf.set(HEAVY_ROWS_SETTING, str(heavy_rows))
-    return Timeline.of(session.createDataFrame(skewed_rows(), SCHEMA), "key", ORDER)
+    return Timeline.of(session.createDataFrame(skewed_rows(), SCHEMA), ["key"], ORDER)
 
 
 @pytest.mark.parametrize("heavy_rows", [3, 200, 100_000])

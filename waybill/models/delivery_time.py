@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +51,7 @@ class DeliveryTimeModel:
                 inputCols=["facility_id"], outputCol="facility", numFeatures=_FACILITY_EFFECTS
             ),
             VectorAssembler(inputCols=[*inputs, "facility"], outputCol="features"),
-            LinearRegression(solver="normal", regParam=0.005, weightCol="weight"),
+            GeneralizedLinearRegression(family="gaussian", regParam=0.005, weightCol="weight"),
         ]
         return cls(fit(known, inputs, stages, [math.log(_PRIOR_MINUTES)]))
 
@@ -72,7 +72,7 @@ class DeliveryTimeModel:
 
 
 def delivery_errors(predicted: DataFrame, baseline: float | None) -> dict[str, float | None]:
-    """The mean absolute error of ``predicted`` orders, beside that of always saying ``baseline``."""
+    """The mean absolute error of ``predicted`` orders, beside that of a constant ``baseline``."""
     actual = F.col("actual_minutes")
     errors = predicted.agg(
         F.count(actual).alias("orders"),

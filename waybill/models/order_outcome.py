@@ -67,7 +67,7 @@ class OrderOutcomeModel:
             label = F.when(F.col(came_true_at) < cut, 1.0).otherwise(0.0)
             stages = [
                 VectorAssembler(inputCols=list(inputs), outputCol="features"),
-                LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4, weightCol="weight"),
+                LogisticRegression(regParam=0.001, maxIter=12, tol=1e-4, weightCol="weight"),
             ]
             models[risk] = fit(earlier.withColumn("label", label), inputs, stages, [0.0, 1.0])
         return cls(models)
@@ -109,17 +109,19 @@ def area_under_curve(scored: DataFrame, risk: str, came_true: str) -> float | No
 
 def _creations_with_customer_history(events: DataFrame) -> DataFrame:
     """Creation records with how many orders their customer had placed and cancelled before."""
-    customer = F.coalesce("customer_id", F.lit("")).alias("customer")
-    record = (customer, *POSITION, "order_state")
-    creations = events.where(in_state(CREATED)).select(
-        *record, F.lit(False).alias("is_history"), "order_id", *ORDER_DETAILS
+    # A creation takes part twice: to ask about the customer's history, and as a part of it.
+    roles = F.array(F.when(in_state(CREATED), False), F.when(F.col("customer_id") != "", True))
+    rows = events.where(in_state(CREATED, CANCELLED)).select(
+        F.coalesce("customer_id", F.lit("")).alias("customer"),
+        F.explode(roles).alias("is_history"),
+        "order_id",
+        "order_state",
+        *POSITION,
+        *ORDER_DETAILS,
     )
-    history = events.where(in_state(CREATED, CANCELLED) & (F.col("customer_id") != "")).select(
-        *record, F.lit(True).alias("is_history")
-    )
-    # A creation sorts before the history of its own instant, and so sees only what is earlier.
-    rows = creations.unionByName(history, allowMissingColumns=True)
-    timeline = Timeline.of(rows, "customer", ["rowtime", "is_history", *RECORD_ID]).distinct()
+    # Asking sorts before the history of its own instant, and so sees only what is earlier.
+    order = ["rowtime", "is_history", *RECORD_ID]
+    timeline = Timeline.of(rows.where(F.isnotnull("is_history")), ["customer"], order).distinct()
     return timeline.with_earlier(
         earlier_orders=total(F.col("is_history") & in_state(CREATED)),
         earlier_cancellations=total(in_state(CANCELLED)),

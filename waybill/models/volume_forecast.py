@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +17,7 @@ from waybill.functions.times import HOUR, millis, millis_between, slot_of, slot_
 from waybill.models.training import fit
 from waybill.sinks.tables import save
 
-# An hour of the day follows the network's rhythm until the facility has about this many events then.
+# A facility's hour of the day follows the network's rhythm until it has about this many events.
 _PRIOR_EVENTS = 5.0
 _LAGS = (1, 2)
 
@@ -50,7 +50,7 @@ class VolumeForecast:
         inputs = _inputs()
         stages = [
             VectorAssembler(inputCols=list(inputs), outputCol="features"),
-            LinearRegression(solver="normal", regParam=1e-6, weightCol="weight"),
+            GeneralizedLinearRegression(family="gaussian", regParam=1e-6, weightCol="weight"),
         ]
         correction = fit(examples, inputs, stages, [0.0])
         correction.save(f"{path}/correction")

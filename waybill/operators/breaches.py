@@ -13,9 +13,11 @@ def breach_incidents(events: DataFrame) -> DataFrame:
 
     The runs are found on one row per window. Only then are orders matched to them and counted.
     """
+    # The join would add the null test to one side only, and then the sides could not share a scan.
     stuck = (
-        events.where(is_stall())
-        .groupBy("facility_id", slot_of("rowtime").alias("slot"), "order_id")
+        events.withColumn("slot", slot_of("rowtime"))
+        .where(is_stall() & F.isnotnull("slot"))
+        .groupBy("facility_id", "slot", "order_id")
         .count()
     )
     # Along a run of adjacent windows, the window's number and its rank rise together.

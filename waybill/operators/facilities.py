@@ -65,25 +65,25 @@ def silences(
 ) -> DataFrame:
     """The stretches of the events' whole time span in which a listed facility sent nothing."""
     # No silence fits inside a slot of its own length, so a slot's first and last time suffice.
-    slots = events.groupBy("facility_id", slot_of("rowtime", at_least)).agg(
-        F.struct(F.min("rowtime").alias("first"), F.max("rowtime").alias("last")).alias("heard")
+    slots = events.groupBy("facility_id", slot_of("rowtime", at_least).alias("slot")).agg(
+        F.min("rowtime").alias("first"), F.max("rowtime").alias("last")
     )
-    span = slots.agg(F.array(F.min("heard.first"), F.max("heard.last"))).scalar()
-    span_ends = facilities.select("facility_id", span.alias("span")).select(
-        "facility_id", F.explode("span").alias("first")
+    span = slots.agg(F.array(F.min("first"), F.max("last"))).scalar()
+    span_ends = (
+        facilities.select("facility_id", span.alias("span"))
+        .select("facility_id", F.explode("span").alias("first"))
+        .withColumns({"last": F.col("first"), "is_listed": F.lit(True)})
     )
-    heard = (
-        slots.join(facilities, "facility_id", "left_semi")
-        .select("facility_id", "heard.*")
-        .unionByName(span_ends.withColumn("last", F.col("first")))
-    )
-    in_time = Window.partitionBy("facility_id").orderBy("first", "last")
+    facility = Window.partitionBy("facility_id")
     return (
-        heard.select(
+        slots.unionByName(span_ends, allowMissingColumns=True)
+        .select(
             "facility_id",
-            F.lag("last").over(in_time).alias("silent_from"),
+            F.lag("last").over(facility.orderBy("first", "last")).alias("silent_from"),
             F.col("first").alias("silent_until"),
+            F.bool_or("is_listed").over(facility).alias("is_listed"),
         )
         .withColumn("silence_ms", millis_between("silent_from", "silent_until"))
-        .where(F.col("silence_ms") >= millis(at_least))
+        .where(F.col("is_listed") & (F.col("silence_ms") >= millis(at_least)))
+        .drop("is_listed")
     )

@@ -3,38 +3,54 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.functions.events import tier
+from waybill.functions.events import in_sequence, tier
 from waybill.functions.times import utc_day
 from waybill.functions.totals import share_of_total, sum_if
 from waybill.operators.enrich import passes_gate
-from waybill.operators.resends import colocate_events
-from waybill.schema import EVENT_COLUMNS, RECORD_ID
+from waybill.operators.messages import schema_version
+from waybill.operators.resends import event_arrivals
+from waybill.operators.timeline import last
+from waybill.schema import RECORD_ID
 
 
 def daily_quality(events: DataFrame) -> DataFrame:
     """Per day and facility: rows landed twice, events sent twice, and rows that the gate drops."""
-    event = ["event_day", "event_hash", *EVENT_COLUMNS]
-    per_event = (
-        colocate_events(events.withColumn("event_day", utc_day("rowtime")))
-        .groupBy(*event, *RECORD_ID)
-        .count()
-        .groupBy(*event)
-        .agg(F.sum("count").alias("rows"), F.count("*").alias("records"))
-    )
+    arrivals = event_arrivals(events).with_earlier(before=last(in_sequence())).rows
+    is_new_record = ~F.col("before").eqNullSafe(in_sequence())
+    was_sent_today = utc_day("before.rowtime") == utc_day("rowtime")
     return (
-        per_event.groupBy("event_day", "facility_id")
+        arrivals.select("*", "event.*")
+        .groupBy(utc_day("rowtime").alias("event_day"), "facility_id")
         .agg(
-            F.sum("rows").alias("landed_rows"),
-            F.sum(F.col("rows") - F.col("records")).alias("repeated_rows"),
-            F.sum(F.col("records") - 1).alias("resent_records"),
-            sum_if(F.isnull("order_id"), "rows").alias("null_order_ids"),
-            sum_if(F.isnull("order_state"), "rows").alias("null_order_states"),
-            sum_if(~passes_gate(), "rows").alias("dropped_rows"),
+            F.sum("copies").alias("landed_rows"),
+            (F.sum("copies") - F.count_if(is_new_record)).alias("repeated_rows"),
+            F.count_if(is_new_record & was_sent_today).alias("resent_records"),
+            sum_if(F.isnull("order_id"), "copies").alias("null_order_ids"),
+            sum_if(F.isnull("order_state"), "copies").alias("null_order_states"),
+            sum_if(~passes_gate(), "copies").alias("dropped_rows"),
         )
         .withColumn("drop_rate", F.col("dropped_rows") / F.col("landed_rows"))
     )
 
 
+def schema_adoption(messages: DataFrame) -> DataFrame:
+    """Per UTC day and sending facility, how its messages divide among the schema versions.
+
+    Only keys and headers are looked at. Where either is unreadable, the facility or version is null.
+    """
+    sender = F.try_validate_utf8(F.col("message_key").cast("string"))
+    same_sender = Window.partitionBy("event_day", "facility_id")
+    return (
+        messages.groupBy(
+            utc_day("rowtime").alias("event_day"),
+            sender.alias("facility_id"),
+            schema_version().alias("schema_version"),
+        )
+        .agg(F.count("*").alias("message_count"))
+        .withColumn("share", F.col("message_count") / F.sum("message_count").over(same_sender))
+    )
+
+
 def partition_balance(events: DataFrame) -> DataFrame:
     """Per topic partition: its share of the records, its heaviest key, and keys that stray."""
     has_key = F.isnotnull("facility_id")
@@ -63,10 +79,13 @@ def partition_balance(events: DataFrame) -> DataFrame:
 
 def tier_mix(events: DataFrame) -> DataFrame:
     """Events per priority tier, and how many of them have their tier only by default."""
-    tiers = events.groupBy(tier().alias("tier")).agg(
-        F.count("*").alias("event_count"),
-        F.count_if(F.isnull("priority_tier")).alias("defaulted_events"),
-    )
-    return tiers.withColumn("event_share", share_of_total(tiers, "event_count")).withColumnRenamed(
-        "tier", "priority_tier"
+    as_sent = events.groupBy("priority_tier").agg(F.count("*").alias("event_count"))
+    return (
+        as_sent.groupBy(tier().alias("tier"))
+        .agg(
+            F.sum("event_count").alias("event_count"),
+            sum_if(F.isnull("priority_tier"), "event_count").alias("defaulted_events"),
+        )
+        .withColumn("event_share", share_of_total(as_sent, "event_count"))
+        .withColumnRenamed("tier", "priority_tier")
     )

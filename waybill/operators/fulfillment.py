@@ -149,7 +149,7 @@ def funnel(events: DataFrame) -> DataFrame:
         (F.unix_millis("rowtime") * len(FUNNEL_STEPS) + step).alias("moment"),
         F.when(in_state(CREATED), in_sequence("facility_type")).alias("creation"),
     )
-    timeline = Timeline.of(steps, "order_id", ["moment", *RECORD_ID])
+    timeline = Timeline.of(steps, ["order_id"], ["moment", *RECORD_ID])
     chunks = timeline.rows.groupBy(*timeline.chunk_columns).agg(
         F.sort_array(F.collect_list("moment")).alias("moments"),
         F.min("creation").alias("creation"),

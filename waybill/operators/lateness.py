@@ -159,7 +159,7 @@ def late_records(events: DataFrame, wait: timedelta = WAIT) -> DataFrame:
     ``wait``. A topic has few partitions, all of them heavy, so each is cut into ranges of offsets.
     """
     records = events.select(*RECORD_ID, "order_id", "facility_id", "rowtime")
-    arrivals = Timeline.of(records, "source_partition", ["source_offset"])
+    arrivals = Timeline.of(records, ["source_partition"], ["source_offset"])
     return (
         arrivals.with_earlier(newest=greatest(F.col("rowtime")))
         .rows.select(

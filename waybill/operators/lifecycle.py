@@ -29,7 +29,7 @@ STATUS_SCHEMA = (
 
 def order_histories(events: DataFrame, *columns: Column | str) -> Timeline:
     """Each order's rows in sequence, narrowed to their position and ``columns``."""
-    return Timeline.of(events.select("order_id", *POSITION, *columns), "order_id", POSITION)
+    return Timeline.of(events.select("order_id", *POSITION, *columns), ["order_id"], POSITION)
 
 
 def derive_previous_state(events: DataFrame) -> DataFrame:
@@ -69,16 +69,10 @@ def order_outcomes(events: DataFrame) -> DataFrame:
 
 def stall_episodes(events: DataFrame, overdue_after: timedelta = STALL_LIMIT) -> DataFrame:
     """Each unbroken run of an order's stall reports, with its length in whole seconds."""
-    starts = F.col("stalled") & ~F.col("was_stalled").eqNullSafe(True)
-    stalls = (
-        order_histories(events, "facility_id", is_stall().alias("stalled"))
-        .with_earlier(was_stalled=last(F.col("stalled")))
-        .distinct()
-        .with_run_number("episode", starts)
-        .rows.where("stalled")
-    )
     return (
-        stalls.groupBy("order_id", F.col("episode").cast("int").alias("episode_number"))
+        _with_episode(events)
+        .where("stalled")
+        .groupBy("order_id", F.col("episode").cast("int").alias("episode_number"))
         .agg(
             F.min_by("facility_id", in_sequence()).alias("facility_id"),
             F.count("*").alias("stall_events"),
@@ -90,6 +84,30 @@ def stall_episodes(events: DataFrame, overdue_after: timedelta = STALL_LIMIT) ->
     )
 
 
+def stall_resolutions(events: DataFrame) -> DataFrame:
+    """Per facility, the states that orders move on to from a stall, and how long that takes.
+
+    An episode belongs to the facility of its first stall. Its ``next_state`` is that of the record
+    after its last stall, and null for as long as the order is stuck.
+    """
+    moved_on = ~F.col("stalled")
+    episodes = (
+        _with_episode(events, "order_state")
+        .where(F.col("stalled") | F.col("was_stalled"))
+        .groupBy("order_id", "episode")
+        .agg(
+            F.min_by("facility_id", in_sequence()).alias("facility_id"),
+            F.max(F.when(moved_on, F.col("order_state"))).alias("next_state"),
+            millis_between(F.min("rowtime"), F.max(F.when(moved_on, F.col("rowtime")))).alias("ms"),
+        )
+    )
+    return episodes.groupBy("facility_id", "next_state").agg(
+        F.count("*").alias("episode_count"),
+        F.avg("ms").alias("avg_stuck_ms"),
+        F.max("ms").alias("max_stuck_ms"),
+    )
+
+
 def inconsistent_orders(events: DataFrame) -> DataFrame:
     """The orders whose records point to a shared id, to lost events or to events after the end."""
     details = {
@@ -175,3 +193,15 @@ def merge_statuses(statuses: DataFrame) -> DataFrame:
         .select("order_id", "current.*", "first_seen", utc_day("first_seen").alias("first_day"))
         .withColumn("is_terminal", is_terminal())
     )
+
+
+def _with_episode(events: DataFrame, *columns: str) -> DataFrame:
+    """Each record with ``stalled``, ``was_stalled`` and its order's latest ``episode``."""
+    starts = F.col("stalled") & ~F.col("was_stalled").eqNullSafe(True)
+    return (
+        order_histories(events, "facility_id", is_stall().alias("stalled"), *columns)
+        .with_earlier(was_stalled=last(F.col("stalled")))
+        .distinct()
+        .with_run_number("episode", starts)
+        .rows
+    )

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.avro import decode_record, encode_record
@@ -62,6 +62,13 @@ def encode_messages(
     )
 
 
+def schema_version(message_format: MessageFormat = ORDER_EVENT_FORMAT) -> Column:
+    """The version, counted from 1, that a message's header names; null if it names none."""
+    header = F.substring("message_value", 1, _HEADER_BYTES)
+    versions = enumerate(message_format.versions, start=1)
+    return F.coalesce(*(F.when(header == _header(id_), number) for number, id_ in versions))
+
+
 def decode_messages(
     messages: DataFrame, message_format: MessageFormat = ORDER_EVENT_FORMAT
 ) -> DataFrame:
@@ -71,18 +78,11 @@ def decode_messages(
     ok. Only ok messages have a version and values; fields that they lack take their defaults.
     """
     value = F.col("message_value")
-    header = F.substring(value, 1, _HEADER_BYTES)
-    writers = (
-        F.when(
-            header == F.lit(_header(schema_id)),
-            F.struct(F.lit(number).alias("version"), F.lit(len(fields)).alias("field_count")),
-        )
-        for number, (schema_id, fields) in enumerate(message_format.versions.items(), start=1)
-    )
     body = F.substr(value, F.lit(_HEADER_BYTES + 1))
-    decoded = messages.withColumn("_writer", F.coalesce(*writers)).withColumn(
-        "_record", decode_record(body, F.col("_writer.field_count"), message_format.fields)
-    )
+    field_counts = F.lit([len(fields) for fields in message_format.versions.values()])
+    record = decode_record(body, F.get(field_counts, F.col("_version") - 1), message_format.fields)
+    decoded = messages.withColumn("_version", schema_version(message_format))
+    decoded = decoded.withColumn("_record", record)
     is_ok = F.isnotnull("_record")
     is_framed = (F.length(value) >= _HEADER_BYTES) & (F.substring(value, 1, 1) == b"\x00")
     values = {
@@ -94,10 +94,10 @@ def decode_messages(
         F.when(is_ok, "ok")
         .when(value.isNull(), "no_value")
         .when(~is_framed, "bad_frame")
-        .when(F.isnull("_writer"), "unknown_schema")
+        .when(F.isnull("_version"), "unknown_schema")
         .otherwise("bad_body")
         .alias("status"),
-        F.when(is_ok, F.col("_writer.version")).alias("schema_version"),
+        F.when(is_ok, F.col("_version")).alias("schema_version"),
         *(F.when(is_ok, column).alias(name) for name, column in values.items()),
     )
 

@@ -1,21 +1,25 @@
 """Recognising an event that a sender has handed in more than once."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.events import in_sequence
-from waybill.functions.times import HOUR, shift, slot_of
-from waybill.operators.timeline import colocate
-from waybill.schema import EVENT_COLUMNS, RECORD_ID
+from waybill.functions.times import HOUR, millis, millis_between
+from waybill.operators.timeline import Timeline, greatest
+from waybill.schema import EVENT_COLUMNS, POSITION, RECORD_ID
 
 RESEND_HORIZON = HOUR
 
 
-def colocate_events(events: DataFrame) -> DataFrame:
-    """Add ``event_hash`` and bring equal events together. The hash only decides where rows go."""
-    return colocate(events.withColumn("event_hash", F.xxhash64(*EVENT_COLUMNS)), "event_hash")
+def event_arrivals(events: DataFrame, order: Sequence[str] = POSITION) -> Timeline:
+    """The rows of each distinct ``event``, a struct of the event fields, in ``order``.
+
+    Events are told apart by all their fields. Their hash leads only because it is quick to sort by.
+    """
+    rows = events.select(F.struct(*EVENT_COLUMNS).alias("event"), *order)
+    return Timeline.of(rows.withColumn("hash", F.xxhash64("event")), ["hash", "event"], order)
 
 
 def drop_resends(
@@ -24,32 +28,23 @@ def drop_resends(
     """Keep a record unless the same event also arrived at most ``horizon`` before it.
 
     Resends chain: each one extends the horizon. ``remembered`` holds events that were passed on
-    earlier, with the ``rowtime`` of their last arrival.
-
-    Within a time slot as long as the horizon only the first record can survive. So each slot is
-    reduced to its first and last record before anything is sorted per event.
+    earlier, with the ``rowtime`` of their last arrival. Those cannot be taken back, so they also
+    cover a record that turns up late, from up to ``horizon`` before them.
     """
-    rows = events.select(*EVENT_COLUMNS, "rowtime", in_sequence().alias("record"))
+    is_new = F.col("is_new")
+    rows = events.withColumn("is_new", F.lit(True))
     if remembered is not None:
-        rows = rows.unionByName(remembered, allowMissingColumns=True)
-    event = ["event_hash", *EVENT_COLUMNS]
-    slots = (
-        colocate_events(rows)
-        .groupBy(*event, F.when(F.isnotnull("record"), slot_of("rowtime", horizon)).alias("slot"))
-        .agg(F.min("record").alias("first"), F.max("rowtime").alias("last"))
-    )
-    # What is remembered has no slot, and so comes before every new record.
-    earlier = (
-        Window.partitionBy(*event)
-        .orderBy(F.asc_nulls_first("slot"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+        placed = {"is_new": F.lit(False), **dict.fromkeys(RECORD_ID, F.lit(-1))}
+        rows = rows.unionByName(remembered.withColumns(placed), allowMissingColumns=True)
+    arrivals = event_arrivals(rows, ["is_new", *POSITION]).with_earlier(
+        arrived_at=greatest(F.when(is_new, F.col("rowtime"))),
+        remembered_at=greatest(F.when(~is_new, F.col("rowtime"))),
     )
-    is_resend = F.coalesce(F.col("first.rowtime") <= F.col("covered_until"), F.lit(False))
-    return (
-        slots.withColumn("covered_until", shift(F.max("last").over(earlier), horizon))
-        .where(F.isnotnull("first") & ~is_resend)
-        .select(*(f"first.{name}" for name in (*RECORD_ID, "rowtime")), *EVENT_COLUMNS)
+    distance_ms = F.least(
+        millis_between("arrived_at", "rowtime"), F.abs(millis_between("remembered_at", "rowtime"))
     )
+    is_resend = F.coalesce(distance_ms <= millis(horizon), F.lit(False))
+    return arrivals.rows.where(is_new & ~is_resend).select(*RECORD_ID, "rowtime", "event.*")
 
 
 def last_arrivals(events: DataFrame) -> DataFrame:

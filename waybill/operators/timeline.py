@@ -70,38 +70,37 @@ def total(value: Column) -> Running:
 class Timeline:
     """The rows of each ``key`` in ``order``, with heavy keys cut into chunks.
 
-    Beside the input's columns, ``rows`` has two more. ``is_heavy`` says whether the key was cut,
-    and ``chunk`` rises from 0 along the rows of such a key. Not every copy of a row is kept, so
-    call ``distinct`` before counting.
+    Beside the input's columns, ``rows`` has three more. ``is_heavy`` says whether the key was cut.
+    ``chunk`` rises from 0 along the rows of such a key. ``copies`` is the number of input rows that
+    the row stands for.
     """
 
     rows: DataFrame
-    key: str
+    key: tuple[str, ...]
     order: tuple[str, ...]
     is_cut: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Timeline":
-        """Look for heavy keys, which runs a job over the key column.
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Timeline":
+        """Look for heavy keys, which runs a job over the first of the ``key`` columns.
 
         ``key`` and ``order`` are never null, and rows that agree in them agree in everything.
         """
-        order = tuple(order)
-        cuts = _draw_cuts(rows, key, order)
+        key, order = tuple(key), tuple(order)
+        hashed = rows.withColumn("_key_hash", F.xxhash64(key[0]))
+        cuts = _draw_cuts(hashed, order)
         if cuts is None:
-            whole = {"is_heavy": F.lit(False), "chunk": F.lit(0)}
+            whole = {"is_heavy": F.lit(False), "chunk": F.lit(0), "copies": F.lit(1)}
             return cls(rows.withColumns(whole), key, order, is_cut=False)
         draws = cuts.group_by(cuts.column_names).aggregate([([], "count_all")])
         crowded = draws.filter(pc.field("count_all") >= _DRAWS_OF_CROWDED_RECORD)
-        rows = rows.withColumn("_key_hash", F.xxhash64(key))
-        if crowded.num_rows:
-            rows = _drop_copies(rows, crowded.select(cuts.column_names))
-        return cls(_with_chunk(rows, order, draws), key, order, is_cut=True)
+        folded = _fold_copies(hashed, crowded.select(cuts.column_names))
+        return cls(_with_chunk(folded, order, draws), key, order, is_cut=True)
 
     @property
     def chunk_columns(self) -> list[str]:
         """The columns to group by in order to get groups of bounded size."""
-        return [self.key, "is_heavy", "chunk"]
+        return [*self.key, "is_heavy", "chunk"]
 
     def with_earlier(self, **aggregates: Running) -> "Timeline":
         """Add one column per aggregate, taken over the rows of the key that come before the row."""
@@ -125,7 +124,7 @@ class Timeline:
         """
         is_copy = F.col("_is_copy") if "_is_copy" in self.rows.columns else self._is_copy()
         marked = self.rows.withColumn("_is_copy", is_copy)
-        return replace(self, rows=marked.where(~F.col("_is_copy")).drop("_is_copy"))
+        return replace(self, rows=marked.where(~F.col("_is_copy")).drop("_is_copy", "copies"))
 
     def with_run_number(self, name: str, starts: Column) -> "Timeline":
         """Number a key's runs from 1; a run begins at each row for which ``starts`` is true."""
@@ -135,7 +134,7 @@ class Timeline:
 
     def whole_chunk(self) -> WindowSpec:
         """The window of all rows in a row's chunk."""
-        return Window.partitionBy(self.chunk_columns if self.is_cut else [self.key])
+        return Window.partitionBy(self.chunk_columns if self.is_cut else [*self.key])
 
     def _in_chunk(self) -> WindowSpec:
         return self.whole_chunk().orderBy(*self.order)
@@ -151,7 +150,7 @@ class Timeline:
         below them, and the rows of light keys are not worked through a second time.
         """
         place = F.struct(*self.order)
-        in_turn = Window.partitionBy(self.key).orderBy("chunk")
+        in_turn = Window.partitionBy(*self.key).orderBy("chunk")
         before = in_turn.rowsBetween(Window.unboundedPreceding, -1)
         totals, carries = [], []
         for name, each in aggregates.items():
@@ -161,26 +160,34 @@ class Timeline:
         return chunks.select(*self.chunk_columns, F.struct(*carries).alias("_carry"))
 
 
-def colocate(rows: DataFrame, key: str) -> DataFrame:
-    """Partition ``rows`` by ``key``, so that successive groupings within a key share one shuffle.
-
-    If a key is heavy the rows are left as they are, and each grouping combines before it shuffles.
-    """
-    return rows if _heavy_keys(rows, key).num_rows else rows.repartition(key)
-
-
-def _heavy_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+def _draw_cuts(rows: DataFrame, order: tuple[str, ...]) -> pa.Table | None:
+    """Random places within the heavy keys, fixed here so that a retried task sees the same."""
+    spark = rows.sparkSession
+    threshold = int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+    heavy = _heavy_keys(rows, threshold)
+    if not heavy.num_rows:
+        return None
+    heavy_rows = pc.sum(heavy["row_count"]).as_py()
+    fraction = min(0.5, _CHUNKS_PER_HEAVY_KEY / threshold, 0.9 * MAX_CUTS / heavy_rows)
+    hashes = spark.createDataFrame(heavy.select(["_key_hash"]))
+    cuts = (
+        rows.select("_key_hash", *order)
+        .sample(fraction, seed=1)
+        .join(F.broadcast(hashes), "_key_hash", "left_semi")
+        .orderBy(F.xxhash64(*order))
+        .limit(MAX_CUTS)
+        .toArrow()
+    )
+    return cuts if cuts.num_rows else None
 
 
-def _heavy_keys(rows: DataFrame, key: str) -> pa.Table:
+def _heavy_keys(rows: DataFrame, threshold: int) -> pa.Table:
     """The hashes of the heaviest keys, with their estimated row counts."""
-    threshold = _heavy_rows(rows)
     fraction = min(1.0, _SAMPLES_PER_HEAVY_KEY / threshold)
     return (
-        rows.select(key)
+        rows.select("_key_hash")
         .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(key).alias("_key_hash"))
+        .groupBy("_key_hash")
         .agg((F.count("*") / fraction).alias("row_count"))
         .where(F.col("row_count") >= threshold)
         .orderBy(F.desc("row_count"))
@@ -189,34 +196,18 @@ def _heavy_keys(rows: DataFrame, key: str) -> pa.Table:
     )
 
 
-def _draw_cuts(rows: DataFrame, key: str, order: tuple[str, ...]) -> pa.Table | None:
-    """Random places within the heavy keys, fixed here so that a retried task sees the same."""
-    heavy = _heavy_keys(rows, key)
-    if not heavy.num_rows:
-        return None
-    heavy_rows = sum(heavy["row_count"].to_pylist())
-    fraction = min(0.5, _CHUNKS_PER_HEAVY_KEY / _heavy_rows(rows), 0.9 * MAX_CUTS / heavy_rows)
-    hashes = rows.sparkSession.createDataFrame(heavy.select(["_key_hash"]))
-    cuts = (
-        rows.select(key, *order)
-        .sample(fraction, seed=1)
-        .select(F.xxhash64(key).alias("_key_hash"), *order)
-        .join(F.broadcast(hashes), "_key_hash", "left_semi")
-        .orderBy(F.xxhash64(*order))
-        .limit(MAX_CUTS)
-        .toArrow()
-    )
-    return cuts if cuts.num_rows else None
-
-
-def _drop_copies(rows: DataFrame, crowded: pa.Table) -> DataFrame:
+def _fold_copies(rows: DataFrame, crowded: pa.Table) -> DataFrame:
     """Reduce each of the ``crowded`` records to one row, since no cut can part a record's copies.
 
-    The copies are combined within each task, and all other rows pass without a shuffle.
+    The copies are counted within each task, and all other rows pass without a shuffle.
     """
-    places = F.broadcast(rows.sparkSession.createDataFrame(crowded))
-    one_each = checkpointed(rows.join(places, crowded.column_names, "left_semi").distinct())
-    return rows.join(places, crowded.column_names, "left_anti").unionByName(one_each)
+    singles = rows.withColumn("copies", F.lit(1))
+    if not crowded.num_rows:
+        return singles
+    places, place = F.broadcast(rows.sparkSession.createDataFrame(crowded)), crowded.column_names
+    folded = rows.join(places, place, "left_semi").groupBy(*rows.columns)
+    folded = checkpointed(folded.agg(F.count("*").alias("copies")))
+    return singles.join(places, place, "left_anti").unionByName(folded)
 
 
 def _with_chunk(rows: DataFrame, order: tuple[str, ...], cuts: pa.Table) -> DataFrame:

@@ -57,6 +57,23 @@ FROM (SELECT priority_tier AS sent FROM order_events UNION ALL SELECT NULL FROM
 GROUP BY 1"""
 
 
+def schema_adoption_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which facilities still send which schema version, to know when an old one can be retired."""
+    return feed_health.schema_adoption(read_table(spark, data_dir, "order_messages"))
+
+
+SCHEMA_ADOPTION_DAILY_SQL = """
+WITH versions AS (
+    SELECT make_timestamp(epoch_us(rowtime))::DATE AS event_day,
+           try(decode(message_key)) AS facility_id,
+           CASE left(hex(message_value), 10) WHEN '0000001005' THEN 1 WHEN '0000001006' THEN 2 END
+               AS schema_version,
+           count(*) AS message_count
+    FROM order_messages GROUP BY ALL)
+SELECT *, message_count / sum(message_count) OVER (PARTITION BY event_day, facility_id) AS share
+FROM versions"""
+
+
 def facility_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each facility changed type or region, going by the values in its events."""
     return facilities.attribute_history(read_events(spark, data_dir))

@@ -11,6 +11,10 @@ from waybill.schema import RECORD_ID
 from waybill.sources.tables import read_events
 
 _HISTORY = f"history AS (PARTITION BY order_id ORDER BY {SEQUENCE})"
+_ISLANDS = f"""
+islands AS (
+    SELECT *, count(*) FILTER (NOT {STALL}) OVER history AS island FROM records WINDOW {_HISTORY})
+"""
 
 
 def derive_previous_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +77,7 @@ def stall_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.stall_episodes(gate(read_events(spark, data_dir)))
 
 
-STALL_EPISODES_SQL = f"""{WITH_EVENTS},
-islands AS (
-    SELECT *, count(*) FILTER (NOT {STALL}) OVER history AS island FROM records WINDOW {_HISTORY})
+STALL_EPISODES_SQL = f"""{WITH_EVENTS}, {_ISLANDS}
 SELECT order_id, (row_number() OVER (PARTITION BY order_id ORDER BY island))::INT AS episode_number,
        first(facility_id ORDER BY {SEQUENCE}) AS facility_id, count(*) AS stall_events,
        min(rowtime) AS started_at, max(rowtime) AS ended_at,
@@ -84,6 +86,23 @@ SELECT order_id, (row_number() OVER (PARTITION BY order_id ORDER BY island))::IN
 FROM islands WHERE {STALL} GROUP BY order_id, island"""
 
 
+def stall_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stalls end at each facility, and how long orders stay stuck until they move on."""
+    return lifecycle.stall_resolutions(gate(read_events(spark, data_dir)))
+
+
+STALL_RESOLUTIONS_SQL = f"""{WITH_EVENTS}, {_ISLANDS},
+episodes AS (
+    SELECT order_id, island + 1 AS island, first(facility_id ORDER BY {SEQUENCE}) AS facility_id,
+           min(rowtime) AS started_at
+    FROM islands WHERE {STALL} GROUP BY order_id, islands.island),
+moves AS (SELECT order_id, island, order_state, rowtime FROM islands WHERE NOT {STALL})
+SELECT facility_id, order_state AS next_state, count(*) AS episode_count,
+       avg(epoch_ms(rowtime) - epoch_ms(started_at)) AS avg_stuck_ms,
+       max(epoch_ms(rowtime) - epoch_ms(started_at)) AS max_stuck_ms
+FROM episodes LEFT JOIN moves USING (order_id, island) GROUP BY ALL"""
+
+
 def order_path_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequences of states that orders really take, with how often and how long."""
     return lifecycle.path_variants(gate(read_events(spark, data_dir)))

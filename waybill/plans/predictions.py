@@ -24,7 +24,10 @@ from waybill.models.order_outcome import (
     outcome_examples,
 )
 from waybill.models.volume_forecast import VolumeForecast, forecast_errors, hourly_volume
+from waybill.operators.drift import population_stability
 from waybill.operators.enrich import gate
+from waybill.operators.features import rolling_features
+from waybill.plans import _sql
 from waybill.session import cached, new_run_folder
 from waybill.sinks.folders import Folder
 from waybill.sinks.reports import report
@@ -131,3 +134,32 @@ def facility_anomaly_model(
     scores = model.score(watched_features(events).where(F.col("window_end") > cut))
     finish(append_stream(scores, f"{output}/scores", every=every))
     return spark.read.schema(scores.schema).parquet(f"{output}/scores")
+
+
+def feature_drift(spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT) -> DataFrame:
+    """How far each rolling feature has shifted since the cut, to know when to retrain."""
+    return population_stability(rolling_features(gate(read_events(spark, data_dir))), cut)
+
+
+FEATURE_DRIFT_SQL = f"""{_sql.WITH_EVENTS},
+binned AS (
+    SELECT facility_type, window_end > TIMESTAMP '2025-03-08' AS is_later,
+           unnest(['rolling_order_volume', 'rolling_cancel_rate', 'rolling_avg_value',
+                   'sla_breach_flag']) AS feature,
+           unnest([floor(log2(rolling_order_volume)), ceil(rolling_cancel_rate * 10),
+                   CASE WHEN rolling_avg_value IS NOT NULL
+                        THEN least(greatest(floor(rolling_avg_value / 25), -1), 40) END,
+                   sla_breach_flag::INT]) AS bin
+    FROM ({_sql.features()})),
+shares AS (
+    SELECT facility_type, feature, count(*) FILTER (NOT is_later) AS earlier,
+           count(*) FILTER (is_later) AS later,
+           greatest(earlier / sum(earlier) OVER whole, 0.0001) AS was,
+           greatest(later / sum(later) OVER whole, 0.0001) AS now
+    FROM binned GROUP BY facility_type, feature, bin
+    WINDOW whole AS (PARTITION BY facility_type, feature))
+SELECT facility_type, feature, sum(earlier)::BIGINT AS earlier_windows,
+       sum(later)::BIGINT AS later_windows,
+       CASE WHEN earlier_windows > 0 AND later_windows > 0 THEN sum((now - was) * ln(now / was)) END
+           AS stability_index
+FROM shares GROUP BY facility_type, feature"""

@@ -209,7 +209,7 @@ def _after_memory(batch: MicroBatch) -> DataFrame:
 
 def _with_record_before(rows: DataFrame, fact: Column) -> Timeline:
     """Each order's distinct rows with ``before``, the ``rowtime`` and ``fact`` of the last one."""
-    histories = Timeline.of(rows, "order_id", ["is_new", *POSITION])
+    histories = Timeline.of(rows, ["order_id"], ["is_new", *POSITION])
     return histories.with_earlier(before=last(F.struct("rowtime", fact))).distinct()
 
 
