@@ -35,6 +35,7 @@ QUERY_OPTIONS = {
     "hours": (int, "hours to forecast from the cut"),
     "stop_at": (instant, "event time at which the restart drill stops its first run"),
 }
+# The usual name of each topic, from the source to the last sink.
 TOPICS = {
     "orders": "order-events",
     "enriched": "enriched-events",

@@ -1,10 +1,12 @@
 """Folders on whichever file system the cluster uses."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -31,9 +33,11 @@ class Folder:
         """The values in the names of the entries ``<column>=<value>`` directly below."""
         if not self.exists():
             return []
-        prefix = f"{column}="
-        entries = (status.getPath().getName() for status in self._files.listStatus(self._location))
-        return [name.removeprefix(prefix) for name in entries if name.startswith(prefix)]
+        # The paths come over as one text; fetching them one by one takes several calls for each.
+        statuses = self._files.listStatus(self._location)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return re.findall(rf"/{re.escape(column)}=([^/\n]*)$", listing, re.MULTILINE)
 
     def create(self) -> None:
         """Make this folder if it is missing."""
@@ -76,9 +80,12 @@ class Folder:
         self._files.delete(self._location, True)
 
     @cached_property
-    def _location(self):
-        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+    def _location(self) -> JavaObject:
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
-    def _files(self):
+    def _files(self) -> JavaObject:
         return self._location.getFileSystem(self._spark._jsc.hadoopConfiguration())
+
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self._spark._jvm, class_name)

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from waybill.functions.times import interval
-from waybill.session import cached, is_local
+from waybill.session import PARQUET_DEFAULTS, cached, is_local
 from waybill.sinks.folders import Folder
 
 # These apply to a job unless the session sets them itself.
 STREAM_DEFAULTS = {
+    **PARQUET_DEFAULTS,
     # State lives off the heap and spills to disk; each commit uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,8 +28,6 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A heavy key's events are merged into sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # Unlike the default INT96, this type has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 _PLAIN_RENAMES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
