@@ -25,7 +25,8 @@ def spark(tmp_path_factory):
         # This zone is half an hour off UTC's grid, and its clocks change within the tables' week.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[8]", settings)
+    # Eight threads, and two attempts per task.
+    session = build_session("local[8,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tests.comparing import assert_same_rows, run_sql, values
 from tests.samples import DAYS, HOURS, at, epoch_ms, event, frame, land, stored_rows
-from waybill.batch.backfill import backfill_features, backfill_metrics
+from waybill.batch.backfill import FeatureHistory, MetricsHistory
 from waybill.batch.corrections import CorrectedMetrics
 from waybill.batch.intake import read_valid_events
 from waybill.operators.enrich import enrich
@@ -20,10 +20,8 @@ from waybill.operators.features import rolling_features
 from waybill.plans.features import ML_FEATURES_BACKFILL_SQL, ml_features_backfill
 from waybill.plans.flows import dead_letter_replay
 from waybill.plans.ingest import contract_check
-from waybill.schema import FEATURE_SCHEMA, METRIC_SCHEMA
 from waybill.session import new_run_folder, shared_folder
 from waybill.sinks.folders import Folder
-from waybill.sinks.layout import read_days
 from waybill.sinks.reports import read_reports, report
 from waybill.sinks.tables import AppendTable, MergeTable, SnapshotTable
 from waybill.streaming.warehouse import ENRICHED_EVENTS, Warehouse
@@ -107,22 +105,20 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_a_metrics_backfill_replaces_its_days_and_no_others(spark, output):
-    times = [0, DAYS - 0.001, DAYS, 2 * DAYS]
-    backfill_metrics(enrich(frame(spark, map(event, times))), output)
+    table, times = MetricsHistory(spark, output), [0, DAYS - 0.001, DAYS, 2 * DAYS]
+    table.backfill(enrich(frame(spark, map(event, times))))
     doubled = enrich(frame(spark, map(event, times * 2)))
     for _ in range(2):
-        backfill_metrics(doubled, output, date(2025, 3, 7), date(2025, 3, 7))
-    stored = read_days(spark, output, METRIC_SCHEMA)
-    assert values(stored, "total_orders", by="window_start") == [1, 1, 2, 1]
+        table.backfill(doubled, first_day=date(2025, 3, 7), last_day=date(2025, 3, 7))
+    assert values(table.read(), "total_orders", by="window_start") == [1, 1, 2, 1]
 
 
 def test_a_feature_backfill_leaves_the_day_before_its_events_alone(spark, output):
     rows = [event(HOURS), event(DAYS - 60), event(DAYS + 60)]
-    everything = enrich(frame(spark, rows))
-    backfill_features(everything, output)
-    backfill_features(enrich(frame(spark, rows[2:])), output)
-    stored = read_days(spark, output, FEATURE_SCHEMA).drop("event_day")
-    assert_same_rows(stored, rolling_features(everything))
+    table, everything = FeatureHistory(spark, output), enrich(frame(spark, rows))
+    table.backfill(everything)
+    table.backfill(enrich(frame(spark, rows[2:])))
+    assert_same_rows(table.read(), rolling_features(everything))
 
 
 def test_features_rebuilt_a_few_days_at_a_time_equal_one_rebuild(spark, awkward_dir, output):

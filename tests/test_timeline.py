@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.comparing import plan_of, values
@@ -53,6 +54,22 @@ def test_running_aggregates_equal_a_plain_loop(spark, heavy_rows):
     assert values(timeline.rows, "key", *ORDER, "latest", "most", "so_far", "run") == expected
 
 
+def test_results_stay_the_same_when_every_scan_fails_once(skewed_spark, output):
+    @F.udf("boolean")
+    def is_second_attempt(_):
+        if not TaskContext.get().attemptNumber():
+            raise OSError("executor lost")
+        return True
+
+    skewed_spark.createDataFrame(skewed_rows(), SCHEMA).write.parquet(output)
+    rows = skewed_spark.read.parquet(output)
+    steady, shaken = (
+        Timeline.of(source, ["key"], ORDER).distinct().with_earlier(so_far=total(F.col("value")))
+        for source in (rows, rows.where(is_second_attempt("key")))
+    )
+    assert values(shaken.rows, "number", "so_far") == values(steady.rows, "number", "so_far")
+
+
 def test_no_chunk_holds_much_of_a_heavy_key(spark):
     timeline = timeline_with(spark, heavy_rows=100)
     assert max(values(timeline.rows.groupBy(timeline.chunk_columns).count(), "count")) < 100

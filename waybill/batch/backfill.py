@@ -1,39 +1,70 @@
-"""Rebuilding days of the metrics and feature tables from stored events."""
+"""Rebuilding days of the metrics and feature tables from stored events.
+
+The days of one backfill are committed together, so readers see all of them replaced or none.
+"""
 
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.times import DAY, LOOKBACK, utc_day
 from waybill.operators.features import rolling_features
 from waybill.operators.metrics import facility_metrics
-from waybill.sinks.layout import replace_days, stored_days
-
-
-def backfill_metrics(
-    enriched: DataFrame, path: str, first_day: date | None = None, last_day: date | None = None
-) -> None:
-    """Replace the metrics of each UTC day that has events, within the given days if any."""
-    events = enriched.where(_within("rowtime", first_day, last_day))
-    replace_days(facility_metrics(events), path, dated_by="window_start")
-
-
-def backfill_features(
-    enriched: DataFrame, path: str, first_day: date | None = None, last_day: date | None = None
-) -> None:
-    """Replace the features of each UTC day that has events, within the given days if any.
-
-    A window belongs to the day on which it starts, so a day's last windows take in the first events
-    of the next. Those events alone never replace a stored day: if that day's own events have
-    expired, its features would be lost.
-    """
-    events = enriched.where(_within("rowtime", first_day, last_day, overhang=LOOKBACK))
-    features = rolling_features(events).where(_within("window_start", first_day, last_day))
-    if stored := stored_days(enriched.sparkSession, path):
-        with_events = {day for (day,) in events.select(utc_day("rowtime")).distinct().collect()}
-        features = features.where(~utc_day("window_start").isin(sorted(stored - with_events)))
-    replace_days(features, path, dated_by="window_start")
+from waybill.schema import FEATURE_SCHEMA, METRIC_SCHEMA
+from waybill.sinks.layout import with_day
+from waybill.sinks.tables import MergeTable
+
+
+class _History:
+    """A table of facility windows, partitioned by the UTC day on which they start."""
+
+    schema: str
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = MergeTable(spark, path, f"{self.schema}, event_day date", "event_day")
+
+    def read(self) -> DataFrame:
+        """The windows of all stored days."""
+        return self._table.read().drop("event_day")
+
+    def _replace_days(self, windows: DataFrame) -> None:
+        self._table.replace(with_day(windows, "window_start"))
+
+
+class MetricsHistory(_History):
+    """The stored five-minute metrics."""
+
+    schema = METRIC_SCHEMA
+
+    def backfill(
+        self, enriched: DataFrame, first_day: date | None = None, last_day: date | None = None
+    ) -> None:
+        """Replace each day that has events, within the given days if any; leave the others."""
+        events = enriched.where(_within("rowtime", first_day, last_day))
+        self._replace_days(facility_metrics(events))
+
+
+class FeatureHistory(_History):
+    """The stored rolling features."""
+
+    schema = FEATURE_SCHEMA
+
+    def backfill(
+        self, enriched: DataFrame, first_day: date | None = None, last_day: date | None = None
+    ) -> None:
+        """Replace each day that has events, within the given days if any; leave the others.
+
+        A day's last windows take in the first events of the next day. Those events alone never
+        replace a stored day: if its own events have expired, its features would be lost.
+        """
+        events = enriched.where(_within("rowtime", first_day, last_day, overhang=LOOKBACK))
+        features = rolling_features(events).where(_within("window_start", first_day, last_day))
+        if stored := self._table.partitions():
+            expired = stored.keys() - self._table.partitions_of(with_day(events, "rowtime"))
+            is_expired = utc_day("window_start").isin(sorted(map(date.fromisoformat, expired)))
+            features = features.where(~is_expired)
+        self._replace_days(features)
 
 
 def _within(

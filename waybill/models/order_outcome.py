@@ -136,10 +136,15 @@ def _with_facility_activity(orders: DataFrame, events: DataFrame) -> DataFrame:
         "slot", F.explode(F.array(slot, slot - 1))
     )
     in_time = Window.partitionBy("facility_id").orderBy("slot")
+
+    def total_until(count: str, minutes_ago: int) -> Column:
+        last_slot = -(timedelta(minutes=minutes_ago) // WINDOW) - 1
+        own_count = F.when(F.col("slot") == slot, F.col(count))
+        frame = in_time.rangeBetween(Window.unboundedPreceding, last_slot)
+        return F.zeroifnull(F.sum(own_count).over(frame))
+
     recent = (
-        F.sum(F.when(F.col("slot") == slot, F.col(count)))
-        .over(in_time.rangeBetween(-(timedelta(minutes=minutes) // WINDOW), -1))
-        .alias(f"{count}_{minutes}m")
+        (total_until(count, 0) - total_until(count, minutes)).alias(f"{count}_{minutes}m")
         for minutes in _RECENT_MINUTES
         for count in _RECENT_COUNTS
     )

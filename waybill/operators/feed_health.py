@@ -36,7 +36,7 @@ def daily_quality(events: DataFrame) -> DataFrame:
 def schema_adoption(messages: DataFrame) -> DataFrame:
     """Per UTC day and sending facility, how its messages divide among the schema versions.
 
-    Only keys and headers are looked at. Where either is unreadable, the facility or version is null.
+    Only keys and headers are read. Where one is unreadable, the facility or the version is null.
     """
     sender = F.try_validate_utf8(F.col("message_key").cast("string"))
     same_sender = Window.partitionBy("event_day", "facility_id")

@@ -5,16 +5,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.batch.backfill import backfill_features
+from waybill.batch.backfill import FeatureHistory
 from waybill.operators.anomalies import anomaly_scores
 from waybill.operators.enrich import enrich, gate
 from waybill.operators.features import FEATURES, active_orders, attach_features, rolling_features
 from waybill.operators.fulfillment import first_records
 from waybill.plans import _sql
 from waybill.plans._sql import CLOSED, WITH_EVENTS
-from waybill.schema import CREATED, FEATURE_SCHEMA, PROCESSING
+from waybill.schema import CREATED, PROCESSING
 from waybill.session import new_run_folder
-from waybill.sinks.layout import read_days
 from waybill.sources.tables import read_events, stream_events
 from waybill.streaming.flow import FulfillmentFlow
 from waybill.streaming.runtime import append_stream, finish
@@ -41,9 +40,9 @@ def ml_features_backfill(
     last_day: date | None = None,
 ) -> DataFrame:
     """Rebuild the days of a feature table that the stored events cover; leave its other days."""
-    output = output or new_run_folder(spark, "features-backfill")
-    backfill_features(enrich(read_events(spark, data_dir)), output, first_day, last_day)
-    return read_days(spark, output, FEATURE_SCHEMA).drop("event_day")
+    table = FeatureHistory(spark, output or new_run_folder(spark, "features-backfill"))
+    table.backfill(enrich(read_events(spark, data_dir)), first_day, last_day)
+    return table.read()
 
 
 ML_FEATURES_BACKFILL_SQL = f"{WITH_EVENTS} {_sql.features()}"

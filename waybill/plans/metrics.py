@@ -5,13 +5,13 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.batch.backfill import backfill_metrics
+from waybill.batch.backfill import MetricsHistory
 from waybill.operators import metrics
 from waybill.operators.enrich import enrich
 from waybill.plans._sql import CLOSED, METRICS, WITH_EVENTS, with_events
 from waybill.schema import FACILITY, METRIC_SCHEMA
 from waybill.session import new_run_folder
-from waybill.sinks.layout import read_bucketed, read_days
+from waybill.sinks.layout import read_bucketed
 from waybill.sources.tables import read_events, stream_event_versions, stream_events, stream_files
 from waybill.streaming import core
 from waybill.streaming.flow import FulfillmentFlow
@@ -49,9 +49,9 @@ def facility_metrics_backfill(
     last_day: date | None = None,
 ) -> DataFrame:
     """Rebuild the days of a metrics table that the stored events cover; leave its other days."""
-    output = output or new_run_folder(spark, "metrics-backfill")
-    backfill_metrics(enrich(read_events(spark, data_dir)), output, first_day, last_day)
-    return read_days(spark, output, METRIC_SCHEMA).drop("event_day")
+    table = MetricsHistory(spark, output or new_run_folder(spark, "metrics-backfill"))
+    table.backfill(enrich(read_events(spark, data_dir)), first_day, last_day)
+    return table.read()
 
 
 FACILITY_METRICS_BACKFILL_SQL = FACILITY_METRICS_SQL

@@ -4,13 +4,10 @@ No layout funnels a bucket or a day through one task. Each task writes its own f
 folders, so a facility with a third of all rows is written, and later read, by many tasks.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.times import utc_day
-from waybill.sinks.folders import Folder
 
 # Events are spread over as many buckets as the order topic has partitions; windows over fewer.
 EVENT_BUCKETS = 6
@@ -47,28 +44,6 @@ def stream_bucketed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.readStream.schema(f"{schema}, bucket int").parquet(path).drop("bucket")
 
 
-def replace_days(rows: DataFrame, path: str, dated_by: str) -> None:
-    """Replace the UTC days that occur in ``rows``; the table's other days stay as they are."""
-    (
-        with_day(rows, dated_by)
-        .hint("rebalance", "event_day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_day")
-        .parquet(path)
-    )
-
-
-def stored_days(spark: SparkSession, path: str) -> set[date]:
-    """The days that a dated table holds; none if there is no such table."""
-    return set(map(date.fromisoformat, Folder(spark, path).values_of("event_day")))
-
-
-def read_days(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A dated table, with its ``event_day``."""
-    return spark.read.schema(f"{schema}, event_day date").parquet(path)
-
-
 def write_routed(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write one new table per value of the ``route`` column, in a single pass and commit."""
     rows.write.partitionBy("route", *partition_by).parquet(path)

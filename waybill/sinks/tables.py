@@ -4,7 +4,6 @@ A write goes to a hidden folder and is then renamed to a name that identifies it
 half a write, and a repeated write finds its name taken and does nothing.
 """
 
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from functools import cache
 
