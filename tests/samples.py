@@ -109,9 +109,9 @@ _ODD_VALUES = {
     "region": [None, "", "s\u00e3o paulo", "\uff26", "\U0001f69a"],
     "order_state": [None, "", "delivered", " PROCESSING", "A>B", *ORDER_STATES],
     "customer_id": [None, "", "x" * 300],
-    "item_count": [None, 0, -3, 2**31 - 1],
+    "item_count": [None, 0, -(2**31), 2**31 - 1],
     "order_value": [None, 0.0, -1.0, 200.0, 200.25, 9e6],
-    "event_timestamp": [None, 0, -5, 1_741_219_200, 32_503_680_000_000, 2**50],
+    "event_timestamp": [None, 0, -5, 1_741_219_200, 32_503_680_000_000, -(2**63), 2**63 - 1],
     "previous_state": [None, "", "y" * 3_000, *ORDER_STATES],
     "priority_tier": [None, "", "express"],
 }

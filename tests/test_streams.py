@@ -3,6 +3,7 @@
 import time
 from datetime import timedelta
 from fractions import Fraction
+from unittest.mock import MagicMock
 
 import pyarrow as pa
 import pytest
@@ -20,9 +21,15 @@ from waybill.operators.resends import drop_resends, last_arrivals
 from waybill.plans import lateness
 from waybill.plans.catalog import QUERIES, sql_of
 from waybill.plans.flows import broker_topic_job
-from waybill.schema import RECORD_ID
+from waybill.schema import EVENT_SCHEMA, RECORD_ID
 from waybill.sinks.reports import read_reports
-from waybill.sources.tables import read_table, stream_event_versions, stream_events
+from waybill.sources.tables import (
+    read_table,
+    stream_event_versions,
+    stream_events,
+    stream_files,
+    table_path,
+)
 from waybill.sources.topics import BrokerTopic, FolderTopic, from_broker_records, to_broker_records
 from waybill.streaming import broker, core, orders
 from waybill.streaming.flow import FulfillmentFlow, reconcile
@@ -50,6 +57,15 @@ def test_a_window_is_written_when_the_wait_is_over_and_never_revised(spark, tmp_
         assert values(core.read_metrics(spark, output), "window_start", "total_orders") == written
 
 
+def test_a_backlog_can_be_taken_a_file_at_a_time_from_any_folder_name(spark, tmp_path, output):
+    for seconds in (1, 2):
+        data_dir = land(tmp_path / "east, west", order_events=[event(seconds)])
+    path = table_path(data_dir, "order_events")
+    query = append_stream(stream_files(spark, path, EVENT_SCHEMA, files_per_batch=1), output)
+    finish(query)
+    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1]
+
+
 def test_running_jobs_take_a_new_schema_version_without_a_restart(spark, tmp_path, output):
     data_dir = land(tmp_path / "data", order_events_v1=[event(10)], order_events=[])
     flow = FulfillmentFlow(spark, output, every=OFTEN, passthrough=("priority_tier",))
@@ -193,6 +209,19 @@ def test_broker_records_keep_their_key_value_and_position(spark):
     assert values(to_broker_records(messages), "key", "value") == [(b"F1", b"\x00")]
 
 
+def test_a_broker_topic_hands_its_name_and_options_to_the_connector():
+    topic, stand_in = BrokerTopic("broker:9092", "orders", {"minPartitions": "64"}), MagicMock()
+    connection = {"kafka.bootstrap.servers": "broker:9092", "minPartitions": "64"}
+    topic.follow(stand_in)
+    stand_in.readStream.format("kafka").options.assert_called_once_with(
+        subscribe="orders", startingOffsets="earliest", **connection
+    )
+    topic.writer(stand_in)
+    stand_in.select().writeStream.format("kafka").options.assert_called_once_with(
+        topic="orders", **connection
+    )
+
+
 def test_a_topic_does_not_print_its_options():
     # The password is made up for the test.
     topic = BrokerTopic("broker:9092", "orders", {"kafka.ssl.key.password": "not-a-secret"})

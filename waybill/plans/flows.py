@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.batch.keyed_tables import key_placement, write_keyed_tables
 from waybill.operators.enrich import enrich
+from waybill.operators.metrics import facility_metrics
 from waybill.operators.validation import queue_depth
 from waybill.plans import _sql
 from waybill.plans._sql import CLOSED, METRICS, WITH_EVENTS
@@ -16,7 +17,7 @@ from waybill.sources.tables import read_events, read_table, stream_events, strea
 from waybill.sources.topics import FolderTopic
 from waybill.streaming.broker import TopicFlow, unpack
 from waybill.streaming.flow import FulfillmentFlow, reconcile
-from waybill.streaming.runtime import finish
+from waybill.streaming.runtime import finish, run_in_stages
 from waybill.streaming.warehouse import Warehouse
 
 _IS_DEAD_LETTER = """
@@ -72,9 +73,15 @@ def warehouse_sink_job(
     spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
     """Stream enriched events and metrics into the warehouse; report what landed per day."""
-    flow = FulfillmentFlow(spark, output or new_run_folder(spark, "warehouse"), every)
-    flow.run(stream_events(spark, data_dir), features=False)
-    return flow.load_report()
+    warehouse = Warehouse(spark, output or new_run_folder(spark, "warehouse"))
+    enriched = enrich(stream_events(spark, data_dir))
+    run_in_stages(
+        [
+            lambda: warehouse.start_event_load(enriched, every),
+            lambda: warehouse.start_metric_load(facility_metrics(enriched), every),
+        ]
+    )
+    return warehouse.load_report()
 
 
 WAREHOUSE_SINK_JOB_SQL = f"""{WITH_EVENTS}

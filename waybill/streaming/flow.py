@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waybill.streaming import core
 from waybill.streaming.runtime import run_in_stages
-from waybill.streaming.warehouse import ENRICHED_EVENTS, FACILITY_METRICS, Warehouse
+from waybill.streaming.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -68,13 +68,12 @@ class FulfillmentFlow:
 
     def start_event_load(self) -> StreamingQuery:
         """Start the job that loads the enriched events into the warehouse."""
-        enriched = self._follow_enriched()
-        return self.warehouse.start_load(ENRICHED_EVENTS, enriched, "rowtime", self.every)
+        return self.warehouse.start_event_load(self._follow_enriched(), self.every)
 
     def start_metric_load(self) -> StreamingQuery:
         """Start the job that loads the metrics into the warehouse."""
         metrics = core.stream_metrics(self.spark, self._path("metrics"))
-        return self.warehouse.start_load(FACILITY_METRICS, metrics, "window_start", self.every)
+        return self.warehouse.start_metric_load(metrics, self.every)
 
     def enriched(self) -> DataFrame:
         """The enriched events so far."""
@@ -88,25 +87,6 @@ class FulfillmentFlow:
         """The closed feature windows so far."""
         return core.read_features(self.spark, self._path("features"))
 
-    def load_report(self) -> DataFrame:
-        """Per warehouse table and day: its rows, their facilities and the events they stand for."""
-        events_per_row = {ENRICHED_EVENTS: F.lit(1), FACILITY_METRICS: F.col("total_orders")}
-        events, metrics = (
-            self.warehouse.read(name).select(
-                F.lit(name).alias("table_name"), "event_day", "facility_id", weight.alias("events")
-            )
-            for name, weight in events_per_row.items()
-        )
-        return (
-            events.unionByName(metrics)
-            .groupBy("table_name", "event_day")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_distinct("facility_id").alias("facility_count"),
-                F.sum("events").alias("event_count"),
-            )
-        )
-
     def _path(self, table: str) -> str:
         return f"{self.output}/{table}"
 

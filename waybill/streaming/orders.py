@@ -56,7 +56,11 @@ class PreviousStates(Tracker):
 
 
 class Completions(Tracker):
-    """Sums up each delivered or cancelled order: how long it took, and how often it stalled."""
+    """Sums up each delivered or cancelled order: how long it took, and how often it stalled.
+
+    An order's records form runs, each of which stops at an ending or a timeout. An unfinished run
+    is remembered as one row that holds its totals so far.
+    """
 
     output_schema = (
         f"{RECORD_ID_SCHEMA}, order_id string, facility_id string, final_state string, "
@@ -102,7 +106,11 @@ class Completions(Tracker):
 
 
 class StuckOrderAlerts(Tracker):
-    """Raises one alert per run of stall reports, at the first report that comes after the limit."""
+    """Raises one alert per run of stall reports, at the first report that comes after the limit.
+
+    Each record is labelled with the start of its order's latest episode. An episode goes on while
+    all records with its label are stalls, and is remembered as one row that weighs as all of them.
+    """
 
     output_schema = (
         f"{RECORD_ID_SCHEMA}, order_id string, facility_id string, stalled_since timestamp, "

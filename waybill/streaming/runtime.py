@@ -71,7 +71,7 @@ def for_each_result(
     every: timedelta | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Like ``for_each_batch`` for a stateful stream, skipping the batches that emit nothing.
+    """Like ``for_each_batch`` for a stream of aggregates, skipping the batches that emit nothing.
 
     State advances only while a batch is computed, so each is computed in full here, also one that
     ``handle`` recognises as a repeat and would not look at.
@@ -96,7 +96,7 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def run_in_stages(*stages: Sequence[Callable[[], StreamingQuery]], overlap: bool) -> None:
+def run_in_stages(*stages: Sequence[Callable[[], StreamingQuery]], overlap: bool = False) -> None:
     """Run jobs of which each stage feeds the next; the jobs within a stage run side by side.
 
     Jobs that keep running ``overlap``. Jobs that end wait for the stage before to have ended.

@@ -15,14 +15,17 @@ from waybill.schema import RECORD_ID
 from waybill.sinks.folders import Folder
 from waybill.sinks.layout import with_day
 from waybill.sinks.tables import AppendTable, MergeTable, save
-from waybill.streaming.runtime import for_each_batch
+from waybill.streaming.runtime import for_each_batch, for_each_result
 
 ENRICHED_EVENTS = "enriched_events"
 FACILITY_METRICS = "facility_metrics"
 
 
 class Warehouse:
-    """A folder of append-only Parquet tables, laid out by load and UTC day."""
+    """A folder of append-only Parquet tables, laid out by load and UTC day.
+
+    A load creates its table from its stream's schema. Each table takes one stream.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -57,14 +60,41 @@ class Warehouse:
         """The rows of a table, with their ``event_day``."""
         return self.table(name).read()
 
-    def start_load(
-        self, name: str, rows: DataFrame, dated_by: str, every: timedelta | None = None
+    def start_event_load(
+        self, enriched: DataFrame, every: timedelta | None = None
     ) -> StreamingQuery:
-        """Append a stream to the table ``name``, which is created from the stream's schema."""
-        dated = with_day(rows, dated_by)
-        table = self.create_table(name, dated.schema)
+        """Append a stream of enriched events, each to the day of its arrival."""
+        dated = with_day(enriched, "rowtime")
+        table = self.create_table(ENRICHED_EVENTS, dated.schema)
         return for_each_batch(dated, table.append, table.folder.path, every)
 
+    def start_metric_load(
+        self, metrics: DataFrame, every: timedelta | None = None
+    ) -> StreamingQuery:
+        """Append a stream of closed metric windows, each to the day on which it starts."""
+        dated = with_day(metrics, "window_start")
+        table = self.create_table(FACILITY_METRICS, dated.schema)
+        return for_each_result(dated, table.append, table.folder.path, every)
+
+    def load_report(self) -> DataFrame:
+        """Per table and day: its rows, their facilities, and the events that they stand for."""
+        events_per_row = {ENRICHED_EVENTS: F.lit(1), FACILITY_METRICS: F.col("total_orders")}
+        events, metrics = (
+            self.read(name).select(
+                F.lit(name).alias("table_name"), "event_day", "facility_id", weight.alias("events")
+            )
+            for name, weight in events_per_row.items()
+        )
+        return (
+            events.unionByName(metrics)
+            .groupBy("table_name", "event_day")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_distinct("facility_id").alias("facility_count"),
+                F.sum("events").alias("event_count"),
+            )
+        )
+
     def start_checked_load(
         self, enriched: DataFrame, every: timedelta | None = None
     ) -> StreamingQuery:
