@@ -4,9 +4,11 @@ Cancellations go with the customer and the order; stalls come in spells at a fac
 regressions share inputs for both, all of them known at the moment of creation.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -62,15 +64,19 @@ class OrderOutcomeModel:
         """Learn from ``outcome_examples`` as they stood at ``cut``; later outcomes are not seen."""
         earlier = examples.where(F.col("created_at") < cut)
         inputs = _inputs()
-        models = {}
-        for risk, came_true_at in RISKS.items():
+
+        @inheritable_thread_target(examples.sparkSession)
+        def fit_risk(came_true_at: str) -> PipelineModel:
             label = F.when(F.col(came_true_at) < cut, 1.0).otherwise(0.0)
             stages = [
                 VectorAssembler(inputCols=list(inputs), outputCol="features"),
                 LogisticRegression(regParam=0.001, maxIter=12, tol=1e-4, weightCol="weight"),
             ]
-            models[risk] = fit(earlier.withColumn("label", label), inputs, stages, [0.0, 1.0])
-        return cls(models)
+            return fit(earlier.withColumn("label", label), inputs, stages, [0.0, 1.0])
+
+        # A fit is a chain of short jobs, so one fills the gaps that the other leaves.
+        with ThreadPoolExecutor(len(RISKS)) as pool:
+            return cls(dict(zip(RISKS, pool.map(fit_risk, RISKS.values()), strict=True)))
 
     @classmethod
     def load(cls, path: str) -> "OrderOutcomeModel":

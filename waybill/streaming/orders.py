@@ -170,8 +170,10 @@ class EventDeduplicator(Tracker):
         return gate(events).select(*EVENT_COLUMNS, *POSITION)
 
     def advance(self, batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
-        arrivals = batch.records.unionByName(batch.remembered, allowMissingColumns=True)
-        memory = last_arrivals(arrivals.where(batch.is_within("rowtime", RESEND_HORIZON)))
+        # An event may be remembered once per batch, which spares the memory a shuffle of its own.
+        is_fresh = batch.is_within("rowtime", RESEND_HORIZON)
+        arrivals = last_arrivals(batch.records.where(is_fresh))
+        memory = batch.remembered.where(is_fresh).unionByName(arrivals)
         return drop_resends(batch.records, batch.remembered), memory
 
 

@@ -75,8 +75,8 @@ class Tracker(ABC):
         can break off anywhere and be run again.
         """
         recent = self._recent.read(before=batch_id)
-        seen = records.select(*POSITION).unionByName(recent)
-        newest_ms = seen.agg(F.max(F.unix_millis("rowtime"))).first()[0]
+        positions = records.select(*POSITION)
+        newest_ms = positions.unionByName(recent).agg(F.max(F.unix_millis("rowtime"))).first()[0]
         with ExitStack() as caches:
             batch = MicroBatch(
                 records=records.join(recent, [*RECORD_ID], "left_anti"),
@@ -87,8 +87,9 @@ class Tracker(ABC):
             output, memory = self.advance(batch)
             self._output.append(output, batch_id)
             self._memory.write(memory, batch_id)
-        still_recent = seen.where(batch.is_within("rowtime", self._copy_horizon))
-        self._recent.write(still_recent.distinct(), batch_id)
+        is_recent = batch.is_within("rowtime", self._copy_horizon)
+        added = positions.where(is_recent).distinct()
+        self._recent.write(recent.where(is_recent).unionByName(added), batch_id)
 
     def read(self) -> DataFrame:
         """Everything that the job has appended."""
