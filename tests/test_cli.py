@@ -43,5 +43,13 @@ def test_run_refuses_an_option_that_the_query_does_not_take(small_dir):
         cli.main(["run", "tier_mix", "--data", small_dir, "--every", "5"])
 
 
+def test_superseded_lists_folders_and_deletes_none(tmp_path, capsys):
+    for version in (8, 9, 10):
+        (tmp_path / f"version={version}").mkdir()
+    cli.main(["superseded", str(tmp_path)])
+    assert capsys.readouterr().out.splitlines() == [f"{tmp_path}/version=8"]
+    assert len(list(tmp_path.iterdir())) == 3
+
+
 def test_a_time_without_an_offset_is_utc():
     assert cli.instant("2025-03-08") == datetime(2025, 3, 8, tzinfo=UTC)

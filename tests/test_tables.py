@@ -23,7 +23,7 @@ from waybill.plans.ingest import contract_check
 from waybill.session import new_run_folder, shared_folder
 from waybill.sinks.folders import Folder
 from waybill.sinks.reports import read_reports, report
-from waybill.sinks.tables import AppendTable, MergeTable, SnapshotTable
+from waybill.sinks.tables import AppendTable, MergeTable, SnapshotTable, superseded_folders
 from waybill.streaming.warehouse import ENRICHED_EVENTS, Warehouse
 
 SCHEMA = "part int, amount bigint"
@@ -88,6 +88,15 @@ def test_load_names_outlive_the_rows_that_came_with_them(spark, output):
     assert len(list(Path(output).glob("*/part=1"))) == 2
 
 
+def test_superseded_folders_never_hold_current_rows_or_load_names(spark, output):
+    for version, rows in enumerate([[(1, 10), (2, 20)], [(2, 21)], [(2, 22)]]):
+        changes = amounts(spark, *rows)
+        MergeTable(spark, f"{output}/merged", SCHEMA, "part").replace(changes, load=str(version))
+        SnapshotTable(spark, f"{output}/whole", SCHEMA).write(changes, version)
+    assert superseded_folders(spark, f"{output}/merged") == [f"{output}/merged/version=0/part=2"]
+    assert superseded_folders(spark, f"{output}/whole") == [f"{output}/whole/version=0"]
+
+
 def test_reports_are_kept_in_the_order_of_their_runs(spark, output):
     for rows in (3, None):
         report(spark, output, {"late_rows": rows})

@@ -1,4 +1,4 @@
-"""The command line: list the queries, run one, or run the core jobs between Kafka topics."""
+"""The command line: listing and running the queries, the Kafka jobs, and housekeeping."""
 
 import argparse
 import inspect
@@ -10,6 +10,7 @@ from pathlib import Path
 
 from waybill.plans.catalog import QUERIES, options_of
 from waybill.session import build_session
+from waybill.sinks.tables import superseded_folders
 from waybill.sources.topics import BrokerTopic
 from waybill.streaming.broker import TopicFlow
 
@@ -82,6 +83,11 @@ def _run_topics(arguments: argparse.Namespace) -> None:
     TopicFlow(spark, *sinks, arguments.checkpoints, arguments.every).run(orders.follow(spark))
 
 
+def _list_superseded(arguments: argparse.Namespace) -> None:
+    for folder in superseded_folders(build_session(arguments.master), arguments.table):
+        print(folder)
+
+
 def _flag(option: str) -> str:
     return "--" + option.replace("_", "-")
 
@@ -113,4 +119,10 @@ def _parser() -> argparse.ArgumentParser:
     topics.add_argument("--connector", type=Path, help="JSON file of options for the connector")
     for role, name in TOPICS.items():
         topics.add_argument(f"--{role}", default=name, metavar="TOPIC", help=f"default: {name}")
+
+    superseded = commands.add_parser(
+        "superseded", parents=[on_spark], help="list a table's folders that are safe to delete"
+    )
+    superseded.set_defaults(command=_list_superseded)
+    superseded.add_argument("table", help="folder that holds the table's versions")
     return parser

@@ -36,6 +36,7 @@ from waybill.sources.tables import read_events, stream_events
 from waybill.streaming.runtime import append_stream, finish
 from waybill.streaming.scoring import DeliveryTimeScorer
 
+# Where training ends and predicting begins, unless a query is given another ``cut``.
 TRAINING_CUT = datetime(2025, 3, 8, tzinfo=UTC)
 
 

@@ -1,6 +1,5 @@
 """Folders on whichever file system the cluster uses."""
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -29,15 +28,20 @@ class Folder:
         """Whether anything lies at this path."""
         return self._files.exists(self._location)
 
-    def values_of(self, column: str) -> list[str]:
-        """The values in the names of the entries ``<column>=<value>`` directly below."""
+    def names(self) -> list[str]:
+        """The names of the entries directly below; none if this folder is missing."""
         if not self.exists():
             return []
         # The paths come over as one text; fetching them one by one takes several calls for each.
         statuses = self._files.listStatus(self._location)
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
-        return re.findall(rf"/{re.escape(column)}=([^/\n]*)$", listing, re.MULTILINE)
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
+
+    def values_of(self, column: str) -> list[str]:
+        """The values in the names of the entries ``<column>=<value>`` directly below."""
+        prefix = f"{column}="
+        return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
     def create(self) -> None:
         """Make this folder if it is missing."""

@@ -4,6 +4,7 @@ A write goes to a hidden folder and is then renamed to a name that identifies it
 half a write, and a repeated write finds its name taken and does nothing.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from functools import cache
 
@@ -21,6 +22,24 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a snapshot or merge table that two newer copies have made unnecessary.
+
+    A run retires only what it wrote itself, so these pile up from run to run. Age does not tell
+    them apart: an old version may still hold the current copy of a partition.
+    """
+    table = Folder(spark, path)
+    copies = defaultdict(list)
+    for number in sorted(table.values_of("version"), key=int):
+        version = table / f"version={number}"
+        partitions = [name for name in version.names() if "=" in name]
+        for name in partitions:
+            copies[name].append((version / name).path)
+        if not partitions:
+            copies[None].append(version.path)
+    return sorted(folder for folders in copies.values() for folder in folders[:-2])
+
+
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.folder = Folder(spark, path)

@@ -72,7 +72,8 @@ class Tracker(ABC):
         """Handle one batch of narrowed records.
 
         A batch reads only what earlier batches wrote, and each of its writes happens once. So it
-        can break off anywhere and be run again.
+        can break off anywhere and be run again. The records are scanned several times rather than
+        cached, which for Parquet input takes no longer and keeps a large backlog off local disks.
         """
         recent = self._recent.read(before=batch_id)
         positions = records.select(*POSITION)
