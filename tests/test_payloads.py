@@ -137,6 +137,20 @@ def test_randomly_damaged_payloads(spark):
     assert_parsed_plainly(spark, texts)
 
 
+def test_hostile_payloads_do_not_stop_the_job(spark, tmp_path):
+    # Made-up payloads that go to or beyond the limits of Spark's parser on purpose.
+    cases = [
+        (payload(extra="[" * 100_000 + "]" * 100_000), "malformed"),
+        (payload(item_count="9" * 5_000), "malformed"),
+        ('{"extra":"' + '\\"' * 500_000, "malformed"),
+        (payload(extra='"' + '\\"' * 500_000 + '"'), "ok"),
+        (payload(region='"\\ud800 $1"'), "ok"),
+    ]
+    data_dir = land(tmp_path, order_payloads=receipts(text for text, _ in cases))
+    statuses = values(json_payload_ingest(spark, data_dir), "status", by="payload_id")
+    assert statuses == [status for _, status in cases]
+
+
 def test_ingest_agrees_with_a_plain_parser(spark, medium_dir):
     ingested = json_payload_ingest(spark, medium_dir).toArrow()
     rows = stored_rows(medium_dir, "order_payloads")
