@@ -24,6 +24,11 @@ class Folder:
         """The kind of file system, such as ``file`` or ``hdfs``."""
         return self._files.getUri().getScheme()
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its file system, as libraries other than Spark need it."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._files.exists(self._location)
