@@ -71,7 +71,8 @@ def test_values_become_valid_values_of_their_shape_and_stay_linked(spark):
     assert pseudonyms["+1 (017) 555-0142"][-8:] == pseudonyms["017-555-0142"][-8:]
 
     # Only what passes validation again is turned back.
-    assert values(pseudonymise(hidden, KEY, reverse=True), "text", by="doc_id") == [*texts, together]
+    restored = pseudonymise(hidden, KEY, reverse=True)
+    assert values(restored, "text", by="doc_id") == [*texts, together]
 
 
 def test_what_fails_validation_is_left_alone(spark):

@@ -1,5 +1,7 @@
 """The corpus queries against SQL, and every operator on tables that are odd or empty."""
 
+import re
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -97,4 +99,4 @@ def test_query_matches_its_sql(spark, tmp_path, small_dir, query, sql):
 )
 def test_built_in_functions_do_all_the_work(spark, small_dir, query):
     plan = plan_of(query(spark, small_dir))
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not re.findall("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)

@@ -54,7 +54,8 @@ def test_further_rules_add_spans(spark, output):
         "bearer": "Authorization: Bearer " + "madeup" * 4,
         "service_token": "ghp_" + "MadeUp" * 6,
     }
-    found = scan_secrets(spark.createDataFrame(texts.items(), ["path", "text"]), output, keys=["path"])
+    versions = spark.createDataFrame(texts.items(), ["path", "text"])
+    found = scan_secrets(versions, output, keys=["path"])
     assert values(found, "path", "findings.kind", by="path") == [(k, [k]) for k in sorted(texts)]
 
 

@@ -49,7 +49,8 @@ def test_groups_equal_brute_force(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "distance, crowd", [(0, 4), (1, 1), (1, 999), (2, 1), (2, 4), (2, 999), (3, 4), (4, 4), (4, 999)]
+    "distance, crowd",
+    [(0, 4), (1, 1), (1, 999), (2, 1), (2, 4), (2, 999), (3, 4), (4, 4), (4, 999)],
 )
 def test_no_link_is_lost_wherever_crowds_begin(spark, side_by_side, distance, crowd):
     def check(distance, crowd):

@@ -20,8 +20,8 @@ def dedup_lines(docs: DataFrame, min_documents: int = 2, min_length: int = 10) -
     null. Rows that share a ``doc_id`` count as one document; those without one count as one
     document that comes after all others. An empty table stays empty.
 
-    Counting shuffles only 128-bit hashes and positions. The texts move once, to meet the positions
-    to drop, and not at all if Spark finds those few enough to broadcast.
+    Counting shuffles only 128-bit hashes and positions. The texts move once, unsorted, to meet the
+    positions to drop.
     """
     surplus = _surplus_lines(checkpointed(_hashed_lines(docs, min_length)), min_documents)
     name = unused_name(docs, "surplus")
@@ -48,7 +48,7 @@ def _lines() -> Column:
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     """One row per line that is long enough. The text's hash tells apart rows that share an id."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _lines().alias("lines"))
-    lines = texts.select("doc_id", "text_hash", F.posexplode_outer("lines").alias("position", "raw"))
+    lines = texts.select("*", F.posexplode_outer("lines").alias("position", "raw"))
     line = F.btrim("raw", F.lit(whitespace))
     # lower() is far quicker than translate(), but also changes letters beyond ASCII.
     lowered = F.when(F.length("raw") == F.octet_length("raw"), F.lower(line)).otherwise(

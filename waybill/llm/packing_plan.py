@@ -35,7 +35,7 @@ def plan_patterns(histogram: Mapping[int, int], window: int, depth: int = 3) ->
 
 
 def full_combinations(total: int, depth: int, largest: int) -> Iterator[tuple[int, ...]]:
-    """Every way to write ``total`` as a descending sum of up to ``depth`` terms up to ``largest``."""
+    """Each descending sum of ``total`` in at most ``depth`` terms of at most ``largest``."""
     if total == 0:
         yield ()
     elif depth:

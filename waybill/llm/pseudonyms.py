@@ -30,7 +30,7 @@ REWRITE = pa.struct({"text": pa.string(), "spans": pa.list_(SPAN)})
 
 
 def pseudonymise(docs: DataFrame, key: bytes, reverse: bool = False) -> DataFrame:
-    """Replace the personal data in ``text``, and list it in ``pii`` by ``kind``, ``start``, ``end``.
+    """Replace the personal data in ``text``, and list its kinds and spans in ``pii``.
 
     The kinds are those of ``FORMATS``. A pseudonym keeps the length and the separators of its
     value, so offsets, in code points, hold for both texts; a value written in two styles gets one
@@ -59,9 +59,11 @@ def _bare(written: str) -> str:
 def _written_like(model: str, bare: str) -> str:
     """Put the symbols of ``bare`` into the separators and the case of ``model``."""
     symbols = iter(bare)
-    return re.sub(
-        "[0-9A-Za-z]", lambda old: next(symbols).upper() if old[0].isupper() else next(symbols), model
-    )
+
+    def next_symbol(old: re.Match) -> str:
+        return next(symbols).upper() if old[0].isupper() else next(symbols)
+
+    return re.sub("[0-9A-Za-z]", next_symbol, model)
 
 
 def _permuted(bare: str, permutation: Permutation, tweak: str) -> str:

@@ -138,9 +138,10 @@ def profile_rules(
     """
     sample = docs.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
     sample, measures = _measured(sample, report, "words")
-    trials = sample.select(F.array(*(_timed(rule.rejects(measures)) for rule in rules)).alias("all"))
+    trials = F.array(*(_timed(rule.rejects(measures)) for rule in rules))
     outcomes = (
-        trials.select(F.posexplode("all").alias("rule", "trial"))
+        sample.select(trials.alias("trials"))
+        .select(F.posexplode("trials").alias("rule", "trial"))
         .groupBy("rule")
         .agg(
             (F.count_if("trial.rejected") + 0.5) / (F.count("*") + 1),

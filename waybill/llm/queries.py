@@ -186,7 +186,8 @@ WITH texts AS (
     SELECT doc_id, item_id::VARCHAR AS item_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)),
+    FROM (SELECT doc_id, text FROM documents
+          UNION ALL BY NAME SELECT item_id, text FROM benchmark)),
 items AS (SELECT *, least(len(words), 10) AS width FROM texts WHERE doc_id IS NULL AND width > 0),
 windows AS (
     SELECT item_id, width, array_to_string(words[place:place + width - 1], ' ') AS phrase
@@ -213,7 +214,8 @@ FROM texts LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL GROUP BY doc_i
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a suffix tree learned from six sevenths of them."""
-    docs = read_documents(spark, data_dir).select("doc_id", is_held_out(7).alias("held_out"), "text")
+    held_out = is_held_out(7).alias("held_out")
+    docs = read_documents(spark, data_dir).select("doc_id", held_out, "text")
     tree = train_suffix_tree(docs.where(~F.col("held_out")))
     return score_documents(docs, tree).select(
         "doc_id",

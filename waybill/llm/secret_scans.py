@@ -23,7 +23,7 @@ LEDGER_SCHEMA = (
 
 
 class SecretRule(NamedTuple):
-    """A Java pattern that cannot match nothing. Matches whose ``group`` is too short are dropped."""
+    """A Java pattern with no empty match. Matches whose ``group`` is too short are dropped."""
 
     kind: str
     pattern: str
@@ -62,7 +62,7 @@ def scan_secrets(
     rules: Sequence[SecretRule] = RULES,
     keys: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """Find the secrets in the ``text`` of all ``versions``, scanning only what is new to ``ledger``.
+    """Find the secrets in each ``text`` of ``versions``, scanning only what ``ledger`` lacks.
 
     ``keys`` say where a version lies, such as a path and a revision. Each row comes back as its
     keys, its ``blob_id`` and its ``findings``. These have a ``kind`` and a ``start`` and ``end`` in
@@ -147,7 +147,7 @@ def _scan(due: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
 def _findings(ledger: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     """Per blob that has any, the findings of the current versions of ``rules``."""
     rank = F.array_position(_versions_of(rules), F.col("rule")).cast("int")
-    found = ledger.select("blob_id", F.inline("findings")).withColumn("rank", rank).where("rank > 0")
+    found = ledger.select("blob_id", F.inline("findings")).withColumn("rank", rank)
     kinds = F.lit([rule.kind for rule in rules])
     findings = F.transform(
         F.sort_array(F.collect_set(F.struct("start", "rank", "end"))),
@@ -157,4 +157,4 @@ def _findings(ledger: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
             finding["end"].alias("end"),
         ),
     )
-    return found.groupBy("blob_id").agg(findings.alias("findings"))
+    return found.where("rank > 0").groupBy("blob_id").agg(findings.alias("findings"))

@@ -201,7 +201,7 @@ def _places(values: pa.Array | np.ndarray, among: pa.Array | np.ndarray) -> np.n
 
 
 class _Cursor:
-    """For each token of some texts, the frequent phrase that ends in it, one word longer per step."""
+    """For each token of some texts, the frequent phrase ending in it, a word longer per step."""
 
     def __init__(self, texts: pa.Array, symbols: pa.Array):
         self.tokens, self.offsets = _tokens_of(texts)

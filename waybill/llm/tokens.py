@@ -34,7 +34,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], "Encoder"]:
-    """Send the vocabulary file at ``path`` to the executors; tasks call the result for its encoder."""
+    """Send the vocabulary file at ``path`` to executors; tasks call the result to get it."""
     return per_worker(spark, Path(path).read_text(encoding="utf-8"), Encoder)
 
 
