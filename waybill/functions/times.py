@@ -1,6 +1,6 @@
 """Time arithmetic on epoch milliseconds, so that no result depends on the session's time zone."""
 
-from datetime import timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,6 +52,16 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(slot_of(time, DAY).cast("int"))
 
 
+def is_on_days(time: str, first_day: date | None, last_day: date | None) -> Column:
+    """``time`` lies within the given UTC days, if any. These comparisons reach a Parquet scan."""
+    inside = F.lit(True)
+    if first_day:
+        inside &= F.col(time) >= datetime.combine(first_day, datetime.min.time(), UTC)
+    if last_day:
+        inside &= F.col(time) < datetime.combine(last_day + DAY, datetime.min.time(), UTC)
+    return inside
+
+
 def utc_hour(time: Column | str) -> Column:
     """The UTC hour of day of ``time``, from 0 to 23."""
     return F.pmod(slot_of(time, HOUR), F.lit(24)).cast("int")

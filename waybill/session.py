@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 PARQUET_DEFAULTS = {
@@ -67,3 +69,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that caches DataFrames until the block ends."""
+    with ExitStack() as caches:
+        yield lambda rows: caches.enter_context(cached(rows))
+
+
+def in_parallel(spark: SparkSession, *actions: Callable[[], None]) -> None:
+    """Run independent Spark actions side by side. If one fails, raise once all have ended."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        results = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for result in results:
+        result.result()

@@ -37,11 +37,18 @@ class Folder:
         """The names of the entries directly below; none if this folder is missing."""
         if not self.exists():
             return []
-        # The paths come over as one text; fetching them one by one takes several calls for each.
-        statuses = self._files.listStatus(self._location)
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
-        return [path.rpartition("/")[2] for path in listing.splitlines()]
+        paths = self._paths(self._files.listStatus(self._location))
+        return [path.rpartition("/")[2] for path in paths]
+
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted paths, relative to this folder, that a glob ``pattern`` matches."""
+        depth = pattern.count("/") + 1
+        statuses = self._files.globStatus((self / pattern)._location)
+        return sorted("/".join(path.split("/")[-depth:]) for path in self._paths(statuses))
+
+    def sizes(self, pattern: str) -> list[int]:
+        """The sizes in bytes of the files that a glob ``pattern`` matches."""
+        return [status.getLen() for status in self._files.globStatus((self / pattern)._location)]
 
     def values_of(self, column: str) -> list[str]:
         """The values in the names of the entries ``<column>=<value>`` directly below."""
@@ -61,12 +68,26 @@ class Folder:
         draft = Folder(self._spark, f"{self._location.getParent()}/_draft-{uuid.uuid4().hex}")
         try:
             yield draft
-            if self.exists() or not self._files.rename(draft._location, self._location):
-                raise OSError(f"cannot publish {self.path}: is another writer at work?")
+            draft.publish_as(self)
         except Exception:
             draft.remove()
             raise
 
+    def publish_as(self, target: "Folder") -> None:
+        """Give this finished folder the path ``target``, which must not exist yet."""
+        self._files.mkdirs(target._location.getParent())
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise OSError(f"cannot publish {target.path}: is another writer at work?")
+
+    @contextmanager
+    def scratch(self) -> Iterator["Folder"]:
+        """Give a new hidden path below this folder, which is removed when the block ends."""
+        hidden = self / f"_scratch-{uuid.uuid4().hex}"
+        try:
+            yield hidden / "rows"
+        finally:
+            hidden.remove()
+
     def write_text(self, name: str, text: str) -> None:
         """Write a small new file into this folder; it appears whole or not at all."""
         with (self / name).drafted() as draft:
@@ -96,5 +117,10 @@ class Folder:
     def _files(self) -> JavaObject:
         return self._location.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
+    def _paths(self, statuses: JavaObject) -> list[str]:
+        # The paths come over as one text; fetching them one by one takes several calls for each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return self._java("scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
+
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self._spark._jvm, class_name)

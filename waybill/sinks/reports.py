@@ -21,6 +21,19 @@ def report(spark: SparkSession, output: str, figures: Figures) -> None:
     reports.write_text(f"run={number:06}.json", json.dumps(dict(figures), indent=2))
 
 
+def report_batch(spark: SparkSession, output: str, batch_id: int, figures: Figures) -> None:
+    """Keep the ``figures`` of one micro-batch in ``_reports/batches``, unless it has some."""
+    batches, name = Folder(spark, f"{output}/_reports/batches"), f"batch={batch_id:09}.json"
+    if not (batches / name).exists():
+        batches.write_text(name, json.dumps({"batch_id": batch_id, **figures}))
+
+
+def read_batch_reports(spark: SparkSession, output: str) -> list[Figures]:
+    """The figures of each micro-batch of the stream in ``output``, oldest first."""
+    batches = Folder(spark, f"{output}/_reports/batches")
+    return [json.loads(batches.read_text(name)) for name in batches.matches("batch=*")]
+
+
 def read_reports(spark: SparkSession, output: str) -> list[Figures]:
     """The figures of each run of the job in ``output``, oldest first."""
     reports = Folder(spark, f"{output}/_reports")

@@ -5,7 +5,9 @@ half a write, and a repeated write finds its name taken and does nothing.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,29 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def next_version(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a path to write to, which is the newest version of ``path`` if the block succeeds."""
+    table = Folder(spark, path)
+    with (table / f"version={_newest(table) + 1}").drafted() as draft:
+        yield draft.path
+
+
+def newest_version(spark: SparkSession, path: str) -> str:
+    """Where the last successful ``next_version`` of ``path`` lies."""
+    return f"{path}/version={_newest(Folder(spark, path))}"
+
+
+def _newest(table: Folder) -> int:
+    return max(map(int, table.values_of("version")), default=-1)
+
+
+def days_between(days: Iterable[str], first_day: date | None, last_day: date | None) -> list[str]:
+    """Those of the ISO dates ``days`` that lie within the given bounds, if any."""
+    first_day, last_day = first_day or date.min, last_day or date.max
+    return [day for day in days if first_day <= date.fromisoformat(day) <= last_day]
+
+
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders of a snapshot or merge table that two newer copies have made unnecessary.
 
@@ -40,7 +65,9 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(folder for folders in copies.values() for folder in folders[:-2])
 
 
-class _Table:
+class Table:
+    """A folder of Parquet files under a declared schema."""
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -64,7 +91,7 @@ class _Table:
         return self.folder / f"version={number}"
 
 
-class AppendTable(_Table):
+class AppendTable(Table):
     """A table that grows by named loads. Any Parquet reader can read its folder."""
 
     def __init__(
@@ -93,8 +120,8 @@ class AppendTable(_Table):
         return self._scan(f"load={load}" for load in (self.loads() if loads is None else loads))
 
 
-class SnapshotTable(_Table):
-    """A table that is rewritten whole, such as what a stream remembers between micro-batches.
+class SnapshotTable(Table):
+    """A table that is rewritten whole, such as one with a row per facility.
 
     Of the versions that this object writes it keeps the last two. It leaves older ones alone.
     """
@@ -114,13 +141,17 @@ class SnapshotTable(_Table):
         if len(self._written) > 2:
             self._written.pop(0).remove()
 
+    def newest(self) -> int:
+        """The newest version, or -1 if there is none."""
+        return _newest(self.folder)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version, or the newest one below ``before``."""
         versions = [version for version in self._versions() if before is None or version < before]
         return self._scan(f"version={version}" for version in versions[-1:])
 
 
-class MergeTable(_Table):
+class MergeTable(Table):
     """A partitioned table in which a change rewrites only the partitions that it touches.
 
     Each version holds the partitions that it changed; the table is the newest copy of each. Of the
@@ -132,12 +163,13 @@ class MergeTable(_Table):
         super().__init__(spark, path, schema)
         self._partition_by = partition_by
         self._written: dict[str, list[int]] = {}
+        self._last_written: int | None = None
         # A version never gains a partition, so each needs to be listed only once.
         self._partitions_in = cache(lambda version: self._version(version).values_of(partition_by))
 
     def next_version(self) -> int:
         """The lowest version that would still change the table."""
-        return max(self._versions(), default=-1) + 1
+        return (_newest(self.folder) if self._last_written is None else self._last_written) + 1
 
     def partitions(self) -> dict[str, int]:
         """Each partition's value, as text, with the version that holds its newest copy."""
@@ -161,12 +193,12 @@ class MergeTable(_Table):
         rows: DataFrame,
         emptying: Iterable[str] = (),
         version: int | None = None,
-        load: str | None = None,
+        loads: Iterable[str] = (),
     ) -> None:
         """Replace the partitions that occur in ``rows``, and empty the others in ``emptying``.
 
-        With a ``version``, such as the id of a micro-batch, a second call does nothing. The name
-        ``load`` is committed together with the rows, and from then on shows among ``loads``.
+        With a ``version``, such as the id of a micro-batch, a second call does nothing. The names
+        in ``loads`` are committed together with the rows, and from then on show in ``loads()``.
         """
         following = self.next_version()
         version = following if version is None else version
@@ -176,9 +208,10 @@ class MergeTable(_Table):
             self._write(rows.hint("rebalance", self._partition_by), draft, [self._partition_by])
             for value in emptying:
                 (draft / f"{self._partition_by}={value}").create()
-            if load is not None:
+            for load in loads:
                 (draft / f"_load={load}").create()
             changed = draft.values_of(self._partition_by)
+        self._last_written = version
         for value in changed:
             self._retire_copies(value, version)
 

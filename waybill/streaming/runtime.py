@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from waybill.functions.times import interval
 from waybill.session import PARQUET_DEFAULTS, cached, is_local
 from waybill.sinks.folders import Folder
+from waybill.sinks.reports import report_batch
 
 # These apply to a job unless the session sets them itself.
 STREAM_DEFAULTS = {
@@ -38,10 +39,11 @@ _starting = threading.Lock()
 def start(
     spark: SparkSession, writer: DataStreamWriter, path: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Start ``writer`` with its checkpoint under ``path``."""
+    """Start ``writer`` with its checkpoint under ``path``, which is also the query's name."""
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
+    writer = writer.queryName(path).option("checkpointLocation", f"{path}/_checkpoint")
     with _defaults_applied(spark, _defaults_for(spark, path)):
-        return writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger).start()
+        return writer.trigger(**trigger).start()
 
 
 def append_stream(
@@ -86,11 +88,18 @@ def for_each_result(
 
 
 def finish(*queries: StreamingQuery) -> None:
-    """Wait until all ``queries`` have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+    """Wait until all ``queries`` have ended. If one fails, stop the others and raise its error.
+
+    Meanwhile, each batch of a query with a watermark gets a report of what that dropped.
+    """
+    running = dict.fromkeys(queries, -1)
     try:
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            for query, reported in list(running.items()):
+                has_ended = query.awaitTermination(1)
+                running[query] = _report_drops(query, reported)
+                if has_ended:
+                    del running[query]
     finally:
         for query in running:
             query.stop()
@@ -112,6 +121,24 @@ def run_in_stages(*stages: Sequence[Callable[[], StreamingQuery]], overlap: bool
         finish(*queries)
 
 
+def _report_drops(query: StreamingQuery, reported: int) -> int:
+    """Report the batches after ``reported``, and give the id of the last one.
+
+    Spark counts after each task has combined its rows of a window. So the figure is zero exactly
+    when nothing was dropped, but may be below the number of events.
+    """
+    latest = query.lastProgress
+    if not latest or latest.batchId <= reported or "watermark" not in latest.eventTime:
+        return reported
+    for progress in query.recentProgress:
+        if progress.batchId > reported and "addBatch" in progress.durationMs:
+            dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            figures = {"rows": progress.numInputRows, "dropped_by_watermark": dropped}
+            report_batch(SparkSession.active(), query.name, progress.batchId, figures)
+            reported = progress.batchId
+    return reported
+
+
 def _defaults_for(spark: SparkSession, path: str) -> dict[str, str]:
     defaults = dict(STREAM_DEFAULTS)
     if is_local(spark):
