@@ -12,8 +12,6 @@ from waybill.functions.events import capped_business_time, latency_ms
 from waybill.functions.times import (
     HOUR,
     WAIT,
-    WINDOW,
-    interval,
     millis,
     millis_between,
     shift,
@@ -27,8 +25,8 @@ from waybill.schema import RECORD_ID
 
 CANDIDATE_DELAY_SECONDS = (0, 5, 30, 60, 300, 900, 3600)
 PROCESSING_LATENCY_SCHEMA = (
-    "facility_id string, period_start timestamp, event_count bigint, min_ms bigint, avg_ms double, "
-    "p50_ms bigint, p95_ms bigint, p99_ms bigint, max_ms bigint"
+    "facility_id string, event_count bigint, min_ms bigint, avg_ms double, p50_ms bigint, "
+    "p95_ms bigint, p99_ms bigint, max_ms bigint, latest_ms bigint, last_processed_at timestamp"
 )
 
 _DIGIT_BITS = 16
@@ -65,22 +63,24 @@ def latency_percentiles(events: DataFrame) -> DataFrame:
     )
 
 
-def processing_latency(enriched: DataFrame, period: timedelta = WINDOW) -> DataFrame:
-    """Per facility and ``period`` of the wall clock, the time from happening to being enriched."""
+def processing_latency(enriched: DataFrame) -> DataFrame:
+    """Per facility, the time from happening to being enriched, over all of its events.
+
+    ``latest_ms`` is that of its newest event. A stream keeps one bounded sketch per facility.
+    """
     latency = latency_ms("processing_time")
     return (
         with_sender_clock(enriched)
-        .withWatermark("processing_time", interval(period))
-        .groupBy("facility_id", F.window("processing_time", interval(period)))
+        .groupBy("facility_id")
         .agg(
             F.count("*").alias("event_count"),
             F.min(latency).alias("min_ms"),
             F.avg(latency).alias("avg_ms"),
             *percentiles_ms(latency, (50, 95, 99)),
             F.max(latency).alias("max_ms"),
+            F.max_by(latency, F.struct("rowtime", latency)).alias("latest_ms"),
+            F.max("processing_time").alias("last_processed_at"),
         )
-        .withColumn("window", F.col("window.start"))
-        .withColumnRenamed("window", "period_start")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.events import in_sequence, in_state, is_stall, is_terminal, tier
-from waybill.functions.times import SECOND, millis_between, slot_of, utc_day
+from waybill.functions.times import SECOND, millis_between, slot_of
 from waybill.functions.totals import share_of_total
 from waybill.operators.timeline import Timeline, greatest, last
 from waybill.schema import CANCELLED, CREATED, DELIVERED, POSITION, RECORD_ID
@@ -22,8 +22,7 @@ STALL_LIMIT = timedelta(minutes=8)
 STATUS_SCHEMA = (
     "order_id string, facility_id string, order_state string, customer_id string, "
     "order_value float, priority_tier string, event_timestamp bigint, rowtime timestamp, "
-    "is_terminal boolean, first_seen timestamp, source_partition int, source_offset bigint, "
-    "first_day date"
+    "is_terminal boolean, first_seen timestamp, source_partition int, source_offset bigint"
 )
 
 
@@ -190,7 +189,7 @@ def merge_statuses(statuses: DataFrame) -> DataFrame:
             F.max(F.struct("event_timestamp", *POSITION, *details)).alias("current"),
             F.min("first_seen").alias("first_seen"),
         )
-        .select("order_id", "current.*", "first_seen", utc_day("first_seen").alias("first_day"))
+        .select("order_id", "current.*", "first_seen")
         .withColumn("is_terminal", is_terminal())
     )
 

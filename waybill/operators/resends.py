@@ -1,9 +1,8 @@
 """Recognising an event that a sender has handed in more than once."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.times import HOUR, millis, millis_between
@@ -11,15 +10,17 @@ from waybill.operators.timeline import Timeline, greatest
 from waybill.schema import EVENT_COLUMNS, POSITION, RECORD_ID
 
 RESEND_HORIZON = HOUR
+DIGEST = ("digest_high", "digest_low")
+ARRIVAL_SCHEMA = "digest_high bigint, digest_low bigint, arrived_at timestamp"
 
 
-def event_arrivals(events: DataFrame, order: Sequence[str] = POSITION) -> Timeline:
-    """The rows of each distinct ``event``, a struct of the event fields, in ``order``.
+def event_arrivals(events: DataFrame) -> Timeline:
+    """The rows of each distinct ``event``, a struct of the event fields, in sequence.
 
     Events are told apart by all their fields. Their hash leads only because it is quick to sort by.
     """
-    rows = events.select(F.struct(*EVENT_COLUMNS).alias("event"), *order)
-    return Timeline.of(rows.withColumn("hash", F.xxhash64("event")), ["hash", "event"], order)
+    rows = events.select(F.struct(*EVENT_COLUMNS).alias("event"), *POSITION)
+    return Timeline.of(rows.withColumn("hash", F.xxhash64("event")), ["hash", "event"], POSITION)
 
 
 def drop_resends(
@@ -27,26 +28,25 @@ def drop_resends(
 ) -> DataFrame:
     """Keep a record unless the same event also arrived at most ``horizon`` before it.
 
-    Resends chain: each one extends the horizon. ``remembered`` holds events that were passed on
-    earlier, with the ``rowtime`` of their last arrival. Those cannot be taken back, so they also
-    cover a record that turns up late, from up to ``horizon`` before them.
+    Resends chain: each one extends the horizon. ``remembered`` holds the ``arrival_digests`` of
+    earlier records. What was passed on then cannot be taken back, so those also cover a record
+    that turns up late, from up to ``horizon`` before them.
     """
-    is_new = F.col("is_new")
-    rows = events.withColumn("is_new", F.lit(True))
-    if remembered is not None:
-        placed = {"is_new": F.lit(False), **dict.fromkeys(RECORD_ID, F.lit(-1))}
-        rows = rows.unionByName(remembered.withColumns(placed), allowMissingColumns=True)
-    arrivals = event_arrivals(rows, ["is_new", *POSITION]).with_earlier(
-        arrived_at=greatest(F.when(is_new, F.col("rowtime"))),
-        remembered_at=greatest(F.when(~is_new, F.col("rowtime"))),
-    )
-    distance_ms = F.least(
-        millis_between("arrived_at", "rowtime"), F.abs(millis_between("remembered_at", "rowtime"))
-    )
-    is_resend = F.coalesce(distance_ms <= millis(horizon), F.lit(False))
-    return arrivals.rows.where(is_new & ~is_resend).select(*RECORD_ID, "rowtime", "event.*")
-
-
-def last_arrivals(events: DataFrame) -> DataFrame:
-    """Each distinct event with the ``rowtime`` of its last arrival."""
-    return events.groupBy(*EVENT_COLUMNS).agg(F.max("rowtime").alias("rowtime"))
+    arrivals = event_arrivals(events).with_earlier(arrived_at=greatest(F.col("rowtime"))).rows
+    is_close = F.abs(millis_between("arrived_at", "rowtime")) <= millis(horizon)
+    firsts = arrivals.where(~is_close.eqNullSafe(True)).select(*RECORD_ID, "rowtime", "event.*")
+    if remembered is None:
+        return firsts
+    is_same_event = [F.col(name) == half for name, half in _digest().items()]
+    return firsts.join(remembered, [*is_same_event, is_close], "left_anti")
+
+
+def arrival_digests(events: DataFrame) -> DataFrame:
+    """Each row in ARRIVAL_SCHEMA: 128 bits that stand for its event, and when it arrived."""
+    return events.withColumns(_digest()).select(*DIGEST, F.col("rowtime").alias("arrived_at"))
+
+
+def _digest() -> dict[str, Column]:
+    # The hash skips nulls, so it is also told which fields are null.
+    nulls = sum(F.isnull(name).cast("int") * 2**bit for bit, name in enumerate(EVENT_COLUMNS))
+    return {half: F.xxhash64(F.lit(half), nulls, *EVENT_COLUMNS) for half in DIGEST}

@@ -110,7 +110,9 @@ class Timeline:
         rows = self.rows.withColumns({**local, "_is_copy": self._is_copy()})
         carried = dict.fromkeys(aggregates, F.lit(None))
         if self.is_cut:
-            rows = rows.join(F.broadcast(self._carries(aggregates)), self.chunk_columns, "left")
+            # Stored, the carries are not worked out again for each step that builds on this one.
+            carries = checkpointed(self._carries(aggregates))
+            rows = rows.join(F.broadcast(carries), self.chunk_columns, "left")
             carried = {name: F.col("_carry")[name] for name in aggregates}
         rows = rows.withColumns(
             {name: each.combine(carried[name], F.col(name)) for name, each in aggregates.items()}

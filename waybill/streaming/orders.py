@@ -1,5 +1,6 @@
 """Jobs that follow each order as its events arrive."""
 
+from abc import abstractmethod
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,14 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.functions.events import in_sequence, is_stall, is_terminal
-from waybill.functions.times import DAY, WAIT, interval, millis_between, shift
+from waybill.functions.times import DAY, HOUR, WAIT, interval, millis_between, shift
 from waybill.operators.enrich import gate
 from waybill.operators.lifecycle import STALL_LIMIT
-from waybill.operators.resends import RESEND_HORIZON, drop_resends, last_arrivals
+from waybill.operators.resends import ARRIVAL_SCHEMA, DIGEST, arrival_digests, drop_resends
 from waybill.operators.timeline import Timeline, last, total
 from waybill.schema import EVENT_COLUMNS, EVENT_FIELDS, POSITION, RECORD_ID_SCHEMA, ddl
+from waybill.sinks.hourly_log import END_OF_TIME
 from waybill.streaming.runtime import append_stream
-from waybill.streaming.tracker import MicroBatch, Tracker
+from waybill.streaming.tracker import MicroBatch, Step, Tracker
 
 # An order that has sent nothing for longer than this is forgotten, and starts afresh if it returns.
 ORDER_TIMEOUT = DAY
@@ -25,37 +27,85 @@ SILENT_ORDER_SCHEMA = (
 )
 
 
-class PreviousStates(Tracker):
+class OrderTracker(Tracker):
+    """A job that carries one row of state per order from batch to batch.
+
+    Records are sequenced by ``rowtime`` within a batch. What is written is never revised, so a
+    record that comes a batch after a newer one of its order counts as the next one. Each batch
+    reports how many rows that was true of, as ``out_of_order_rows``.
+    """
+
+    state_schema: str
+    memory_time = "heard_at"
+
+    @property
+    def memory_schema(self) -> str:
+        return f"order_id string, heard_at timestamp, state struct<{self.state_schema}>"
+
+    @abstractmethod
+    def follow(self, rows: DataFrame, batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
+        """The output for ``rows``, in which each order's state precedes its new records.
+
+        And the states that orders pass through, each with its ``turn`` and ``rowtime``. The last
+        one is remembered; a null ``state`` forgets the order.
+        """
+
+    def advance(self, batch: MicroBatch) -> Step:
+        hours = range(min(batch.hours) - ORDER_TIMEOUT // HOUR, END_OF_TIME)
+        notes = self._memory.read(hours, before=batch.id)
+        known, out_of_order = _latest_notes(notes.join(batch.records, "order_id", "left_semi")), 0
+        if self._memory.periods(hours):
+            known = batch.cache(known)
+            out_of_order = batch.records.join(known, "order_id").where("rowtime < heard_at").count()
+
+        stand_ins = known.where(F.isnotnull("state")).select("order_id", "state.*")
+        placed = {"is_new": F.lit(False), "source_partition": F.lit(-1), "source_offset": F.lit(-1)}
+        rows = batch.records.withColumn("is_new", F.lit(True))
+        rows = rows.unionByName(stand_ins.withColumns(placed), allowMissingColumns=True)
+        output, states = self.follow(rows, batch)
+
+        # A note is never filed before the one that it replaces, so no range of hours misses it.
+        changes = (
+            states.unionByName(known.drop("state"), allowMissingColumns=True)
+            .groupBy("order_id")
+            .agg(
+                F.max(F.greatest("rowtime", "heard_at")).alias("heard_at"),
+                F.max_by("state", "turn").alias("state"),
+            )
+        )
+        return Step(output, changes, {"out_of_order_rows": out_of_order})
+
+    def remembered(self) -> DataFrame:
+        """The state of each order that has neither ended nor timed out."""
+        notes = self._memory.read(range(END_OF_TIME))
+        now = notes.agg(F.max("heard_at")).scalar()
+        is_open = F.isnotnull("state") & (shift("heard_at", ORDER_TIMEOUT) >= now)
+        return _latest_notes(notes).where(is_open).select("order_id", "state.*")
+
+
+class PreviousStates(OrderTracker):
     """Gives each record the state that its order was in before, or null if it had none or ended."""
 
     output_schema = (
         f"{RECORD_ID_SCHEMA}, order_id string, rowtime timestamp, order_state string, "
         "derived_previous_state string"
     )
-    memory_schema = "order_id string, rowtime timestamp, order_state string"
+    state_schema = "rowtime timestamp, order_state string"
 
     def narrow(self, events: DataFrame) -> DataFrame:
         return events.select("order_id", "order_state", *POSITION).dropna()
 
-    def advance(self, batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
-        rows = _after_memory(batch)
+    def follow(self, rows: DataFrame, batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
         open_state = F.when(~is_terminal(), F.col("order_state")).alias("open_state")
         sequenced = _with_record_before(rows, open_state).rows
         output = sequenced.where("is_new").withColumn(
             "derived_previous_state", F.when(_follows_in_time(), F.col("before.open_state"))
         )
-        latest = F.max(F.struct("is_new", *POSITION, "order_state")).alias("latest")
-        memory = (
-            rows.where(batch.is_within("rowtime", ORDER_TIMEOUT))
-            .groupBy("order_id")
-            .agg(latest)
-            .select("order_id", "latest.*")
-            .where(~is_terminal())
-        )
-        return output, memory
+        state = F.when(~is_terminal(), F.struct("rowtime", "order_state"))
+        return output, _states(rows, in_sequence(), state)
 
 
-class Completions(Tracker):
+class Completions(OrderTracker):
     """Sums up each delivered or cancelled order: how long it took, and how often it stalled.
 
     An order's records form runs, each of which stops at an ending or a timeout. An unfinished run
@@ -67,9 +117,8 @@ class Completions(Tracker):
         "started_at timestamp, ended_at timestamp, duration_ms bigint, event_count bigint, "
         "stall_events bigint"
     )
-    memory_schema = (
-        "order_id string, rowtime timestamp, started_at timestamp, event_count bigint, "
-        "stall_events bigint"
+    state_schema = (
+        "rowtime timestamp, started_at timestamp, event_count bigint, stall_events bigint"
     )
 
     def narrow(self, events: DataFrame) -> DataFrame:
@@ -81,8 +130,7 @@ class Completions(Tracker):
             is_stall().cast("bigint").alias("stall_events"),
         )
 
-    def advance(self, batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
-        rows = _after_memory(batch)
+    def follow(self, rows: DataFrame, batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
         starts_run = ~_follows_in_time() | F.col("before.has_ended")
         runs = batch.cache(
             _with_record_before(rows, F.isnotnull("ending").alias("has_ended"))
@@ -102,21 +150,23 @@ class Completions(Tracker):
             .withColumnRenamed("rowtime", "ended_at")
             .withColumn("duration_ms", millis_between("started_at", "ended_at"))
         )
-        return output, runs.where(F.isnull("ending") & batch.is_within("rowtime", ORDER_TIMEOUT))
+        totals = F.struct("rowtime", "started_at", "event_count", "stall_events")
+        return output, _states(runs, F.col("run"), F.when(F.isnull("ending"), totals))
 
 
-class StuckOrderAlerts(Tracker):
+class StuckOrderAlerts(OrderTracker):
     """Raises one alert per run of stall reports, at the first report that comes after the limit.
 
     Each record is labelled with the start of its order's latest episode. An episode goes on while
     all records with its label are stalls, and is remembered as one row that weighs as all of them.
+    Orders that never stall are not remembered, and so not among the ``out_of_order_rows``.
     """
 
     output_schema = (
         f"{RECORD_ID_SCHEMA}, order_id string, facility_id string, stalled_since timestamp, "
         "alert_at timestamp, stall_events bigint"
     )
-    memory_schema = "order_id string, rowtime timestamp, stalled_since timestamp, stalls bigint"
+    state_schema = "rowtime timestamp, stalled_since timestamp, stalls bigint"
 
     def __init__(self, spark: SparkSession, path: str, limit: timedelta = STALL_LIMIT):
         super().__init__(spark, path)
@@ -126,13 +176,13 @@ class StuckOrderAlerts(Tracker):
         stalls = is_stall().cast("bigint").alias("stalls")
         return gate(events).select("order_id", "facility_id", *POSITION, stalls)
 
-    def advance(self, batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
+    def follow(self, rows: DataFrame, batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
         stalled = F.col("stalls") > 0
         starts_episode = stalled & ~(_follows_in_time() & F.col("before.stalled"))
         since = F.coalesce("stalled_since", "rowtime").alias("since")
         beginning = F.when(starts_episode, in_sequence(since))
         rows = (
-            _with_record_before(_after_memory(batch), stalled.alias("stalled"))
+            _with_record_before(rows, stalled.alias("stalled"))
             .with_earlier(episode=last(beginning), earlier_stalls=total(F.col("stalls")))
             .rows.withColumn("episode", F.coalesce(beginning, "episode"))
         )
@@ -157,24 +207,25 @@ class StuckOrderAlerts(Tracker):
             .select("order_id", "stalled_since", "alert.*", stall_events.alias("stall_events"))
             .withColumnRenamed("rowtime", "alert_at")
         )
-        return output, episodes.where(F.col("goes_on") & batch.is_within("rowtime", ORDER_TIMEOUT))
+        state = F.when(F.col("goes_on"), F.struct("rowtime", "stalled_since", "stalls"))
+        return output, _states(episodes, F.col("stalls_before_episode"), state)
 
 
 class EventDeduplicator(Tracker):
-    """Passes each event on once, however often it is resent or landed within the hour."""
+    """Passes each event on once, however often it is landed, or resent within the hour."""
 
     output_schema = f"{RECORD_ID_SCHEMA}, rowtime timestamp, {ddl(EVENT_FIELDS)}"
-    memory_schema = f"{ddl(EVENT_FIELDS)}, rowtime timestamp"
+    memory_schema = ARRIVAL_SCHEMA
+    memory_time = "arrived_at"
 
     def narrow(self, events: DataFrame) -> DataFrame:
         return gate(events).select(*EVENT_COLUMNS, *POSITION)
 
-    def advance(self, batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
-        # An event may be remembered once per batch, which spares the memory a shuffle of its own.
-        is_fresh = batch.is_within("rowtime", RESEND_HORIZON)
-        arrivals = last_arrivals(batch.records.where(is_fresh))
-        memory = batch.remembered.where(is_fresh).unionByName(arrivals)
-        return drop_resends(batch.records, batch.remembered), memory
+    def advance(self, batch: MicroBatch) -> Step:
+        arrivals = arrival_digests(batch.records)
+        hours = {hour + step for hour in batch.hours for step in (-1, 0, 1)}
+        earlier = self._memory.read(hours, before=batch.id).join(arrivals, [*DIGEST], "left_semi")
+        return Step(drop_resends(batch.records, earlier.distinct()), arrivals)
 
 
 def start_silent_order_alerts(
@@ -208,13 +259,14 @@ def start_silent_order_alerts(
     return append_stream(alerts, path, every=every)
 
 
-def _after_memory(batch: MicroBatch) -> DataFrame:
-    """The new records, and before them one row for each remembered order."""
-    stand_ins = batch.remembered.withColumns(
-        {"is_new": F.lit(False), "source_partition": F.lit(-1), "source_offset": F.lit(-1)}
+def _latest_notes(notes: DataFrame) -> DataFrame:
+    return notes.groupBy("order_id").agg(
+        F.max("heard_at").alias("heard_at"), F.max_by("state", "batch").alias("state")
     )
-    records = batch.records.withColumn("is_new", F.lit(True))
-    return records.unionByName(stand_ins, allowMissingColumns=True)
+
+
+def _states(rows: DataFrame, turn: Column, state: Column) -> DataFrame:
+    return rows.select("order_id", "rowtime", turn.alias("turn"), state.alias("state"))
 
 
 def _with_record_before(rows: DataFrame, fact: Column) -> Timeline:

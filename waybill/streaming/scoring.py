@@ -1,27 +1,28 @@
 """Scoring live events with saved models."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.events import in_state
-from waybill.functions.times import DAY, shift
+from waybill.functions.times import HOUR, slot_of
 from waybill.models.delivery_time import DeliveryTimeModel
 from waybill.models.training import ORDER_DETAILS
 from waybill.operators import features
 from waybill.operators.enrich import gate
 from waybill.operators.metrics import sums
 from waybill.schema import CREATED, POSITION
-from waybill.streaming.tracker import MicroBatch, Tracker
+from waybill.sinks.hourly_log import END_OF_TIME
+from waybill.streaming.tracker import MicroBatch, Step, Tracker
 
 
 class DeliveryTimeScorer(Tracker):
     """Predicts the delivery time of each new order from its facility's latest closed features.
 
     The job remembers each facility's five-minute panes and looks features up as of each order's own
-    time, for orders that are up to ``lateness`` behind the stream. A prediction is thus the same in
-    any batch, and the same as in training.
+    time, however far that lies behind the stream. A prediction is thus the same in any batch, and
+    the same as in training.
     """
 
     output_schema = (
@@ -29,33 +30,45 @@ class DeliveryTimeScorer(Tracker):
         "rowtime timestamp, predicted_minutes double"
     )
     memory_schema = features.PANE_SCHEMA
+    memory_time = "pane_start"
+    memory_key = ("facility_id", "pane_start")
 
-    def __init__(
-        self, spark: SparkSession, path: str, model: DeliveryTimeModel, lateness: timedelta = DAY
-    ):
+    def __init__(self, spark: SparkSession, path: str, model: DeliveryTimeModel):
         super().__init__(spark, path)
         self._model = model
-        self._lateness = lateness
 
     def warm_up(self, history: DataFrame, start: datetime) -> None:
         """Before the first run, take in the gated events that precede the stream's ``start``."""
-        panes = features.feature_panes(history.where(F.col("rowtime") < start))
-        needed = features.panes_still_needed(panes, F.lit(start - self._lateness))
-        self._memory.write(needed, version=-1)
+        if not (done := self._memory.folder / "_warmed_up").exists():
+            panes = features.feature_panes(history.where(F.col("rowtime") < start))
+            self._memory.append(features.panes_still_needed(panes, F.lit(start)), -1, END_OF_TIME)
+            done.create()
 
     def narrow(self, events: DataFrame) -> DataFrame:
         return gate(events).select(
             "order_id", "order_state", "previous_state", *ORDER_DETAILS, *POSITION
         )
 
-    def advance(self, batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
-        panes = batch.cache(
-            features.feature_panes(batch.records)
-            .unionByName(batch.remembered)
-            .groupBy("facility_id", "pane_start")
+    def advance(self, batch: MicroBatch) -> Step:
+        # Features count every row, copies included, in whichever batch they land.
+        added = batch.cache(features.feature_panes(batch.rows))
+        orders = batch.records.where(in_state(CREATED)).distinct()
+        panes = (
+            added.unionByName(self._earlier_panes(batch, orders))
+            .groupBy(*self.memory_key)
             .agg(*sums(features.PANE_SUMS))
         )
-        orders = batch.records.where(in_state(CREATED)).distinct()
         informed = features.attach_features(orders, features.features_from_panes(panes), "rowtime")
-        needed = features.panes_still_needed(panes, shift(batch.watermark, -self._lateness))
-        return self._model.predict(informed), needed
+        return Step(self._model.predict(informed), added)
+
+    def _earlier_panes(self, batch: MicroBatch, orders: DataFrame) -> DataFrame:
+        """The stored panes, back to where each facility with an order had a closed window."""
+        first, hours_back = min(batch.hours), 3
+        while True:
+            oldest = first - hours_back
+            panes = self._memory.read(range(oldest - 1, max(batch.hours) + 1), batch.id)
+            closed = panes.where(slot_of("pane_start", HOUR).between(oldest, first - 2))
+            unserved = orders.select("facility_id").distinct().join(closed, "facility_id", "anti")
+            if not self._memory.periods(range(oldest - 1)) or unserved.isEmpty():
+                return panes.drop("batch")
+            hours_back *= 16

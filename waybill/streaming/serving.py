@@ -6,7 +6,6 @@ The id of a micro-batch is the version that it writes, so a batch that comes aga
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.operators.dashboard import DASHBOARD_SCHEMA, dashboard_changes, merge_dashboard
@@ -14,8 +13,7 @@ from waybill.operators.features import freshest_features, rolling_features
 from waybill.operators.lateness import PROCESSING_LATENCY_SCHEMA, processing_latency
 from waybill.operators.lifecycle import STATUS_SCHEMA, merge_statuses, order_status
 from waybill.schema import FEATURE_SCHEMA
-from waybill.session import cached
-from waybill.sinks.tables import MergeTable, SnapshotTable
+from waybill.sinks.tables import AppendTable, MergeTable, SnapshotTable
 from waybill.streaming.runtime import for_each_batch, for_each_result
 
 
@@ -48,33 +46,35 @@ class LiveDashboard:
 class OrderStatus:
     """Every order's current status.
 
-    The table is partitioned by the day on which an order was first seen. Orders are short-lived,
-    so a batch rewrites the last few days; of the older ones it reads only the order ids.
+    A batch appends one row per order that it touches, and reads nothing. Statuses merge whatever
+    their order and repeats, so readers merge these changes into the table as they read it. Every
+    ``compact_every`` batches the merged table is stored, which keeps that work small.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable(spark, path, STATUS_SCHEMA, partition_by="first_day")
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 1_000):
+        self._path, self._compact_every = path, compact_every
+        self._changes = AppendTable(spark, f"{path}/changes", STATUS_SCHEMA)
+        self._merged = SnapshotTable(spark, f"{path}/merged", STATUS_SCHEMA)
 
     def start(self, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Keep the table current from a stream of gated events."""
         needed = events.drop("facility_type", "region", "item_count", "previous_state")
-        return for_each_batch(needed, self.upsert, self._table.folder.path, every)
+        return for_each_batch(needed, self.upsert, self._path, every)
 
     def upsert(self, events: DataFrame, batch_id: int) -> None:
         """Insert the new orders of one batch and update the known ones."""
-        table = self._table
-        if not table.partitions():
-            table.replace(order_status(events), version=batch_id)
-            return
-        with cached(order_status(events)) as changes:
-            known = table.read().join(changes, "order_id", "left_semi")
-            touched = table.partitions_of(known.unionByName(changes))
-            merged = merge_statuses(table.read(touched).unionByName(changes))
-            table.replace(merged, touched, batch_id)
+        self._changes.append(order_status(events), batch_id)
+        if (batch_id + 1) % self._compact_every == 0:
+            self._merged.write(self._current(), version=batch_id)
 
     def read(self) -> DataFrame:
         """One row per order."""
-        return self._table.read().drop("source_partition", "source_offset", "first_day")
+        return self._current().drop("source_partition", "source_offset")
+
+    def _current(self) -> DataFrame:
+        merged_until = self._merged.newest()
+        since = self._changes.read(at for at in self._changes.loads() if int(at) > merged_until)
+        return merge_statuses(self._merged.read().unionByName(since)).select(since.columns)
 
 
 class LatestFeatures:
@@ -98,7 +98,7 @@ class LatestFeatures:
 
 
 class LatencyMonitor:
-    """How far enrichment lags behind the events, per facility, in its latest five busy minutes."""
+    """How far enrichment lags behind the events, per facility, since the job first started."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = SnapshotTable(spark, path, PROCESSING_LATENCY_SCHEMA)
@@ -106,13 +106,9 @@ class LatencyMonitor:
     def start(self, enriched: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Keep the table current from the enrichment job's output."""
         readings = processing_latency(enriched)
-        return for_each_result(readings, self.upsert, self._table.folder.path, every, "update")
-
-    def upsert(self, readings: DataFrame, batch_id: int) -> None:
-        """Take in changed readings; per facility the latest and fullest stays."""
-        rows = self._table.read().unionByName(readings)
-        latest = F.max_by(F.struct("*"), F.struct("period_start", "event_count")).alias("latest")
-        self._table.write(rows.groupBy("facility_id").agg(latest).select("latest.*"), batch_id)
+        return for_each_result(
+            readings, self._table.write, self._table.folder.path, every, "complete"
+        )
 
     def read(self) -> DataFrame:
         """One row per facility."""

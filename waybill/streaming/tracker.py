@@ -1,101 +1,106 @@
 """The base of the jobs that follow keys through a stream, record by record.
 
 Spark's arbitrary stateful operators hand all of a key's rows to one task, and call Python once per
-key. A tracker instead keeps what it remembers in a table, and puts that table in front of each
-micro-batch. The work then runs as ordinary DataFrame operators, in the JVM, with heavy keys split.
-The price is that the remembered rows are rewritten with every batch, so a tracker suits triggers of
-a minute or more.
+key. A tracker instead appends what it has to remember to a table, and joins each micro-batch with
+the hours and keys of that table that the batch touches. The work then runs as ordinary DataFrame
+operators, in the JVM, with heavy keys split, and a batch writes no more than it brings.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from contextlib import ExitStack
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from waybill.functions.times import HOUR, WAIT, shift
-from waybill.schema import POSITION, POSITION_FIELDS, RECORD_ID, ddl
-from waybill.session import cached
-from waybill.sinks.tables import AppendTable, SnapshotTable
+from waybill.functions.times import HOUR, slot_of
+from waybill.schema import POSITION_FIELDS, RECORD_ID, ddl
+from waybill.session import caching, in_parallel
+from waybill.sinks.hourly_log import HourlyLog
+from waybill.sinks.reports import Figures, report_batch
+from waybill.sinks.tables import AppendTable
 from waybill.streaming.runtime import for_each_batch
 
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """What a tracker has to go on in one step."""
+    """One step's input: all its ``rows``, and the ``records`` that no earlier batch had."""
 
+    id: int
+    rows: DataFrame
     records: DataFrame
-    remembered: DataFrame
-    watermark: Column
+    hours: Collection[int]
     cache: Callable[[DataFrame], DataFrame]
 
-    def is_within(self, time: str, horizon: timedelta) -> Column:
-        """A record still to come could lie no more than ``horizon`` after ``time``."""
-        return shift(time, horizon) >= self.watermark
+
+@dataclass(frozen=True)
+class Step:
+    """One step's result: the rows to append, what to add to the memory, and what to report."""
+
+    output: DataFrame
+    notes: DataFrame
+    figures: Figures = field(default_factory=dict)
 
 
 class Tracker(ABC):
-    """A job that turns each micro-batch and its memory into rows to append and a new memory.
+    """A job that turns each micro-batch and its memory into rows to append.
 
-    Records are sequenced by ``rowtime`` within a batch and by arrival across batches, so none is
-    dropped as late. The copies of a record count once, also across batches, until event time has
-    passed the record by ``copy_horizon``.
+    No record is dropped as late, and its copies count once however much later they land.
     """
 
     output_schema: str
     memory_schema: str
+    memory_time: str
+    memory_key: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, path: str, copy_horizon: timedelta = HOUR):
-        self._path = path
-        self._copy_horizon = copy_horizon
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
         self._output = AppendTable(spark, f"{path}/output", self.output_schema)
-        self._memory = SnapshotTable(spark, f"{path}/memory", self.memory_schema)
-        self._recent = SnapshotTable(spark, f"{path}/recent_records", ddl(POSITION_FIELDS))
+        self._seen = HourlyLog(spark, f"{path}/seen_records", ddl(POSITION_FIELDS), "rowtime")
+        self._memory = HourlyLog(
+            spark, f"{path}/memory", self.memory_schema, self.memory_time, self.memory_key
+        )
 
     @abstractmethod
     def narrow(self, events: DataFrame) -> DataFrame:
         """The rows and columns that the job needs, each record's position among them."""
 
     @abstractmethod
-    def advance(self, batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
-        """The rows to append, and everything to remember for the next batch."""
+    def advance(self, batch: MicroBatch) -> Step:
+        """Work one batch through, reading of the memory only what earlier batches wrote."""
 
     def start(self, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume the job on a stream of order events."""
         return for_each_batch(self.narrow(events), self.process, self._path, every)
 
-    def process(self, records: DataFrame, batch_id: int) -> None:
-        """Handle one batch of narrowed records.
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        """Handle one batch of narrowed rows. It can break off anywhere and be run again.
 
-        A batch reads only what earlier batches wrote, and each of its writes happens once. So it
-        can break off anywhere and be run again. The records are scanned several times rather than
-        cached, which for Parquet input takes no longer and keeps a large backlog off local disks.
+        The rows are scanned several times rather than cached, which for Parquet input takes no
+        longer and keeps a large backlog off local disks.
         """
-        recent = self._recent.read(before=batch_id)
-        positions = records.select(*POSITION)
-        newest_ms = positions.unionByName(recent).agg(F.max(F.unix_millis("rowtime"))).first()[0]
-        with ExitStack() as caches:
-            batch = MicroBatch(
-                records=records.join(recent, [*RECORD_ID], "left_anti"),
-                remembered=self._memory.read(before=batch_id),
-                watermark=shift(F.timestamp_millis(F.lit(newest_ms).cast("bigint")), -WAIT),
-                cache=lambda rows: caches.enter_context(cached(rows)),
+        per_hour = dict(rows.groupBy(slot_of("rowtime", HOUR)).count().collect())
+        if not per_hour:
+            return
+        with caching() as cache:
+            records, landed_again = rows, 0
+            # Copies share their rowtime, so only the batch's own hours can hold their originals.
+            if self._seen.periods(per_hour):
+                seen = self._seen.read(per_hour, before=batch_id).select(*RECORD_ID)
+                again = cache(seen.join(rows, [*RECORD_ID], "left_semi").distinct())
+                if landed_again := again.count():
+                    records = rows.join(again, [*RECORD_ID], "left_anti")
+            step = self.advance(MicroBatch(batch_id, rows, records, per_hour.keys(), cache))
+            in_parallel(
+                self._spark,
+                lambda: self._output.append(step.output, batch_id),
+                lambda: self._memory.append(step.notes, batch_id, max(per_hour)),
+                lambda: self._seen.append(records, batch_id, max(per_hour)),
             )
-            output, memory = self.advance(batch)
-            self._output.append(output, batch_id)
-            self._memory.write(memory, batch_id)
-        is_recent = batch.is_within("rowtime", self._copy_horizon)
-        added = positions.where(is_recent).distinct()
-        self._recent.write(recent.where(is_recent).unionByName(added), batch_id)
+        figures = {"rows": sum(per_hour.values()), "records_landed_again": landed_again}
+        report_batch(self._spark, self._path, batch_id, {**figures, **step.figures})
 
     def read(self) -> DataFrame:
         """Everything that the job has appended."""
         return self._output.read()
-
-    def remembered(self) -> DataFrame:
-        """What the job currently remembers."""
-        return self._memory.read()
