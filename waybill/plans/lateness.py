@@ -10,14 +10,14 @@ from waybill.functions.times import SECOND
 from waybill.operators import lateness
 from waybill.operators.enrich import enrich, gate
 from waybill.operators.metrics import facility_metrics, with_business_time
-from waybill.plans._sql import CLOSED, MEASURES, WITH_EVENTS
-from waybill.schema import RECORD_ID
+from waybill.plans._sql import CLOSED, GATE, MEASURES, WITH_EVENTS
 from waybill.session import new_run_folder
 from waybill.sinks.reports import report
 from waybill.sources.tables import read_events, stream_events
 from waybill.streaming import core
 from waybill.streaming.late_events import ArrivalOrderMetrics, BusinessTimeMetrics
 from waybill.streaming.runtime import finish, run_in_stages
+from waybill.streaming.scheduled import ScheduledRuns
 from waybill.streaming.serving import LatencyMonitor
 
 _DATED = """
@@ -95,14 +95,24 @@ FROM arrivals WHERE window_end <= watermark"""
 
 
 def facility_metrics_drop_late(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: timedelta | None = None,
+    partitions: int | None = None,
+    finished: bool = False,
 ) -> DataFrame:
-    """Stream the metrics in each partition's arrival order, leaving out what comes too late."""
-    output = output or new_run_folder(spark, "arrival-order-metrics")
-    job = ArrivalOrderMetrics(spark, output)
-    finish(job.start(enrich(stream_events(spark, data_dir), RECORD_ID), every))
-    job.close_out()
-    report(spark, output, {"late_rows": job.late_rows()})
+    """Stream the metrics in each partition's arrival order, leaving out what comes too late.
+
+    Windows wait for the slowest partition until the input is declared ``finished``. A run without
+    ``output`` cannot be resumed, so its input is finished.
+    """
+    folder = output or new_run_folder(spark, "arrival-order-metrics")
+    job = ArrivalOrderMetrics(spark, folder, partitions)
+    finish(job.start(stream_events(spark, data_dir), every))
+    if finished or not output:
+        job.close_out()
+    report(spark, folder, job.progress().rows)
     return job.read().drop("key")
 
 
@@ -111,6 +121,45 @@ SELECT facility_id, facility_type, region, slot AS window_start, window_end, {ME
 FROM arrivals WHERE (watermark IS NULL OR watermark < window_end) AND {CLOSED} GROUP BY ALL"""
 
 
+def scheduled_run_ledger(
+    spark: SparkSession, data_dir: str, output: str | None = None, partitions: int | None = None
+) -> DataFrame:
+    """Run enrichment and metrics once per day of arrivals, and account for every row per run."""
+    history = read_events(spark, data_dir)
+    partitions = partitions or history.select("source_partition").distinct().count()
+    runs = ScheduledRuns(spark, output or new_run_folder(spark, "scheduled-runs"), partitions)
+    runs.replay(stream_events(spark, data_dir), history)
+    return runs.ledger()
+
+
+SCHEDULED_RUN_LEDGER_SQL = f"""{WITH_EVENTS},
+landed AS (
+    SELECT source_partition, rowtime, {GATE} AS is_kept,
+           time_bucket(INTERVAL 5 MINUTE, rowtime) + INTERVAL 5 MINUTE AS window_end,
+           (max(rowtime) OVER so_far)::DATE AS run_day,
+           max(rowtime) FILTER ({GATE}) OVER so_far - INTERVAL 30 SECOND AS watermark
+    FROM events WINDOW so_far AS (PARTITION BY source_partition ORDER BY source_offset)),
+runs AS (
+    SELECT run_day, count(*) AS landed_rows, count(*) FILTER (NOT is_kept) AS gated_rows,
+           count(*) FILTER (is_kept AND window_end <= watermark) AS late_rows
+    FROM landed GROUP BY run_day),
+clocks AS (
+    SELECT r.run_day, max(watermark) FILTER (l.run_day <= r.run_day) AS watermark
+    FROM runs r, landed l GROUP BY r.run_day, source_partition),
+closings AS (
+    SELECT run_day, CASE WHEN count(watermark) = count(*) THEN min(watermark) END AS closed_until
+    FROM clocks GROUP BY run_day),
+balances AS (
+    SELECT c.run_day, closed_until, count(window_end) AS on_time,
+           count(*) FILTER (window_end <= closed_until) AS written
+    FROM closings c LEFT JOIN (FROM landed WHERE is_kept AND window_end > watermark) l
+        ON l.run_day <= c.run_day
+    GROUP BY ALL)
+SELECT runs.*, written - lag(written, 1, 0) OVER (ORDER BY run_day) AS written_events,
+       on_time - written AS open_events, closed_until
+FROM runs JOIN balances USING (run_day)"""
+
+
 def facility_metrics_business_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute metrics by when events happened rather than when they arrived."""
     events = with_business_time(enrich(read_events(spark, data_dir)))
@@ -124,15 +173,25 @@ FROM dated GROUP BY ALL"""
 
 
 def business_time_metrics_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: timedelta | None = None,
+    partitions: int | None = None,
+    finished: bool = False,
 ) -> DataFrame:
-    """Stream the metrics on business time, waiting as long as 99% of the stored events needed."""
-    output = output or new_run_folder(spark, "business-time-metrics")
-    job = BusinessTimeMetrics.sized_to(gate(read_events(spark, data_dir)), output)
-    query = job.start(enrich(stream_events(spark, data_dir)), every)
-    finish(query)
-    delay_seconds = job.delay // SECOND
-    report(spark, output, {"delay_seconds": delay_seconds, "late_rows": job.late_rows(query)})
+    """Stream the metrics on business time, waiting as long as 99% of the stored events needed.
+
+    Windows wait for the slowest partition until the input is declared ``finished``. A run without
+    ``output`` cannot be resumed, so its input is finished.
+    """
+    folder = output or new_run_folder(spark, "business-time-metrics")
+    job = BusinessTimeMetrics.sized_to(gate(read_events(spark, data_dir)), folder, partitions)
+    finish(job.start(stream_events(spark, data_dir), every))
+    if finished or not output:
+        job.close_out()
+    delay_seconds = job.wait // SECOND
+    report(spark, folder, {"delay_seconds": delay_seconds, **job.progress().rows})
     return job.read().drop("key").withColumn("delay_seconds", F.lit(delay_seconds).cast("bigint"))
 
 

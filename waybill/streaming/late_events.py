@@ -3,183 +3,259 @@
 ``ArrivalOrderMetrics`` drops what comes after its partition has moved on. ``BusinessTimeMetrics``
 waits as long as the observed tail latency and drops the rest. To drop nothing and revise stored
 windows instead, see ``waybill.batch.corrections``.
+
+Spark's own watermark is global and moves between micro-batches, so what it drops depends on where
+the batches happen to be cut. These jobs keep one watermark per topic partition.
 """
 
+import json
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waybill.functions.events import capped_business_time
-from waybill.functions.times import SECOND, WAIT, WINDOW, millis, shift, window_end
+from waybill.functions.events import capped_business_time, is_high_value
+from waybill.functions.times import HOUR, SECOND, WAIT, WINDOW, millis, shift, window_end
+from waybill.functions.totals import sum_if
 from waybill.operators import lateness, metrics
+from waybill.operators.enrich import passes_gate
 from waybill.operators.metrics import TALLIED_COLUMNS, TALLY_FIELDS
 from waybill.schema import FACILITY, FACILITY_SCHEMA, METRIC_SCHEMA, POSITION, ddl
-from waybill.session import cached
+from waybill.session import caching, in_parallel
+from waybill.sinks.daily import DailyTable
 from waybill.sinks.folders import Folder
-from waybill.sinks.layout import EVENT_BUCKETS
-from waybill.sinks.tables import AppendTable, SnapshotTable
-from waybill.streaming.core import append_keyed, read_metrics
+from waybill.sinks.hourly_log import HourlyLog
+from waybill.sinks.layout import with_day
+from waybill.sinks.reports import report_batch
 from waybill.streaming.runtime import for_each_batch
 
-_OPEN_WINDOW_SCHEMA = f"{FACILITY_SCHEMA}, window_end timestamp, {ddl(TALLY_FIELDS)}"
-_CLOCK_SCHEMA = "source_partition int, watermark timestamp, late_rows bigint"
+# What can become of a row. A missed row is on time by its job's rule, but its window had been
+# written: its partition was unknown until then, ran backwards, or had been declared finished.
+FATES = ("gated_rows", "late_rows", "missed_rows", "counted_rows")
+
+_WINDOW_KEY = (*FACILITY, "window_end")
+_TALLY_SCHEMA = f"{FACILITY_SCHEMA}, window_end timestamp, {ddl(TALLY_FIELDS)}"
+
+Cache = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Progress:
+    """Where a job stands after a batch. Times are epoch milliseconds, and ``rows`` are totals."""
+
+    batch_id: int = -1
+    watermarks: dict[str, int | None] = field(default_factory=dict)
+    closed_until: int | None = None
+    rows: dict[str, int] = field(default_factory=lambda: dict.fromkeys(FATES, 0))
+
+    def after(self, heard: list[Row], partitions: int) -> "Progress":
+        """The progress once the next batch has brought ``heard``, one summary per partition."""
+        watermarks = dict(self.watermarks)
+        for row in heard:
+            partition = str(row.source_partition)
+            watermarks[partition] = _latest(watermarks.get(partition), row.watermark)
+        all_known = len(watermarks) >= partitions and None not in watermarks.values()
+        return Progress(
+            self.batch_id + 1,
+            watermarks,
+            _latest(self.closed_until, min(watermarks.values()) if all_known else None),
+            {fate: self.rows[fate] + sum(row[fate] for row in heard) for fate in FATES},
+        )
+
+    def finished(self) -> "Progress":
+        """The progress if no more input follows, so that no partition has to be waited for."""
+        return replace(self, closed_until=_latest(*self.watermarks.values()))
+
+    @property
+    def last_window_end(self) -> int:
+        """The end of the newest closed window."""
+        return (self.closed_until or 0) // millis(WINDOW) * millis(WINDOW)
+
+    def has_closed(self) -> Column:
+        """The window that ends at ``window_end`` is closed."""
+        return F.unix_millis("window_end") <= self.last_window_end
 
 
-class ArrivalOrderMetrics:
-    """Metrics under one watermark per topic partition that moves with every record.
+class PartitionWatermarkMetrics(ABC):
+    """Metrics whose windows are written once, as soon as every partition's watermark has passed.
 
-    Spark's own watermark is global and moves between micro-batches, so what it drops depends on
-    where the batches happen to be cut. Here a record is late if an earlier offset of its partition
-    had passed its window's end by ``wait``, and a window is written once all ``partitions`` have.
+    That goes by the partitions that have sent anything. If a partition may stay silent at first,
+    give the topic's number of ``partitions``, and nothing is written until all have been heard.
+    Each batch appends its tallies for open windows and reports how many rows met each of ``FATES``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partitions: int = EVENT_BUCKETS,
-        wait: timedelta = WAIT,
-    ):
-        self._path, self._partitions, self._wait = path, partitions, wait
-        self._closed = AppendTable(spark, f"{path}/metrics", METRIC_SCHEMA)
-        self._open = SnapshotTable(spark, f"{path}/open_windows", _OPEN_WINDOW_SCHEMA)
-        self._clocks = SnapshotTable(spark, f"{path}/partitions", _CLOCK_SCHEMA)
-
-    def start(self, enriched: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Start or resume the job on enriched events that carry their partition and offset."""
-        needed = enriched.select(*FACILITY, *POSITION, *TALLIED_COLUMNS)
-        return for_each_batch(needed, self.process, self._path, every)
-
-    def process(self, enriched: DataFrame, batch_id: int) -> None:
-        """Handle one batch. It can break off anywhere and be run again."""
-        clocks = self._clocks.read(before=batch_id)
-        with cached(lateness.window_closings(enriched, self._wait)) as closings:
-            # Once they are computed Spark knows their size, and broadcasts them if that is small.
-            closings.count()
-            with cached(self._tally(enriched, closings, clocks)) as tallied:
-                self._advance_clocks(tallied, clocks, batch_id)
-                self._advance_windows(tallied, batch_id)
+    def __init__(self, spark: SparkSession, path: str, partitions: int | None, wait: timedelta):
+        self._spark, self._path, self._partitions, self.wait = spark, path, partitions or 1, wait
+        self.table = DailyTable(spark, f"{path}/metrics", f"{METRIC_SCHEMA}, event_day date")
+        self._open = HourlyLog(spark, f"{path}/tallies", _TALLY_SCHEMA, "window_end", _WINDOW_KEY)
+        self._steps = Folder(spark, f"{path}/_progress")
+
+    @abstractmethod
+    def _judge(self, rows: DataFrame, before: Progress, cache: Cache) -> DataFrame:
+        """Add ``time``, by which a row is windowed and which is null if gated, and ``is_late``."""
+
+    @staticmethod
+    def narrow(events: DataFrame) -> DataFrame:
+        """The columns that the job needs. Rows that the gate would drop stay, to be counted."""
+        derived = events.withColumns({"is_kept": passes_gate(), "is_high_value": is_high_value()})
+        return derived.select(*FACILITY, *POSITION, *TALLIED_COLUMNS, "event_timestamp", "is_kept")
+
+    def start(self, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Start or resume the job on a stream of order events."""
+        return for_each_batch(self.narrow(events), self.process, self._path, every)
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        """Handle one batch of narrowed rows. It can break off anywhere and be run again."""
+        if (self._steps / f"batch={batch_id}").exists():
+            return
+        before = self.progress(batch_id - 1)
+        with caching() as cache:
+            tallied = cache(self._tally(self._judge(rows, before, cache), before))
+            heard = (
+                tallied.groupBy("source_partition")
+                .agg(
+                    (F.max("newest_ms") - millis(self.wait)).alias("watermark"),
+                    *(sum_if(F.col("fate") == fate, "total_orders").alias(fate) for fate in FATES),
+                )
+                .collect()
+            )
+            after = before.after(heard, self._partitions)
+            counted = tallied.where(F.col("fate") == "counted_rows")
+            waiting = counted.where(~after.has_closed()).groupBy(*_WINDOW_KEY).agg(*metrics.sums())
+            newest_hour = after.finished().last_window_end // millis(HOUR)
+            in_parallel(
+                self._spark,
+                lambda: self._open.append(waiting, batch_id, newest_hour),
+                lambda: self._write_windows(before, after, counted),
+            )
+        figures = {fate: after.rows[fate] - before.rows[fate] for fate in FATES}
+        report_batch(self._spark, self._path, batch_id, figures)
+        self._steps.write_text(f"batch={batch_id}", json.dumps(asdict(after)))
 
     def close_out(self) -> None:
-        """At the end of the input, write the windows that the furthest partition has passed.
+        """Declare the input finished, and write the windows that the furthest partition has passed.
+
+        A stop is not that: rows that still come for these windows are missed.
+        """
+        (self._steps / f"finished={self.progress().batch_id}").create()
+        self.progress()
+
+    def progress(self, batch_id: int | None = None) -> Progress:
+        """Where the job stands after the given batch or its last, with its row counts so far.
 
-        Otherwise an idle partition would hold them back for good. The job can still be resumed,
-        and then counts records for these windows as late.
+        If the input was declared finished there, this also completes the writing that was due.
         """
-        heard, _, furthest = self._watermarks()
-        if heard:
-            self._close(self._open.read(), furthest)
+        if batch_id is None:
+            batch_id = max(map(int, self._steps.values_of("batch")), default=-1)
+        if batch_id < 0:
+            return Progress()
+        progress = Progress(**json.loads(self._steps.read_text(f"batch={batch_id}")))
+        if not (self._steps / f"finished={batch_id}").exists():
+            return progress
+        self._write_windows(progress, progress.finished())
+        return progress.finished()
 
     def read(self) -> DataFrame:
         """The windows written so far."""
-        return self._closed.read()
+        return self.table.read().drop("event_day")
 
-    def late_rows(self) -> int:
-        """How many rows the job has left out since it first started."""
-        return self._clocks.read().agg(F.sum("late_rows")).first()[0] or 0
-
-    def _tally(self, enriched: DataFrame, closings: DataFrame, clocks: DataFrame) -> DataFrame:
-        """Tallies per partition and window, split by lateness, with the watermark they lead to."""
-        closed_in_batch = (F.col("source_offset") > F.col("closing_offset")).alias("is_late")
-        closed_before = (F.col("window_end") <= F.col("watermark")) | self._is_written()
-        return (
-            enriched.withColumn("window_end", window_end("rowtime"))
-            .join(closings, ["source_partition", "window_end"], "left")
-            .groupBy("source_partition", *FACILITY, "window_end", closed_in_batch)
-            .agg(*metrics.tallies(), F.max("rowtime").alias("newest"))
-            .join(clocks, "source_partition", "left")
-            .withColumn("is_late", F.coalesce(F.col("is_late") | closed_before, F.lit(False)))
-            .withColumn("watermark", shift("newest", -self._wait))
+    @staticmethod
+    def _tally(judged: DataFrame, before: Progress) -> DataFrame:
+        fate = (
+            F.when(F.isnull("time"), "gated_rows")
+            .when(F.col("is_late"), "late_rows")
+            .when(before.has_closed(), "missed_rows")
+            .otherwise("counted_rows")
         )
-
-    def _advance_clocks(self, tallied: DataFrame, clocks: DataFrame, batch_id: int) -> None:
-        late_rows = F.when(F.col("is_late"), F.col("total_orders")).otherwise(0)
-        advanced = (
-            tallied.select("source_partition", "watermark", late_rows.alias("late_rows"))
-            .unionByName(clocks)
-            .groupBy("source_partition")
-            .agg(F.max("watermark").alias("watermark"), *metrics.sums(["late_rows"]))
+        on_time = F.when(F.col("fate") != "late_rows", F.unix_millis("time"))
+        return (
+            judged.withColumn("window_end", window_end("time"))
+            .withColumn("fate", fate)
+            .groupBy("source_partition", *_WINDOW_KEY, "fate")
+            .agg(*metrics.tallies(), F.max(on_time).alias("newest_ms"))
         )
-        self._clocks.write(advanced, batch_id)
 
-    def _advance_windows(self, tallied: DataFrame, batch_id: int) -> None:
-        still_open = self._open.read(before=batch_id)
+    def _write_windows(
+        self, before: Progress, after: Progress, new_tallies: DataFrame | None = None
+    ) -> None:
+        """Write the windows that have closed in between, as a load named after the last one."""
+        if after.last_window_end == before.last_window_end:
+            return
+        first, last = (each.last_window_end // millis(HOUR) for each in (before, after))
+        tallies = self._open.read(range(first, last + 1), before.batch_id + 1).drop("batch")
+        if new_tallies is not None:
+            tallies = tallies.unionByName(new_tallies.select(tallies.columns))
         windows = (
-            tallied.where(~F.col("is_late"))
-            .select(still_open.columns)
-            .unionByName(still_open)
-            .groupBy(*FACILITY, "window_end")
+            tallies.where(after.has_closed() & ~before.has_closed())
+            .groupBy(*_WINDOW_KEY)
             .agg(*metrics.sums())
+            .select(
+                F.col("facility_id").alias("key"),
+                *_WINDOW_KEY,
+                shift("window_end", -WINDOW).alias("window_start"),
+                *metrics.measures(),
+            )
         )
-        heard, slowest, _ = self._watermarks()
-        if heard >= self._partitions:
-            self._close(windows, slowest)
-        self._open.write(windows.where(~self._is_written()), batch_id)
-
-    def _watermarks(self) -> tuple[int, int, int]:
-        """The number of partitions heard from, and their least and greatest watermark in ms."""
-        watermark = F.unix_millis("watermark")
-        return self._clocks.read().agg(F.count("*"), F.min(watermark), F.max(watermark)).first()
-
-    def _close(self, windows: DataFrame, until_ms: int) -> None:
-        """Write the windows up to ``until_ms``, as a load named after the last window end."""
-        last_end = until_ms - until_ms % millis(WINDOW)
-        due = windows.where(~self._is_written() & (F.unix_millis("window_end") <= last_end))
-        published = due.select(
-            F.col("facility_id").alias("key"),
-            *FACILITY,
-            shift("window_end", -WINDOW).alias("window_start"),
-            "window_end",
-            *metrics.measures(),
-        )
-        self._closed.append(published, last_end)
+        self.table.append(with_day(windows, "window_start"), after.last_window_end)
 
-    def _is_written(self) -> Column:
-        ends = [int(load) for load in self._closed.loads()]
-        return F.unix_millis("window_end") <= max(ends) if ends else F.lit(False)
 
+class ArrivalOrderMetrics(PartitionWatermarkMetrics):
+    """A record is late if an earlier offset of its partition had passed its window by ``wait``."""
 
-class BusinessTimeMetrics:
-    """Metrics by when events happened, each window held open for ``delay`` and never revised.
+    def __init__(
+        self, spark: SparkSession, path: str, partitions: int | None = None, wait: timedelta = WAIT
+    ):
+        super().__init__(spark, path, partitions, wait)
 
-    Whether an event is late follows from its own two clocks, not from the batch that it lands in.
-    """
+    def _judge(self, rows: DataFrame, before: Progress, cache: Cache) -> DataFrame:
+        closings = cache(lateness.window_closings(rows.where("is_kept"), self.wait))
+        # Once they are computed Spark knows their size, and broadcasts them if that is small.
+        closings.count()
+        watermarks = F.from_json(F.lit(json.dumps(before.watermarks)), "map<string, bigint>")
+        passed_before = watermarks[F.col("source_partition").cast("string")]
+        is_late = (F.col("source_offset") > F.col("closing_offset")) | (
+            F.unix_millis("window_end") <= passed_before
+        )
+        return (
+            rows.withColumn("window_end", window_end("rowtime"))
+            .join(closings, ["source_partition", "window_end"], "left")
+            .withColumns({"time": F.when(F.col("is_kept"), F.col("rowtime")), "is_late": is_late})
+        )
+
+
+class BusinessTimeMetrics(PartitionWatermarkMetrics):
+    """Metrics by when events happened. An event is late if it arrives ``wait`` after its window.
 
-    def __init__(self, spark: SparkSession, path: str, delay: timedelta):
-        self._spark, self._path, self.delay = spark, path, delay
+    That follows from its own two clocks. One without a sender's clock counts as gated.
+    """
 
     @classmethod
-    def sized_to(cls, history: DataFrame, path: str) -> "BusinessTimeMetrics":
-        """A job whose delay is the tail latency of ``history``, measured before its first run.
+    def sized_to(
+        cls, history: DataFrame, path: str, partitions: int | None = None
+    ) -> "BusinessTimeMetrics":
+        """A job that waits for the tail latency of ``history``, measured before its first run.
 
-        The delay is stored with the job, so that a resumed job judges events by the same rule.
+        The wait is stored with the job, so that a resumed job judges events by the same rule.
         """
         settings = Folder(history.sparkSession, f"{path}/_settings")
         if not (settings / "delay_seconds").exists():
             settings.write_text("delay_seconds", str(lateness.tail_latency(history) // SECOND))
-        return cls(history.sparkSession, path, int(settings.read_text("delay_seconds")) * SECOND)
-
-    def start(self, enriched: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Start or resume the job. Each progress report observes ``lateness.late_rows``."""
-        business_time = capped_business_time().alias("business_time")
-        is_late = lateness.misses_business_window(self.delay).alias("is_late")
-        on_time = (
-            lateness.with_sender_clock(enriched)
-            .select(*FACILITY, *TALLIED_COLUMNS, business_time, is_late)
-            .observe("lateness", F.count_if("is_late").alias("late_rows"))
-            .where(~F.col("is_late"))
+        wait = int(settings.read_text("delay_seconds")) * SECOND
+        return cls(history.sparkSession, path, partitions, wait)
+
+    def _judge(self, rows: DataFrame, before: Progress, cache: Cache) -> DataFrame:
+        is_usable = F.col("is_kept") & (F.col("event_timestamp") >= 0)
+        return rows.withColumns(
+            {
+                "time": F.when(is_usable, capped_business_time()),
+                "is_late": F.when(is_usable, lateness.misses_business_window(self.wait)),
+            }
         )
-        windows = metrics.facility_metrics(on_time, "business_time", wait=self.delay)
-        return append_keyed(windows, self._path, every=every)
 
-    def read(self) -> DataFrame:
-        """The windows written so far."""
-        return read_metrics(self._spark, self._path)
 
-    @staticmethod
-    def late_rows(query: StreamingQuery) -> int:
-        """How many rows ``query`` left out in the batches whose progress it still holds."""
-        observed = (progress.observedMetrics.get("lateness") for progress in query.recentProgress)
-        return sum(row["late_rows"] for row in observed if row)
+def _latest(*times: int | None) -> int | None:
+    return max((time for time in times if time is not None), default=None)
