@@ -1,23 +1,27 @@
-"""Rebuilding days of the metrics and feature tables from stored events.
+"""Rebuilding days of the metrics, feature and reach tables from stored events.
 
 The days of one backfill are committed together, so readers see all of them replaced or none.
 """
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from waybill.functions.times import DAY, LOOKBACK, utc_day
-from waybill.operators.features import rolling_features
+from waybill.functions.times import DAY, LOOKBACK, WINDOW, is_on_days, shift, utc_day
+from waybill.operators.dashboard import REACH_SCHEMA, reach_sketches
+from waybill.operators.features import PANE_SCHEMA, feature_panes, features_from_panes
 from waybill.operators.metrics import facility_metrics
-from waybill.schema import FEATURE_SCHEMA, METRIC_SCHEMA
+from waybill.schema import FACILITY, FEATURE_SCHEMA, METRIC_SCHEMA
+from waybill.session import cached, in_parallel
 from waybill.sinks.layout import with_day
 from waybill.sinks.tables import MergeTable
 
+# How far before its last pane a window starts.
+_REACH = LOOKBACK - WINDOW
+
 
 class _History:
-    """A table of facility windows, partitioned by the UTC day on which they start."""
+    """A table that is partitioned by UTC day."""
 
     schema: str
 
@@ -28,12 +32,9 @@ class _History:
         """The windows of all stored days."""
         return self._table.read().drop("event_day")
 
-    def _replace_days(self, windows: DataFrame) -> None:
-        self._table.replace(with_day(windows, "window_start"))
-
 
 class MetricsHistory(_History):
-    """The stored five-minute metrics."""
+    """The stored five-minute metrics, by the day on which a window starts."""
 
     schema = METRIC_SCHEMA
 
@@ -41,43 +42,63 @@ class MetricsHistory(_History):
         self, enriched: DataFrame, first_day: date | None = None, last_day: date | None = None
     ) -> None:
         """Replace each day that has events, within the given days if any; leave the others."""
-        events = enriched.where(_within("rowtime", first_day, last_day))
-        self._replace_days(facility_metrics(events))
+        events = enriched.where(is_on_days("rowtime", first_day, last_day))
+        self._table.replace(with_day(facility_metrics(events), "window_start"))
+
+
+class ReachHistory(_History):
+    """The stored sketches of each facility's distinct orders and customers per day."""
+
+    schema = REACH_SCHEMA
+
+    def backfill(
+        self, enriched: DataFrame, first_day: date | None = None, last_day: date | None = None
+    ) -> None:
+        """Replace each day that has events, within the given days if any; leave the others."""
+        events = enriched.where(is_on_days("rowtime", first_day, last_day))
+        self._table.replace(reach_sketches(events))
+
+    def read(self) -> DataFrame:
+        """The sketches of all stored days."""
+        return self._table.read()
 
 
 class FeatureHistory(_History):
-    """The stored rolling features."""
+    """The stored rolling features, by the day on which a window starts.
+
+    The panes next to each midnight are stored too, so that a window across it can be rebuilt when
+    the events of its other day have expired.
+    """
 
     schema = FEATURE_SCHEMA
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        schema = f"{PANE_SCHEMA}, facility_type string, region string, event_day date"
+        self._edges = MergeTable(spark, f"{path}/_edge_panes", schema, "event_day")
+
     def backfill(
         self, enriched: DataFrame, first_day: date | None = None, last_day: date | None = None
     ) -> None:
-        """Replace each day that has events, within the given days if any; leave the others.
+        """Replace every window that overlaps a day with events, within the given days if any.
 
-        A day's last windows take in the first events of the next day. Those events alone never
-        replace a stored day: if its own events have expired, its features would be lost.
+        A window that also overlaps another day counts what was last backfilled for that day.
         """
-        events = enriched.where(_within("rowtime", first_day, last_day, overhang=LOOKBACK))
-        features = rolling_features(events).where(_within("window_start", first_day, last_day))
-        if stored := self._table.partitions():
-            expired = stored.keys() - self._table.partitions_of(with_day(events, "rowtime"))
-            is_expired = utc_day("window_start").isin(sorted(map(date.fromisoformat, expired)))
-            features = features.where(~is_expired)
-        self._replace_days(features)
-
-
-def _within(
-    column: str, first_day: date | None, last_day: date | None, overhang: timedelta = timedelta()
-) -> Column:
-    """Plain comparisons with instants, which reach the Parquet scan."""
-    inside = F.lit(True)
-    if first_day:
-        inside &= F.col(column) >= _midnight(first_day)
-    if last_day:
-        inside &= F.col(column) < _midnight(last_day) + DAY + overhang
-    return inside
-
-
-def _midnight(day: date) -> datetime:
-    return datetime.combine(day, time(), UTC)
+        events = enriched.where(is_on_days("rowtime", first_day, last_day))
+        with cached(with_day(feature_panes(events, FACILITY), "pane_start")) as panes:
+            days = sorted(map(date.fromisoformat, self._table.partitions_of(panes)))
+            before, after = ({day + step for day in days}.difference(days) for step in (-DAY, DAY))
+            is_rebuilt = utc_day("window_start").isin(days) | utc_day(
+                shift("window_start", _REACH)
+            ).isin(days)
+
+            neighbours = self._edges.read(map(str, before | after))
+            rebuilt = features_from_panes(panes.unionByName(neighbours), FACILITY).where(is_rebuilt)
+            untouched = self._table.read(map(str, before)).where(~is_rebuilt)
+            windows = with_day(rebuilt, "window_start").unionByName(untouched)
+            at_edge = utc_day(shift("pane_start", -_REACH)) != utc_day(shift("pane_start", _REACH))
+            in_parallel(
+                enriched.sparkSession,
+                lambda: self._table.replace(windows, emptying=map(str, before)),
+                lambda: self._edges.replace(panes.where(at_edge), emptying=map(str, days)),
+            )

@@ -9,8 +9,6 @@ from waybill.operators.metrics import (
     measures,
 )
 from waybill.schema import FACILITY
-from waybill.session import new_run_folder
-from waybill.sinks.folders import Folder
 from waybill.sinks.tables import MergeTable
 
 
@@ -22,20 +20,26 @@ class CorrectedMetrics:
         self._table = MergeTable(spark, path, CORRECTED_SCHEMA, partition_by="event_day")
 
     def load(self, enriched: DataFrame) -> None:
-        """Merge whole UTC days of arrivals, in any order, with one commit per day.
+        """Merge UTC days of arrivals, in any order, with one commit per day.
 
-        A day that is already loaded adds nothing. The events are read once. Each load then reads
-        only its own tallies and the stored days that they correct.
+        Give each day with all the rows that it has so far. One that has grown since it was last
+        loaded replaces what it brought then; one that has not changes nothing. The events are read
+        once. Each load then reads only its own tallies and the stored days that they correct.
         """
-        staged = Folder(self._spark, new_run_folder(self._spark, "daily-corrections"))
-        layout = ("last_load_day", "event_day")
+        names = (name.split("_") for name in self._table.loads())
+        loaded = dict(sorted((day, int(events)) for day, events in names))
+        layout = ("load_day", "event_day")
         corrections = daily_corrections(enriched).hint("rebalance", *layout)
-        corrections.write.partitionBy(*layout).parquet(staged.path)
-        reader = self._spark.read.schema(CORRECTED_SCHEMA).option("basePath", staged.path)
-        for day in sorted(set(staged.values_of("last_load_day")) - self._table.loads()):
-            arrivals = staged / f"last_load_day={day}"
-            stored = self._table.read(arrivals.values_of("event_day"))
-            self._table.replace(apply_corrections(stored, reader.parquet(arrivals.path)), load=day)
+        with self._table.folder.scratch() as staged:
+            corrections.write.partitionBy(*layout).parquet(staged.path)
+            reader = self._spark.read.schema(corrections.schema).option("basePath", staged.path)
+            sizes = reader.parquet(staged.path).groupBy("load_day").sum("total_orders")
+            for day, events in sorted(sizes.collect()):
+                if events > loaded.get(str(day), 0):
+                    arrivals = staged / f"load_day={day}"
+                    stored = self._table.read(arrivals.values_of("event_day"))
+                    corrected = apply_corrections(stored, reader.parquet(arrivals.path), day)
+                    self._table.replace(corrected, loads=[f"{day}_{events}"])
 
     def read(self) -> DataFrame:
         """The windows as corrected so far, with how many loads brought rows and the latest one."""

@@ -3,6 +3,8 @@
 Most take the five-minute metrics, so that they can run over the stored table instead of events.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ DASHBOARD_SCHEMA = (
     "last_rowtime timestamp, value_sum double"
 )
 
+REACH_SCHEMA = "facility_id string, event_count bigint, orders binary, customers binary"
+
 _DASHBOARD_KEY = ("event_day", "facility_id", "order_state")
 # A sketch of 2 ** 14 registers takes at most 8 kB and has a standard error under 1%.
 _REACH_PRECISION = 14
@@ -69,6 +73,25 @@ def average_order_value(metrics: DataFrame) -> DataFrame:
     )
 
 
+def tiles(enriched: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The four tiles in one table of ``tile``, ``label`` and ``tile_value``."""
+    sources = {
+        "throughput": (facility_throughput(metrics), "facility_id", "total_orders"),
+        "sla_breaches": (sla_breach_trend(metrics), "event_day", "sla_breach_count"),
+        "state_share": (state_distribution(enriched), "order_state", "event_share"),
+        "avg_order_value": (average_order_value(metrics), "facility_id", "avg_order_value"),
+    }
+    each = (
+        rows.select(
+            F.lit(tile).alias("tile"),
+            F.col(label).cast("string").alias("label"),
+            F.col(value).cast("double").alias("tile_value"),
+        )
+        for tile, (rows, label, value) in sources.items()
+    )
+    return reduce(DataFrame.union, each)
+
+
 def interval_comparison(metrics: DataFrame) -> DataFrame:
     """Each facility window's change since five minutes and 24 hours earlier; empty counts as 0."""
     counts = {"orders": "total_orders", "breach": "sla_breach_count"}

@@ -5,7 +5,7 @@ added up, which is what rollups, corrections and map-side combining of a busy fa
 """
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +26,10 @@ TALLY_FIELDS = (
 )
 TALLIES = names(TALLY_FIELDS)
 
+# Beside its totals, a corrected window keeps what each day of arrivals brought to it.
 CORRECTED_SCHEMA = (
     f"{FACILITY_SCHEMA}, window_start timestamp, {ddl(TALLY_FIELDS)}, load_count int, "
-    "last_load_day date, event_day date"
+    f"last_load_day date, loads array<struct<load_day date, {ddl(TALLY_FIELDS)}>>, event_day date"
 )
 
 _YEAR_3000_MS = int(datetime(3000, 1, 1, tzinfo=UTC).timestamp()) * 1000
@@ -103,27 +104,31 @@ def with_business_time(events: DataFrame) -> DataFrame:
 
 
 def daily_corrections(enriched: DataFrame) -> DataFrame:
-    """What each UTC day of arrival adds to each business-time window, in CORRECTED_SCHEMA."""
+    """What each UTC day of arrival, its ``load_day``, adds to each business-time window."""
     return (
         with_business_time(enriched)
         .groupBy(
             *FACILITY,
             window_start("business_time").alias("window_start"),
-            utc_day("rowtime").alias("last_load_day"),
+            utc_day("rowtime").alias("load_day"),
         )
         .agg(*tallies())
-        .withColumns({"load_count": F.lit(1), "event_day": utc_day("window_start")})
+        .withColumn("event_day", utc_day("window_start"))
     )
 
 
-def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Add ``daily_corrections`` of days not yet loaded to stored windows of CORRECTED_SCHEMA."""
+def apply_corrections(stored: DataFrame, corrections: DataFrame, load_day: date) -> DataFrame:
+    """Put the ``daily_corrections`` of one day in place of its share of the stored windows."""
+    window = [*FACILITY, "window_start", "event_day"]
     return (
-        stored.unionByName(corrections)
-        .groupBy(*FACILITY, "window_start", "event_day")
+        stored.select(*window, F.inline("loads"))
+        .where(F.col("load_day") != load_day)
+        .unionByName(corrections)
+        .groupBy(window)
         .agg(
             *sums(),
-            F.sum("load_count").cast("int").alias("load_count"),
-            F.max("last_load_day").alias("last_load_day"),
+            F.count("*").cast("int").alias("load_count"),
+            F.max("load_day").alias("last_load_day"),
+            F.collect_list(F.struct("load_day", *TALLIES)).alias("loads"),
         )
     )
