@@ -6,6 +6,7 @@ whole Arrow batches, one field at a time, and never loop over rows.
 
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,14 @@ _INTEGERS = {
     "bigint": (pa.int64(), -(2**63), 2**63 - 1),
     "timestamp": (_TIMESTAMP_MILLIS, -(2**63 // 1000), 2**63 // 1000),
 }
+_SIZED = ("string", "binary")
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "boolean": pa.bool_(),
+    **{name: pa.from_numpy_dtype(kind) for name, kind in _FLOATS.items()},
+    **{name: kind for name, (kind, _, _) in _INTEGERS.items()},
+}
 # The well-formed UTF-8 byte sequences of RFC 3629.
 _UTF8 = (
     r"^(?:[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]"
@@ -46,18 +55,24 @@ def encode_record(fields: Sequence[Field]) -> Column:
     return F.arrow_udf(encode, "binary")(*names(fields))
 
 
-def decode_record(body: Column, field_count: Column, fields: Sequence[Field]) -> Column:
-    """A struct of ``fields`` read from ``body``, or null if the body is unsound.
+def decode_record(body: Column, writer: Column, versions: Sequence[Sequence[Field]]) -> Column:
+    """A struct of the last of ``versions`` read from ``body``, or null if the body is unsound.
 
-    ``field_count`` says how many of the fields the row's writer knew; the others come out null.
+    ``writer`` is the place among them of the version that wrote the row, or null if there is none.
     Bytes after the record are ignored.
     """
 
-    def decode(bodies: pa.Array, field_counts: pa.Array) -> pa.Array:
-        return decode_batch(bodies, field_counts, fields)
+    def decode(bodies: pa.Array, writers: pa.Array) -> pa.Array:
+        writers = writers.fill_null(len(versions) - 1).to_numpy()
+        records = [
+            decode_batch(bodies.filter(writers == number), versions[number], versions[-1])
+            for number in np.unique(writers)
+        ]
+        return pa.concat_arrays(records).take(writers.argsort(stable=True).argsort())
 
     # The mark keeps filters on the result from being pushed down, which would decode twice.
-    return F.arrow_udf(decode, ddl(fields)).asNondeterministic()(body, field_count)
+    decoder = F.arrow_udf(decode, ddl(versions[-1])).asNondeterministic()
+    return decoder(F.when(writer.isNotNull(), body), writer)
 
 
 def encode_batch(columns: Sequence[pa.Array], fields: Sequence[Field]) -> pa.Array:
@@ -67,20 +82,33 @@ def encode_batch(columns: Sequence[pa.Array], fields: Sequence[Field]) -> pa.Arr
         if field.symbols:
             values = pc.index_in(values, pa.array(field.symbols))
         if field.nullable:
-            parts.append(_varints(values.is_valid()))
+            parts.append(_varints(values.is_null() if field.null_index else values.is_valid()))
         elif values.null_count:
             raise ValueError(f"{field.name} holds a value that its schema does not allow")
         parts.extend(pc.if_else(values.is_valid(), part, b"") for part in _parts(values, field))
     return pc.binary_join_element_wise(*parts, b"")
 
 
-def decode_batch(bodies: pa.Array, field_counts: pa.Array, fields: Sequence[Field]) -> pa.Array:
-    """Decode one body per row into a struct array."""
+def decode_batch(bodies: pa.Array, written: Sequence[Field], wanted: Sequence[Field]) -> pa.Array:
+    """Decode bodies of the ``written`` fields into structs of the ``wanted`` ones, by name."""
     cursors = _Cursors(bodies)
-    counts = field_counts.fill_null(0).to_numpy()
-    columns = [cursors.read(field, counts > index) for index, field in enumerate(fields)]
-    unsound = pa.array(~cursors.sound | (counts == 0))
-    return pa.StructArray.from_arrays(columns, names(fields), mask=unsound)
+    # Text and bytes are alike on the wire, so the reader says which one a field is.
+    sized = {field.name: field.type for field in wanted if field.type in _SIZED}
+    found = {
+        field.name: cursors.read(replace(field, type=sized.get(field.name, field.type)))
+        for field in written
+    }
+    columns = [_resolved(found.get(field.name), field, len(bodies)) for field in wanted]
+    return pa.StructArray.from_arrays(columns, names(wanted), mask=pa.array(~cursors.sound))
+
+
+def _resolved(values: pa.Array | None, field: Field, rows: int) -> pa.Array:
+    if values is None:
+        values = pa.repeat(field.default, rows)
+    elif field.fallback:
+        is_known = pc.is_in(values, pa.array([*field.symbols, None]))
+        values = pc.if_else(is_known, values, field.fallback)
+    return values.cast(_ARROW_TYPES[field.type], safe=False)
 
 
 def _parts(values: pa.Array, field: Field) -> list[pa.Array]:
@@ -88,7 +116,7 @@ def _parts(values: pa.Array, field: Field) -> list[pa.Array]:
         values = values.cast(_TIMESTAMP_MILLIS, safe=False)
     if field.symbols or field.type in _INTEGERS:
         return [_varints(values)]
-    if field.type == "string":
+    if field.type in _SIZED:
         return [_varints(pc.binary_length(values)), values.cast(pa.binary())]
     if field.type == "boolean":
         return [pc.if_else(values, b"\x01", b"\x00")]
@@ -123,10 +151,11 @@ class _Cursors:
         self._data = np.pad(np.frombuffer(data, np.uint8), (0, 8))
         self._at, self._end = bounds[:-1].copy(), bounds[1:]
 
-    def read(self, field: Field, wanted: np.ndarray) -> pa.Array:
-        """Read ``field`` from the ``wanted`` bodies; the others give null."""
+    def read(self, field: Field) -> pa.Array:
+        """Read ``field`` from every body."""
+        wanted = np.ones(len(self.sound), bool)
         if field.nullable:
-            wanted = wanted & (self._varint(wanted, 0, 1) == 1)
+            wanted = self._varint(wanted, 0, 1) != field.null_index
         return pc.if_else(wanted, self._values(field, wanted), None)
 
     def _values(self, field: Field, wanted: np.ndarray) -> pa.Array:
@@ -137,8 +166,12 @@ class _Cursors:
             return pa.array(self._varint(wanted, least, greatest)).cast(arrow_type)
         if field.type == "string":
             return self._text(wanted)
+        if field.type == "binary":
+            return self._bytes(wanted)
         if field.type == "boolean":
-            return pa.array(self._fixed(wanted, np.dtype(np.uint8)) == 1)
+            flags = self._fixed(wanted, np.dtype(np.uint8))
+            self.sound &= ~wanted | (flags <= 1)
+            return pa.array(flags == 1)
         return pa.array(self._fixed(wanted, _FLOATS[field.type]))
 
     def _varint(self, wanted: np.ndarray, least: int, greatest: int | np.ndarray) -> np.ndarray:
@@ -167,11 +200,14 @@ class _Cursors:
         starts = self._skip(wanted * dtype.itemsize)
         return self._data[starts[:, None] + np.arange(dtype.itemsize)].view(dtype).ravel()
 
-    def _text(self, wanted: np.ndarray) -> pa.Array:
+    def _bytes(self, wanted: np.ndarray) -> pa.Array:
         starts = self._skip(self._varint(wanted, 0, self._end - self._at))
         # Cut the batch at both ends of every text; each second piece lies between two texts.
         edges = np.append(np.column_stack([starts, self._at]), len(self._data))
-        raw = _slices(self._data, edges).take(np.arange(0, 2 * len(starts), 2))
+        return _slices(self._data, edges).take(np.arange(0, 2 * len(starts), 2))
+
+    def _text(self, wanted: np.ndarray) -> pa.Array:
+        raw = self._bytes(wanted)
         well_formed = pc.match_substring_regex(raw, _UTF8)
         self.sound &= np.array(well_formed)
         return pc.if_else(well_formed, raw, None).cast(pa.string())

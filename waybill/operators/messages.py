@@ -1,35 +1,47 @@
 """Topic messages: a raw key, and a value of a zero byte, a schema id and one Avro record."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.avro import decode_record, encode_record
-from waybill.schema import EVENT_FIELDS, EVENT_FIELDS_V1, Field
+from waybill.schema import EVENT_FIELDS, EVENT_FIELDS_V1, READABLE_AS, Field
 
 _HEADER_BYTES = 5
-_AVRO_TYPES = {"bigint": "long", "timestamp": {"type": "long", "logicalType": "timestamp-millis"}}
+_AVRO_NAMES = {"bigint": "long", "binary": "bytes"}
+_AVRO_TYPES = {**_AVRO_NAMES, "timestamp": {"type": "long", "logicalType": "timestamp-millis"}}
+_SPARK_TYPES = {avro: spark for spark, avro in _AVRO_NAMES.items()}
 
 
 @dataclass(frozen=True)
 class MessageFormat:
     """The versions of one record by their schema ids, oldest first.
 
-    A version may only append fields that are nullable or have a default. That is what lets the
-    newest version read the messages of all the others.
+    The newest version must be able to read the messages of all the others. By Avro's rules it may
+    drop and move fields, add some with a default, widen types and gain enum symbols.
     """
 
     name: str
     versions: Mapping[int, tuple[Field, ...]]
 
     def __post_init__(self) -> None:
-        for (_, older), (schema_id, newer) in pairwise(self.versions.items()):
-            kept, added = newer[: len(older)], newer[len(older) :]
-            if kept != older or any(field.required for field in added):
-                raise ValueError(f"schema {schema_id} cannot read earlier {self.name} messages")
+        if not all(can_read(self.fields, older) for older in self.versions.values()):
+            raise ValueError(f"schema {self.schema_id} cannot read earlier {self.name} messages")
+
+    @classmethod
+    def from_avro(cls, definitions: Mapping[int, str]) -> "MessageFormat":
+        """The format of Avro record schemas in JSON, by their ids and oldest first.
+
+        Versions that the newest cannot read are left out, so their messages are of unknown schema.
+        """
+        records = {schema_id: json.loads(text) for schema_id, text in definitions.items()}
+        versions = {id_: tuple(map(_field_of, record["fields"])) for id_, record in records.items()}
+        *_, newest = versions
+        readable = {id_: each for id_, each in versions.items() if can_read(versions[newest], each)}
+        return cls(records[newest]["name"], readable)
 
     @property
     def schema_id(self) -> int:
@@ -41,14 +53,42 @@ class MessageFormat:
         """The fields of the newest version."""
         return self.versions[self.schema_id]
 
+    def registered_as(self, schema_id: int) -> "MessageFormat":
+        """This format with its newest version under the id that a registry gave it."""
+        older = {id_: fields for id_, fields in self.versions.items() if id_ != schema_id}
+        return MessageFormat(self.name, {**older, schema_id: self.fields})
+
     def avro_schema(self) -> dict:
         """The newest version as an Avro schema, to be registered under ``schema_id``."""
         return {"type": "record", "name": self.name, "fields": [*map(_avro_field, self.fields)]}
 
 
+def can_read(reader: Sequence[Field], writer: Sequence[Field]) -> bool:
+    """Whether each of the reader's fields can be filled from the writer's, or else by default."""
+
+    def accepts(own: Field, written: Field) -> bool:
+        if written.nullable and not own.nullable or bool(own.symbols) != bool(written.symbols):
+            return False
+        if own.symbols:
+            return bool(own.fallback) or set(written.symbols) <= set(own.symbols)
+        own_type, written_type = (_AVRO_NAMES.get(each.type, each.type) for each in (own, written))
+        return written_type in READABLE_AS.get(own_type, [own_type])
+
+    written = {field.name: field for field in writer}
+    return all(
+        accepts(own, written[own.name]) if own.name in written else not own.required
+        for own in reader
+    )
+
+
 ORDER_EVENT_FORMAT = MessageFormat("OrderEvent", {4101: EVENT_FIELDS_V1, 4102: EVENT_FIELDS})
 
 
+def order_format(definitions: Mapping[int, str] | None) -> MessageFormat:
+    """The format of the order topic: that of the given Avro schemas, or else the built-in one."""
+    return MessageFormat.from_avro(definitions) if definitions else ORDER_EVENT_FORMAT
+
+
 def encode_messages(
     rows: DataFrame, message_format: MessageFormat = ORDER_EVENT_FORMAT, key: str = "facility_id"
 ) -> DataFrame:
@@ -79,16 +119,11 @@ def decode_messages(
     """
     value = F.col("message_value")
     body = F.substr(value, F.lit(_HEADER_BYTES + 1))
-    field_counts = F.lit([len(fields) for fields in message_format.versions.values()])
-    record = decode_record(body, F.get(field_counts, F.col("_version") - 1), message_format.fields)
+    record = decode_record(body, F.col("_version") - 1, list(message_format.versions.values()))
     decoded = messages.withColumn("_version", schema_version(message_format))
     decoded = decoded.withColumn("_record", record)
     is_ok = F.isnotnull("_record")
     is_framed = (F.length(value) >= _HEADER_BYTES) & (F.substring(value, 1, 1) == b"\x00")
-    values = {
-        field.name: F.coalesce(F.col("_record")[field.name], F.lit(field.default))
-        for field in message_format.fields
-    }
     return decoded.select(
         *messages.columns,
         F.when(is_ok, "ok")
@@ -98,7 +133,7 @@ def decode_messages(
         .otherwise("bad_body")
         .alias("status"),
         F.when(is_ok, F.col("_version")).alias("schema_version"),
-        *(F.when(is_ok, column).alias(name) for name, column in values.items()),
+        "_record.*",
     )
 
 
@@ -106,10 +141,32 @@ def _header(schema_id: int) -> bytes:
     return b"\x00" + schema_id.to_bytes(4, "big")
 
 
+def _field_of(declared: dict) -> Field:
+    union = declared["type"] if isinstance(declared["type"], list) else [declared["type"]]
+    branches = [branch if isinstance(branch, dict) else {"type": branch} for branch in union]
+    kinds = [branch["type"] for branch in branches]
+    filled = [branch for branch in branches if branch["type"] != "null"]
+    if len(filled) != 1 or filled[0]["type"] not in (*READABLE_AS, "enum"):
+        raise ValueError(f"{declared['name']} must be one primitive or enum, with or without null")
+    (branch,) = filled
+    return Field(
+        declared["name"],
+        {**_SPARK_TYPES, "enum": "string"}.get(branch["type"], branch["type"]),
+        tuple(branch.get("symbols", ())),
+        nullable="null" in kinds,
+        default=declared.get("default"),
+        null_index=kinds.index("null") if "null" in kinds else 0,
+        defaults_to_null="default" in declared,
+        fallback=branch.get("default"),
+    )
+
+
 def _avro_field(field: Field) -> dict:
     kind = _AVRO_TYPES.get(field.type, field.type)
     if field.symbols:
         enum_name = field.name.title().replace("_", "")
         kind = {"type": "enum", "name": enum_name, "symbols": list(field.symbols)}
-    declared = {"name": field.name, "type": ["null", kind] if field.nullable else kind}
+    if field.nullable:
+        kind = [kind, "null"] if field.null_index else ["null", kind]
+    declared = {"name": field.name, "type": kind}
     return declared if field.required else {**declared, "default": field.default}

@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.batch import intake
+from waybill.operators.compatibility import check_compatibility
 from waybill.operators.enrich import fill_defaults
+from waybill.operators.messages import decode_messages, order_format
 from waybill.plans._sql import EVENT_FIELDS_V1
 from waybill.schema import EVENT_COLUMNS, RECORD_ID
 from waybill.session import new_run_folder
-from waybill.sources.tables import read_event_versions, read_events, read_table, stream_table
+from waybill.sources.tables import (
+    read_definitions,
+    read_event_versions,
+    read_events,
+    read_table,
+    stream_table,
+)
 from waybill.streaming import routing
 from waybill.streaming.runtime import finish
 
@@ -30,6 +38,23 @@ def topic_message_ingest(
     )
 
 
+def partner_message_decode(
+    spark: SparkSession, data_dir: str, subject: str = "order-topic"
+) -> DataFrame:
+    """Decode other producers' messages with the schemas that were submitted for their topic."""
+    message_format = order_format(read_definitions(spark, data_dir, subject))
+    decoded = decode_messages(read_table(spark, data_dir, "partner_messages"), message_format)
+    schema_id = F.element_at(F.lit(list(message_format.versions)), F.col("schema_version"))
+    return decoded.withColumn("schema_id", schema_id.cast("bigint")).drop(
+        "message_key", "message_value", "schema_version"
+    )
+
+
+def schema_compatibility_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each submitted schema against its subject's earlier ones, and name breaking fields."""
+    return check_compatibility(read_table(spark, data_dir, "schema_history"))
+
+
 def order_event_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Encode stored events as keyed messages in an outbox; those that break the schema go aside."""
     output = output or new_run_folder(spark, "publish")

@@ -25,21 +25,40 @@ TERMINAL_STATES = (DELIVERED, CANCELLED)
 DELIVERY_LINE = (*OPEN_STATES, DELIVERED)
 DEFAULT_TIER = "STANDARD"
 
+# Each primitive type of Avro, with those that a field of it can read.
+READABLE_AS = {
+    "null": ["null"],
+    "boolean": ["boolean"],
+    "int": ["int"],
+    "long": ["int", "long"],
+    "float": ["int", "long", "float"],
+    "double": ["int", "long", "float", "double"],
+    "bytes": ["bytes", "string"],
+    "string": ["bytes", "string"],
+}
+
 
 @dataclass(frozen=True)
 class Field:
-    """One field of a record; ``type`` is a Spark SQL type name, and an enum has ``symbols``."""
+    """One field of a record; ``type`` is a Spark SQL type name, and an enum has ``symbols``.
+
+    The last three matter only on the wire: the place of null in a nullable field's union, whether
+    null is that field's default, and the symbol that an enum reads unknown symbols as.
+    """
 
     name: str
     type: str = "string"
     symbols: tuple[str, ...] = ()
     nullable: bool = False
-    default: str | None = None
+    default: str | float | bool | None = None
+    null_index: int = 0
+    defaults_to_null: bool = True
+    fallback: str | None = None
 
     @property
     def required(self) -> bool:
         """Whether a sender has to supply a value."""
-        return not self.nullable and self.default is None
+        return self.default is None and not (self.nullable and self.defaults_to_null)
 
 
 def names(fields: Iterable[Field]) -> tuple[str, ...]:
@@ -131,4 +150,5 @@ METRIC_SCHEMA = ddl(METRIC_FIELDS)
 FEATURE_SCHEMA = ddl(FEATURE_FIELDS)
 MESSAGE_SCHEMA = f"message_key binary, message_value binary, {ddl(POSITION_FIELDS)}"
 PAYLOAD_SCHEMA = "payload_id bigint, received_at timestamp, payload string"
+SCHEMA_HISTORY_SCHEMA = "schema_id bigint, subject string, version int, definition string"
 FACILITY_SCHEMA = "facility_id string, facility_type string, region string"

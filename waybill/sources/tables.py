@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.schema import EVENT_SCHEMA, FACILITY_SCHEMA, MESSAGE_SCHEMA, PAYLOAD_SCHEMA
+from waybill.schema import (
+    EVENT_SCHEMA,
+    FACILITY_SCHEMA,
+    MESSAGE_SCHEMA,
+    PAYLOAD_SCHEMA,
+    SCHEMA_HISTORY_SCHEMA,
+)
 
 SCHEMAS = {
     "order_events": EVENT_SCHEMA,
@@ -18,6 +24,8 @@ SCHEMAS = {
     "order_messages": MESSAGE_SCHEMA,
     "order_payloads": PAYLOAD_SCHEMA,
     "facilities": FACILITY_SCHEMA,
+    "partner_messages": MESSAGE_SCHEMA,
+    "schema_history": SCHEMA_HISTORY_SCHEMA,
 }
 
 
@@ -45,6 +53,12 @@ def read_event_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def read_definitions(spark: SparkSession, data_dir: str, subject: str) -> dict[int, str]:
+    """The Avro schemas that were submitted for one ``subject``, by id and oldest first."""
+    history = read_table(spark, data_dir, "schema_history").where(F.col("subject") == subject)
+    return dict(history.sort("version").select("schema_id", "definition").collect())
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:

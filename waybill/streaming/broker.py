@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waybill.operators.enrich import enrich
+from waybill.operators.enrich import enrich, passes_gate
 from waybill.operators.features import rolling_features
 from waybill.operators.messages import (
     ORDER_EVENT_FORMAT,
@@ -16,30 +16,60 @@ from waybill.operators.messages import (
     encode_messages,
 )
 from waybill.operators.metrics import facility_metrics
-from waybill.schema import ENRICHED_FIELDS, FEATURE_FIELDS, METRIC_FIELDS, names
+from waybill.schema import (
+    DEFAULT_TIER,
+    ENRICHED_FIELDS,
+    FEATURE_FIELDS,
+    METRIC_FIELDS,
+    Field,
+    names,
+)
 from waybill.sources.topics import Topic
 from waybill.streaming.runtime import run_in_stages, start
 
 # Each record's first field is its key, which travels beside the value. The ids are defaults; a
 # registry assigns its own when it is given ``avro_schema()``.
-ENRICHED_FORMAT = MessageFormat("EnrichedEvent", {4201: ENRICHED_FIELDS[1:]})
+ENRICHED_FORMAT = MessageFormat(
+    "EnrichedEvent",
+    {
+        4201: ENRICHED_FIELDS[1:],
+        # The tier is text, so that a tier which the order topic gains needs no new version here.
+        4202: (*ENRICHED_FIELDS[1:], Field("priority_tier", default=DEFAULT_TIER)),
+    },
+)
 METRIC_FORMAT = MessageFormat("FacilityMetrics", {4301: METRIC_FIELDS[1:]})
 FEATURE_FORMAT = MessageFormat("FacilityFeatures", {4401: FEATURE_FIELDS[1:]})
+DEAD_LETTER_FORMAT = MessageFormat(
+    "DeadLetter",
+    {
+        4501: (
+            Field("reason"),
+            Field("payload", "binary", nullable=True),
+            Field("rowtime", "timestamp"),
+            Field("source_partition", "int"),
+            Field("source_offset", "bigint", nullable=True),
+        )
+    },
+)
+# The reason of a sound message whose event does not name its order, facility and state.
+GATED = "gated"
 
 
 def unpack(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
-    """The records of the sound messages, with their ``key``. Progress reports count the others."""
+    """The records of a topic that this flow wrote, with their ``key``. Any other value fails."""
     decoded = decode_messages(messages.drop(*names(message_format.fields)), message_format)
-    is_ok = F.col("status") == "ok"
-    if decoded.isStreaming:
-        decoded = decoded.observe("messages", F.count_if(~is_ok).alias("undecodable"))
-    return decoded.where(is_ok).withColumn("key", F.col("message_key").cast("string"))
+    complaint = F.concat(F.lit(f"cannot read a {message_format.name} message: "), "status")
+    sound = decoded.where(F.assert_true(F.col("status") == "ok", complaint).isNull())
+    return sound.withColumn("key", F.col("message_key").cast("string"))
 
 
 @dataclass(frozen=True)
 class TopicFlow:
     """The three core jobs between topics. Each saves its offsets under ``checkpoints``.
 
+    Every order message becomes either an enriched event or a dead letter, which keeps its key, its
+    bytes and its position, and gives the reason.
+
     An enriched value carries the ``rowtime`` of its order event. Windows therefore do not shift
     when enrichment falls behind or history is replayed.
     """
@@ -48,26 +78,40 @@ class TopicFlow:
     enriched: Topic
     metrics: Topic
     features: Topic
+    dead_letters: Topic
     checkpoints: str
     every: timedelta | None = None
     order_format: MessageFormat = ORDER_EVENT_FORMAT
     enriched_format: MessageFormat = ENRICHED_FORMAT
     metric_format: MessageFormat = METRIC_FORMAT
     feature_format: MessageFormat = FEATURE_FORMAT
+    dead_letter_format: MessageFormat = DEAD_LETTER_FORMAT
 
     def run(self, messages: DataFrame) -> None:
         """Run all jobs on the order ``messages``: to their end, or with ``every`` for good."""
         run_in_stages(
-            [lambda: self.start_enrichment(messages)],
+            [lambda: self.start_enrichment(messages), lambda: self.start_dead_letters(messages)],
             [self.start_metrics, self.start_features],
             overlap=self.every is not None,
         )
 
     def start_enrichment(self, messages: DataFrame) -> StreamingQuery:
         """Start the job from the order topic to the enriched topic."""
-        rows = enrich(unpack(messages, self.order_format))
+        rows = enrich(decode_messages(messages, self.order_format), ["priority_tier"])
         return self._publish("enrichment", rows, self.enriched, self.enriched_format)
 
+    def start_dead_letters(self, messages: DataFrame) -> StreamingQuery:
+        """Start the job that keeps the order messages which enrichment cannot use."""
+        refused = decode_messages(messages, self.order_format).where(~passes_gate())
+        rows = refused.withColumns(
+            {
+                "key": F.col("message_key"),
+                "reason": F.when(F.col("status") == "ok", GATED).otherwise(F.col("status")),
+                "payload": F.col("message_value"),
+            }
+        )
+        return self._publish("dead-letters", rows, self.dead_letters, self.dead_letter_format)
+
     def start_metrics(self) -> StreamingQuery:
         """Start the job from the enriched topic to the metrics topic."""
         rows = facility_metrics(self._follow_enriched())
