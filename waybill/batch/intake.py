@@ -1,6 +1,6 @@
 """Checks at the door: what fits the event schema goes on, and the rest is kept with its reasons.
 
-Each job writes a new folder. No row stops a job, and none is lost.
+Each run writes a new version of its tables. No row stops a job, and none is lost.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from waybill.schema import (
     RECORD_ID_SCHEMA,
     ddl,
 )
+from waybill.session import in_parallel
 from waybill.sinks.layout import (
     EVENT_BUCKETS,
     read_bucketed,
@@ -24,6 +25,7 @@ from waybill.sinks.layout import (
     write_bucketed,
     write_routed,
 )
+from waybill.sinks.tables import newest_version, next_version
 
 REJECTED_SCHEMA = f"{EVENT_SCHEMA}, violations string, violation_count int"
 OUTBOX_SCHEMA = f"{RECORD_ID_SCHEMA}, message_key binary, message_value binary"
@@ -39,34 +41,36 @@ def ingest_payloads(payloads: DataFrame, path: str) -> None:
             **{name: F.when(~is_ok, F.col(name)) for name in ("received_at", "payload")},
         }
     )
-    write_routed(routed, path)
+    with next_version(payloads.sparkSession, path) as version:
+        write_routed(routed, version)
 
 
 def read_payload_events(spark: SparkSession, path: str) -> DataFrame:
     """The sound payloads as events, whose ``rowtime`` is the time of receipt."""
     schema = f"payload_id bigint, {ddl(EVENT_FIELDS)}, rowtime timestamp"
-    return read_route(spark, path, "events", schema)
+    return read_route(spark, newest_version(spark, path), "events", schema)
 
 
 def read_quarantined_payloads(spark: SparkSession, path: str) -> DataFrame:
     """The other payloads as they came, with their ``status`` and ``violations``."""
     schema = f"{PAYLOAD_SCHEMA}, status string, violations string"
-    return read_route(spark, path, "quarantine", schema)
+    return read_route(spark, newest_version(spark, path), "quarantine", schema)
 
 
 def quarantine_events(events: DataFrame, path: str) -> None:
     """Split typed events into a valid and a rejected table, in one pass and one commit."""
-    write_routed(check_events(events), path)
+    with next_version(events.sparkSession, path) as version:
+        write_routed(check_events(events), version)
 
 
 def read_valid_events(spark: SparkSession, path: str) -> DataFrame:
     """The events that fit the schema, with their defaults filled."""
-    return read_route(spark, path, "valid", EVENT_SCHEMA)
+    return read_route(spark, newest_version(spark, path), "valid", EVENT_SCHEMA)
 
 
 def read_rejected_events(spark: SparkSession, path: str) -> DataFrame:
     """The events that do not fit the schema, whole and with their ``violations``."""
-    return read_route(spark, path, "rejected", REJECTED_SCHEMA)
+    return read_route(spark, newest_version(spark, path), "rejected", REJECTED_SCHEMA)
 
 
 def publish_events(events: DataFrame, path: str) -> None:
@@ -75,15 +79,20 @@ def publish_events(events: DataFrame, path: str) -> None:
     is_valid = F.col("route") == "valid"
     messages = encode_messages(checked.where(is_valid))
     records = messages.select(*RECORD_ID, "message_key", "message_value").distinct()
-    write_bucketed(records, f"{path}/outbox", EVENT_BUCKETS, key="message_key")
-    checked.where(~is_valid).drop("route").write.parquet(f"{path}/refused")
+    refused = checked.where(~is_valid).drop("route")
+    with next_version(events.sparkSession, path) as version:
+        in_parallel(
+            events.sparkSession,
+            lambda: write_bucketed(records, f"{version}/outbox", EVENT_BUCKETS, key="message_key"),
+            lambda: refused.write.parquet(f"{version}/refused"),
+        )
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
     """The messages that wait for replay, with the ``bucket`` of their key."""
-    return read_bucketed(spark, f"{path}/outbox", OUTBOX_SCHEMA)
+    return read_bucketed(spark, f"{newest_version(spark, path)}/outbox", OUTBOX_SCHEMA)
 
 
 def read_refused_events(spark: SparkSession, path: str) -> DataFrame:
     """The rows that could not be published, whole and with their ``violations``."""
-    return spark.read.schema(REJECTED_SCHEMA).parquet(f"{path}/refused")
+    return spark.read.schema(REJECTED_SCHEMA).parquet(f"{newest_version(spark, path)}/refused")

@@ -1,13 +1,15 @@
 """Enriched events, metrics and features stored in buckets by facility key."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.features import rolling_features
 from waybill.operators.metrics import facility_metrics
+from waybill.session import in_parallel
 from waybill.sinks.layout import EVENT_BUCKETS, WINDOW_BUCKETS, read_bucketed, write_bucketed
+from waybill.sinks.tables import newest_version, next_version
 
 BUCKETS = {
     "enriched_events": EVENT_BUCKETS,
@@ -17,14 +19,19 @@ BUCKETS = {
 
 
 def write_keyed_tables(enriched: DataFrame, path: str) -> None:
-    """Write the three tables under ``path``, the windows that are still open included."""
+    """Write a new version of the three tables, the windows that are still open included."""
     tables = (enriched, facility_metrics(enriched), rolling_features(enriched))
-    for rows, (name, buckets) in zip(tables, BUCKETS.items(), strict=True):
-        write_bucketed(rows, f"{path}/{name}", buckets)
+    with next_version(enriched.sparkSession, path) as version:
+        writes = (
+            partial(write_bucketed, rows, f"{version}/{name}", buckets)
+            for rows, (name, buckets) in zip(tables, BUCKETS.items(), strict=True)
+        )
+        in_parallel(enriched.sparkSession, *writes)
 
 
 def key_placement(spark: SparkSession, path: str) -> DataFrame:
     """Per stored table and key: its rows, how many buckets hold them, and the first of those."""
+    path = newest_version(spark, path)
     tables = (
         read_bucketed(spark, f"{path}/{name}", "key string").withColumn("table_name", F.lit(name))
         for name in BUCKETS

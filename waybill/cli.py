@@ -8,11 +8,14 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
+from waybill.operators.messages import order_format
 from waybill.plans.catalog import QUERIES, options_of
 from waybill.session import build_session
+from waybill.sinks.daily import compacted_away
 from waybill.sinks.tables import superseded_folders
 from waybill.sources.topics import BrokerTopic
-from waybill.streaming.broker import TopicFlow
+from waybill.streaming import broker
+from waybill.streaming.warehouse import Warehouse
 
 
 def seconds(text: str) -> timedelta:
@@ -26,22 +29,34 @@ def instant(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def schema_files(text: str) -> dict[int, str]:
+    """Avro schemas given as ``ID=FILE,ID=FILE``."""
+    pairs = (pair.split("=", 1) for pair in text.split(","))
+    return {int(schema_id): Path(file).read_text() for schema_id, file in pairs}
+
+
 # The parameters that queries take beyond the session and the data folder.
 QUERY_OPTIONS = {
     "output": (str, "folder for the job's tables and checkpoints; a stream resumes from it"),
     "every": (seconds, "keep a stream running, with one micro-batch per this many seconds"),
-    "first_day": (date.fromisoformat, "first UTC day of a backfill"),
-    "last_day": (date.fromisoformat, "last UTC day of a backfill"),
+    "first_day": (date.fromisoformat, "first UTC day to rebuild or to show"),
+    "last_day": (date.fromisoformat, "last UTC day to rebuild or to show"),
+    "warehouse": (str, "read this warehouse's stored tables and not the raw events"),
+    "partitions": (int, "write no window until this many topic partitions have been heard"),
+    "finished": (bool, "no more input will follow, so write the windows that are still waiting"),
+    "schemas": (schema_files, "the order topic's Avro schemas as ID=FILE,..., oldest first"),
+    "subject": (str, "the topic's name in the schema history"),
     "cut": (instant, "models learn from the events before this time"),
     "hours": (int, "hours to forecast from the cut"),
     "stop_at": (instant, "event time at which the restart drill stops its first run"),
 }
-# The usual name of each topic, from the source to the last sink.
+ORDER_TOPIC = "order-events"
+# The usual name and the format of each topic that the flow writes.
 TOPICS = {
-    "orders": "order-events",
-    "enriched": "enriched-events",
-    "metrics": "facility-metrics",
-    "features": "ml-features",
+    "enriched": ("enriched-events", broker.ENRICHED_FORMAT),
+    "metrics": ("facility-metrics", broker.METRIC_FORMAT),
+    "features": ("ml-features", broker.FEATURE_FORMAT),
+    "dead_letters": ("dead-letters", broker.DEAD_LETTER_FORMAT),
 }
 
 
@@ -77,15 +92,27 @@ def _run_query(arguments: argparse.Namespace) -> None:
 def _run_topics(arguments: argparse.Namespace) -> None:
     options = json.loads(arguments.connector.read_text()) if arguments.connector else {}
     orders, *sinks = (
-        BrokerTopic(arguments.servers, getattr(arguments, role), options) for role in TOPICS
+        BrokerTopic(arguments.servers, getattr(arguments, role), options)
+        for role in ("orders", *TOPICS)
     )
+    formats = [order_format(arguments.schemas)]
+    for role, (_, usual) in TOPICS.items():
+        schema_id = getattr(arguments, f"{role}_id")
+        formats.append(usual if schema_id is None else usual.registered_as(schema_id))
     spark = build_session(arguments.master)
-    TopicFlow(spark, *sinks, arguments.checkpoints, arguments.every).run(orders.follow(spark))
+    flow = broker.TopicFlow(spark, *sinks, arguments.checkpoints, arguments.every, *formats)
+    flow.run(orders.follow(spark))
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    Warehouse(build_session(arguments.master), arguments.warehouse).compact()
 
 
 def _list_superseded(arguments: argparse.Namespace) -> None:
-    for folder in superseded_folders(build_session(arguments.master), arguments.table):
-        print(folder)
+    spark = build_session(arguments.master)
+    for listing in (superseded_folders, compacted_away):
+        for folder in listing(spark, arguments.table):
+            print(folder)
 
 
 def _flag(option: str) -> str:
@@ -105,7 +132,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=QUERIES, metavar="QUERY", help="a name from `waybill list`")
     run.add_argument("--data", required=True, help="folder of the input tables")
     for name, (parse, meaning) in QUERY_OPTIONS.items():
-        run.add_argument(_flag(name), type=parse, default=argparse.SUPPRESS, help=meaning)
+        kind = {"action": "store_true"} if parse is bool else {"type": parse}
+        run.add_argument(_flag(name), default=argparse.SUPPRESS, help=meaning, **kind)
     result = run.add_mutually_exclusive_group()
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     result.add_argument("--save", metavar="FOLDER", help="write the result as new Parquet instead")
@@ -117,12 +145,23 @@ def _parser() -> argparse.ArgumentParser:
     topics.add_argument("--checkpoints", required=True, help="folder for offsets and open windows")
     topics.add_argument("--every", type=seconds, help=QUERY_OPTIONS["every"][1])
     topics.add_argument("--connector", type=Path, help="JSON file of options for the connector")
-    for role, name in TOPICS.items():
-        topics.add_argument(f"--{role}", default=name, metavar="TOPIC", help=f"default: {name}")
+    topics.add_argument("--schemas", type=schema_files, help=QUERY_OPTIONS["schemas"][1])
+    usual_name = {"metavar": "TOPIC", "help": "default: %(default)s"}
+    topics.add_argument("--orders", default=ORDER_TOPIC, **usual_name)
+    for role, (name, usual) in TOPICS.items():
+        topics.add_argument(_flag(role), default=name, **usual_name)
+        meaning = f"the schema id of its values; default: {usual.schema_id}"
+        topics.add_argument(_flag(f"{role}_id"), type=int, metavar="ID", help=meaning)
+
+    compact = commands.add_parser(
+        "compact", parents=[on_spark], help="merge the small files of a warehouse's finished days"
+    )
+    compact.set_defaults(command=_compact)
+    compact.add_argument("warehouse", help="folder that holds the warehouse's tables")
 
     superseded = commands.add_parser(
         "superseded", parents=[on_spark], help="list a table's folders that are safe to delete"
     )
     superseded.set_defaults(command=_list_superseded)
-    superseded.add_argument("table", help="folder that holds the table's versions")
+    superseded.add_argument("table", help="folder that holds the table's versions or loads")
     return parser

@@ -70,7 +70,8 @@ class OrderOutcomeModel:
             label = F.when(F.col(came_true_at) < cut, 1.0).otherwise(0.0)
             stages = [
                 VectorAssembler(inputCols=list(inputs), outputCol="features"),
-                LogisticRegression(regParam=0.001, maxIter=12, tol=1e-4, weightCol="weight"),
+                # The loss is strictly convex, so it is always ``tol`` that ends the fit.
+                LogisticRegression(regParam=0.001, maxIter=2**31 - 1, tol=1e-4, weightCol="weight"),
             ]
             return fit(earlier.withColumn("label", label), inputs, stages, [0.0, 1.0])
 

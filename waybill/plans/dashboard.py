@@ -1,23 +1,37 @@
-"""The operations dashboard: its tiles, its drill-downs and the live table behind it."""
+"""The operations dashboard: its tiles, its drill-downs and the live table behind it.
 
-from datetime import timedelta
+The four tiles are computed from the raw events, or from the stored tables if they are given a
+``warehouse``. Either way they can be kept to a range of days.
+"""
+
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from waybill.batch.backfill import ReachHistory
+from waybill.functions.times import DAY, is_on_days
 from waybill.operators import breaches, dashboard
 from waybill.operators.enrich import enrich
+from waybill.operators.metrics import facility_metrics
 from waybill.plans._sql import MEASURES, METRICS, STALL, WITH_EVENTS
-from waybill.plans.metrics import facility_metrics
 from waybill.session import new_run_folder
-from waybill.sinks.tables import save
 from waybill.sources.tables import read_events, read_table, stream_events
 from waybill.streaming.runtime import finish
 from waybill.streaming.serving import LiveDashboard
+from waybill.streaming.warehouse import ENRICHED_EVENTS, Warehouse
 
 
-def facility_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def facility_throughput(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
     """Events handled per facility, with its busiest five minutes."""
-    return dashboard.facility_throughput(facility_metrics(spark, data_dir))
+    return dashboard.facility_throughput(_metrics(spark, data_dir, warehouse, first_day, last_day))
 
 
 FACILITY_THROUGHPUT_SQL = f"""{WITH_EVENTS}
@@ -26,9 +40,15 @@ SELECT facility_id, sum(size)::BIGINT AS total_orders, count(*) AS active_window
 FROM (SELECT facility_id, slot, count(*) AS size FROM kept GROUP BY ALL) GROUP BY ALL"""
 
 
-def sla_breach_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def sla_breach_trend(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
     """SLA breaches per day across the network."""
-    return dashboard.sla_breach_trend(facility_metrics(spark, data_dir))
+    return dashboard.sla_breach_trend(_metrics(spark, data_dir, warehouse, first_day, last_day))
 
 
 SLA_BREACH_TREND_SQL = f"""{WITH_EVENTS}
@@ -39,9 +59,15 @@ SELECT rowtime::DATE AS event_day, count(*) AS total_orders,
 FROM kept GROUP BY event_day"""
 
 
-def order_state_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_state_distribution(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
     """How the enriched events divide among order states."""
-    return dashboard.state_distribution(enrich(read_events(spark, data_dir)))
+    return dashboard.state_distribution(_events(spark, data_dir, warehouse, first_day, last_day))
 
 
 ORDER_STATE_DISTRIBUTION_SQL = f"""{WITH_EVENTS}
@@ -49,9 +75,15 @@ SELECT order_state, count(*) AS event_count, count(*) / (SELECT count(*) FROM ke
 FROM kept GROUP BY order_state"""
 
 
-def avg_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_order_value(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
     """Each facility's average order value, weighted from its five-minute metrics."""
-    return dashboard.average_order_value(facility_metrics(spark, data_dir))
+    return dashboard.average_order_value(_metrics(spark, data_dir, warehouse, first_day, last_day))
 
 
 AVG_ORDER_VALUE_SQL = f"""{WITH_EVENTS}
@@ -61,6 +93,56 @@ SELECT facility_id, sum(m.total_orders)::BIGINT AS total_orders,
 FROM ({METRICS}) m GROUP BY facility_id"""
 
 
+def warehouse_dashboard_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Bring the warehouse in ``output`` up to date, and serve the four tiles from its tables.
+
+    The periods are the newest stored day, the last three days and all days; or, if either bound is
+    given, only that ``range``.
+    """
+    warehouse = Warehouse(spark, output or new_run_folder(spark, "warehouse"))
+    finish(warehouse.start_event_load(enrich(stream_events(spark, data_dir))))
+    warehouse.restate_metrics()
+    newest = max(warehouse.table(ENRICHED_EVENTS).days(), default=date.max)
+    periods = {"last_day": (newest, newest), "last_3_days": (newest - 2 * DAY, newest), "all": ()}
+    if first_day or last_day:
+        periods = {"range": (first_day, last_day)}
+    served = (
+        dashboard.tiles(warehouse.events(*days), warehouse.metrics(*days)).select(
+            F.lit(period).alias("period"), "*"
+        )
+        for period, days in periods.items()
+    )
+    return reduce(DataFrame.union, served)
+
+
+WAREHOUSE_DASHBOARD_JOB_SQL = f"""{WITH_EVENTS},
+dated AS (
+    SELECT period, kept.*
+    FROM kept, (VALUES ('last_day', 1), ('last_3_days', 3), ('all', NULL)) periods(period, days)
+    WHERE days IS NULL OR rowtime::DATE > (SELECT max(rowtime)::DATE FROM kept) - days),
+windows AS (
+    SELECT period, facility_id, count(*) AS size, avg(order_value) AS mean
+    FROM dated GROUP BY period, facility_id, facility_type, region, slot)
+SELECT period, 'throughput' AS tile, facility_id AS label, count(*)::DOUBLE AS tile_value
+FROM dated GROUP BY ALL
+UNION ALL
+SELECT period, 'sla_breaches', rowtime::DATE::VARCHAR, count(*) FILTER ({STALL})
+FROM dated GROUP BY ALL
+UNION ALL
+SELECT period, 'state_share', order_state, count(*) / sum(count(*)) OVER (PARTITION BY period)
+FROM dated GROUP BY period, order_state
+UNION ALL
+SELECT period, 'avg_order_value', facility_id,
+       sum(mean * size) / sum(size) FILTER (mean IS NOT NULL)
+FROM windows GROUP BY ALL"""
+
+
 def network_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily metrics by region and facility type, with subtotals."""
     return dashboard.network_rollup(enrich(read_events(spark, data_dir)))
@@ -76,7 +158,7 @@ FROM levels GROUP BY 1, 2, 3, 4"""
 
 def interval_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility window against the one before it and the same one a day earlier."""
-    return dashboard.interval_comparison(facility_metrics(spark, data_dir))
+    return dashboard.interval_comparison(facility_metrics(enrich(read_events(spark, data_dir))))
 
 
 INTERVAL_COMPARISON_SQL = f"""{WITH_EVENTS},
@@ -132,11 +214,16 @@ FROM breaches GROUP BY facility_id, incident"""
 
 
 def distinct_reach_rollup(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
-    """Store sketches of distinct orders and customers, and roll them up without the events."""
-    sketches = dashboard.reach_sketches(enrich(read_events(spark, data_dir)))
-    return dashboard.reach_rollup(save(sketches, output or new_run_folder(spark, "reach")))
+    """Store daily sketches of distinct orders and customers, and roll up all the stored days."""
+    sketches = ReachHistory(spark, output or new_run_folder(spark, "reach"))
+    sketches.backfill(enrich(read_events(spark, data_dir)), first_day, last_day)
+    return dashboard.reach_rollup(sketches.read())
 
 
 def live_dashboard_job(
@@ -153,3 +240,19 @@ SELECT rowtime::DATE AS event_day, facility_id, order_state, count(*) AS event_c
        count(*) FILTER ({STALL}) AS sla_breach_count, count(order_value) AS valued_events,
        avg(order_value) AS avg_order_value, max(rowtime) AS last_rowtime
 FROM kept GROUP BY ALL"""
+
+
+def _events(
+    spark: SparkSession, data_dir: str, warehouse: str | None, *days: date | None
+) -> DataFrame:
+    if warehouse:
+        return Warehouse(spark, warehouse).events(*days)
+    return enrich(read_events(spark, data_dir)).where(is_on_days("rowtime", *days))
+
+
+def _metrics(
+    spark: SparkSession, data_dir: str, warehouse: str | None, *days: date | None
+) -> DataFrame:
+    if warehouse:
+        return Warehouse(spark, warehouse).metrics(*days)
+    return facility_metrics(_events(spark, data_dir, None, *days))

@@ -1,11 +1,14 @@
 """Several jobs run together, and the tables and topics that they fill."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waybill.batch.keyed_tables import key_placement, write_keyed_tables
 from waybill.operators.enrich import enrich
+from waybill.operators.messages import order_format
 from waybill.operators.metrics import facility_metrics
 from waybill.operators.validation import queue_depth
 from waybill.plans import _sql
@@ -13,12 +16,13 @@ from waybill.plans._sql import CLOSED, METRICS, WITH_EVENTS
 from waybill.schema import FACILITY, RECORD_ID
 from waybill.session import new_run_folder
 from waybill.sinks.layout import EVENT_BUCKETS, WINDOW_BUCKETS
+from waybill.sinks.reports import report
 from waybill.sources.tables import read_events, read_table, stream_events, stream_table
 from waybill.sources.topics import FolderTopic
-from waybill.streaming.broker import TopicFlow, unpack
+from waybill.streaming.broker import GATED, TopicFlow, unpack
 from waybill.streaming.flow import FulfillmentFlow, reconcile
 from waybill.streaming.runtime import finish, run_in_stages
-from waybill.streaming.warehouse import Warehouse
+from waybill.streaming.warehouse import ENRICHED_EVENTS, Warehouse
 
 _IS_DEAD_LETTER = """
     e.facility_type IS NULL OR e.region IS NULL OR customer_id IS NULL OR item_count IS NULL
@@ -49,19 +53,31 @@ LEFT JOIN metrics USING (facility_id) LEFT JOIN features USING (facility_id)"""
 
 
 def broker_topic_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: timedelta | None = None,
+    schemas: Mapping[int, str] | None = None,
 ) -> DataFrame:
     """Run the three core jobs from topic to topic; reconcile the decoded topics per facility.
 
     The topics here are folders, so that the flow needs no broker. ``TopicFlow`` takes Kafka topics
-    in their place.
+    in their place. ``schemas`` gives the order topic's Avro schemas by id, oldest first. The run
+    reports how many messages were enriched, gated and unreadable.
     """
     output = output or new_run_folder(spark, "topics")
     enriched = FolderTopic(f"{output}/enriched-events", EVENT_BUCKETS)
     metrics = FolderTopic(f"{output}/facility-metrics", WINDOW_BUCKETS)
     features = FolderTopic(f"{output}/ml-features", WINDOW_BUCKETS)
-    flow = TopicFlow(spark, enriched, metrics, features, f"{output}/offsets", every)
+    dead = FolderTopic(f"{output}/dead-letters", WINDOW_BUCKETS)
+    topics = (enriched, metrics, features, dead)
+    flow = TopicFlow(spark, *topics, f"{output}/offsets", every, order_format(schemas))
     flow.run(stream_table(spark, data_dir, "order_messages"))
+    is_gated = F.col("reason") == GATED
+    refused = unpack(dead.read(spark), flow.dead_letter_format).agg(
+        F.count_if(is_gated).alias("gated"), F.count_if(~is_gated).alias("unreadable")
+    )
+    report(spark, output, {"enriched": enriched.read(spark).count(), **refused.first().asDict()})
     return reconcile(
         unpack(enriched.read(spark), flow.enriched_format),
         unpack(metrics.read(spark), flow.metric_format),
@@ -94,6 +110,29 @@ SELECT 'facility_metrics', window_start::DATE AS event_day, count(*), count(DIST
 FROM ({METRICS}) WHERE {CLOSED} GROUP BY event_day"""
 
 
+def warehouse_compaction_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load the warehouse hour by hour, merge the files of its finished days, and report per day.
+
+    Afterwards the oldest load is offered again, which shows that it is still known.
+    """
+    warehouse = Warehouse(spark, output or new_run_folder(spark, "warehouse"))
+    finish(warehouse.start_hourly_event_load(enrich(stream_events(spark, data_dir))))
+    warehouse.compact()
+    table = warehouse.table(ENRICHED_EVENTS)
+    for oldest in sorted(table.loads())[:1]:
+        table.append(table.read([oldest]), oldest)
+    contents = table.read().groupBy("event_day").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("order_id").alias("order_count"),
+        F.sum("item_count").alias("item_total"),
+    )
+    files = table.file_report()
+    columns = [*files.columns[:3], *contents.columns[1:], *files.columns[3:]]
+    return files.join(contents, "event_day").select(columns)
+
+
 def dead_letter_depth(
     spark: SparkSession, data_dir: str, output: str | None = None, every: timedelta | None = None
 ) -> DataFrame:

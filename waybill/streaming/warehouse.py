@@ -2,19 +2,22 @@
 
 import json
 import uuid
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from waybill.functions.times import HOUR, slot_of
 from waybill.operators.enrich import enriched_schema
+from waybill.operators.metrics import facility_metrics
 from waybill.operators.validation import missing_columns, repair_letters
-from waybill.schema import RECORD_ID
+from waybill.schema import METRIC_SCHEMA, RECORD_ID
+from waybill.sinks.daily import DailyTable
 from waybill.sinks.folders import Folder
 from waybill.sinks.layout import with_day
-from waybill.sinks.tables import AppendTable, MergeTable, save
+from waybill.sinks.tables import MergeTable, days_between, save
 from waybill.streaming.runtime import for_each_batch, for_each_result
 
 ENRICHED_EVENTS = "enriched_events"
@@ -36,8 +39,11 @@ class Warehouse:
             f"{enriched_schema(RECORD_ID)}, event_day date, missing_columns string, batch bigint",
             partition_by="batch",
         )
+        self._restated = MergeTable(
+            spark, f"{path}/restated_metrics", f"{METRIC_SCHEMA}, event_day date", "event_day"
+        )
 
-    def create_table(self, name: str, schema: StructType) -> AppendTable:
+    def create_table(self, name: str, schema: StructType) -> DailyTable:
         """Create the table if it is missing, or add the columns of ``schema`` that it lacks."""
         stored = self._stored_schema(name)
         for field in schema:
@@ -49,17 +55,61 @@ class Warehouse:
             (self._folder / "_schemas" / name).write_text(f"columns={len(widened)}", widened.json())
         return self.table(name)
 
-    def table(self, name: str) -> AppendTable:
+    def table(self, name: str) -> DailyTable:
         """An existing table."""
         schema = self._stored_schema(name)
         if not schema.fields:
             raise KeyError(f"{self._folder.path} has no table {name}")
-        return AppendTable(self._spark, (self._folder / name).path, schema, ["event_day"])
+        return DailyTable(self._spark, (self._folder / name).path, schema)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table, with their ``event_day``."""
         return self.table(name).read()
 
+    def events(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """The enriched events of a range of days. No file of another day is opened."""
+        return self.table(ENRICHED_EVENTS).read_days(first_day, last_day)
+
+    def metrics(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """The metrics of a range of days: restated ones where they are current, else streamed."""
+        restated = days_between(self._restated.partitions(), first_day, last_day)
+        if FACILITY_METRICS not in self.table_names():
+            return self._restated.read(restated)
+        current = set(restated) - self._unstated_days().keys() if restated else set()
+        streamed = self.table(FACILITY_METRICS).read_days(first_day, last_day)
+        is_restated = F.col("event_day").isin(sorted(map(date.fromisoformat, current)))
+        return self._restated.read(current).unionByName(streamed.where(~is_restated))
+
+    def restate_metrics(self) -> None:
+        """Recompute the metrics of each day that has gained events, from the stored events.
+
+        Unlike streamed metrics, these include the late events and the windows that are still open.
+        """
+        if stale := self._unstated_days():
+            days = sorted(map(date.fromisoformat, stale))
+            events = self.events(days[0], days[-1]).where(F.col("event_day").isin(days))
+            metrics = with_day(facility_metrics(events), "window_start")
+            self._restated.replace(metrics, loads=stale.values())
+
+    def table_names(self) -> list[str]:
+        """The tables that loads have created."""
+        return sorted((self._folder / "_schemas").names())
+
+    def compact(self) -> None:
+        """Merge the small files of every table's finished days."""
+        for name in self.table_names():
+            self.table(name).compact()
+
+    def start_hourly_event_load(self, enriched: DataFrame) -> StreamingQuery:
+        """Append a backlog of events as one load per UTC hour, named ``<batch>-<hour>``."""
+        dated = with_day(enriched, "rowtime")
+        table = self.create_table(ENRICHED_EVENTS, dated.schema)
+
+        def load(batch: DataFrame, batch_id: int) -> None:
+            table.append_each(batch, F.concat_ws("-", F.lit(batch_id), slot_of("rowtime", HOUR)))
+
+        return for_each_batch(dated, load, table.folder.path)
+
     def start_event_load(
         self, enriched: DataFrame, every: timedelta | None = None
     ) -> StreamingQuery:
@@ -105,10 +155,12 @@ class Warehouse:
         dated = with_day(enriched, "rowtime")
         table = self.create_table(ENRICHED_EVENTS, dated.schema)
         is_loadable = F.col("missing_columns") == ""
+        # Only a batch from before this start can come again.
+        diverted = self.dead_letters.partitions()
 
         def load(batch: DataFrame, batch_id: int) -> None:
             table.append(batch.where(is_loadable), batch_id)
-            if str(batch_id) not in self.dead_letters.partitions():
+            if str(batch_id) not in diverted:
                 letters = batch.where(~is_loadable).withColumn("batch", F.lit(batch_id))
                 self.dead_letters.replace(letters)
 
@@ -135,6 +187,12 @@ class Warehouse:
         self.dead_letters.replace(letters.where(~is_whole), emptying=batches)
         return letters.withColumn("status", F.when(is_whole, "replayed").otherwise("parked"))
 
+    def _unstated_days(self) -> dict[str, str]:
+        """The days that have gained loads since they were restated, each with a name for that."""
+        stated = self._restated.loads()
+        names = {day: f"{day}_{n}" for day, n in self.table(ENRICHED_EVENTS).load_counts().items()}
+        return {day: name for day, name in names.items() if name not in stated}
+
     def _stored_schema(self, name: str) -> StructType:
         schemas = self._folder / "_schemas" / name
         widths = [int(width) for width in schemas.values_of("columns")]
