@@ -84,6 +84,14 @@ def land(data_dir: Path | str, **tables: Iterable[dict]) -> str:
     return str(data_dir)
 
 
+def forget_last_commits(output: Path | str) -> None:
+    """Leave each job as if it had died between writing its last batch and noting that down."""
+    for commits in Path(output).glob("**/_checkpoint/commits"):
+        last = max((int(path.name) for path in commits.glob("[0-9]*")), default=None)
+        for name in (f"{last}", f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
+
+
 def stored_rows(data_dir: str, table: str = "order_events") -> list[dict]:
     return pq.read_table(table_path(data_dir, table)).to_pylist()
 

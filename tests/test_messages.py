@@ -3,6 +3,7 @@
 import json
 import random
 import struct
+from dataclasses import replace
 from io import BytesIO
 
 import pyarrow as pa
@@ -211,13 +212,39 @@ any_event = st.fixed_dictionaries(
 def test_any_event_survives_encoding_and_decoding(events):
     table = arrow_table(events)
     bodies = encode_batch([table[name].combine_chunks() for name in EVENT_COLUMNS], EVENT_FIELDS)
-    field_counts = pa.array([len(EVENT_FIELDS)] * len(events))
-    assert decode_batch(bodies, field_counts, EVENT_FIELDS).to_pylist() == events
+    assert decode_batch(bodies, EVENT_FIELDS, EVENT_FIELDS).to_pylist() == events
+
+
+SIZE = Field("size", symbols=("S", "L"))
 
 
 @pytest.mark.parametrize(
-    "newer", [EVENT_FIELDS[:-1], (*EVENT_FIELDS, Field("courier_id")), EVENT_FIELDS[::-1]]
+    ("older", "newer"),
+    [
+        (SIZE, Field("courier_id")),
+        (SIZE, Field("courier_id", nullable=True, defaults_to_null=False)),
+        (SIZE, replace(SIZE, symbols=("S",))),
+        (SIZE, Field("size")),
+        (Field("items", "bigint"), Field("items", "int")),
+        (Field("note", nullable=True), Field("note")),
+    ],
 )
-def test_a_version_that_cannot_read_older_messages_is_refused(newer):
+def test_a_version_that_cannot_read_older_messages_is_refused(older, newer):
     with pytest.raises(ValueError, match="cannot read earlier"):
-        MessageFormat("OrderEvent", {1: EVENT_FIELDS, 2: newer})
+        MessageFormat("Parcel", {1: (older,), 2: (newer,)})
+
+
+@pytest.mark.parametrize(
+    ("older", "written", "newer", "read"),
+    [
+        (SIZE, "L", Field("distance", "double", default=0), 0.0),
+        (SIZE, "L", replace(SIZE, symbols=("XS", "S", "L")), "L"),
+        (SIZE, "L", replace(SIZE, symbols=("S", "OTHER"), fallback="OTHER"), "OTHER"),
+        (Field("items", "int"), 7, Field("items", "double", nullable=True), 7.0),
+        (Field("note", nullable=True, null_index=1), "a", Field("note", "binary", (), True), b"a"),
+    ],
+)
+def test_a_lawful_change_reads_older_messages(older, written, newer, read):
+    MessageFormat("Parcel", {1: (older,), 2: (newer,)})
+    bodies = encode_batch([pa.array([written])], [older])
+    assert decode_batch(bodies, [older], [newer]).to_pylist() == [{newer.name: read}]

@@ -8,7 +8,7 @@ from tests.comparing import plan_of
 from waybill.plans.catalog import QUERIES, options_of
 
 # The queries that write no table, so that one plan holds their work.
-REPORTS = [name for name in QUERIES if not options_of(name)]
+REPORTS = [name for name in QUERIES if not options_of(name) or "warehouse" in options_of(name)]
 
 
 @pytest.mark.parametrize("name", REPORTS)

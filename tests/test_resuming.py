@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
-from tests.samples import DAYS, HOURS, at, awkward_tables, land, stored_rows
+from tests.samples import DAYS, HOURS, at, awkward_tables, forget_last_commits, land, stored_rows
 from waybill.plans.catalog import QUERIES, sql_of
 from waybill.plans.ingest import topic_message_ingest
 
@@ -31,14 +31,6 @@ RESUMABLE = [
 ]
 
 
-def forget_last_commits(output: str) -> None:
-    """Leave each job as if it had died between writing its last batch and noting that down."""
-    for commits in Path(output).glob("**/_checkpoint/commits"):
-        last = max((int(path.name) for path in commits.glob("[0-9]*")), default=None)
-        for name in (f"{last}", f".{last}.crc"):
-            (commits / name).unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("name", RESUMABLE)
 def test_interrupted_stream_equals_one_computation(spark, tmp_path, side_by_side, name):
     tables = awkward_tables()

@@ -17,7 +17,7 @@ from waybill.operators.features import rolling_features
 from waybill.operators.lateness import tail_latency
 from waybill.operators.messages import decode_messages
 from waybill.operators.metrics import facility_metrics
-from waybill.operators.resends import drop_resends, last_arrivals
+from waybill.operators.resends import arrival_digests, drop_resends
 from waybill.plans import lateness
 from waybill.plans.catalog import QUERIES, sql_of
 from waybill.plans.flows import broker_topic_job
@@ -99,13 +99,15 @@ def test_arrival_order_metrics_do_not_depend_on_where_batches_are_cut(spark, awk
         batch = frame(spark, [row for row in rows if row["source_offset"] in offsets])
         for _ in range(2 if batch_id == 1 else 1):
             job = ArrivalOrderMetrics(spark, output, partitions=3)
-            job.process(enrich(batch, RECORD_ID), batch_id)
+            job.process(job.narrow(batch), batch_id)
         assert not job.read().isEmpty()
     job.close_out()
     expected = run_sql(lateness.FACILITY_METRICS_DROP_LATE_SQL, awkward_dir)
     assert_same_rows(job.read().drop("key"), expected)
     late = run_sql(lateness.LATE_EVENT_AUDIT_SQL, awkward_dir).select(RECORD_ID).to_pylist()
-    assert job.late_rows() == sum({name: row[name] for name in RECORD_ID} in late for row in rows)
+    late_rows = sum({name: row[name] for name in RECORD_ID} in late for row in rows)
+    assert job.progress().rows["late_rows"] == late_rows
+    assert sum(job.progress().rows.values()) == len(rows)
 
 
 def test_business_time_metrics_keep_their_delay_and_report_late_rows(spark, tmp_path, output):
@@ -175,13 +177,12 @@ def test_resends_chain_across_batches_until_an_hour_passes_without_one(spark, ou
 
     job = orders.EventDeduplicator(spark, output)
     later = [arrival(HOURS), arrival(2 * HOURS), arrival(3 * HOURS + 0.001)]
-    feed(job, spark, [arrival(0), stall(1)], later)
+    feed(job, spark, [arrival(0), stall(1)], later, [arrival(4 * HOURS)])
     assert values(job.read(), "rowtime") == [at(0), at(1), at(3 * HOURS + 0.001)]
-    assert values(job.remembered(), "order_state") == ["ORDER_CREATED"]
 
 
 def test_a_late_original_is_a_resend_only_near_what_was_passed_on(spark):
-    passed_on = last_arrivals(frame(spark, [event(3 * HOURS, event_timestamp=0)]))
+    passed_on = arrival_digests(frame(spark, [event(3 * HOURS, event_timestamp=0)]))
     late = frame(spark, [event(hours * HOURS, event_timestamp=0) for hours in (0, 2)])
     assert values(drop_resends(late, passed_on), "rowtime") == [at(0)]
 

@@ -83,7 +83,7 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, output):
 def test_load_names_outlive_the_rows_that_came_with_them(spark, output):
     table = MergeTable(spark, output, SCHEMA, partition_by="part")
     for amount, load in enumerate("abcd"):
-        table.replace(amounts(spark, (1, amount)), load=load)
+        table.replace(amounts(spark, (1, amount)), loads=[load])
     assert table.loads() == set("abcd")
     assert len(list(Path(output).glob("*/part=1"))) == 2
 
@@ -91,7 +91,7 @@ def test_load_names_outlive_the_rows_that_came_with_them(spark, output):
 def test_superseded_folders_never_hold_current_rows_or_load_names(spark, output):
     for version, rows in enumerate([[(1, 10), (2, 20)], [(2, 21)], [(2, 22)]]):
         changes = amounts(spark, *rows)
-        MergeTable(spark, f"{output}/merged", SCHEMA, "part").replace(changes, load=str(version))
+        MergeTable(spark, f"{output}/merged", SCHEMA, "part").replace(changes, loads=[str(version)])
         SnapshotTable(spark, f"{output}/whole", SCHEMA).write(changes, version)
     assert superseded_folders(spark, f"{output}/merged") == [f"{output}/merged/version=0/part=2"]
     assert superseded_folders(spark, f"{output}/whole") == [f"{output}/whole/version=0"]
@@ -130,6 +130,14 @@ def test_a_feature_backfill_leaves_the_day_before_its_events_alone(spark, output
     assert_same_rows(table.read(), rolling_features(everything))
 
 
+def test_a_feature_backfill_refreshes_the_windows_across_midnight(spark, output):
+    table, expired = FeatureHistory(spark, output), [event(-HOURS), event(-60), event(DAYS + 60)]
+    table.backfill(enrich(frame(spark, [*expired, event(60)])))
+    for day in ([event(60), event(120), event(DAYS - 1)], [event(HOURS)]):
+        table.backfill(enrich(frame(spark, day)))
+        assert_same_rows(table.read(), rolling_features(frame(spark, expired + day)))
+
+
 def test_features_rebuilt_a_few_days_at_a_time_equal_one_rebuild(spark, awkward_dir, output):
     ml_features_backfill(spark, awkward_dir, output, first_day=date(2025, 3, 7))
     stored = ml_features_backfill(spark, awkward_dir, output, last_day=date(2025, 3, 6))
