@@ -142,6 +142,10 @@ def awkward_tables() -> dict[str, list[dict]]:
             {"facility_id": facility, "facility_type": "WAREHOUSE", "region": region}
             for facility, region in listed
         ],
+        "schema_history": [
+            {"schema_id": number, "subject": "", "version": -number, "definition": text}
+            for number, text in enumerate(["", "{", *['{"type": "record", "fields": []}'] * 2])
+        ],
     }
 
 
