@@ -62,7 +62,7 @@ def find_contamination(
 
     name = unused_name(docs, "hits")
     for part in range(parts):
-        own = items.where(salt_of("text", salts=parts) == part).collect()
+        own = items.where(salt_of("item_id", "text", salts=parts) == part).distinct().collect()
         own = [(item_id, bytes(text)) for item_id, text in own]
         automaton = per_worker(docs.sparkSession, own, partial(_automaton, window_words))
         hits = map_texts(partial(_scan, automaton), HITS)
