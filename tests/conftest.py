@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "2",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         # This zone is half an hour off UTC's grid, and its clocks change within the tables' week.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

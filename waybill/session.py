@@ -22,6 +22,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python line of every column expression slows down each micro-batch's planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs that run side by side need more than the default 100, or they compile anew every batch.
+    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 

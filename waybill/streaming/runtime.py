@@ -127,7 +127,7 @@ def _report_drops(query: StreamingQuery, reported: int) -> int:
     Spark counts after each task has combined its rows of a window. So the figure is zero exactly
     when nothing was dropped, but may be below the number of events.
     """
-    latest = query.lastProgress
+    latest = query.lastProgress if query.name else None
     if not latest or latest.batchId <= reported or "watermark" not in latest.eventTime:
         return reported
     for progress in query.recentProgress:
