@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.llm.frames import salt_of, staged
@@ -21,8 +21,8 @@ from waybill.llm.tasks import offsets_of, text_slices
 from waybill.llm.tokens import ID_TYPE, SLICE_BYTES, Encoder, id_column, shared_encoder
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
-# All full windows have one length, so a length is dealt out more finely than other hot keys.
-SHARES_PER_LENGTH = 16384
+# All full windows have one length, so a length is dealt into this many blocks of this many shares.
+FAN_OUT = 128
 
 
 class Slots(NamedTuple):
@@ -138,10 +138,17 @@ def _lay_out(patterns: list[Pattern], window: int, max_padding: float) -> list[S
 
 def _ranked_within_length(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0, without bringing a length into one task."""
-    pieces = pieces.withColumn("share", salt_of("doc_id", "start", salts=SHARES_PER_LENGTH))
-    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("share"))
-    shares = pieces.groupBy("length", "share").count()
-    shares = shares.select("length", "share", (so_far - F.col("count")).alias("earlier"))
+
+    def counted_before(order: str, *within: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*within).orderBy(order)) - F.col("count")
+
+    pieces = pieces.withColumn("share", salt_of("doc_id", "start", salts=FAN_OUT**2))
+    shares = pieces.groupBy("length", "share").count().withColumn("block", F.col("share") % FAN_OUT)
+    blocks = shares.groupBy("length", "block").agg(F.sum("count").alias("count"))
+    blocks = blocks.select("length", "block", counted_before("block", "length").alias("earlier"))
+    earlier = F.col("earlier") + counted_before("share", "length", "block")
+    shares = shares.join(blocks, ["length", "block"])
+    shares = shares.select("length", "share", earlier.alias("earlier"))
     in_share = Window.partitionBy("length", "share").orderBy("doc_id", "start", "doc_tokens", "ids")
     return pieces.join(shares, ["length", "share"]).withColumn(
         "rank", F.col("earlier") + F.row_number().over(in_share) - 1
