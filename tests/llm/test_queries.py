@@ -4,6 +4,7 @@ import re
 
 import duckdb
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, plan_of, records
@@ -64,6 +65,22 @@ def test_every_odd_row_gets_a_result_and_other_columns_are_safe(spark, side_by_s
     side_by_side(check)
 
 
+@pytest.mark.parametrize("name", ["simhash", "lines", "token_files", "packing", "secrets"])
+def test_tasks_that_fail_midway_and_are_retried_change_nothing(spark, side_by_side, name):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this task is lost")
+
+    def check(name):
+        docs = frame(spark, [(n, f"{prose(n % 7, 30)}\n{prose(n % 5, 9)}") for n in range(60)])
+        flaky = docs.mapInArrow(fail_once, docs.schema)
+        retried, smooth = (records(OPERATORS[name](rows)) for rows in (flaky, docs))
+        assert sorted(retried, key=str) == sorted(smooth, key=str)
+
+    side_by_side(check)
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None)]], ids=["empty", "only_null"])
 @pytest.mark.parametrize("name", OPERATORS)
 def test_a_table_without_any_text(spark, side_by_side, name, docs):
