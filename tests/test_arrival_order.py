@@ -194,16 +194,28 @@ def test_latency_readings_cover_all_runs(spark, tmp_path, output):
     assert reading.max_ms - reading.min_ms > 23 * HOURS * 1000
 
 
-def test_a_day_that_is_loaded_in_halves_counts_whole(spark, awkward_dir, tmp_path, output):
+@pytest.mark.parametrize("second", ["both", "late"])
+def test_a_day_that_is_loaded_in_halves_counts_whole(
+    spark, awkward_dir, tmp_path, side_by_side, second
+):
     rows = [row for row in stored_rows(awkward_dir) if row["rowtime"] < at(2 * DAYS)]
-    for is_early in (True, False):
-        half = [row for row in rows if (row["source_offset"] < 150) == is_early]
-        data_dir = land(tmp_path / "data", order_events=half)
-        table = lateness.late_correction_upsert(spark, data_dir, output)
-    assert_same_rows(table, run_sql(lateness.LATE_CORRECTION_UPSERT_SQL, data_dir))
-    files = set(Path(output).rglob("*"))
-    lateness.late_correction_upsert(spark, data_dir, output)
-    assert set(Path(output).rglob("*")) == files
+    sources = {
+        "early": [row for row in rows if row["source_offset"] < 150],
+        "late": [row for row in rows if row["source_offset"] >= 150],
+        "both": rows,
+    }
+
+    def check(second):
+        output = tmp_path / second / "output"
+        data = {at: land(tmp_path / second / at, order_events=sources[at]) for at in sources}
+        for name in ("early", second):
+            table = lateness.late_correction_upsert(spark, data[name], str(output))
+        assert_same_rows(table, run_sql(lateness.LATE_CORRECTION_UPSERT_SQL, data["both"]))
+        files = set(output.rglob("*"))
+        lateness.late_correction_upsert(spark, data[second], str(output))
+        assert set(output.rglob("*")) == files
+
+    side_by_side(check)
 
 
 def test_the_ledger_accounts_for_every_row_across_stops(spark, tmp_path, output, monkeypatch):

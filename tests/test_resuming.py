@@ -1,7 +1,6 @@
 """Streams that get their input in parts and break off before a commit lose and double nothing."""
 
 from itertools import pairwise
-from pathlib import Path
 
 import pytest
 

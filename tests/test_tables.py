@@ -20,6 +20,7 @@ from waybill.operators.features import rolling_features
 from waybill.plans.features import ML_FEATURES_BACKFILL_SQL, ml_features_backfill
 from waybill.plans.flows import dead_letter_replay
 from waybill.plans.ingest import contract_check
+from waybill.schema import RECORD_ID
 from waybill.session import new_run_folder, shared_folder
 from waybill.sinks.folders import Folder
 from waybill.sinks.reports import read_reports, report
@@ -151,7 +152,7 @@ def test_corrections_may_come_in_any_order_and_more_than_once(spark, output):
     on_time = event(11, event_timestamp=happened, order_value=10.0)
     late = event(2 * DAYS, event_timestamp=happened, order_value=30.0)
     for rows in ([late], [on_time, late], [on_time]):
-        CorrectedMetrics(spark, output).load(enrich(frame(spark, rows)))
+        CorrectedMetrics(spark, output).load(enrich(frame(spark, rows), RECORD_ID))
     columns = ("window_start", "total_orders", "avg_order_value", "load_count", "last_load_day")
     corrected = CorrectedMetrics(spark, output).read()
     assert values(corrected, *columns) == [(at(0), 2, 20.0, 2, date(2025, 3, 8))]

@@ -1,6 +1,7 @@
 """Metrics by when events happened, in a table that each day's arrivals correct."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waybill.operators.metrics import (
     CORRECTED_SCHEMA,
@@ -22,24 +23,24 @@ class CorrectedMetrics:
     def load(self, enriched: DataFrame) -> None:
         """Merge UTC days of arrivals, in any order, with one commit per day.
 
-        Give each day with all the rows that it has so far. One that has grown since it was last
-        loaded replaces what it brought then; one that has not changes nothing. The events are read
-        once. Each load then reads only its own tallies and the stored days that they correct.
+        ``enriched`` carries each record's partition and offset. A day that was loaded in part may
+        come again whole, or with only its later offsets; the same load twice changes nothing. The
+        events are read once. A load then reads only its own tallies and the days that they correct.
         """
-        names = (name.split("_") for name in self._table.loads())
-        loaded = dict(sorted((day, int(events)) for day, events in names))
+        loaded = self._table.loads()
         layout = ("load_day", "event_day")
         corrections = daily_corrections(enriched).hint("rebalance", *layout)
         with self._table.folder.scratch() as staged:
             corrections.write.partitionBy(*layout).parquet(staged.path)
             reader = self._spark.read.schema(corrections.schema).option("basePath", staged.path)
-            sizes = reader.parquet(staged.path).groupBy("load_day").sum("total_orders")
-            for day, events in sorted(sizes.collect()):
-                if events > loaded.get(str(day), 0):
+            digest = F.bit_xor(F.xxhash64("source_partition", "last_offset", "total_orders"))
+            days = reader.parquet(staged.path).groupBy("load_day").agg(F.hex(digest))
+            for day, content in sorted(days.collect()):
+                if (load := f"{day}_{content}") not in loaded:
                     arrivals = staged / f"load_day={day}"
                     stored = self._table.read(arrivals.values_of("event_day"))
-                    corrected = apply_corrections(stored, reader.parquet(arrivals.path), day)
-                    self._table.replace(corrected, loads=[f"{day}_{events}"])
+                    corrected = apply_corrections(stored, reader.parquet(arrivals.path))
+                    self._table.replace(corrected, loads=[load])
 
     def read(self) -> DataFrame:
         """The windows as corrected so far, with how many loads brought rows and the latest one."""

@@ -5,9 +5,9 @@ added up, which is what rollups, corrections and map-side combining of a busy fa
 """
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.events import in_state, is_stall
@@ -26,10 +26,12 @@ TALLY_FIELDS = (
 )
 TALLIES = names(TALLY_FIELDS)
 
-# Beside its totals, a corrected window keeps what each day of arrivals brought to it.
+# Beside its totals, a corrected window keeps what each range of offsets brought to it on each day.
+_PART = ("load_day", "source_partition", "first_offset", "last_offset")
+_PART_SCHEMA = "load_day date, source_partition int, first_offset bigint, last_offset bigint"
 CORRECTED_SCHEMA = (
     f"{FACILITY_SCHEMA}, window_start timestamp, {ddl(TALLY_FIELDS)}, load_count int, "
-    f"last_load_day date, loads array<struct<load_day date, {ddl(TALLY_FIELDS)}>>, event_day date"
+    f"last_load_day date, parts array<struct<{_PART_SCHEMA}, {ddl(TALLY_FIELDS)}>>, event_day date"
 )
 
 _YEAR_3000_MS = int(datetime(3000, 1, 1, tzinfo=UTC).timestamp()) * 1000
@@ -111,24 +113,39 @@ def daily_corrections(enriched: DataFrame) -> DataFrame:
             *FACILITY,
             window_start("business_time").alias("window_start"),
             utc_day("rowtime").alias("load_day"),
+            "source_partition",
+        )
+        .agg(
+            *tallies(),
+            F.min("source_offset").alias("first_offset"),
+            F.max("source_offset").alias("last_offset"),
         )
-        .agg(*tallies())
         .withColumn("event_day", utc_day("window_start"))
     )
 
 
-def apply_corrections(stored: DataFrame, corrections: DataFrame, load_day: date) -> DataFrame:
-    """Put the ``daily_corrections`` of one day in place of its share of the stored windows."""
+def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Merge ``daily_corrections`` into stored windows of CORRECTED_SCHEMA.
+
+    Of two parts of a day, one whose offsets lie within the other's is already counted in it. So a
+    day may come again, come again with more rows, or come as just the rows that it has gained.
+    """
     window = [*FACILITY, "window_start", "event_day"]
+    widest_first = Window.partitionBy(*window, "load_day", "source_partition").orderBy(
+        "first_offset", F.desc("last_offset"), F.desc("total_orders")
+    )
+    reached = F.max("last_offset").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        stored.select(*window, F.inline("loads"))
-        .where(F.col("load_day") != load_day)
+        stored.select(*window, F.inline("parts"))
         .unionByName(corrections)
+        .repartition(*window)
+        .withColumn("is_covered", reached >= F.col("last_offset"))
+        .where("is_covered IS NOT TRUE")
         .groupBy(window)
         .agg(
             *sums(),
-            F.count("*").cast("int").alias("load_count"),
+            F.size(F.collect_set("load_day")).alias("load_count"),
             F.max("load_day").alias("last_load_day"),
-            F.collect_list(F.struct("load_day", *TALLIES)).alias("loads"),
+            F.collect_list(F.struct(*_PART, *TALLIES)).alias("parts"),
         )
     )

@@ -11,6 +11,7 @@ from waybill.operators import lateness
 from waybill.operators.enrich import enrich, gate
 from waybill.operators.metrics import facility_metrics, with_business_time
 from waybill.plans._sql import CLOSED, GATE, MEASURES, WITH_EVENTS
+from waybill.schema import RECORD_ID
 from waybill.session import new_run_folder
 from waybill.sinks.reports import report
 from waybill.sources.tables import read_events, stream_events
@@ -216,7 +217,7 @@ def late_correction_upsert(
 ) -> DataFrame:
     """Load each day of arrivals into business-time metrics, correcting the earlier windows."""
     table = CorrectedMetrics(spark, output or new_run_folder(spark, "corrected-metrics"))
-    table.load(enrich(read_events(spark, data_dir)))
+    table.load(enrich(read_events(spark, data_dir), RECORD_ID))
     return table.read()
 
 
