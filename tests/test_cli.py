@@ -1,12 +1,17 @@
 """The command line."""
 
+import json
 from datetime import UTC, date, datetime
 
 import pytest
 
 from tests.comparing import values
 from waybill import cli
+from waybill.operators.messages import ORDER_EVENT_FORMAT
 from waybill.plans.catalog import QUERIES, options_of
+from waybill.schema import EVENT_COLUMNS, names
+from waybill.sources.topics import BrokerTopic
+from waybill.streaming.broker import TopicFlow
 
 
 @pytest.fixture(autouse=True)
@@ -43,6 +48,19 @@ def test_run_refuses_an_option_that_the_query_does_not_take(small_dir):
         cli.main(["run", "tier_mix", "--data", small_dir, "--every", "5"])
 
 
+def test_topics_takes_schemas_and_ids_at_run_time(tmp_path, monkeypatch):
+    flows, schema = [], tmp_path / "order.avsc"
+    schema.write_text(json.dumps(ORDER_EVENT_FORMAT.avro_schema()))
+    monkeypatch.setattr(BrokerTopic, "follow", lambda topic, spark: None)
+    monkeypatch.setattr(TopicFlow, "run", lambda flow, messages: flows.append(flow))
+    options = ["--schemas", f"17={schema}", "--enriched-id", "31", "--dead-letters", "refused"]
+    cli.main(["topics", "--servers", "broker:9092", "--checkpoints", str(tmp_path), *options])
+    (flow,) = flows
+    assert (flow.order_format.schema_id, flow.enriched_format.schema_id) == (17, 31)
+    assert names(flow.order_format.fields) == EVENT_COLUMNS
+    assert flow.dead_letters.name == "refused"
+
+
 def test_superseded_lists_folders_and_deletes_none(tmp_path, capsys):
     for version in (8, 9, 10):
         (tmp_path / f"version={version}").mkdir()
