@@ -21,6 +21,9 @@ VALUES = {
     "4111 1111 1111 1111": "card",
     "4111111111111111": "card",
     "3782-822463-10005": "card",
+    "122222222222229": "card",
+    "7000111111111118": "card",
+    "9792111111111116": "card",
     "192.0.2.17": "ipv4",
     "123-45-6789": "ssn",
     "1987-03-09": "date",
@@ -80,6 +83,7 @@ def test_what_fails_validation_is_left_alone(spark):
         *ODD_TEXTS,
         "4111111111111112 DE88370400440532013000 999.1.1.1 1.2.3.4.5 01.2.3.4 666-12-3456",
         "2023-02-30, 1850-01-01, version 2.0, +12 34, a@b and ab4111111111111111",
+        "at 1741200000006 ms or 1741200000000008 µs, in the book 9780000000008",
         "1" * 20_000 + "@" * 20_000,
     ]
     found = pseudonymise(frame(spark, list(enumerate(texts))), KEY)

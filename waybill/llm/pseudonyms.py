@@ -24,6 +24,8 @@ MIN_KEY_BYTES = 16
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 # The values of an address octet with one, two and three digits.
 OCTETS = (range(10), range(10, 100), range(100, 256))
+# How the 13-digit numbers of books begin.
+BOOK_PREFIXES = ("978", "979")
 
 SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 REWRITE = pa.struct({"text": pa.string(), "spans": pa.list_(SPAN)})
@@ -98,7 +100,10 @@ def _luhn_digit(body: str) -> str:
 
 def _card(written: str, permutation: Permutation) -> str | None:
     bare = _bare(written)
-    if bare[-1] != _luhn_digit(bare[:-1]):
+    # Cards that begin with 1 have 15 digits. Other such numbers are mostly epoch times.
+    if bare[-1] != _luhn_digit(bare[:-1]) or (bare[0] == "1" and len(bare) != 15):
+        return None
+    if len(bare) == 13 and bare.startswith(BOOK_PREFIXES):
         return None
     body = bare[0] + _permuted(bare[1:-1], permutation, f"card {bare[0]}")
     return _written_like(written, body + _luhn_digit(body))
@@ -181,7 +186,7 @@ FORMATS = (
     ),
     Format(
         "card",
-        _standing_alone(r"(?<!\+)[2-6]\d{3}(?:\d{9,15}|([ -])(?:\d{4}\1\d{4}|\d{6})\1\d{4,5})"),
+        _standing_alone(r"(?<!\+)[1-9]\d{3}(?:\d{9,15}|([ -])(?:\d{4}\1\d{4}|\d{6})\1\d{4,5})"),
         _card,
     ),
     Format("ipv4", _standing_alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _address),
