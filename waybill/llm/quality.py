@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.frames import let, text_or_empty, unused_name
+from waybill.llm.lexicon import terms_of
 
 PHRASE_WORDS = 3
 
@@ -96,6 +97,19 @@ class Rule(NamedTuple):
     rejects: Callable[[Mapping[str, Column]], Column]
 
 
+def term_rule(name: str, terms: Sequence[str], words_per_hit: int = 200) -> Rule:
+    """Reject texts that are dense with lower-case ``terms``, such as those of ``learn_terms``.
+
+    A text may have one of them by chance, and one more for every ``words_per_hit`` words.
+    """
+
+    def rejects(doc: Mapping[str, Column]) -> Column:
+        hits = F.filter(terms_of(doc["text"]), lambda term: term.isin(*terms))
+        return F.size(hits) > 1 + doc["n_words"] / words_per_hit
+
+    return Rule(name, rejects if terms else lambda doc: F.lit(False))
+
+
 TOO_SHORT = Rule("too_short", lambda doc: doc["n_words"] < 50)
 REPEATED_PHRASES = Rule("repeated_phrases", lambda doc: 2 * doc["n_repeat_words"] > doc["n_words"])
 RULES = (

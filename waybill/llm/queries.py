@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from waybill.llm.decontamination import find_contamination
 from waybill.llm.frames import text_or_empty
 from waybill.llm.language import identify_languages, train_language_model
+from waybill.llm.lexicon import learn_terms
 from waybill.llm.lines import dedup_lines
 from waybill.llm.packing import pack
 from waybill.llm.pseudonyms import pseudonymise
-from waybill.llm.quality import REPEATED_PHRASES, TOO_SHORT, judge
+from waybill.llm.quality import REPEATED_PHRASES, RULES, TOO_SHORT, Rule, judge, term_rule
 from waybill.llm.secret_scans import BASE_RULES, scan_secrets
 from waybill.llm.simhash import near_duplicates
 from waybill.llm.suffix_tree import score_documents, train_suffix_tree
 from waybill.llm.token_files import read_token_files, write_token_files
 from waybill.llm.tokens import tokenizer_path
 from waybill.session import new_run_folder
+from waybill.sinks.folders import Folder
 from waybill.sources.tables import table_path
 
 # Spark hides settings with "secret" in their name from its logs.
@@ -63,10 +65,19 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     )
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> tuple[Rule, ...]:
+    """The standard rules, and one for the terms of toxic texts if the folder has ``labels``."""
+    labels = table_path(data_dir, "labels")
+    if not Folder(spark, labels).exists():
+        return RULES
+    terms = learn_terms(read_documents(spark, data_dir), spark.read.parquet(labels), "toxic")
+    return (*RULES, term_rule("toxic_terms", terms))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, and whether the cascade of quality rules keeps it."""
     report = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = judge(read_documents(spark, data_dir), report=report)
+    judged = judge(read_documents(spark, data_dir), quality_rules(spark, data_dir), report)
     base_failed = TOO_SHORT.rejects(judged) | REPEATED_PHRASES.rejects(judged)
     return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
 
