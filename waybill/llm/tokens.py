@@ -20,7 +20,7 @@ from waybill.llm.tasks import MEGABYTE, offsets_of, per_worker, strings_of, utf8
 
 # How ids are held in binary columns.
 ID_TYPE = np.dtype("<u4")
-SLICE_BYTES = 4 * MEGABYTE
+SLICE_BYTES = MEGABYTE
 CACHE_BYTES = 64 * MEGABYTE
 CACHE_ENTRY_BYTES = 120
 
