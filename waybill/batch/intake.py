@@ -17,18 +17,13 @@ from waybill.schema import (
     RECORD_ID_SCHEMA,
     ddl,
 )
-from waybill.session import in_parallel
-from waybill.sinks.layout import (
-    EVENT_BUCKETS,
-    read_bucketed,
-    read_route,
-    write_bucketed,
-    write_routed,
-)
+from waybill.sinks.layout import EVENT_BUCKETS, read_route, with_bucket, write_routed
 from waybill.sinks.tables import newest_version, next_version
 
 REJECTED_SCHEMA = f"{EVENT_SCHEMA}, violations string, violation_count int"
 OUTBOX_SCHEMA = f"{RECORD_ID_SCHEMA}, message_key binary, message_value binary"
+# A record's copies are written out this many at a time, so that no row holds them all.
+_COPIES_PER_BLOCK = 1 << 20
 
 
 def ingest_payloads(payloads: DataFrame, path: str) -> None:
@@ -74,25 +69,35 @@ def read_rejected_events(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish_events(events: DataFrame, path: str) -> None:
-    """Encode each valid record once as a keyed message in an outbox; set the other rows aside."""
+    """Encode each valid record once as a keyed message in an outbox; set the other rows aside.
+
+    The events are read once, and each record is stored with the number of its ``copies``.
+    """
     checked = check_events(events)
     is_valid = F.col("route") == "valid"
-    messages = encode_messages(checked.where(is_valid))
-    records = messages.select(*RECORD_ID, "message_key", "message_value").distinct()
-    refused = checked.where(~is_valid).drop("route")
+    refusal = F.struct(*checked.drop("route", *RECORD_ID).columns)
+    records = encode_messages(checked, wanted=is_valid).select(
+        *RECORD_ID,
+        "message_key",
+        "message_value",
+        F.when(is_valid, "outbox").otherwise("refused").alias("route"),
+        F.when(~is_valid, refusal).alias("refusal"),
+    )
+    records = records.groupBy(records.columns).agg(F.count("*").alias("copies"))
+    records = records.select("*", "refusal.*").drop("refusal")
     with next_version(events.sparkSession, path) as version:
-        in_parallel(
-            events.sparkSession,
-            lambda: write_bucketed(records, f"{version}/outbox", EVENT_BUCKETS, key="message_key"),
-            lambda: refused.write.parquet(f"{version}/refused"),
-        )
+        write_routed(with_bucket(records, EVENT_BUCKETS, "message_key"), version, "bucket")
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
     """The messages that wait for replay, with the ``bucket`` of their key."""
-    return read_bucketed(spark, f"{newest_version(spark, path)}/outbox", OUTBOX_SCHEMA)
+    return read_route(spark, newest_version(spark, path), "outbox", f"{OUTBOX_SCHEMA}, bucket int")
 
 
 def read_refused_events(spark: SparkSession, path: str) -> DataFrame:
     """The rows that could not be published, whole and with their ``violations``."""
-    return spark.read.schema(REJECTED_SCHEMA).parquet(f"{newest_version(spark, path)}/refused")
+    schema = f"{REJECTED_SCHEMA}, copies bigint"
+    records = read_route(spark, newest_version(spark, path), "refused", schema)
+    remaining = F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_PER_BLOCK)))
+    copy = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(_COPIES_PER_BLOCK))))
+    return records.withColumn("copies", remaining).withColumn("copies", copy).drop("copies")

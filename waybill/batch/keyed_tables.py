@@ -1,12 +1,11 @@
 """Enriched events, metrics and features stored in buckets by facility key."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.operators.features import rolling_features
-from waybill.operators.metrics import facility_metrics
+from waybill.operators.features import metrics_and_features
 from waybill.session import in_parallel
 from waybill.sinks.layout import EVENT_BUCKETS, WINDOW_BUCKETS, read_bucketed, write_bucketed
 from waybill.sinks.tables import newest_version, next_version
@@ -19,14 +18,24 @@ BUCKETS = {
 
 
 def write_keyed_tables(enriched: DataFrame, path: str) -> None:
-    """Write a new version of the three tables, the windows that are still open included."""
-    tables = (enriched, facility_metrics(enriched), rolling_features(enriched))
-    with next_version(enriched.sparkSession, path) as version:
-        writes = (
-            partial(write_bucketed, rows, f"{version}/{name}", buckets)
-            for rows, (name, buckets) in zip(tables, BUCKETS.items(), strict=True)
+    """Write a new version of the three tables, the windows that are still open included.
+
+    The source is read once. The windows are summed from the few stored columns that they need.
+    """
+    spark = enriched.sparkSession
+    with next_version(spark, path) as version:
+
+        def write(rows: DataFrame, name: str) -> None:
+            write_bucketed(rows, f"{version}/{name}", BUCKETS[name])
+
+        write(enriched, "enriched_events")
+        stored = read_bucketed(spark, f"{version}/enriched_events", enriched.schema.toDDL())
+        metrics, features = metrics_and_features(stored)
+        in_parallel(
+            spark,
+            lambda: write(metrics, "facility_metrics"),
+            lambda: write(features, "ml_features"),
         )
-        in_parallel(enriched.sparkSession, *writes)
 
 
 def key_placement(spark: SparkSession, path: str) -> DataFrame:

@@ -46,13 +46,17 @@ _UTF8 = (
 )
 
 
-def encode_record(fields: Sequence[Field]) -> Column:
-    """The Avro body of each row's ``fields``. A row that does not fit them fails the task."""
+def encode_record(fields: Sequence[Field], wanted: Column | bool = True) -> Column:
+    """The Avro body of the ``fields`` of each ``wanted`` row, and null for the others.
 
-    def encode(*columns: pa.Array) -> pa.Array:
-        return encode_batch(columns, fields)
+    A wanted row that does not fit the fields fails the task.
+    """
+
+    def encode(is_wanted: pa.Array, *columns: pa.Array) -> pa.Array:
+        bodies = encode_batch([column.filter(is_wanted) for column in columns], fields)
+        return pc.replace_with_mask(pa.nulls(len(is_wanted), bodies.type), is_wanted, bodies)
 
-    return F.arrow_udf(encode, "binary")(*names(fields))
+    return F.arrow_udf(encode, "binary")(F.lit(wanted), *names(fields))
 
 
 def decode_record(body: Column, writer: Column, versions: Sequence[Sequence[Field]]) -> Column:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from waybill.functions.events import in_state, moves
 from waybill.functions.times import LOOKBACK, WAIT, WINDOW, interval, shift, window_start
-from waybill.operators.metrics import mean_value, sums, window_key
+from waybill.operators.metrics import mean_value, measures, sums, tallies, window_key
 from waybill.schema import ASSIGNED, CANCELLED, FACILITY, PROCESSING
+from waybill.session import checkpointed
 
 FEATURES = ("rolling_order_volume", "rolling_cancel_rate", "rolling_avg_value", "sla_breach_flag")
 
@@ -73,6 +74,17 @@ def features_from_panes(
     return _publish(panes.groupBy(*group, window).agg(*sums(PANE_SUMS)), group)
 
 
+def metrics_and_features(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The standard metrics and features of stored events, which are summed once for both."""
+    slots = checkpointed(
+        enriched.groupBy(*FACILITY, F.window("rowtime", interval(WINDOW))).agg(
+            *tallies(), F.struct(*_pane_sums(ASSIGNED)).alias("pane")
+        )
+    )
+    panes = slots.select(*FACILITY, F.col("window.start").alias("pane_start"), "pane.*")
+    return slots.select(*window_key(), *measures()), features_from_panes(panes, FACILITY)
+
+
 def active_orders(events: DataFrame, wait: timedelta = WAIT) -> DataFrame:
     """The events and an estimate of the distinct orders per facility and sliding window.
 

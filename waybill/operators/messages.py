@@ -90,14 +90,20 @@ def order_format(definitions: Mapping[int, str] | None) -> MessageFormat:
 
 
 def encode_messages(
-    rows: DataFrame, message_format: MessageFormat = ORDER_EVENT_FORMAT, key: str = "facility_id"
+    rows: DataFrame,
+    message_format: MessageFormat = ORDER_EVENT_FORMAT,
+    key: str = "facility_id",
+    wanted: Column | bool = True,
 ) -> DataFrame:
-    """Add ``message_key`` and ``message_value`` to rows that fit the format's newest version."""
+    """Add ``message_key``, and a ``message_value`` to the ``wanted`` rows.
+
+    Those must fit the format's newest version.
+    """
     header = F.lit(_header(message_format.schema_id))
     return rows.withColumns(
         {
             "message_key": F.col(key).cast("binary"),
-            "message_value": F.concat(header, encode_record(message_format.fields)),
+            "message_value": F.concat(header, encode_record(message_format.fields, wanted)),
         }
     )
 

@@ -61,8 +61,7 @@ class DailyTable(AppendTable):
         with self.folder.scratch() as loads:
             rows.write.partitionBy("load", "event_day").parquet(loads.path)
             for name in sorted(loads.values_of("load")):
-                if not (target := self.folder / f"load={name}").exists():
-                    (loads / f"load={name}").publish_as(target)
+                self.adopt(loads / f"load={name}", name)
 
     def days(self) -> list[date]:
         """The days that have rows, oldest first."""

@@ -111,6 +111,12 @@ class AppendTable(Table):
             with target.drafted() as draft:
                 self._write(rows, draft, self._partition_by)
 
+    def adopt(self, written: Folder, load: int | str) -> None:
+        """Move in a folder that has this table's layout, unless a load of that name is there."""
+        target = self.folder / f"load={load}"
+        if not target.exists():
+            written.publish_as(target)
+
     def loads(self) -> list[str]:
         """The names of the loads so far."""
         return self.folder.values_of("load")

@@ -16,7 +16,7 @@ from waybill.operators.validation import missing_columns, repair_letters
 from waybill.schema import METRIC_SCHEMA, RECORD_ID
 from waybill.sinks.daily import DailyTable
 from waybill.sinks.folders import Folder
-from waybill.sinks.layout import with_day
+from waybill.sinks.layout import read_route, with_day, write_routed
 from waybill.sinks.tables import MergeTable, days_between, save
 from waybill.streaming.runtime import for_each_batch, for_each_result
 
@@ -151,21 +151,25 @@ class Warehouse:
         """Load the enriched events whose required columns are filled; the rest are dead letters.
 
         ``enriched`` carries each record's partition and offset, by which a replay knows it again.
+        Each batch is read once, and parted as it is written.
         """
         dated = with_day(enriched, "rowtime")
         table = self.create_table(ENRICHED_EVENTS, dated.schema)
-        is_loadable = F.col("missing_columns") == ""
         # Only a batch from before this start can come again.
         diverted = self.dead_letters.partitions()
 
         def load(batch: DataFrame, batch_id: int) -> None:
-            table.append(batch.where(is_loadable), batch_id)
-            if str(batch_id) not in diverted:
-                letters = batch.where(~is_loadable).withColumn("batch", F.lit(batch_id))
-                self.dead_letters.replace(letters)
-
-        checked = dated.withColumn("missing_columns", missing_columns())
-        return for_each_batch(checked, load, table.folder.path, every)
+            with table.folder.scratch() as routes:
+                write_routed(batch, routes.path, "event_day")
+                if (loadable := routes / "route=loadable").exists():
+                    table.adopt(loadable, batch_id)
+                if str(batch_id) not in diverted:
+                    letters = read_route(self._spark, routes.path, "dead", dated.schema.toDDL())
+                    marks = {"missing_columns": missing_columns(), "batch": F.lit(batch_id)}
+                    self.dead_letters.replace(letters.withColumns(marks))
+
+        route = F.when(missing_columns() == "", "loadable").otherwise("dead")
+        return for_each_batch(dated.withColumn("route", route), load, table.folder.path, every)
 
     def replay_dead_letters(self, facilities: DataFrame) -> DataFrame:
         """Repair the dead letters, load those that are whole now, and keep only the others.
