@@ -16,7 +16,8 @@ from waybill.batch.backfill import FeatureHistory, MetricsHistory
 from waybill.batch.corrections import CorrectedMetrics
 from waybill.batch.intake import read_valid_events
 from waybill.operators.enrich import enrich
-from waybill.operators.features import rolling_features
+from waybill.operators.features import metrics_and_features, rolling_features
+from waybill.operators.metrics import facility_metrics
 from waybill.plans.features import ML_FEATURES_BACKFILL_SQL, ml_features_backfill
 from waybill.plans.flows import dead_letter_replay
 from waybill.plans.ingest import contract_check
@@ -147,6 +148,13 @@ def test_features_rebuilt_a_few_days_at_a_time_equal_one_rebuild(spark, awkward_
     assert_same_rows(ml_features_backfill(spark, awkward_dir, output), expected)
 
 
+def test_events_summed_once_give_the_same_metrics_and_features(spark, awkward_dir):
+    enriched = enrich(frame(spark, stored_rows(awkward_dir)))
+    metrics, features = metrics_and_features(enriched)
+    assert_same_rows(metrics, facility_metrics(enriched).toArrow())
+    assert_same_rows(features, rolling_features(enriched).toArrow())
+
+
 def test_corrections_may_come_in_any_order_and_more_than_once(spark, output):
     happened = epoch_ms(at(10))
     on_time = event(11, event_timestamp=happened, order_value=10.0)
@@ -158,6 +166,37 @@ def test_corrections_may_come_in_any_order_and_more_than_once(spark, output):
     assert values(corrected, *columns) == [(at(0), 2, 20.0, 2, date(2025, 3, 8))]
 
 
+@pytest.mark.parametrize(
+    "loads",
+    [
+        pytest.param([[0, 1, 2], [1, 2, 3, 3]], id="overlapping"),
+        pytest.param([[0, 3, 3], [1, 2]], id="interleaved"),
+        pytest.param([[0, 1, 2, 3], [3, 3], [3]], id="further-copy"),
+    ],
+)
+def test_a_day_may_be_cut_into_loads_anywhere(spark, tmp_path, side_by_side, loads):
+    rows = [event(10 + number, order_value=10.0 * number) for number in range(4)]
+
+    def check(loads):
+        path = str(tmp_path / "".join(map(str, loads[0])))
+        for load in loads:
+            arrivals = frame(spark, [rows[number] for number in load])
+            CorrectedMetrics(spark, path).load(enrich(arrivals, RECORD_ID))
+        corrected = CorrectedMetrics(spark, path).read()
+        assert values(corrected, "total_orders", "avg_order_value", "load_count") == [(5, 18.0, 1)]
+
+    side_by_side(check)
+
+
+def test_a_correction_that_broke_off_before_its_commit_is_made_again(spark, output, monkeypatch):
+    arrivals = enrich(frame(spark, [event(10), event(20)]), RECORD_ID)
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(MergeTable, "replace", lambda *_, **__: 1 / 0)
+        CorrectedMetrics(spark, output).load(arrivals)
+    CorrectedMetrics(spark, output).load(arrivals)
+    assert values(CorrectedMetrics(spark, output).read(), "total_orders") == [2]
+
+
 def test_valid_and_rejected_events_add_up_to_the_input(spark, awkward_dir, output):
     rejected = contract_check(spark, awkward_dir, output).count()
     tiers = values(read_valid_events(spark, output), "priority_tier")

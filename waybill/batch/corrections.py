@@ -1,49 +1,79 @@
 """Metrics by when events happened, in a table that each day's arrivals correct."""
 
+import uuid
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.metrics import (
     CORRECTED_SCHEMA,
     apply_corrections,
+    daily_arrivals,
     daily_corrections,
     measures,
+    uncounted,
 )
-from waybill.schema import FACILITY
-from waybill.sinks.tables import MergeTable
+from waybill.schema import FACILITY, RECORD_ID_SCHEMA
+from waybill.session import checkpointed, in_parallel
+from waybill.sinks.tables import AppendTable, MergeTable
 
 
 class CorrectedMetrics:
-    """Five-minute metrics that drop no late event, and revise stored windows instead."""
+    """Five-minute metrics that drop no late event, and revise stored windows instead.
+
+    A ledger lists the records that each load counted. An entry holds only once the metrics have
+    committed its name, so a load that broke off in between is simply made again.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._table = MergeTable(spark, path, CORRECTED_SCHEMA, partition_by="event_day")
+        self._ledger = AppendTable(spark, f"{path}/_counted", f"{RECORD_ID_SCHEMA}, copies bigint")
 
     def load(self, enriched: DataFrame) -> None:
         """Merge UTC days of arrivals, in any order, with one commit per day.
 
-        ``enriched`` carries each record's partition and offset. A day that was loaded in part may
-        come again whole, or with only its later offsets; the same load twice changes nothing. The
-        events are read once. A load then reads only its own tallies and the days that they correct.
+        ``enriched`` carries each record's partition and offset. A day may be cut into loads
+        anywhere, and these may overlap: a record counts as often as the load with most copies of
+        it has it. Of earlier loads, only the record ids of the same days are read.
         """
-        loaded = self._table.loads()
+        arrivals = self._without_counted(daily_arrivals(enriched))
         layout = ("load_day", "event_day")
-        corrections = daily_corrections(enriched).hint("rebalance", *layout)
+        corrections = daily_corrections(arrivals).hint("rebalance", *layout)
+        records = arrivals.select(*self._ledger.schema.names, "load_day")
         with self._table.folder.scratch() as staged:
-            corrections.write.partitionBy(*layout).parquet(staged.path)
-            reader = self._spark.read.schema(corrections.schema).option("basePath", staged.path)
-            digest = F.bit_xor(F.xxhash64("source_partition", "last_offset", "total_orders"))
-            days = reader.parquet(staged.path).groupBy("load_day").agg(F.hex(digest))
-            for day, content in sorted(days.collect()):
-                if (load := f"{day}_{content}") not in loaded:
-                    arrivals = staged / f"load_day={day}"
-                    stored = self._table.read(arrivals.values_of("event_day"))
-                    corrected = apply_corrections(stored, reader.parquet(arrivals.path))
-                    self._table.replace(corrected, loads=[load])
+            tallies, entries = staged / "tallies", staged / "entries"
+            in_parallel(
+                self._spark,
+                lambda: corrections.write.partitionBy(*layout).parquet(tallies.path),
+                lambda: records.write.partitionBy("load_day").parquet(entries.path),
+            )
+            reader = self._spark.read.schema(corrections.schema).option("basePath", tallies.path)
+            for day in sorted(tallies.values_of("load_day")):
+                load, added = f"{day}_{uuid.uuid4().hex}", tallies / f"load_day={day}"
+                self._ledger.adopt(entries / f"load_day={day}", load)
+                stored = self._table.read(added.values_of("event_day"))
+                corrected = apply_corrections(stored, reader.parquet(added.path))
+                self._table.replace(corrected, loads=[load])
 
     def read(self) -> DataFrame:
-        """The windows as corrected so far, with how many loads brought rows and the latest one."""
+        """The windows as corrected so far, with how many days brought rows and the latest one."""
         return self._table.read().select(
-            *FACILITY, "window_start", *measures(), "load_count", "last_load_day"
+            *FACILITY,
+            "window_start",
+            *measures(),
+            F.size("load_days").alias("load_count"),
+            F.array_max("load_days").alias("last_load_day"),
         )
+
+    def _without_counted(self, arrivals: DataFrame) -> DataFrame:
+        """Copies share their day, so the days that come for the first time need no shuffle."""
+        day_of = {load: date.fromisoformat(load.partition("_")[0]) for load in self._table.loads()}
+        is_known = F.col("load_day").isin(sorted(set(day_of.values())))
+        known = arrivals.where(is_known)
+        days = {day for (day,) in known.select("load_day").distinct().collect()}
+        if not days:
+            return arrivals
+        counted = self._ledger.read(load for load, day in day_of.items() if day in days)
+        return arrivals.where(~is_known).unionByName(checkpointed(uncounted(known, counted)))

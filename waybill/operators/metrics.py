@@ -7,12 +7,12 @@ added up, which is what rollups, corrections and map-side combining of a busy fa
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.events import in_state, is_stall
 from waybill.functions.times import WAIT, WINDOW, interval, utc_day, window_start
-from waybill.schema import CANCELLED, FACILITY, FACILITY_SCHEMA, Field, ddl, names
+from waybill.schema import CANCELLED, FACILITY, FACILITY_SCHEMA, RECORD_ID, Field, ddl, names
 
 # The columns of an enriched event that go into the tallies.
 TALLIED_COLUMNS = ("order_state", "previous_state", "order_value", "is_high_value")
@@ -26,12 +26,9 @@ TALLY_FIELDS = (
 )
 TALLIES = names(TALLY_FIELDS)
 
-# Beside its totals, a corrected window keeps what each range of offsets brought to it on each day.
-_PART = ("load_day", "source_partition", "first_offset", "last_offset")
-_PART_SCHEMA = "load_day date, source_partition int, first_offset bigint, last_offset bigint"
 CORRECTED_SCHEMA = (
-    f"{FACILITY_SCHEMA}, window_start timestamp, {ddl(TALLY_FIELDS)}, load_count int, "
-    f"last_load_day date, parts array<struct<{_PART_SCHEMA}, {ddl(TALLY_FIELDS)}>>, event_day date"
+    f"{FACILITY_SCHEMA}, window_start timestamp, {ddl(TALLY_FIELDS)}, load_days array<date>, "
+    "event_day date"
 )
 
 _YEAR_3000_MS = int(datetime(3000, 1, 1, tzinfo=UTC).timestamp()) * 1000
@@ -105,47 +102,46 @@ def with_business_time(events: DataFrame) -> DataFrame:
     return dated.withColumn("business_time", F.timestamp_millis("event_timestamp"))
 
 
-def daily_corrections(enriched: DataFrame) -> DataFrame:
-    """What each UTC day of arrival, its ``load_day``, adds to each business-time window."""
+def daily_arrivals(enriched: DataFrame) -> DataFrame:
+    """Each row as one of its record's ``copies``, with its window and its UTC ``load_day``."""
+    return with_business_time(enriched).select(
+        *RECORD_ID,
+        *FACILITY,
+        *TALLIED_COLUMNS,
+        window_start("business_time").alias("window_start"),
+        utc_day("rowtime").alias("load_day"),
+        F.lit(1).cast("bigint").alias("copies"),
+    )
+
+
+def uncounted(arrivals: DataFrame, counted: DataFrame) -> DataFrame:
+    """The records of ``arrivals`` that have more ``copies`` than were ``counted``, and how many."""
+    facts = [name for name in arrivals.columns if name not in counted.columns]
+    debits = counted.withColumn("copies", -F.col("copies"))
     return (
-        with_business_time(enriched)
-        .groupBy(
-            *FACILITY,
-            window_start("business_time").alias("window_start"),
-            utc_day("rowtime").alias("load_day"),
-            "source_partition",
-        )
-        .agg(
-            *tallies(),
-            F.min("source_offset").alias("first_offset"),
-            F.max("source_offset").alias("last_offset"),
-        )
+        arrivals.unionByName(debits, allowMissingColumns=True)
+        .groupBy(*RECORD_ID)
+        .agg(*sums(["copies"]), *(F.first(name, ignorenulls=True).alias(name) for name in facts))
+        .where(F.col("copies") > 0)
+    )
+
+
+def daily_corrections(arrivals: DataFrame) -> DataFrame:
+    """What each ``load_day`` of ``daily_arrivals`` adds to each business-time window."""
+    key = [*FACILITY, "window_start", "load_day"]
+    return (
+        arrivals.groupBy(*key, "copies")
+        .agg(*tallies())
+        .select(*key, *((F.col(name) * F.col("copies")).alias(name) for name in TALLIES))
         .withColumn("event_day", utc_day("window_start"))
     )
 
 
 def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Merge ``daily_corrections`` into stored windows of CORRECTED_SCHEMA.
-
-    Of two parts of a day, one whose offsets lie within the other's is already counted in it. So a
-    day may come again, come again with more rows, or come as just the rows that it has gained.
-    """
-    window = [*FACILITY, "window_start", "event_day"]
-    widest_first = Window.partitionBy(*window, "load_day", "source_partition").orderBy(
-        "first_offset", F.desc("last_offset"), F.desc("total_orders")
-    )
-    reached = F.max("last_offset").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
+    """Add ``daily_corrections`` to stored windows of CORRECTED_SCHEMA."""
+    added = corrections.withColumn("load_days", F.array("load_day")).drop("load_day")
     return (
-        stored.select(*window, F.inline("parts"))
-        .unionByName(corrections)
-        .repartition(*window)
-        .withColumn("is_covered", reached >= F.col("last_offset"))
-        .where("is_covered IS NOT TRUE")
-        .groupBy(window)
-        .agg(
-            *sums(),
-            F.size(F.collect_set("load_day")).alias("load_count"),
-            F.max("load_day").alias("last_load_day"),
-            F.collect_list(F.struct(*_PART, *TALLIES)).alias("parts"),
-        )
+        stored.unionByName(added)
+        .groupBy(*FACILITY, "window_start", "event_day")
+        .agg(*sums(), F.array_distinct(F.flatten(F.collect_set("load_days"))).alias("load_days"))
     )
