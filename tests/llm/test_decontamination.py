@@ -1,7 +1,15 @@
 """Hits, their offsets in the original text, and benchmarks that take several passes."""
 
-from tests.llm.corpora import by_id, frame, prose
-from waybill.llm.decontamination import find_contamination
+import pytest
+
+from tests.comparing import values
+from tests.llm.corpora import ODD_TEXTS, by_id, frame, odd_corpus, prose
+from waybill.llm.decontamination import PASSAGE_WINDOWS, find_contamination
+from waybill.llm.window_screen import MAX_SLOTS, may_hold_window
+
+
+def benchmark_of(spark, texts: list[str | None]):
+    return frame(spark, list(enumerate(texts))).withColumnRenamed("doc_id", "item_id")
 
 
 def test_spans_point_into_the_original_text(spark):
@@ -22,11 +30,30 @@ def test_spans_point_into_the_original_text(spark):
     ]
 
 
-def test_a_benchmark_too_large_for_one_automaton_gives_the_same_hits(spark):
+def test_a_benchmark_too_large_for_one_automaton_gives_the_same_hits_and_spans(spark):
     words = prose(1, 200).split()
-    items = [(number, " ".join(words[7 * number :][:15])) for number in range(20)]
-    benchmark = spark.createDataFrame(items, "item_id long, text string")
-    docs = frame(spark, [(number, " ".join(words[9 * number :][:40])) for number in range(22)])
-    at_once = by_id(find_contamination(docs, benchmark).drop("spans"))
-    assert 0 < sum(row["contaminated"] for row in at_once.values()) < 22
-    assert by_id(find_contamination(docs, benchmark, automaton_bytes=700).drop("spans")) == at_once
+    items = [" ".join(words[7 * number :][:15]) for number in range(20) if number not in (8, 9)]
+    benchmark = benchmark_of(spark, [*items, " ".join(words[3:5]), *ODD_TEXTS[:-1]])
+    excerpts = [(1000 + number, " ".join(words[9 * number :][:40])) for number in range(22)]
+    docs = frame(spark, excerpts + odd_corpus())
+    at_once = by_id(find_contamination(docs, benchmark))
+    assert {0, 1, 2} <= {len(row["spans"]) for row in at_once.values()}
+    assert by_id(find_contamination(docs, benchmark, automaton_bytes=700)) == at_once
+
+
+def test_no_window_of_a_long_item_is_lost_and_no_shorter_one_is_made(spark):
+    words = [f"w{number}" for number in range(2 * PASSAGE_WINDOWS + 12)]
+    starts = range(len(words) - 9)
+    docs = [(at, " ".join(words[at : at + 10])) for at in range(len(words))]
+    found = find_contamination(frame(spark, docs), benchmark_of(spark, [" ".join(words)]))
+    assert values(found.where("contaminated"), "doc_id") == list(starts)
+
+
+@pytest.mark.parametrize("max_slots, most_suspects", [(MAX_SLOTS, 45), (1, 240)])
+def test_the_screen_passes_every_text_with_a_window(spark, max_slots, most_suspects):
+    items = [prose(seed, 4 + seed) for seed in range(40)]
+    leaks = [f"{prose(99, 30)} {' '.join(item.split()[-10:])} end" for item in items]
+    docs = frame(spark, list(enumerate(leaks + [prose(seed, 300) for seed in range(100, 300)])))
+    screen = may_hold_window(benchmark_of(spark, [*items, None, ""]), bytes.split, 10, max_slots)
+    suspects = values(docs.where(screen), "doc_id")
+    assert suspects[:40] == list(range(40)) and len(suspects) <= most_suspects

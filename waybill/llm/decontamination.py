@@ -2,7 +2,8 @@
 
 Items and documents are normalised alike, to words parted by single spaces. The automaton holds
 every window of every item, so a document is read once however many items there are, and nothing
-is shuffled.
+is shuffled. Where the items are too many for one automaton, a filter first picks out the documents
+that may hold a window, and only those few are scanned by several.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from waybill.llm.frames import let, salt_of, unused_name, with_fields
 from waybill.llm.tasks import MEGABYTE, map_texts, per_worker, utf8_of
+from waybill.llm.window_screen import may_hold_window
 from waybill.session import checkpointed
 
 SPACE = ord(" ")
@@ -24,6 +26,9 @@ SPACE = ord(" ")
 NORMAL_BYTES = bytes(
     byte if byte > 0x7F or chr(byte) in ascii_letters + digits else SPACE for byte in range(256)
 ).lower()
+WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# An item is cut into passages of this many windows, so that a long one can be dealt into parts too.
+PASSAGE_WINDOWS = 500
 
 SPAN = pa.struct({name: pa.int64() for name in ("start", "end", "first_word", "last_word")})
 HITS = pa.struct(
@@ -50,46 +55,100 @@ def find_contamination(
     each scanned, repeated items count once, and an empty benchmark hits nothing.
 
     An automaton needs some 300 times the size of its items in each Python worker. A benchmark over
-    ``automaton_bytes`` is dealt into parts of about that size, which take one pass each. That
-    changes nothing, except that spans from different parts may overlap.
+    ``automaton_bytes`` is dealt into parts of about that size, with the same result. The corpus is
+    then read twice, whatever the number of parts, and only its suspects once more for each.
     """
-    items = benchmark.select(
-        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
-        F.explode(F.array(*(F.col(field).cast("binary") for field in fields))).alias("text"),
-    ).dropna()
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 1
+    passages = _passages(benchmark, fields, window_words)
+    size = passages.agg(F.sum(F.length("text"))).first()[0] or 1
     parts = -(-size // automaton_bytes)
-
     name = unused_name(docs, "hits")
-    for part in range(parts):
-        own = items.where(salt_of("item_id", "text", salts=parts) == part).distinct().collect()
-        own = [(item_id, bytes(text)) for item_id, text in own]
+
+    def hits_of(part: DataFrame) -> Column:
+        own = [(item_id, bytes(text)) for item_id, text in part.collect()]
         automaton = per_worker(docs.sparkSession, own, partial(_automaton, window_words))
-        hits = map_texts(partial(_scan, automaton), HITS)
-        if part:
-            # Ending the pass here keeps a worker from holding two automata at once.
-            docs, hits = checkpointed(docs), let(hits, partial(_merged, F.col(name)))
-        docs = docs.withColumn(name, hits)
-    return with_fields(docs, _summary(F.col(name))).drop(name)
+        return map_texts(partial(_scan, automaton), HITS)
+
+    if parts == 1:
+        return _summarised(docs.withColumn(name, hits_of(passages)), name)
+
+    passages = checkpointed(passages)
+    is_suspect = may_hold_window(passages, _words_of, window_words)
+    no_hits = hits_of(passages.limit(0))
+    suspects = docs.where(is_suspect).withColumn(name, no_hits)
+    for number in range(parts):
+        more = hits_of(passages.where(salt_of("item_id", "text", salts=parts) == number))
+        merged = let(more, partial(_merged, F.col(name)))
+        # Ending the pass here keeps a worker from holding two automata at once.
+        suspects = checkpointed(suspects).withColumn(name, merged)
+    return _summarised(docs.where(~is_suspect).withColumn(name, no_hits).union(suspects), name)
+
+
+def _passages(benchmark: DataFrame, fields: Sequence[str], window_words: int) -> DataFrame:
+    """The distinct ``item_id`` and ``text`` of stretches that overlap enough to lose no window."""
+    texts = benchmark.select(
+        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
+        F.explode(F.array(*(F.col(field).cast("string") for field in fields))).alias("text"),
+    )
+
+    def stretches(words: Column) -> Column:
+        last_start = F.greatest(F.size(words) - window_words + 1, F.lit(1))
+        return F.transform(
+            F.sequence(F.lit(1), last_start, F.lit(PASSAGE_WINDOWS)),
+            lambda at: F.array_join(F.slice(words, at, PASSAGE_WINDOWS + window_words - 1), " "),
+        )
+
+    cut = let(F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0), stretches)
+    passages = texts.dropna().withColumn("text", F.explode(cut))
+    return passages.withColumn("text", F.col("text").cast("binary")).distinct()
 
 
 def _merged(hits: Column, more: Column) -> Column:
     return F.struct(
         hits["n_words"].alias("n_words"),
         F.array_union(hits["item_ids"], more["item_ids"]).alias("item_ids"),
-        F.concat(hits["spans"], more["spans"]).alias("spans"),
+        _without_overlaps(F.concat(hits["spans"], more["spans"])).alias("spans"),
     )
 
 
-def _summary(hits: Column) -> Column:
-    words = F.transform(hits["spans"], lambda at: F.sequence(at["first_word"], at["last_word"]))
-    return F.struct(
+def _without_overlaps(spans: Column) -> Column:
+    """Join overlapping spans. With starts and ends sorted apart, gaps show between neighbours."""
+
+    def joined(edges: Column) -> Column:
+        def is_gap_after(at: Column) -> Column:
+            overlaps = F.get(edges, at + 1)["first_word"] <= F.get(edges, at)["last_word"]
+            return ~overlaps.eqNullSafe(True)
+
+        return F.zip_with(
+            F.filter(edges, lambda _, at: is_gap_after(at - 1)),
+            F.filter(edges, lambda _, at: is_gap_after(at)),
+            lambda first, last: first.withField("end", last["end"]).withField(
+                "last_word", last["last_word"]
+            ),
+        )
+
+    return let(F.arrays_zip(*(F.sort_array(spans[at]).alias(at) for at in SPAN.names)), joined)
+
+
+def _summarised(docs: DataFrame, name: str) -> DataFrame:
+    """Replace the hits in the column ``name``, whose spans are sorted and apart, by the outputs."""
+    hits = F.col(name)
+    n_hit = F.aggregate(
+        hits["spans"],
+        F.lit(0).cast("long"),
+        lambda total, span: total + span["last_word"] - span["first_word"] + 1,
+    )
+    summary = F.struct(
         hits["n_words"].alias("n_words"),
-        F.size(F.array_distinct(F.flatten(words))).cast("long").alias("n_hit"),
+        n_hit.alias("n_hit"),
         F.sort_array(hits["item_ids"]).alias("item_ids"),
-        F.sort_array(hits["spans"]).alias("spans"),
+        hits["spans"].alias("spans"),
         (F.size(hits["spans"]) > 0).alias("contaminated"),
     )
+    return with_fields(docs, summary).drop(name)
+
+
+def _words_of(text: bytes) -> list[bytes]:
+    return text.translate(NORMAL_BYTES).split()
 
 
 def _spaced(words: list[bytes]) -> str:
@@ -101,7 +160,7 @@ def _automaton(window_words: int, items: list[tuple[str, bytes]]) -> Automaton:
     """Each window, with its number of words and the items that have it."""
     automaton = Automaton()
     for item_id, text in items:
-        words = text.translate(NORMAL_BYTES).split()
+        words = _words_of(text)
         width = min(window_words, len(words))
         for first in range(len(words) - width + 1 if words else 0):
             window = _spaced(words[first : first + width])
