@@ -101,6 +101,18 @@ def test_the_files_hold_every_document_in_the_order_of_ids(spark, tmp_path, outp
     assert len(list(Path(output, "shards").iterdir())) == 5
 
 
+def test_a_task_with_much_text_writes_several_shards_of_the_same_corpus(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs, tokenizer = frame(session, odd_corpus()), tokenizer_path(VOCABULARIES[0])
+    whole, cut = str(tmp_path / "whole"), str(tmp_path / "cut")
+    write_token_files(docs, whole, tokenizer, end_id=2)
+    write_token_files(docs, cut, tokenizer, end_id=2, shard_ids=100)
+    assert len(list(Path(cut, "shards").iterdir())) > 4
+    assert by_id(read_token_files(session, cut)) == by_id(read_token_files(session, whole))
+
+
 def test_odd_ids_are_written_and_files_of_lost_attempts_are_not_read(spark, tmp_path):
     output = str(tmp_path / "with space")
     docs = frame(spark, [(None, "b"), (4, "a a"), (4, "a a"), (0, None)])

@@ -33,29 +33,35 @@ SECTIONS = {
     "escapes": "<u4",
     "lacks_id": "?",
 }
-MANIFEST_SCHEMA = "shard int, file string, documents long, tokens long"
+MANIFEST_SCHEMA = "task int, shard int, file string, documents long, tokens long"
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
 READ_IDS = 1 << 20
+SHARD_IDS = 1 << 28
+SHARD_DOCUMENTS = 1 << 22
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
+def write_token_files(
+    docs: DataFrame, path: str, tokenizer: str, end_id: int, shard_ids: int = SHARD_IDS
+) -> None:
     """Encode each whole text with the vocabulary file ``tokenizer`` and write it under ``path``.
 
     Each document ends in ``end_id``, which is all that a null or empty text has. Every row is
     written: rows that share a ``doc_id`` in the order of their texts' hashes, rows without one
-    last. An empty table gives an empty manifest. There is one shard per shuffle partition, written
-    a few megabytes at a time. ``path`` must not hold a corpus yet, and executors must be able to
-    reach it through PyArrow.
+    last. An empty table gives an empty manifest. ``path`` must not hold a corpus yet, and
+    executors must be able to reach it through PyArrow.
+
+    Each task writes a few megabytes at a time, and begins a new shard once one has ``shard_ids``
+    ids or ``SHARD_DOCUMENTS`` documents. That bounds the index that writers and readers hold.
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)
     (folder / "shards").create()
     order = (F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
     ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    write = partial(_write_shard, folder.uri, shared_encoder(spark, tokenizer), end_id)
+    write = partial(_write_shards, folder.uri, shared_encoder(spark, tokenizer), end_id, shard_ids)
     shards = ordered.mapInArrow(write, MANIFEST_SCHEMA)
     # The only step in one task, over one row per shard.
-    start = F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")
+    start = F.sum("tokens").over(Window.orderBy("task", "shard")) - F.col("tokens")
     shards.withColumn("start", start).write.parquet((folder / "manifest").path)
 
 
@@ -74,6 +80,7 @@ class ShardWriter:
     """Streams documents into a shard. Only the index stays in memory."""
 
     def __init__(self, stream: pa.NativeFile):
+        self.n_documents = self.n_ids = 0
         self._stream = stream
         self._pending = np.empty(0, ID_TYPE)
         self._blocks: list[tuple[np.ndarray, ...]] = []
@@ -84,6 +91,8 @@ class ShardWriter:
         self._documents.append(
             (np.array(doc_ids.fill_null(0)), np.array(doc_ids.is_null()), np.diff(offsets))
         )
+        self.n_documents += len(doc_ids)
+        self.n_ids += len(ids)
         ids = np.concatenate([self._pending, ids])
         whole = len(ids) // BLOCK_IDS * BLOCK_IDS
         self._write_blocks(ids[:whole])
@@ -106,7 +115,7 @@ class ShardWriter:
             self._stream.write(values.astype(SECTIONS[name]).tobytes())
         sizes = np.array([word_counts.sum(), *map(len, index.values())], "<i8")
         self._stream.write(sizes.tobytes() + MAGIC)
-        return len(lengths), int(lengths.sum())
+        return self.n_documents, self.n_ids
 
     def _write_blocks(self, ids: np.ndarray) -> None:
         words, *rest = encode(ids)
@@ -161,28 +170,34 @@ class ShardReader:
         return np.frombuffer(self._file.read_at((stop - start) * kind.itemsize, place), kind)
 
 
-def _write_shard(
-    uri: str, encoder: Callable[[], Encoder], end_id: int, batches: Iterator[pa.RecordBatch]
+def _write_shards(
+    uri: str,
+    encoder: Callable[[], Encoder],
+    end_id: int,
+    shard_ids: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    parts = (batch[rows] for batch in batches for rows in text_slices(batch["text"], SLICE_BYTES))
-    if (first := next(parts, None)) is None:
-        return
-    shard = TaskContext.get().partitionId()
-    name = f"shards/{shard:06}-{uuid.uuid4().hex}.s8b"
+    task = TaskContext.get().partitionId()
     files, root = FileSystem.from_uri(uri)
-    with files.open_output_stream(f"{root}/{name}") as stream:
-        writer = ShardWriter(stream)
-        for part in chain([first], parts):
-            writer.add(part["doc_id"], *encoder().encode(part["text"], end_id))
-        documents, tokens = writer.finish()
-    yield pa.record_batch(
-        {
-            "shard": pa.array([shard], pa.int32()),
-            "file": [name],
-            "documents": [documents],
-            "tokens": [tokens],
-        }
-    )
+    parts = (batch[rows] for batch in batches for rows in text_slices(batch["text"], SLICE_BYTES))
+    for shard, first in enumerate(parts):
+        name = f"shards/{task:06}-{shard:04}-{uuid.uuid4().hex}.s8b"
+        with files.open_output_stream(f"{root}/{name}") as stream:
+            writer = ShardWriter(stream)
+            for part in chain([first], parts):
+                writer.add(part["doc_id"], *encoder().encode(part["text"], end_id))
+                if writer.n_ids >= shard_ids or writer.n_documents >= SHARD_DOCUMENTS:
+                    break
+            documents, tokens = writer.finish()
+        yield pa.record_batch(
+            {
+                "task": pa.array([task], pa.int32()),
+                "shard": pa.array([shard], pa.int32()),
+                "file": [name],
+                "documents": [documents],
+                "tokens": [tokens],
+            }
+        )
 
 
 def _read_shards(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
