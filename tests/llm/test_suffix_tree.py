@@ -88,3 +88,22 @@ def test_contexts_help_on_held_out_documents(spark, medium_dir):
     scores = language_model_scores(spark, medium_dir).where("held_out")
     base, model = scores.groupBy().sum("base_score", "score").first()
     assert base < model < 0
+
+
+@pytest.mark.parametrize("min_probability, slots", [(0.01, 1 << 22), (1, 1)])
+def test_contexts_too_rare_to_broadcast_count_in_full(spark, monkeypatch, min_probability, slots):
+    monkeypatch.setattr("waybill.llm.phrases.MAX_SLOTS", slots)
+    texts = [phrased(seed) for seed in range(100)] + ["hong kong"] * 5
+    texts += ["one way to go", "no way to know"] * 30
+    docs = frame(spark, list(enumerate(texts)))
+    probes = ["hong", "cup of", "unseen", "hong unseen", "no way to go", *texts]
+    tree = train_suffix_tree(docs, min_probability=min_probability)
+    assert "hong" not in tree.contexts.symbols.to_pylist()
+
+    found = by_id(score_documents(frame(spark, list(enumerate(probes))), tree))
+    chance, _, _ = plain_model(texts)
+    for doc_id, text in enumerate(probes):
+        tokens = (*words_in(lower(text)), END)
+        chances = [chance(tokens[max(at - 3, 0) : at], token) for at, token in enumerate(tokens)]
+        assert found[doc_id]["score"] == pytest.approx(sum(map(log10, chances)))
+    assert [found[doc_id]["n_in_context"] for doc_id in range(5)] == [1, 2, 0, 1, 4]

@@ -1,13 +1,15 @@
 """DataFrame and column idioms that the operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.session import new_run_folder
 
 SALTS = 1024
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -51,6 +53,21 @@ def staged(rows: DataFrame, job: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files as soon as the query ends.
+
+    In a chain of ``staged`` tables they would otherwise pile up until a garbage collection.
+    """
+    was_on = spark.conf.get(SHUFFLE_CLEANUP_SETTING).lower() == "true"
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        if not was_on:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, False)
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]
 ) -> DataFrame:

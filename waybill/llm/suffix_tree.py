@@ -1,61 +1,56 @@
 """Language-model scoring with a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
 Symbols are words with A-Z lower-cased, and one end symbol per text. The root of the tree is the
-add-one distribution over the whole vocabulary, which grows with the corpus and stays a table. A
-deeper node is a context whose next symbols diverge significantly from what its suffix predicts.
+add-one distribution over the whole vocabulary. A deeper node is a context whose next symbols
+diverge significantly from what its suffix predicts. Both grow with the corpus and stay tables.
 
-Contexts are grown from phrases that make up at least ``min_probability`` of all tokens. There
-cannot be more than ``1 / min_probability`` such phrases of any length, which bounds what is
-collected and broadcast. It also splits the work by skew: the frequent words are looked up inside
-each task, and only the rare ones are joined with the vocabulary.
+Each node is stored as its difference from its suffix, so the prediction from the longest retained
+suffix is a sum over all suffixes, and a text's score is a sum over its phrases. The frequent
+phrases are looked up inside each task, and the others are joined with the table. Bloom filters
+keep most phrases that cannot matter out of the shuffles; results rest on exact keys alone.
 """
 
+import sys
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from math import ceil, log, log10
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.frames import staged, unused_name, with_fields
+from waybill.llm.frames import releasing_shuffles, staged, unused_name, with_fields
+from waybill.llm.phrases import ABSENT, Cursor, coded, places, screen_of, short_codes, tokens_of
 from waybill.llm.tasks import MEGABYTE, map_texts, offsets_of, per_worker, text_slices
 
 SLICE_BYTES = 4 * MEGABYTE
-ABSENT = -1
 
 PARTIAL_SCORE = pa.struct(
     {
         "n_tokens": pa.int64(),
+        "n_known": pa.int64(),
         "n_in_context": pa.int64(),
         "log_counts": pa.float64(),
         "lift": pa.float64(),
-        "n_frequent": pa.int64(),
-        "rare_words": pa.list_(pa.string()),
+        "rare_phrases": pa.list_(pa.string()),
     }
 )
 
 
 class Level(NamedTuple):
-    """The contexts of one length, and the frequent phrases that continue them by a symbol.
+    """The broadcast phrases of one length, with their columns of ``SuffixTree.phrases``."""
 
-    A context is known by its place among the phrases of the level before, or among the symbols.
-    A phrase's key is its context times the number of symbols, plus its last symbol. Its lift is
-    the log10 of how much likelier that symbol is here than at the root. All other symbols keep
-    the lift of the context's suffix, plus the context's backoff.
-    """
-
-    keys: np.ndarray
+    keys: pa.Array
     lifts: np.ndarray
     is_retained: np.ndarray
-    backoffs: np.ndarray
+    is_nested: np.ndarray
 
 
 class Contexts(NamedTuple):
-    """The bounded part of the tree: the frequent symbols, their counts and the levels."""
+    """The broadcast part of the tree. Its first level is in the order of the frequent symbols."""
 
     symbols: pa.Array
     counts: np.ndarray
@@ -63,9 +58,14 @@ class Contexts(NamedTuple):
 
 
 class SuffixTree(NamedTuple):
-    """A trained model. ``vocabulary`` has the ``count`` of each ``word``; the end is ``""``."""
+    """A trained model. ``phrases`` has every word, and every longer phrase that bears on a score.
+
+    Besides its key ``phrase``, each has a ``length``, a ``count`` and the log10 ``lift`` that an
+    occurrence adds to a score. As a context it may be ``is_retained``, and then it ``is_nested``
+    if a shorter suffix is retained too.
+    """
 
-    vocabulary: DataFrame
+    phrases: DataFrame
     tokens: int
     distinct_tokens: int
     contexts: Contexts
@@ -80,32 +80,48 @@ def train_suffix_tree(
 ) -> SuffixTree:
     """Learn from every whole ``text`` of ``docs``, in one exact count per depth.
 
-    A phrase is frequent if it has the share ``min_probability`` of all tokens and occurs at least
-    ``min_count`` times. A context of up to ``max_depth`` words is retained if its count times the
-    Kullback-Leibler divergence from its suffix beats the Bayesian information criterion. Its
-    distribution is smoothed with ``smoothing`` observations from that of its suffix.
+    Every phrase that occurs at least ``min_count`` times takes part, however large the corpus. A
+    context of up to ``max_depth`` words is retained if its count times the Kullback-Leibler
+    divergence from its suffix beats the Bayesian information criterion. Its distribution is
+    smoothed with ``smoothing`` observations from that of its suffix.
+
+    ``min_probability`` changes no result. Phrases with that share of all tokens are broadcast
+    instead of joined, and there cannot be more than ``1 / min_probability`` of any length.
 
     A null text is empty, repeated rows count again, and an empty table gives a tree that has no
     context and gives every token the probability one.
     """
-    texts = docs.select("text")
-    words = texts.mapInArrow(_count_words, "word string, count long")
-    vocabulary = staged(words.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    is_frequent = F.col("count") >= max(min_count, ceil(min_probability * tokens))
-
-    frequent = vocabulary.where(is_frequent).toArrow().sort_by("word")
-    contexts = Contexts(frequent["word"].combine_chunks(), frequent["count"].to_numpy(), [])
-    grower = _Grower(contexts.counts, tokens + distinct + 1, smoothing)
-    for _ in range(max_depth):
-        count = partial(_count_phrases, _shared(docs.sparkSession, contexts))
-        phrases = texts.mapInArrow(count, "key long, count long")
-        phrases = phrases.groupBy("key").agg(F.sum("count").alias("count")).where(is_frequent)
-        phrases = phrases.toArrow().sort_by("key")
-        if not phrases.num_rows:
-            break
-        contexts.levels.append(grower.grow(phrases["key"].to_numpy(), phrases["count"].to_numpy()))
-    return SuffixTree(vocabulary, tokens, distinct, contexts)
+    spark, texts = docs.sparkSession, docs.select("text")
+    with releasing_shuffles(spark):
+        vocabulary = staged(_totals(texts, _count_words), "vocabulary")
+        tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+        root_total = tokens + distinct + 1
+        takes_part = F.col("count") >= min_count
+        is_frequent = takes_part & (F.col("count") >= ceil(min_probability * tokens))
+
+        frequent = vocabulary.where(is_frequent).toArrow()
+        frequent = frequent.sort_by([("count", "descending"), ("phrase", "ascending")])
+        symbols, codes = frequent["phrase"].combine_chunks(), short_codes(frequent.num_rows)
+        encode = partial(_code_words, per_worker(spark, (symbols, codes), tuple))
+        words = staged(vocabulary.mapInArrow(encode, "phrase string, count long"), "words")
+
+        parts, retained = [words], []
+        shorter = words.where(takes_part).withColumn("chance", (F.col("count") + 1) / root_total)
+        for depth in range(1, max_depth + 1):
+            shared = per_worker(spark, (symbols, codes, screen_of(shorter)), tuple)
+            counted = _totals(texts, partial(_count_phrases, shared, depth)).where(takes_part)
+            edges = staged(_with_expected(counted, shorter, depth), "edges")
+            if edges.isEmpty():
+                break
+            contexts = staged(_retained(edges, shorter, root_total, smoothing), "contexts")
+            shorter = staged(_smoothed(edges, contexts, smoothing), "chances")
+            parts += [shorter.where(is_frequent | F.isnotnull("lift")), _nodes(contexts, retained)]
+            retained.append(contexts)
+        phrases = staged(_merged(parts), "phrases")
+
+    levels = _levels(phrases.where(is_frequent), codes, len(retained) + 1)
+    head = Contexts(symbols, frequent["count"].to_numpy(), levels)
+    return SuffixTree(phrases, tokens, distinct, head)
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -117,160 +133,194 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     itself, whatever its id, and an empty table stays empty.
     """
     row, part, rest = (unused_name(docs, stem) for stem in ("row", "part", "rest"))
-    walk = partial(_walk_texts, _shared(docs.sparkSession, tree.contexts))
+    is_word = F.col("length") == 1
+    screen = screen_of(tree.phrases.where(~is_word).where("lift != 0 OR is_retained"))
+    head = (*tree.contexts[:2], list(map(tuple, tree.contexts.levels)), screen)
+    walk = partial(_walk_texts, per_worker(docs.sparkSession, head, tuple))
     walked = docs.withColumn(part, map_texts(walk, PARTIAL_SCORE, slice_bytes=SLICE_BYTES))
     # Once written, the row numbers cannot change, whichever tasks are retried.
     walked = staged(walked.drop("text").withColumn(row, F.monotonically_increasing_id()), "walks")
 
+    sums = {
+        "n_known": F.count_if(is_word),
+        "n_in_context": F.count_if(F.col("is_retained") & ~F.col("is_nested")),
+        "log_counts": F.sum(F.when(is_word, F.log10(F.col("count") + 1))),
+        "lift": F.sum("lift"),
+    }
     rare = (
-        walked.select(F.col(row).alias("row"), F.explode(f"{part}.rare_words").alias("word"))
-        .join(tree.vocabulary.hint("shuffle_hash"), "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("log_counts"))
-        .select(F.col("row").alias(row), F.struct("known", "log_counts").alias(rest))
-    )
-    base_score = (
-        F.col(f"{part}.log_counts")
-        + F.coalesce(f"{rest}.log_counts", F.lit(0))
-        - F.col(f"{part}.n_tokens") * log10(tree.tokens + tree.distinct_tokens + 1)
+        walked.select(F.col(row).alias("row"), F.explode(f"{part}.rare_phrases").alias("phrase"))
+        .join(tree.phrases.hint("shuffle_hash"), "phrase")
+        .groupBy(F.col("row").alias(row))
+        .agg(F.struct(*(column.alias(name) for name, column in sums.items())).alias(rest))
     )
+    total = {name: F.col(f"{part}.{name}") + F.zeroifnull(f"{rest}.{name}") for name in sums}
+    root_total = tree.tokens + tree.distinct_tokens + 1
+    base_score = total["log_counts"] - F.col(f"{part}.n_tokens") * log10(root_total)
     scores = F.struct(
         f"{part}.n_tokens",
-        (F.col(f"{part}.n_frequent") + F.coalesce(f"{rest}.known", F.lit(0))).alias("n_known"),
-        f"{part}.n_in_context",
+        total["n_known"].alias("n_known"),
+        total["n_in_context"].alias("n_in_context"),
         base_score.alias("base_score"),
-        (base_score + F.col(f"{part}.lift")).alias("score"),
+        (base_score + total["lift"]).alias("score"),
     )
     return with_fields(walked.join(rare, row, "left"), scores).drop(row, part, rest)
 
 
-class _Grower:
-    """Tests and smooths one level after the other, each against the one before."""
-
-    def __init__(self, symbol_counts: np.ndarray, root_total: int, smoothing: float):
-        self._symbols = len(symbol_counts)
-        self._smoothing = smoothing
-        self._nats_per_phrase = log(root_total) / 2
-        # Of the phrases of the last level. Single symbols continue the root, which is context 0.
-        self._keys = np.arange(self._symbols)
-        self._suffixes = np.zeros(self._symbols, np.int64)
-        self._counts = symbol_counts
-        self._chances = (symbol_counts + 1) / root_total
-        self._root = self._chances
-
-    def grow(self, keys: np.ndarray, counts: np.ndarray) -> Level:
-        context, symbol = np.divmod(keys, self._symbols)
-        suffixes = np.searchsorted(self._keys, self._suffixes[context] * self._symbols + symbol)
-        expected, seen = self._chances[suffixes], self._counts
-
-        def per_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(context, values, len(seen))
-
-        # Symbols that make no frequent phrase with a context are tested and smoothed as one.
-        other_counts, other_expected = seen - per_context(counts), 1 - per_context(expected)
-        divergence = per_context(counts * np.log(counts / (seen[context] * expected)))
-        divergence += other_counts * np.log(np.maximum(other_counts, 1) / (seen * other_expected))
-        is_retained = divergence > self._nats_per_phrase * per_context(None)
+def _totals(texts: DataFrame, count: Callable) -> DataFrame:
+    counts = texts.mapInArrow(count, "phrase string, count long")
+    return counts.groupBy("phrase").agg(F.sum("count").alias("count"))
 
-        total = seen + self._smoothing
-        smoothed = (counts + self._smoothing * expected) / total[context]
-        chances = np.where(is_retained[context], smoothed, expected)
-        backoffs = np.log10((other_counts / other_expected + self._smoothing) / total)
-        self._keys, self._suffixes, self._counts, self._chances = keys, suffixes, counts, chances
-        return Level(keys, np.log10(chances / self._root[symbol]), is_retained, backoffs)
 
+def _last_words(phrase: str, number: int) -> Column:
+    return F.substring_index(phrase, " ", -number)
 
-def _shared(spark: SparkSession, contexts: Contexts) -> Callable[[], Contexts]:
-    def load(plain: tuple) -> Contexts:
-        symbols, counts, levels = plain
-        return Contexts(symbols, counts, [Level(*level) for level in levels])
 
-    return per_worker(spark, (*contexts[:2], list(map(tuple, contexts.levels))), load)
-
-
-def _tokens_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All tokens and the offsets between texts. Splitting at a closing space gives the end."""
-    closed = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " ")
-    tokens = pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_ltrim_whitespace(closed)))
-    return tokens.flatten(), offsets_of(tokens.value_lengths())
+def _with_expected(counted: DataFrame, shorter: DataFrame, depth: int) -> DataFrame:
+    """Add each phrase's ``context``, and the chance that its suffix gives to the last symbol."""
+    suffixes = shorter.select(F.col("phrase").alias("suffix"), F.col("chance").alias("expected"))
+    context = F.substring_index("phrase", " ", depth).alias("context")
+    return (
+        counted.withColumn("suffix", _last_words("phrase", depth))
+        .join(suffixes.hint("shuffle_hash"), "suffix")
+        .select("phrase", "count", "expected", context)
+    )
 
 
-def _places(values: pa.Array | np.ndarray, among: pa.Array | np.ndarray) -> np.ndarray:
-    found = pc.index_in(values, value_set=pa.array(among))
-    return found.fill_null(ABSENT).to_numpy().astype(np.int64)
+def _retained(edges: DataFrame, shorter: DataFrame, root_total: int, smoothing: float) -> DataFrame:
+    """The contexts that pass the divergence test, how often each was ``seen``, and its backoff."""
+    count, seen = F.col("count"), F.col("seen")
+    followers = edges.groupBy("context").agg(
+        F.count("*").alias("followers"),
+        F.sum("count").alias("count"),
+        F.sum("expected").alias("expected"),
+        F.sum(count * F.log(count / F.col("expected"))).alias("nats"),
+    )
+    # Symbols that follow a context fewer than min_count times are tested and smoothed as one.
+    others = seen - count
+    others_expected = F.greatest(1 - F.col("expected"), F.lit(sys.float_info.epsilon))
+    divergence = F.col("nats") - count * F.log(seen)
+    divergence += others * F.log(F.greatest(others, F.lit(1)) / (seen * others_expected))
+    backoff = F.log10((others / others_expected + smoothing) / (seen + smoothing))
+    return (
+        shorter.select(F.col("phrase").alias("context"), count.alias("seen"))
+        .join(followers.hint("shuffle_hash"), "context")
+        .where(divergence > log(root_total) / 2 * F.col("followers"))
+        .select("context", "seen", backoff.alias("backoff"))
+    )
 
 
-class _Cursor:
-    """For each token of some texts, the frequent phrase ending in it, a word longer per step."""
+def _smoothed(edges: DataFrame, contexts: DataFrame, smoothing: float) -> DataFrame:
+    """Each phrase's ``chance`` and, if its context is retained, its ``lift`` over backing off."""
+    expected = F.col("expected")
+    chance = (F.col("count") + smoothing * expected) / (F.col("seen") + smoothing)
+    return edges.join(contexts.hint("shuffle_hash"), "context", "left").select(
+        "phrase",
+        "count",
+        F.coalesce(chance, expected).alias("chance"),
+        (F.log10(chance / expected) - F.col("backoff")).alias("lift"),
+    )
 
-    def __init__(self, texts: pa.Array, symbols: pa.Array):
-        self.tokens, self.offsets = _tokens_of(texts)
-        self.symbols = self.phrases = _places(self.tokens, symbols)
-        self._radix = len(symbols)
 
-    def contexts(self) -> np.ndarray:
-        """The phrase that ends just before each token, within its text."""
-        before = np.roll(self.phrases, 1)
-        before[self.offsets[:-1]] = ABSENT
-        return before
+def _nodes(contexts: DataFrame, shallower: list[DataFrame]) -> DataFrame:
+    """Retained contexts as phrases. A token follows each occurrence, and pays the backoff."""
+    nodes = contexts.withColumn("is_nested", F.lit(False))
+    for depth, level in enumerate(shallower, 1):
+        suffixes = level.select(F.col("context").alias("suffix"), F.lit(True).alias("found"))
+        nodes = (
+            nodes.withColumn("suffix", _last_words("context", depth))
+            .join(suffixes, "suffix", "left")
+            .withColumn("is_nested", F.coalesce("found", "is_nested"))
+            .drop("suffix", "found")
+        )
+    return nodes.selectExpr("context AS phrase", "seen AS count", "backoff AS lift", "is_nested")
+
+
+def _merged(parts: list[DataFrame]) -> DataFrame:
+    """One row per phrase, from its rows as a word, as a context's continuation and as a context."""
+    words = parts[0].withColumns({"lift": F.lit(0.0), "is_nested": F.lit(None).cast("boolean")})
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts[1:], words)
+    return rows.groupBy("phrase").agg(
+        (F.regexp_count("phrase", F.lit(" ")) + 1).alias("length"),
+        F.max("count").alias("count"),
+        F.zeroifnull(F.sum("lift")).alias("lift"),
+        (F.count("is_nested") > 0).alias("is_retained"),
+        (F.count_if("is_nested") > 0).alias("is_nested"),
+    )
 
-    def candidates(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where a longer phrase can be frequent because both its parts are, and its key."""
-        contexts = self.contexts()
-        at = np.flatnonzero((contexts != ABSENT) & (self.phrases != ABSENT))
-        return at, contexts[at] * self._radix + self.symbols[at]
 
-    def descend(self, level: Level) -> None:
-        """Go on to the phrases of ``level``."""
-        at, keys = self.candidates()
-        self.phrases = np.full(len(self.phrases), ABSENT)
-        self.phrases[at] = _places(keys, level.keys)
+def _levels(frequent: DataFrame, codes: pa.Array, longest: int) -> list[Level]:
+    phrases, levels = frequent.drop("count").toArrow(), []
+    for length in range(1, longest + 1):
+        level = phrases.filter(pc.field("length") == length)
+        if length == 1:
+            level = level.take(places(codes, level["phrase"].combine_chunks()))
+        columns = (level[name].to_numpy() for name in ("lift", "is_retained", "is_nested"))
+        levels.append(Level(level["phrase"].combine_chunks(), *columns))
+    return levels
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["text"], SLICE_BYTES):
-            tokens, _ = _tokens_of(batch["text"][rows])
-            yield pa.record_batch(tokens.value_counts().flatten(), names=["word", "count"])
+            tokens, _ = tokens_of(batch["text"][rows])
+            yield pa.record_batch(tokens.value_counts().flatten(), names=["phrase", "count"])
+
+
+def _code_words(
+    shared: Callable[[], tuple], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = coded(batch["phrase"], *shared())
+        yield pa.record_batch({"phrase": keys, "count": batch["count"]})
 
 
 def _count_phrases(
-    contexts: Callable[[], Contexts], batches: Iterator[pa.RecordBatch]
+    shared: Callable[[], tuple], depth: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Count the phrases whose first and last ``depth`` words may both occur often enough."""
+    symbols, codes, screen = shared()
     for batch in batches:
         for rows in text_slices(batch["text"], SLICE_BYTES):
-            cursor = _Cursor(batch["text"][rows], contexts().symbols)
-            for level in contexts().levels:
-                cursor.descend(level)
-            keys, counts = np.unique(cursor.candidates()[1], return_counts=True)
-            yield pa.record_batch({"key": keys, "count": counts})
-
-
-def _walk_texts(contexts: Callable[[], Contexts], texts: pa.Array) -> pa.Array:
-    """All of each text's score that does not need the counts of its rare words."""
-    symbols, counts, levels = contexts()
-    cursor = _Cursor(texts, symbols)
-    lifts = np.zeros(len(cursor.tokens))
-    in_context = np.zeros(len(lifts), bool)
-    for level in levels:
-        states = cursor.contexts()
-        cursor.descend(level)
-        at = np.flatnonzero((states != ABSENT) & level.is_retained[states])
-        phrases = cursor.phrases[at]
-        backed_off = lifts[at] + level.backoffs[states[at]]
-        lifts[at] = np.where(phrases == ABSENT, backed_off, level.lifts[phrases])
-        in_context[at] = True
-
-    firsts, n_tokens = cursor.offsets[:-1], np.diff(cursor.offsets)
-    is_rare = cursor.symbols == ABSENT
-    n_rare = np.add.reduceat(is_rare, firsts, dtype=np.int64)
-    log_counts = np.append(np.log10(counts + 1), 0)[cursor.symbols]
+            cursor = Cursor(batch["text"][rows], symbols, codes)
+            for _ in range(depth - 1):
+                cursor.lengthen()
+            passes = cursor.passes(screen)
+            at = np.flatnonzero(passes & np.roll(passes, 1) & (cursor.words_before >= depth))
+            cursor.lengthen()
+            counts = cursor.keys(at).value_counts()
+            yield pa.record_batch(counts.flatten(), names=["phrase", "count"])
+
+
+def _walk_texts(shared: Callable[[], tuple], texts: pa.Array) -> pa.Array:
+    """What the frequent phrases add to each text's score, and the others that may add to it."""
+    symbols, counts, levels, screen = shared()
+    levels = [Level(*level) for level in levels]
+    cursor = Cursor(texts, symbols, levels[0].keys)
+    per_text = partial(np.bincount, minlength=len(texts))
+    lift, n_in_context = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+    rare_keys, rare_texts = [], []
+    for depth, level in enumerate(levels):
+        at = np.flatnonzero(cursor.passes(screen)) if depth else np.arange(len(cursor.texts))
+        keys, owners = cursor.keys(at), cursor.texts[at]
+        found = places(keys, level.keys)
+        is_rare = found == ABSENT
+        rare_keys.append(keys.filter(is_rare))
+        rare_texts.append(owners[is_rare])
+        owners, found = owners[~is_rare], found[~is_rare]
+        if not depth:
+            n_known, log_counts = per_text(owners), per_text(owners, np.log10(counts + 1)[found])
+        lift += per_text(owners, level.lifts[found])
+        n_in_context += per_text(owners[(level.is_retained & ~level.is_nested)[found]])
+        cursor.lengthen()
+
+    owners = np.concatenate(rare_texts)
+    rare = pa.concat_arrays(rare_keys).take(np.argsort(owners, kind="stable"))
     fields = [
-        n_tokens,
-        np.add.reduceat(in_context, firsts, dtype=np.int64),
-        np.add.reduceat(log_counts, firsts),
-        np.add.reduceat(lifts, firsts),
-        n_tokens - n_rare,
-        pa.ListArray.from_arrays(offsets_of(n_rare), cursor.tokens.filter(is_rare)),
+        np.diff(cursor.offsets),
+        n_known,
+        n_in_context,
+        log_counts.astype(np.float64),
+        lift,
+        pa.ListArray.from_arrays(offsets_of(per_text(owners)), rare),
     ]
     return pa.StructArray.from_arrays(fields, fields=list(PARTIAL_SCORE))
