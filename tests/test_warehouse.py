@@ -53,6 +53,31 @@ def test_compaction_changes_no_row_and_forgets_no_load(spark, output, monkeypatc
     assert len(list(Path(output).rglob("part-*"))) == 2
 
 
+def test_one_day_is_read_and_files_are_reported_without_listing_them(spark, output, monkeypatch):
+    table = DailyTable(spark, output, "amount int, event_day date")
+    assert table.file_report().isEmpty()
+    listed = f"(1, DATE '{FIRST}'), (2, DATE '{SECOND}')"
+    table.append(spark.sql(f"FROM VALUES {listed} AS rows (amount, event_day) SELECT *"), "a")
+    table.compact()
+
+    found, matches = [], Folder.matches
+
+    def watched(folder: Folder, pattern: str) -> list[str]:
+        found.extend(paths := matches(folder, pattern))
+        return paths
+
+    monkeypatch.setattr(Folder, "matches", watched)
+    monkeypatch.setattr(Folder, "sizes", lambda *_: pytest.fail("sized files one by one"))
+    current = (f"_compacted/event_day={FIRST}/*/part-*", f"load=a/event_day={SECOND}/part-*")
+    sizes = [sum(file.stat().st_size for file in Path(output).glob(files)) for files in current]
+    report = values(table.file_report(), "event_day", "files_before", "bytes_after")
+    assert report == [(FIRST, 1, sizes[0]), (SECOND, 1, sizes[1])]
+
+    monkeypatch.setattr(Folder, "read_text", lambda *_: pytest.fail("opened another day's loads"))
+    assert values(table.read_days(SECOND, SECOND), "amount") == [2]
+    assert not [path for path in found if "/part-" in path]
+
+
 def test_the_compaction_report_describes_the_stored_days(spark, awkward_dir):
     days = defaultdict(list)
     for row in kept(stored_rows(awkward_dir)):

@@ -7,7 +7,7 @@ they stand for. One rename publishes both, so a stop at any point loses and doub
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -23,20 +23,20 @@ from waybill.sinks.tables import AppendTable, days_between
 COMPACTED = "_compacted"
 MERGED_LOADS = "_loads.json"
 FILE_BYTES = 256 << 20
-FILE_REPORT_SCHEMA = (
-    "event_day date, compacted boolean, load_count bigint, files_before bigint, "
-    "files_after bigint, bytes_after bigint"
-)
+_DAY_SCHEMA = "event_day date, compacted boolean, load_count bigint, merged_files bigint"
 
 
 @dataclass
 class _Day:
-    """Where a day's rows lie. Both counters give the number of files that each load brought."""
+    """Where a day's rows lie. ``merged`` gives the number of files that each load brought."""
 
     name: str
     generation: int = 0
     merged: Counter[str] = field(default_factory=Counter)
-    loaded: Counter[str] = field(default_factory=Counter)
+    loaded: set[str] = field(default_factory=set)
+
+    def load_count(self) -> int:
+        return len({*self.loaded, *self.merged})
 
     def compacted_folder(self, generation: int) -> str:
         return f"{COMPACTED}/event_day={self.name}/generation={generation}"
@@ -69,7 +69,7 @@ class DailyTable(AppendTable):
 
     def load_counts(self) -> dict[str, int]:
         """How many loads have brought rows to each day."""
-        return {day.name: len(day.loaded | day.merged) for day in _days_in(self.folder)}
+        return {day.name: day.load_count() for day in _days_in(self.folder)}
 
     def read(self, loads: Iterable[str] | None = None) -> DataFrame:
         """The rows of all loads, or of the given ones."""
@@ -78,9 +78,7 @@ class DailyTable(AppendTable):
 
     def read_days(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The rows of a range of days. No file of another day is opened."""
-        days = {day.name: day for day in _days_in(self.folder)}
-        wanted = [days[name] for name in days_between(days, first_day, last_day)]
-        return self._with_loads(wanted).drop("load")
+        return self._with_loads(_days_in(self.folder, first_day, last_day)).drop("load")
 
     def compact(self) -> None:
         """Merge the files of each day that has gained loads, except those of the newest day.
@@ -93,35 +91,67 @@ class DailyTable(AppendTable):
 
     def file_report(self) -> DataFrame:
         """Per day: its loads, the files that they brought, and the files that hold it now."""
-        report = []
-        for day in _days_in(self.folder):
-            loads, sizes = day.loaded | day.merged, self._file_sizes(day)
+        days, states = _days_in(self.folder), []
+        for day in days:
             state = (date.fromisoformat(day.name), not day.load_folders())
-            report.append((*state, len(loads), loads.total(), len(sizes), sum(sizes)))
-        return self._spark.createDataFrame(report, FILE_REPORT_SCHEMA)
+            states.append((*state, day.load_count(), day.merged.total()))
+        files = (
+            self._with_files(days)
+            .groupBy("event_day", "is_merged", "file_path")
+            .agg(F.max("file_size").alias("file_size"))
+            .groupBy("event_day")
+            .agg(
+                F.count_if(~F.col("is_merged")).alias("new_files"),
+                F.count("*").alias("files_after"),
+                F.sum("file_size").alias("bytes_after"),
+            )
+        )
+        report = self._spark.createDataFrame(states, _DAY_SCHEMA).join(files, "event_day")
+        before = (F.col("merged_files") + F.col("new_files")).alias("files_before")
+        return report.select(
+            "event_day", "compacted", "load_count", before, "files_after", "bytes_after"
+        )
 
     def _compact(self, day: _Day) -> None:
         files = max(sum(self._file_sizes(day)) // FILE_BYTES, 1)
+        brought = Counter(day.merged)
+        for load in sorted(day.loaded - day.merged.keys()):
+            brought[load] = len((self.folder / f"load={load}/event_day={day.name}").sizes("part-*"))
         with (self.folder / day.compacted_folder(day.generation + 1)).drafted() as draft:
             self._with_loads([day]).drop("event_day").coalesce(files).write.parquet(draft.path)
-            draft.write_text(MERGED_LOADS, json.dumps(day.loaded | day.merged))
+            draft.write_text(MERGED_LOADS, json.dumps(brought))
 
     def _file_sizes(self, day: _Day) -> list[int]:
         folders = day.compacted_folders() + day.load_folders()
         return [size for name in folders for size in (self.folder / name).sizes("part-*")]
 
     def _with_loads(self, days: list[_Day]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("load", StringType())])
         rows = self._scan([]).withColumn("load", F.lit(""))
-        for base, names in (
-            (self.folder, [name for day in days for name in day.load_folders()]),
-            (self.folder / COMPACTED, [name for day in days for name in day.compacted_folders()]),
+        for _, stored in self._scans(days):
+            rows = rows.unionByName(stored.select(rows.columns))
+        return rows
+
+    def _with_files(self, days: list[_Day]) -> DataFrame:
+        """For each row, its day and the file that holds it."""
+        files = self._scan([]).selectExpr(
+            "event_day", "false AS is_merged", "'' AS file_path", "0L AS file_size"
+        )
+        for is_merged, stored in self._scans(days):
+            file = (F.lit(is_merged), "_metadata.file_path", "_metadata.file_size")
+            files = files.union(stored.select("event_day", *file))
+        return files
+
+    def _scans(self, days: list[_Day]) -> Iterator[tuple[bool, DataFrame]]:
+        """A scan of the unmerged loads and one of the compacted files, with which it is."""
+        schema = StructType([*self.schema, StructField("load", StringType())])
+        for is_merged, names in (
+            (False, [name for day in days for name in day.load_folders()]),
+            (True, [name for day in days for name in day.compacted_folders()]),
         ):
             if names:
+                base = self.folder / COMPACTED if is_merged else self.folder
                 reader = self._spark.read.schema(schema).option("basePath", base.path)
-                stored = reader.parquet(*((self.folder / name).path for name in names))
-                rows = rows.unionByName(stored.select(schema.names))
-        return rows
+                yield is_merged, reader.parquet(*((self.folder / name).path for name in names))
 
 
 def compacted_away(spark: SparkSession, path: str) -> list[str]:
@@ -137,16 +167,20 @@ def compacted_away(spark: SparkSession, path: str) -> list[str]:
     return [(table / name).path for name in unneeded]
 
 
-def _days_in(table: Folder) -> list[_Day]:
+def _days_in(
+    table: Folder, first_day: date | None = None, last_day: date | None = None
+) -> list[_Day]:
     def values_in(path: str) -> list[str]:
         return [part.partition("=")[2] for part in path.split("/") if "=" in part]
 
-    loaded, generations = defaultdict(Counter), defaultdict(int)
-    for load, day in map(values_in, table.matches("load=*/event_day=*/part-*")):
-        loaded[day][load] += 1
+    loaded, generations = defaultdict(set), defaultdict(int)
+    for load, day in map(values_in, table.matches("load=*/event_day=*")):
+        loaded[day].add(load)
     for day, generation in map(values_in, table.matches(f"{COMPACTED}/event_day=*/generation=*")):
         generations[day] = max(generations[day], int(generation))
     names = sorted({*loaded, *generations})
+    if first_day or last_day:
+        names = days_between(names, first_day, last_day)
     days = [_Day(name, generations[name], loaded=loaded[name]) for name in names]
     for day in days:
         for name in day.compacted_folders():
