@@ -23,9 +23,10 @@ from waybill.operators.enrich import gate
 from waybill.plans import flows, lateness
 from waybill.plans.catalog import QUERIES, sql_of
 from waybill.sinks.reports import read_batch_reports
+from waybill.sources.tables import read_events
 from waybill.streaming import orders
 from waybill.streaming.late_events import ArrivalOrderMetrics
-from waybill.streaming.scheduled import ScheduledRuns
+from waybill.streaming.scheduled import ScheduledRuns, with_arrival_day
 from waybill.streaming.scoring import DeliveryTimeScorer
 from waybill.streaming.serving import OrderStatus
 
@@ -233,3 +234,15 @@ def test_the_ledger_accounts_for_every_row_across_stops(spark, tmp_path, output,
             (date(2025, 3, 7), 3, 0, 0, 2, 3, at(DAYS - 30)),
         ]
     assert rows_under(f"{output}/enriched") == 6
+
+
+def test_the_events_of_one_partition_get_their_days_in_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for times in ([10, DAYS], [20, 2 * DAYS]):
+        data_dir = land(tmp_path, order_events=map(event, times))
+    events = read_events(session, data_dir)
+    dated = with_arrival_day(events, events).withColumn("task", F.spark_partition_id())
+    rows = sorted(dated.collect(), key=lambda row: row.source_offset)
+    assert [row.run_day for row in rows] == [date(2025, 3, day) for day in (6, 7, 7, 8)]
+    assert len({row.task for row in rows}) == 2
