@@ -5,10 +5,13 @@ import zlib
 from collections import Counter
 from math import log, log10
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import values
 from tests.llm.corpora import by_id, frame, land, lower, odd_corpus, words_in
+from waybill.llm.phrases import Cursor, short_codes
 from waybill.llm.queries import language_model_scores
 from waybill.llm.suffix_tree import score_documents, train_suffix_tree
 
@@ -107,3 +110,33 @@ def test_contexts_too_rare_to_broadcast_count_in_full(spark, monkeypatch, min_pr
         chances = [chance(tokens[max(at - 3, 0) : at], token) for at, token in enumerate(tokens)]
         assert found[doc_id]["score"] == pytest.approx(sum(map(log10, chances)))
     assert [found[doc_id]["n_in_context"] for doc_id in range(5)] == [1, 2, 0, 1, 4]
+
+
+def test_many_shares_and_portions_give_the_same_scores_and_leave_no_working_table(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("waybill.llm.suffix_tree.TOKENS_PER_SHARE", 300)
+    monkeypatch.setattr("waybill.llm.suffix_tree.PHRASES_PER_SHARE", 5)
+    monkeypatch.setattr("waybill.llm.suffix_tree.SLICE_BYTES", 1000)
+    monkeypatch.setattr("waybill.session.shared_folder", lambda _: str(tmp_path))
+    texts = [phrased(seed) for seed in range(100)] + ["", None]
+    docs = frame(spark, list(enumerate(texts))).repartition(6, "doc_id")
+    found = by_id(score_documents(docs, train_suffix_tree(docs, min_probability=1)))
+
+    chance, _, _ = plain_model(texts)
+    for doc_id, text in enumerate(texts):
+        tokens = (*words_in(lower(text)), END)
+        chances = [chance(tokens[max(at - 3, 0) : at], token) for at, token in enumerate(tokens)]
+        assert found[doc_id]["score"] == pytest.approx(sum(map(log10, chances)))
+        assert found[doc_id]["n_known"] == len(tokens)
+    left = {table.name.partition("-")[0] for table in (tmp_path / "waybill").iterdir()}
+    assert left == {"phrases", "walks", "sums"}
+
+
+def test_phrases_with_equal_hashes_are_counted_apart():
+    cursor = Cursor(pa.array(["a b a b b b a"]), pa.array([], pa.string()), short_codes(0))
+    cursor.lengthen()
+    cursor.hashes = np.zeros_like(cursor.hashes)
+    at, counts = cursor.tally(np.arange(1, 8))
+    totals = Counter(np.repeat(cursor.keys(at).to_pylist(), counts).tolist())
+    assert totals == {"a b": 2, "b a": 2, "b b": 2, "a ": 1}

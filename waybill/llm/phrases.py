@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.llm.bundles import order_of, run_offsets, shares_of
 from waybill.llm.tasks import offsets_of
 
 ABSENT = -1
@@ -23,6 +24,7 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 PHRASES_PER_SLOT = 6
 # A filter has at most 32 MB. A crowded one lets more phrases through, and still loses none.
 MAX_SLOTS = 1 << 22
+_TWO_BITS = np.array([1 << a | 1 << b for a, b in product(range(64), repeat=2)], np.uint64)
 
 
 def tokens_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -50,28 +52,43 @@ def coded(words: pa.Array, symbols: pa.Array, codes: pa.Array) -> pa.Array:
 
 
 class Cursor:
-    """For each token of some texts, the phrase ending in it, a word longer per step."""
+    """For each token of some texts, the phrase ending in it, a word longer per step.
+
+    ``symbols`` has each token's place among the frequent words, or ``ABSENT``.
+    """
 
     def __init__(self, texts: pa.Array, symbols: pa.Array, codes: pa.Array):
         tokens, self.offsets = tokens_of(texts)
         tokens = tokens.dictionary_encode()
-        self._codes = coded(tokens.dictionary, symbols, codes)
+        found = pc.index_in(tokens.dictionary, value_set=symbols)
+        self._codes = pc.coalesce(codes.take(found), tokens.dictionary)
         self._tokens = tokens.indices.to_numpy()
-        self._hashes = self._word_hashes = _hashes_of(self._codes)[self._tokens]
+        self.symbols = found.fill_null(ABSENT).to_numpy()[self._tokens]
+        self.hashes = self._word_hashes = _hashes_of(self._codes)[self._tokens]
         self.texts = np.repeat(np.arange(len(texts)), np.diff(self.offsets))
         self.words_before = np.arange(len(tokens)) - self.offsets[self.texts]
         self._length = 1
 
     def lengthen(self) -> None:
         """Take in one more word at the front of each phrase."""
-        self._hashes = np.roll(self._hashes, 1) * MULTIPLIER + self._word_hashes
+        self.hashes = np.roll(self.hashes, 1) * MULTIPLIER + self._word_hashes
         self._length += 1
 
     def passes(self, screen: np.ndarray) -> np.ndarray:
         """Whether each phrase lies within its text and may be one of those in ``screen``."""
-        slots, bits = _probes(self._hashes, len(screen))
+        slots, bits = _probes(self.hashes, len(screen))
         return (screen[slots] & bits == bits) & (self.words_before >= self._length - 1)
 
+    def tally(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Count the phrases that end ``at`` the given tokens: a token for each, and how many.
+
+        They come in the order of their shares. Phrases with like hashes are told apart by their
+        words, so at worst one is listed several times, with counts that add up.
+        """
+        at = at[order_of(self.hashes[at] >> 32)]
+        offsets = run_offsets(*(self._tokens[at - back] for back in range(self._length)))
+        return at[offsets[:-1]], np.diff(offsets).astype(np.int32)
+
     def keys(self, at: np.ndarray) -> pa.Array:
         """The keys of the phrases that end ``at`` the given tokens."""
         words = [self._codes.take(self._tokens[at - back]) for back in range(self._length)]
@@ -88,6 +105,15 @@ def screen_of(phrases: DataFrame) -> np.ndarray:
     return screen
 
 
+def phrase_hashes(keys: pa.Array) -> np.ndarray:
+    """The hash that a ``Cursor`` gives to the phrase with each of ``keys``."""
+    phrases = pc.split_pattern(keys, " ")
+    codes, offsets = phrases.flatten(), offsets_of(phrases.value_lengths())
+    words_after = np.repeat(offsets[1:] - 1, np.diff(offsets)) - np.arange(len(codes))
+    terms = _hashes_of(codes) * MULTIPLIER ** words_after.astype(np.uint64)
+    return np.add.reduceat(terms, offsets[:-1])
+
+
 def _hashes_of(codes: pa.Array) -> np.ndarray:
     raw = codes.cast(pa.binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
@@ -95,17 +121,11 @@ def _hashes_of(codes: pa.Array) -> np.ndarray:
 
 def _probes(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each hash's slot in a filter of ``size``, and its up to four bits in that slot."""
-    bits = np.zeros_like(hashes)
-    for shift in (8, 14, 20, 26):
-        bits |= np.uint64(1) << (hashes >> shift & 63)
-    return ((hashes >> 32) * size >> 32).astype(np.int32), bits
+    pairs = hashes.view(np.int64)
+    return shares_of(hashes, size), _TWO_BITS[pairs >> 8 & 4095] | _TWO_BITS[pairs >> 20 & 4095]
 
 
 def _probe_phrases(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        phrases = pc.split_pattern(batch["phrase"], " ")
-        codes, offsets = phrases.flatten(), offsets_of(phrases.value_lengths())
-        words_after = np.repeat(offsets[1:] - 1, np.diff(offsets)) - np.arange(len(codes))
-        terms = _hashes_of(codes) * MULTIPLIER ** words_after.astype(np.uint64)
-        slots, bits = _probes(np.add.reduceat(terms, offsets[:-1]), size)
+        slots, bits = _probes(phrase_hashes(batch["phrase"]), size)
         yield pa.record_batch({"slot": slots, "bits": bits.view(np.int64)})

@@ -7,12 +7,14 @@ diverge significantly from what its suffix predicts. Both grow with the corpus a
 Each node is stored as its difference from its suffix, so the prediction from the longest retained
 suffix is a sum over all suffixes, and a text's score is a sum over its phrases. The frequent
 phrases are looked up inside each task, and the others are joined with the table. Bloom filters
-keep most phrases that cannot matter out of the shuffles; results rest on exact keys alone.
+keep most phrases that cannot matter out of the shuffles, and the rest cross them in bundles;
+results rest on exact keys alone.
 """
 
 import sys
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import pairwise
 from math import ceil, log, log10
 from typing import NamedTuple
 
@@ -22,12 +24,42 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.frames import releasing_shuffles, staged, unused_name, with_fields
-from waybill.llm.phrases import ABSENT, Cursor, coded, places, screen_of, short_codes, tokens_of
-from waybill.llm.tasks import MEGABYTE, map_texts, offsets_of, per_worker, text_slices
+from waybill.llm.bundles import (
+    bundled,
+    keys_in,
+    listed,
+    run_offsets,
+    share_count,
+    shares_of,
+    values_in,
+)
+from waybill.llm.frames import releasing_shuffles, staged, staging, unused_name, with_fields
+from waybill.llm.phrases import (
+    ABSENT,
+    Cursor,
+    coded,
+    phrase_hashes,
+    places,
+    screen_of,
+    short_codes,
+    tokens_of,
+)
+from waybill.llm.tasks import MEGABYTE, map_texts, per_worker, text_slices
 
 SLICE_BYTES = 4 * MEGABYTE
-
+# What a task holds at once: of the phrases to be counted, of the model, and of the texts' sums.
+TOKENS_PER_SHARE = 1_000_000
+PHRASES_PER_SHARE = 250_000
+TEXTS_PER_SHARE = 1024
+# Texts meet the model in so many portions in turn, and only one portion's shuffle is on disk.
+PORTIONS = 4
+
+# What an occurrence of a phrase adds to the figures of its text.
+SUMS = {"n_known": "int", "n_in_context": "int", "log_counts": "double", "lift": "double"}
+_SUM_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in SUMS.items())
+_SUM_ARRAYS = ", ".join(f"{name} array<{kind}>" for name, kind in SUMS.items())
+
+RARE_BUNDLE = pa.struct({"share": pa.int32(), "keys": pa.string(), "texts": pa.list_(pa.int32())})
 PARTIAL_SCORE = pa.struct(
     {
         "n_tokens": pa.int64(),
@@ -35,7 +67,7 @@ PARTIAL_SCORE = pa.struct(
         "n_in_context": pa.int64(),
         "log_counts": pa.float64(),
         "lift": pa.float64(),
-        "rare_phrases": pa.list_(pa.string()),
+        "rare_phrases": pa.list_(RARE_BUNDLE),
     }
 )
 
@@ -92,8 +124,8 @@ def train_suffix_tree(
     context and gives every token the probability one.
     """
     spark, texts = docs.sparkSession, docs.select("text")
-    with releasing_shuffles(spark):
-        vocabulary = staged(_totals(texts, _count_words), "vocabulary")
+    with releasing_shuffles(spark), staging(spark) as stage:
+        vocabulary = stage(_word_totals(texts), "vocabulary")
         tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
         root_total = tokens + distinct + 1
         takes_part = F.col("count") >= min_count
@@ -103,18 +135,19 @@ def train_suffix_tree(
         frequent = frequent.sort_by([("count", "descending"), ("phrase", "ascending")])
         symbols, codes = frequent["phrase"].combine_chunks(), short_codes(frequent.num_rows)
         encode = partial(_code_words, per_worker(spark, (symbols, codes), tuple))
-        words = staged(vocabulary.mapInArrow(encode, "phrase string, count long"), "words")
+        words = stage(vocabulary.mapInArrow(encode, "phrase string, count long"), "words")
 
         parts, retained = [words], []
+        shares = share_count(spark, tokens, TOKENS_PER_SHARE)
         shorter = words.where(takes_part).withColumn("chance", (F.col("count") + 1) / root_total)
         for depth in range(1, max_depth + 1):
             shared = per_worker(spark, (symbols, codes, screen_of(shorter)), tuple)
-            counted = _totals(texts, partial(_count_phrases, shared, depth)).where(takes_part)
-            edges = staged(_with_expected(counted, shorter, depth), "edges")
+            counted = _phrase_totals(texts, shared, depth, shares, min_count)
+            edges = stage(_with_expected(counted, shorter, depth), "edges")
             if edges.isEmpty():
                 break
-            contexts = staged(_retained(edges, shorter, root_total, smoothing), "contexts")
-            shorter = staged(_smoothed(edges, contexts, smoothing), "chances")
+            contexts = stage(_retained(edges, shorter, root_total, smoothing), "contexts")
+            shorter = stage(_smoothed(edges, contexts, smoothing), "chances")
             parts += [shorter.where(is_frequent | F.isnotnull("lift")), _nodes(contexts, retained)]
             retained.append(contexts)
         phrases = staged(_merged(parts), "phrases")
@@ -132,28 +165,27 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     had a state below the root. A null or empty text has just its end token. Every row is scored by
     itself, whatever its id, and an empty table stays empty.
     """
-    row, part, rest = (unused_name(docs, stem) for stem in ("row", "part", "rest"))
-    is_word = F.col("length") == 1
-    screen = screen_of(tree.phrases.where(~is_word).where("lift != 0 OR is_retained"))
-    head = (*tree.contexts[:2], list(map(tuple, tree.contexts.levels)), screen)
-    walk = partial(_walk_texts, per_worker(docs.sparkSession, head, tuple))
-    walked = docs.withColumn(part, map_texts(walk, PARTIAL_SCORE, slice_bytes=SLICE_BYTES))
-    # Once written, the row numbers cannot change, whichever tasks are retried.
-    walked = staged(walked.drop("text").withColumn(row, F.monotonically_increasing_id()), "walks")
-
-    sums = {
-        "n_known": F.count_if(is_word),
-        "n_in_context": F.count_if(F.col("is_retained") & ~F.col("is_nested")),
-        "log_counts": F.sum(F.when(is_word, F.log10(F.col("count") + 1))),
-        "lift": F.sum("lift"),
-    }
-    rare = (
-        walked.select(F.col(row).alias("row"), F.explode(f"{part}.rare_phrases").alias("phrase"))
-        .join(tree.phrases.hint("shuffle_hash"), "phrase")
-        .groupBy(F.col("row").alias(row))
-        .agg(F.struct(*(column.alias(name) for name, column in sums.items())).alias(rest))
-    )
-    total = {name: F.col(f"{part}.{name}") + F.zeroifnull(f"{rest}.{name}") for name in sums}
+    spark = docs.sparkSession
+    working = [unused_name(docs, stem) for stem in ("row", "portion", "part", "rest")]
+    row, portion, part, rest = working
+    shares = share_count(spark, tree.phrases.count(), PHRASES_PER_SHARE)
+    with releasing_shuffles(spark), staging(spark) as stage:
+        screen = screen_of(tree.phrases.where("length > 1 AND (lift != 0 OR is_retained)"))
+        head = (*tree.contexts[:2], list(map(tuple, tree.contexts.levels)), screen)
+        walk = partial(_walk_texts, per_worker(spark, head, tuple), shares)
+        walked = docs.withColumn(part, map_texts(walk, PARTIAL_SCORE, slice_bytes=SLICE_BYTES))
+        # Once written, these numbers cannot change, whichever tasks are retried.
+        numbers = {row: F.monotonically_increasing_id(), portion: F.spark_partition_id() % PORTIONS}
+        walked = staged(walked.drop("text").withColumns(numbers), "walks")
+
+        entries, sums = stage(_entries(tree.phrases, shares), "entries"), []
+        for number in range(PORTIONS):
+            wanted = walked.where(F.col(portion) == number)
+            wanted = wanted.select(F.col(row).alias("first_row"), F.inline(f"{part}.rare_phrases"))
+            sums.append(staged(_rare_sums(wanted, entries), "sums"))
+    rare = reduce(DataFrame.unionByName, sums)
+    rare = rare.select(F.col("row").alias(row), F.struct(*SUMS).alias(rest))
+    total = {name: F.col(f"{part}.{name}") + F.zeroifnull(f"{rest}.{name}") for name in SUMS}
     root_total = tree.tokens + tree.distinct_tokens + 1
     base_score = total["log_counts"] - F.col(f"{part}.n_tokens") * log10(root_total)
     scores = F.struct(
@@ -163,14 +195,52 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         base_score.alias("base_score"),
         (base_score + total["lift"]).alias("score"),
     )
-    return with_fields(walked.join(rare, row, "left"), scores).drop(row, part, rest)
+    return with_fields(walked.join(rare, row, "left"), scores).drop(*working)
 
 
-def _totals(texts: DataFrame, count: Callable) -> DataFrame:
-    counts = texts.mapInArrow(count, "phrase string, count long")
+def _word_totals(texts: DataFrame) -> DataFrame:
+    counts = texts.mapInArrow(_count_words, "phrase string, count long")
     return counts.groupBy("phrase").agg(F.sum("count").alias("count"))
 
 
+def _phrase_totals(
+    texts: DataFrame, shared: Callable[[], tuple], depth: int, shares: int, min_count: int
+) -> DataFrame:
+    """The phrases of ``depth`` + 1 tokens that occur at least ``min_count`` times."""
+    count = partial(_count_phrases, shared, depth, shares)
+    return (
+        texts.mapInArrow(count, "share int, keys string, counts array<int>")
+        .groupBy("share")
+        .applyInArrow(lambda share: _add_counts(share, min_count), "phrase string, count long")
+    )
+
+
+def _entries(phrases: DataFrame, shares: int) -> DataFrame:
+    """The model's phrases in bundles, with what each adds to ``SUMS``."""
+    is_word = F.col("length") == 1
+    terms = phrases.select(
+        "phrase",
+        is_word.cast("int").alias("n_known"),
+        (F.col("is_retained") & ~F.col("is_nested")).cast("int").alias("n_in_context"),
+        F.when(is_word, F.log10(F.col("count") + 1)).otherwise(0.0).alias("log_counts"),
+        "lift",
+    )
+    bundle = partial(_bundle_entries, shares)
+    return terms.mapInArrow(bundle, f"share int, keys string, {_SUM_ARRAYS}")
+
+
+def _rare_sums(wanted: DataFrame, entries: DataFrame) -> DataFrame:
+    """What the ``wanted`` phrases add to each ``row``. In each share the ``entries`` go first."""
+    return (
+        entries.unionByName(wanted, allowMissingColumns=True)
+        .repartition("share")
+        .sortWithinPartitions("share", F.asc_nulls_first("first_row"))
+        .mapInArrow(_match_shares, f"share long, row array<long>, {_SUM_ARRAYS}")
+        .groupBy("share")
+        .applyInArrow(_add_sums, f"row long, {_SUM_COLUMNS}")
+    )
+
+
 def _last_words(phrase: str, number: int) -> Column:
     return F.substring_index(phrase, " ", -number)
 
@@ -275,7 +345,7 @@ def _code_words(
 
 
 def _count_phrases(
-    shared: Callable[[], tuple], depth: int, batches: Iterator[pa.RecordBatch]
+    shared: Callable[[], tuple], depth: int, shares: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Count the phrases whose first and last ``depth`` words may both occur often enough."""
     symbols, codes, screen = shared()
@@ -287,40 +357,96 @@ def _count_phrases(
             passes = cursor.passes(screen)
             at = np.flatnonzero(passes & np.roll(passes, 1) & (cursor.words_before >= depth))
             cursor.lengthen()
-            counts = cursor.keys(at).value_counts()
-            yield pa.record_batch(counts.flatten(), names=["phrase", "count"])
+            at, counts = cursor.tally(at)
+            yield bundled(shares_of(cursor.hashes[at], shares), cursor.keys(at), counts=counts)
 
 
-def _walk_texts(shared: Callable[[], tuple], texts: pa.Array) -> pa.Array:
-    """What the frequent phrases add to each text's score, and the others that may add to it."""
+def _add_counts(bundles: pa.Table, min_count: int) -> pa.Table:
+    phrases = keys_in(bundles).dictionary_encode()
+    counts = np.bincount(phrases.indices.to_numpy(), values_in(bundles, "counts")).astype(np.int64)
+    return pa.table({"phrase": phrases.dictionary, "count": counts}).filter(counts >= min_count)
+
+
+def _walk_texts(shared: Callable[[], tuple], shares: int, texts: pa.Array) -> pa.Array:
+    """What the frequent phrases add to each text's score, and the others that may add to it.
+
+    The first text carries those others for all, each with the place of its own among ``texts``.
+    """
     symbols, counts, levels, screen = shared()
     levels = [Level(*level) for level in levels]
     cursor = Cursor(texts, symbols, levels[0].keys)
     per_text = partial(np.bincount, minlength=len(texts))
     lift, n_in_context = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-    rare_keys, rare_texts = [], []
+    rare_keys, rare_shares, rare_texts = [], [], []
     for depth, level in enumerate(levels):
-        at = np.flatnonzero(cursor.passes(screen)) if depth else np.arange(len(cursor.texts))
-        keys, owners = cursor.keys(at), cursor.texts[at]
-        found = places(keys, level.keys)
+        if depth:
+            cursor.lengthen()
+            at = np.flatnonzero(cursor.passes(screen))
+            keys = cursor.keys(at)
+            found = places(keys, level.keys)
+        else:
+            at, found = np.arange(len(cursor.texts)), cursor.symbols
         is_rare = found == ABSENT
-        rare_keys.append(keys.filter(is_rare))
-        rare_texts.append(owners[is_rare])
-        owners, found = owners[~is_rare], found[~is_rare]
+        rare_at = at[is_rare]
+        rare_keys.append(keys.filter(is_rare) if depth else cursor.keys(rare_at))
+        rare_shares.append(shares_of(cursor.hashes[rare_at], shares))
+        rare_texts.append(cursor.texts[rare_at].astype(np.int32))
+        owners, found = cursor.texts[at[~is_rare]], found[~is_rare]
         if not depth:
             n_known, log_counts = per_text(owners), per_text(owners, np.log10(counts + 1)[found])
         lift += per_text(owners, level.lifts[found])
         n_in_context += per_text(owners[(level.is_retained & ~level.is_nested)[found]])
-        cursor.lengthen()
 
-    owners = np.concatenate(rare_texts)
-    rare = pa.concat_arrays(rare_keys).take(np.argsort(owners, kind="stable"))
+    keys, owners = pa.concat_arrays(rare_keys), np.concatenate(rare_texts)
+    rare = bundled(np.concatenate(rare_shares), keys, texts=owners).to_struct_array()
     fields = [
         np.diff(cursor.offsets),
         n_known,
         n_in_context,
         log_counts.astype(np.float64),
         lift,
-        pa.ListArray.from_arrays(offsets_of(per_text(owners)), rare),
+        pa.ListArray.from_arrays([0] + [len(rare)] * len(texts), rare),
     ]
     return pa.StructArray.from_arrays(fields, fields=list(PARTIAL_SCORE))
+
+
+def _bundle_entries(shares: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, terms = batch["phrase"], {name: batch[name].to_numpy() for name in SUMS}
+        yield bundled(shares_of(phrase_hashes(keys), shares), keys, **terms)
+
+
+def _match_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold one share of the model at a time, and let its wanted phrases pass, however many."""
+    share, entries = None, []
+    for batch in batches:
+        shares = batch["share"].to_numpy()
+        is_entry = batch["first_row"].is_null().to_numpy(zero_copy_only=False)
+        for first, end in pairwise(run_offsets(shares, is_entry)):
+            if shares[first] != share:
+                share, entries = shares[first], []
+            bundles = pa.Table.from_batches([batch[first:end]])
+            if is_entry[first]:
+                entries.append(bundles)
+            elif entries:
+                yield _add_matches(bundles, pa.concat_tables(entries))
+
+
+def _add_matches(wanted: pa.Table, entries: pa.Table) -> pa.RecordBatch:
+    found = places(keys_in(wanted), keys_in(entries))
+    sizes = pc.list_value_length(wanted["texts"]).to_numpy()
+    rows = np.repeat(wanted["first_row"].to_numpy(), sizes) + values_in(wanted, "texts")
+    rows, found = rows[found != ABSENT], found[found != ABSENT]
+    sums = _sums_by_row(rows, {name: values_in(entries, name)[found] for name in SUMS})
+    return listed(sums["row"] // TEXTS_PER_SHARE, **sums)
+
+
+def _add_sums(bundles: pa.Table) -> pa.Table:
+    terms = {name: values_in(bundles, name) for name in SUMS}
+    return pa.table(_sums_by_row(values_in(bundles, "row"), terms))
+
+
+def _sums_by_row(rows: np.ndarray, terms: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    rows, owners = np.unique(rows, return_inverse=True)
+    sums = {name: np.bincount(owners, each).astype(each.dtype) for name, each in terms.items()}
+    return {"row": rows, **sums}
