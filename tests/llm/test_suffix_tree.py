@@ -4,6 +4,7 @@ import random
 import zlib
 from collections import Counter
 from math import log, log10
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from tests.llm.corpora import by_id, frame, land, lower, odd_corpus, words_in
 from waybill.llm.phrases import Cursor, short_codes
 from waybill.llm.queries import language_model_scores
 from waybill.llm.suffix_tree import score_documents, train_suffix_tree
+from waybill.llm.tasks import map_texts
 
 END = None
 
@@ -140,3 +142,19 @@ def test_phrases_with_equal_hashes_are_counted_apart():
     at, counts = cursor.tally(np.arange(1, 8))
     totals = Counter(np.repeat(cursor.keys(at).to_pylist(), counts).tolist())
     assert totals == {"a b": 2, "b a": 2, "b b": 2, "a ": 1}
+
+
+def test_frequent_phrases_are_scored_without_spelling_out_their_keys(spark, monkeypatch):
+    texts = ["one way to go", "no way to know"] * 30
+    docs = frame(spark, list(enumerate(texts)))
+    mapping = Mock(wraps=map_texts)
+    monkeypatch.setattr("waybill.llm.suffix_tree.map_texts", mapping)
+    found = by_id(score_documents(docs, train_suffix_tree(docs)))
+
+    spelled, keys = [], Cursor.keys
+    monkeypatch.setattr(Cursor, "keys", lambda self, at: spelled.extend(at) or keys(self, at))
+    walk = mapping.call_args.args[0]
+    lifts = walk(pa.array(texts)).field("lift").to_pylist()
+    assert not spelled
+    assert min(lifts) > 0
+    assert lifts == pytest.approx([found[n]["score"] - found[n]["base_score"] for n in range(60)])

@@ -2,7 +2,8 @@
 
 A row costs a shuffle more time and space than a key of a few bytes does. So keys are dealt into
 shares by their hashes, and a task sends one bundle per ``share``: the keys as the lines of the text
-``keys``, and their values as arrays. Equal keys meet when Spark groups the bundles by share.
+``keys``, and their values packed into binary columns, which Spark copies whole where it would
+convert an array number by number. Equal keys meet when Spark groups the bundles by share.
 """
 
 from math import ceil
@@ -37,10 +38,10 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
 
 
 def listed(shares: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    """One row for each run of equal ``shares``, with its stretch of each column as an array."""
+    """One row for each run of equal ``shares``, with its stretch of each column as one value."""
     offsets = run_offsets(shares)
-    lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in columns.items()}
-    return pa.record_batch({"share": shares[offsets[:-1]], **lists})
+    packed = {name: _packed(values, offsets) for name, values in columns.items()}
+    return pa.record_batch({"share": shares[offsets[:-1]], **packed})
 
 
 def bundled(shares: np.ndarray, keys: pa.Array, **columns: np.ndarray) -> pa.RecordBatch:
@@ -49,8 +50,7 @@ def bundled(shares: np.ndarray, keys: pa.Array, **columns: np.ndarray) -> pa.Rec
         order = order_of(shares)
         shares, keys = shares[order], keys.take(order)
         columns = {name: values[order] for name, values in columns.items()}
-    bundles = listed(shares, keys=keys, **columns)
-    return bundles.set_column(1, "keys", pc.binary_join(bundles["keys"], "\n"))
+    return listed(shares, keys=keys, **columns)
 
 
 def keys_in(bundles: pa.Table) -> pa.Array:
@@ -58,6 +58,15 @@ def keys_in(bundles: pa.Table) -> pa.Array:
     return pc.split_pattern(bundles["keys"].combine_chunks(), "\n").flatten()
 
 
-def values_in(bundles: pa.Table, column: str) -> np.ndarray:
-    """The value in ``column`` of each of the keys of ``bundles``."""
-    return pc.list_flatten(bundles[column]).to_numpy()
+def values_in(bundles: pa.Table | pa.RecordBatch, column: str, kind: type) -> np.ndarray:
+    """All values in ``column`` of ``bundles``, in order. They were packed as ``kind``."""
+    return np.frombuffer(b"".join(bundles[column].to_numpy(zero_copy_only=False)), kind)
+
+
+def _packed(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
+    """The stretches between ``offsets``: of strings as lines, and of numbers as their bytes."""
+    if isinstance(values, pa.Array):
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, values), "\n")
+    ends = pa.array(offsets * values.itemsize, pa.int32())
+    buffers = [None, ends.buffers()[1], pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

@@ -12,11 +12,9 @@ from string import ascii_letters, ascii_uppercase, digits, punctuation
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from waybill.llm.bundles import order_of, run_offsets, shares_of
+from waybill.llm.bundles import listed, order_of, run_offsets, shares_of, values_in
 from waybill.llm.tasks import offsets_of
 
 ABSENT = -1
@@ -24,6 +22,10 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 PHRASES_PER_SLOT = 6
 # A filter has at most 32 MB. A crowded one lets more phrases through, and still loses none.
 MAX_SLOTS = 1 << 22
+SLOTS_PER_SHARE = 1 << 15
+# Few enough for their working arrays to stay in the processor's cache.
+PROBES_AT_ONCE = 1 << 13
+_FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 _TWO_BITS = np.array([1 << a | 1 << b for a, b in product(range(64), repeat=2)], np.uint64)
 
 
@@ -59,14 +61,14 @@ class Cursor:
 
     def __init__(self, texts: pa.Array, symbols: pa.Array, codes: pa.Array):
         tokens, self.offsets = tokens_of(texts)
-        tokens = tokens.dictionary_encode()
-        found = pc.index_in(tokens.dictionary, value_set=symbols)
-        self._codes = pc.coalesce(codes.take(found), tokens.dictionary)
-        self._tokens = tokens.indices.to_numpy()
-        self.symbols = found.fill_null(ABSENT).to_numpy()[self._tokens]
-        self.hashes = self._word_hashes = _hashes_of(self._codes)[self._tokens]
+        # The frequent words go first, so that each is numbered by its place among them.
+        tokens = pa.concat_arrays([symbols.cast(tokens.type), tokens]).dictionary_encode()
+        self._codes = pa.concat_arrays([codes.cast(pa.string()), tokens.dictionary[len(symbols) :]])
+        self._tokens = tokens.indices.to_numpy()[len(symbols) :]
+        self.symbols = np.where(self._tokens < len(symbols), self._tokens, ABSENT)
+        self.hashes = self._word_hashes = word_hashes(self._codes).take(self._tokens)
         self.texts = np.repeat(np.arange(len(texts)), np.diff(self.offsets))
-        self.words_before = np.arange(len(tokens)) - self.offsets[self.texts]
+        self.words_before = np.arange(len(self._tokens)) - self.offsets.take(self.texts)
         self._length = 1
 
     def lengthen(self) -> None:
@@ -76,8 +78,12 @@ class Cursor:
 
     def passes(self, screen: np.ndarray) -> np.ndarray:
         """Whether each phrase lies within its text and may be one of those in ``screen``."""
-        slots, bits = _probes(self.hashes, len(screen))
-        return (screen[slots] & bits == bits) & (self.words_before >= self._length - 1)
+        passes = self.words_before >= self._length - 1
+        for first in range(0, len(passes), PROBES_AT_ONCE):
+            stretch = slice(first, first + PROBES_AT_ONCE)
+            slots, bits = _probes(self.hashes[stretch], len(screen))
+            passes[stretch] &= screen.take(slots) & bits == bits
+        return passes
 
     def tally(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count the phrases that end ``at`` the given tokens: a token for each, and how many.
@@ -86,22 +92,27 @@ class Cursor:
         words, so at worst one is listed several times, with counts that add up.
         """
         at = at[order_of(self.hashes[at] >> 32)]
-        offsets = run_offsets(*(self._tokens[at - back] for back in range(self._length)))
+        offsets = run_offsets(*(self._tokens.take(at - back) for back in range(self._length)))
         return at[offsets[:-1]], np.diff(offsets).astype(np.int32)
 
     def keys(self, at: np.ndarray) -> pa.Array:
         """The keys of the phrases that end ``at`` the given tokens."""
-        words = [self._codes.take(self._tokens[at - back]) for back in range(self._length)]
+        words = [self._codes.take(self._tokens.take(at - back)) for back in range(self._length)]
         return pc.binary_join_element_wise(*reversed(words), " ")
 
 
 def screen_of(phrases: DataFrame) -> np.ndarray:
     """A Bloom filter that lets through every key in the column ``phrase``, and a few others."""
     screen = np.zeros(min(phrases.count() // PHRASES_PER_SLOT + 1, MAX_SLOTS), np.uint64)
-    probe = partial(_probe_phrases, len(screen))
-    probes = phrases.select("phrase").mapInArrow(probe, "slot int, bits long")
-    slots = probes.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
-    screen[slots["slot"].to_numpy()] = slots["bits"].to_numpy().view(np.uint64)
+    columns = "share int, slots binary, bits binary"
+    filled = (
+        phrases.select("phrase")
+        .mapInArrow(partial(_probe_phrases, len(screen)), columns)
+        .repartition("share")
+        .mapInArrow(partial(_merge_probes, len(screen)), columns)
+        .toArrow()
+    )
+    screen[values_in(filled, "slots", np.int32)] = values_in(filled, "bits", np.uint64)
     return screen
 
 
@@ -110,22 +121,56 @@ def phrase_hashes(keys: pa.Array) -> np.ndarray:
     phrases = pc.split_pattern(keys, " ")
     codes, offsets = phrases.flatten(), offsets_of(phrases.value_lengths())
     words_after = np.repeat(offsets[1:] - 1, np.diff(offsets)) - np.arange(len(codes))
-    terms = _hashes_of(codes) * MULTIPLIER ** words_after.astype(np.uint64)
-    return np.add.reduceat(terms, offsets[:-1])
-
-
-def _hashes_of(codes: pa.Array) -> np.ndarray:
-    raw = codes.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
+    powers = MULTIPLIER ** np.arange(words_after.max(initial=0) + 1, dtype=np.uint64)
+    return np.add.reduceat(word_hashes(codes) * powers.take(words_after), offsets[:-1])
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of all bytes of each of ``words``, which are read eight at a time."""
+    if not len(words):
+        return np.zeros(0, np.uint64)
+    _, offsets, data = words.cast(pa.string()).buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(words) + 1, 4 * words.offset).astype(np.int64)
+    padded = b"".join([memoryview(data or b"")[offsets[0] : offsets[-1]], bytes(8)])
+    blocks = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    starts, sizes = offsets[:-1] - offsets[0], np.diff(offsets)
+    hashes = _mixed(blocks[starts], sizes)
+
+    longer = np.flatnonzero(sizes > 8)
+    further = (sizes[longer] - 1) // 8
+    owners, firsts = np.repeat(longer, further), np.repeat(offsets_of(further)[:-1], further)
+    done = 8 * (np.arange(len(owners)) - firsts + 1)
+    np.add.at(hashes, owners, _mixed(blocks[starts[owners] + done], sizes[owners] - done))
+    return hashes
+
+
+def _mixed(blocks: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+    """SplitMix64 of each block's bytes within its word, and of how far the word's end is."""
+    bits = blocks & _FIRST_BYTES.take(bytes_left, mode="clip")
+    bits += bytes_left.view(np.uint64) * MULTIPLIER + MULTIPLIER
+    bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
+    return bits ^ bits >> 31
 
 
 def _probes(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each hash's slot in a filter of ``size``, and its up to four bits in that slot."""
     pairs = hashes.view(np.int64)
-    return shares_of(hashes, size), _TWO_BITS[pairs >> 8 & 4095] | _TWO_BITS[pairs >> 20 & 4095]
+    bits = _TWO_BITS.take(pairs >> 8 & 4095) | _TWO_BITS.take(pairs >> 20 & 4095)
+    return shares_of(hashes, size), bits
 
 
 def _probe_phrases(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        slots, bits = _probes(phrase_hashes(batch["phrase"]), size)
-        yield pa.record_batch({"slot": slots, "bits": bits.view(np.int64)})
+        slots, bits = _probes(np.sort(phrase_hashes(batch["phrase"])), size)
+        yield listed(slots // SLOTS_PER_SHARE, slots=slots, bits=bits)
+
+
+def _merge_probes(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold one filter, and let the probes of some shares of its slots pass, however many."""
+    screen = np.zeros(size, np.uint64)
+    for batch in batches:
+        slots, bits = values_in(batch, "slots", np.int32), values_in(batch, "bits", np.uint64)
+        np.bitwise_or.at(screen, slots, bits)
+    slots = np.flatnonzero(screen).astype(np.int32)
+    yield listed(slots // SLOTS_PER_SHARE, slots=slots, bits=screen[slots])

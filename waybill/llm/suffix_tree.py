@@ -19,6 +19,7 @@ from math import ceil, log, log10
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -43,10 +44,13 @@ from waybill.llm.phrases import (
     screen_of,
     short_codes,
     tokens_of,
+    word_hashes,
 )
 from waybill.llm.tasks import MEGABYTE, map_texts, per_worker, text_slices
 
 SLICE_BYTES = 4 * MEGABYTE
+# A task adds up about as many word counts at once as this much text gives.
+TEXT_BYTES_PER_SHARE = 16 * MEGABYTE
 # What a task holds at once: of the phrases to be counted, of the model, and of the texts' sums.
 TOKENS_PER_SHARE = 1_000_000
 PHRASES_PER_SHARE = 250_000
@@ -55,11 +59,11 @@ TEXTS_PER_SHARE = 1024
 PORTIONS = 4
 
 # What an occurrence of a phrase adds to the figures of its text.
-SUMS = {"n_known": "int", "n_in_context": "int", "log_counts": "double", "lift": "double"}
-_SUM_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in SUMS.items())
-_SUM_ARRAYS = ", ".join(f"{name} array<{kind}>" for name, kind in SUMS.items())
+SUMS = {"n_known": np.int32, "n_in_context": np.int32, "log_counts": np.float64, "lift": np.float64}
+_SUM_COLUMNS = "n_known int, n_in_context int, log_counts double, lift double"
+_PACKED_SUMS = ", ".join(f"{name} binary" for name in SUMS)
 
-RARE_BUNDLE = pa.struct({"share": pa.int32(), "keys": pa.string(), "texts": pa.list_(pa.int32())})
+RARE_BUNDLE = pa.struct({"share": pa.int32(), "keys": pa.string(), "texts": pa.binary()})
 PARTIAL_SCORE = pa.struct(
     {
         "n_tokens": pa.int64(),
@@ -73,12 +77,17 @@ PARTIAL_SCORE = pa.struct(
 
 
 class Level(NamedTuple):
-    """The broadcast phrases of one length, with their columns of ``SuffixTree.phrases``."""
+    """The broadcast phrases of one length, with their columns of ``SuffixTree.phrases``.
+
+    ``edges`` names each exactly by one number, from its context's place in the level before and
+    its last symbol.
+    """
 
     keys: pa.Array
     lifts: np.ndarray
     is_retained: np.ndarray
     is_nested: np.ndarray
+    edges: np.ndarray
 
 
 class Contexts(NamedTuple):
@@ -137,7 +146,7 @@ def train_suffix_tree(
         encode = partial(_code_words, per_worker(spark, (symbols, codes), tuple))
         words = stage(vocabulary.mapInArrow(encode, "phrase string, count long"), "words")
 
-        parts, retained = [words], []
+        by_length, retained = [words.withColumn("lift", F.lit(0.0))], []
         shares = share_count(spark, tokens, TOKENS_PER_SHARE)
         shorter = words.where(takes_part).withColumn("chance", (F.col("count") + 1) / root_total)
         for depth in range(1, max_depth + 1):
@@ -148,9 +157,9 @@ def train_suffix_tree(
                 break
             contexts = stage(_retained(edges, shorter, root_total, smoothing), "contexts")
             shorter = stage(_smoothed(edges, contexts, smoothing), "chances")
-            parts += [shorter.where(is_frequent | F.isnotnull("lift")), _nodes(contexts, retained)]
+            by_length.append(shorter)
             retained.append(contexts)
-        phrases = staged(_merged(parts), "phrases")
+        phrases = staged(_merged(by_length, retained, is_frequent), "phrases")
 
     levels = _levels(phrases.where(is_frequent), codes, len(retained) + 1)
     head = Contexts(symbols, frequent["count"].to_numpy(), levels)
@@ -172,7 +181,7 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     with releasing_shuffles(spark), staging(spark) as stage:
         screen = screen_of(tree.phrases.where("length > 1 AND (lift != 0 OR is_retained)"))
         head = (*tree.contexts[:2], list(map(tuple, tree.contexts.levels)), screen)
-        walk = partial(_walk_texts, per_worker(spark, head, tuple), shares)
+        walk = partial(_walk_texts, per_worker(spark, head, _indexed), shares)
         walked = docs.withColumn(part, map_texts(walk, PARTIAL_SCORE, slice_bytes=SLICE_BYTES))
         # Once written, these numbers cannot change, whichever tasks are retried.
         numbers = {row: F.monotonically_increasing_id(), portion: F.spark_partition_id() % PORTIONS}
@@ -199,17 +208,21 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
 
 
 def _word_totals(texts: DataFrame) -> DataFrame:
-    counts = texts.mapInArrow(_count_words, "phrase string, count long")
-    return counts.groupBy("phrase").agg(F.sum("count").alias("count"))
+    size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    shares = share_count(texts.sparkSession, size, TEXT_BYTES_PER_SHARE)
+    return _totals(texts, partial(_count_words, shares), min_count=1)
 
 
 def _phrase_totals(
     texts: DataFrame, shared: Callable[[], tuple], depth: int, shares: int, min_count: int
 ) -> DataFrame:
     """The phrases of ``depth`` + 1 tokens that occur at least ``min_count`` times."""
-    count = partial(_count_phrases, shared, depth, shares)
+    return _totals(texts, partial(_count_phrases, shared, depth, shares), min_count)
+
+
+def _totals(texts: DataFrame, count: Callable, min_count: int) -> DataFrame:
     return (
-        texts.mapInArrow(count, "share int, keys string, counts array<int>")
+        texts.mapInArrow(count, "share int, keys string, counts binary")
         .groupBy("share")
         .applyInArrow(lambda share: _add_counts(share, min_count), "phrase string, count long")
     )
@@ -226,7 +239,7 @@ def _entries(phrases: DataFrame, shares: int) -> DataFrame:
         "lift",
     )
     bundle = partial(_bundle_entries, shares)
-    return terms.mapInArrow(bundle, f"share int, keys string, {_SUM_ARRAYS}")
+    return terms.mapInArrow(bundle, f"share int, keys string, {_PACKED_SUMS}")
 
 
 def _rare_sums(wanted: DataFrame, entries: DataFrame) -> DataFrame:
@@ -235,7 +248,7 @@ def _rare_sums(wanted: DataFrame, entries: DataFrame) -> DataFrame:
         entries.unionByName(wanted, allowMissingColumns=True)
         .repartition("share")
         .sortWithinPartitions("share", F.asc_nulls_first("first_row"))
-        .mapInArrow(_match_shares, f"share long, row array<long>, {_SUM_ARRAYS}")
+        .mapInArrow(_match_shares, f"share long, row binary, {_PACKED_SUMS}")
         .groupBy("share")
         .applyInArrow(_add_sums, f"row long, {_SUM_COLUMNS}")
     )
@@ -302,19 +315,28 @@ def _nodes(contexts: DataFrame, shallower: list[DataFrame]) -> DataFrame:
             .withColumn("is_nested", F.coalesce("found", "is_nested"))
             .drop("suffix", "found")
         )
-    return nodes.selectExpr("context AS phrase", "seen AS count", "backoff AS lift", "is_nested")
-
-
-def _merged(parts: list[DataFrame]) -> DataFrame:
-    """One row per phrase, from its rows as a word, as a context's continuation and as a context."""
-    words = parts[0].withColumns({"lift": F.lit(0.0), "is_nested": F.lit(None).cast("boolean")})
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts[1:], words)
-    return rows.groupBy("phrase").agg(
-        (F.regexp_count("phrase", F.lit(" ")) + 1).alias("length"),
-        F.max("count").alias("count"),
-        F.zeroifnull(F.sum("lift")).alias("lift"),
-        (F.count("is_nested") > 0).alias("is_retained"),
-        (F.count_if("is_nested") > 0).alias("is_nested"),
+    return nodes.selectExpr("context AS phrase", "backoff", "is_nested")
+
+
+def _merged(
+    by_length: list[DataFrame], retained: list[DataFrame], is_frequent: Column
+) -> DataFrame:
+    """One row per phrase that is frequent, a word, a context's continuation or a context."""
+    parts = [level.withColumn("length", F.lit(length)) for length, level in enumerate(by_length, 1)]
+    for depth, contexts in enumerate(retained):
+        nodes = _nodes(contexts, retained[:depth])
+        parts[depth] = parts[depth].join(nodes.hint("shuffle_hash"), "phrase", "left")
+    no_node = {"backoff": F.lit(None).cast("double"), "is_nested": F.lit(None).cast("boolean")}
+    parts[-1] = parts[-1].withColumns(no_node)
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    is_retained = F.isnotnull("is_nested")
+    return rows.where(is_frequent | F.isnotnull("lift") | is_retained).select(
+        "phrase",
+        "length",
+        "count",
+        (F.zeroifnull("lift") + F.zeroifnull("backoff")).alias("lift"),
+        is_retained.alias("is_retained"),
+        F.coalesce("is_nested", F.lit(False)).alias("is_nested"),
     )
 
 
@@ -322,18 +344,29 @@ def _levels(frequent: DataFrame, codes: pa.Array, longest: int) -> list[Level]:
     phrases, levels = frequent.drop("count").toArrow(), []
     for length in range(1, longest + 1):
         level = phrases.filter(pc.field("length") == length)
+        keys = level["phrase"].combine_chunks()
         if length == 1:
-            level = level.take(places(codes, level["phrase"].combine_chunks()))
+            level, edges = level.take(places(codes, keys)), np.arange(len(codes))
+        else:
+            halves = pc.split_pattern(keys, " ", max_splits=1, reverse=True)
+            contexts = places(pc.list_element(halves, 0), levels[-1].keys)
+            edges = _edge_numbers(contexts, places(pc.list_element(halves, 1), codes), len(codes))
         columns = (level[name].to_numpy() for name in ("lift", "is_retained", "is_nested"))
-        levels.append(Level(level["phrase"].combine_chunks(), *columns))
+        levels.append(Level(level["phrase"].combine_chunks(), *columns, edges))
     return levels
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _edge_numbers(contexts: np.ndarray, symbols: np.ndarray, n_symbols: int) -> np.ndarray:
+    return contexts.astype(np.int64) * n_symbols + symbols
+
+
+def _count_words(shares: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["text"], SLICE_BYTES):
             tokens, _ = tokens_of(batch["text"][rows])
-            yield pa.record_batch(tokens.value_counts().flatten(), names=["phrase", "count"])
+            words, counts = tokens.value_counts().flatten()
+            counts = counts.to_numpy().astype(np.int32)
+            yield bundled(shares_of(word_hashes(words), shares), words, counts=counts)
 
 
 def _code_words(
@@ -363,35 +396,45 @@ def _count_phrases(
 
 def _add_counts(bundles: pa.Table, min_count: int) -> pa.Table:
     phrases = keys_in(bundles).dictionary_encode()
-    counts = np.bincount(phrases.indices.to_numpy(), values_in(bundles, "counts")).astype(np.int64)
+    counts = values_in(bundles, "counts", np.int32)
+    counts = np.bincount(phrases.indices.to_numpy(), counts).astype(np.int64)
     return pa.table({"phrase": phrases.dictionary, "count": counts}).filter(counts >= min_count)
 
 
+def _indexed(head: tuple) -> tuple:
+    """The broadcast part of the tree, with a hash table over the edges of each level."""
+    symbols, counts, levels, screen = head
+    levels = [Level(*level) for level in levels]
+    return symbols, counts, levels, [pd.Index(level.edges) for level in levels], screen
+
+
 def _walk_texts(shared: Callable[[], tuple], shares: int, texts: pa.Array) -> pa.Array:
     """What the frequent phrases add to each text's score, and the others that may add to it.
 
     The first text carries those others for all, each with the place of its own among ``texts``.
     """
-    symbols, counts, levels, screen = shared()
-    levels = [Level(*level) for level in levels]
+    symbols, counts, levels, indexes, screen = shared()
     cursor = Cursor(texts, symbols, levels[0].keys)
     per_text = partial(np.bincount, minlength=len(texts))
     lift, n_in_context = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
     rare_keys, rare_shares, rare_texts = [], [], []
+    reached, may_matter = cursor.symbols, True
     for depth, level in enumerate(levels):
         if depth:
             cursor.lengthen()
-            at = np.flatnonzero(cursor.passes(screen))
-            keys = cursor.keys(at)
-            found = places(keys, level.keys)
-        else:
-            at, found = np.arange(len(cursor.texts)), cursor.symbols
-        is_rare = found == ABSENT
-        rare_at = at[is_rare]
-        rare_keys.append(keys.filter(is_rare) if depth else cursor.keys(rare_at))
+            may_matter = cursor.passes(screen)
+            # A phrase is frequent only if it is so without its first word, and without its last.
+            goes_on = reached != ABSENT
+            at = np.flatnonzero(goes_on & np.roll(goes_on, 1) & (cursor.words_before >= depth))
+            edges = _edge_numbers(reached[at - 1], cursor.symbols[at], len(symbols))
+            reached = np.full_like(reached, ABSENT)
+            reached[at] = indexes[depth].get_indexer(edges)
+        rare_at = np.flatnonzero((reached == ABSENT) & may_matter)
+        rare_keys.append(cursor.keys(rare_at))
         rare_shares.append(shares_of(cursor.hashes[rare_at], shares))
         rare_texts.append(cursor.texts[rare_at].astype(np.int32))
-        owners, found = cursor.texts[at[~is_rare]], found[~is_rare]
+        at = np.flatnonzero(reached != ABSENT)
+        owners, found = cursor.texts[at], reached[at].astype(np.intp)
         if not depth:
             n_known, log_counts = per_text(owners), per_text(owners, np.log10(counts + 1)[found])
         lift += per_text(owners, level.lifts[found])
@@ -434,16 +477,17 @@ def _match_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _add_matches(wanted: pa.Table, entries: pa.Table) -> pa.RecordBatch:
     found = places(keys_in(wanted), keys_in(entries))
-    sizes = pc.list_value_length(wanted["texts"]).to_numpy()
-    rows = np.repeat(wanted["first_row"].to_numpy(), sizes) + values_in(wanted, "texts")
+    sizes = pc.binary_length(wanted["texts"]).to_numpy() // np.dtype(np.int32).itemsize
+    rows = np.repeat(wanted["first_row"].to_numpy(), sizes) + values_in(wanted, "texts", np.int32)
     rows, found = rows[found != ABSENT], found[found != ABSENT]
-    sums = _sums_by_row(rows, {name: values_in(entries, name)[found] for name in SUMS})
+    terms = {name: values_in(entries, name, kind).take(found) for name, kind in SUMS.items()}
+    sums = _sums_by_row(rows, terms)
     return listed(sums["row"] // TEXTS_PER_SHARE, **sums)
 
 
 def _add_sums(bundles: pa.Table) -> pa.Table:
-    terms = {name: values_in(bundles, name) for name in SUMS}
-    return pa.table(_sums_by_row(values_in(bundles, "row"), terms))
+    terms = {name: values_in(bundles, name, kind) for name, kind in SUMS.items()}
+    return pa.table(_sums_by_row(values_in(bundles, "row", np.int64), terms))
 
 
 def _sums_by_row(rows: np.ndarray, terms: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
