@@ -10,8 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.comparing import values
+from tests.comparing import plan_of, records, values
 from tests.llm.corpora import by_id, frame, land, lower, odd_corpus, words_in
+from waybill.llm import suffix_tree
+from waybill.llm.bundles import keys_in
+from waybill.llm.frames import staged
 from waybill.llm.phrases import Cursor, short_codes
 from waybill.llm.queries import language_model_scores
 from waybill.llm.suffix_tree import score_documents, train_suffix_tree
@@ -135,6 +138,52 @@ def test_many_shares_and_portions_give_the_same_scores_and_leave_no_working_tabl
     assert left == {"phrases", "walks", "sums"}
 
 
+def test_each_phrase_of_the_model_is_shuffled_for_one_portion_only(spark, monkeypatch):
+    shuffled, rare_sums = [], suffix_tree._rare_sums
+
+    def noting_entries(wanted, entries, *rest):
+        shuffled.extend(keys_in(entries.toArrow()).to_pylist())
+        return rare_sums(wanted, entries, *rest)
+
+    monkeypatch.setattr(suffix_tree, "_rare_sums", noting_entries)
+    docs = frame(spark, [(seed, phrased(seed)) for seed in range(50)])
+    tree = train_suffix_tree(docs, max_depth=1, min_probability=1)
+    score_documents(docs, tree)
+    assert sorted(shuffled) == values(tree.phrases, "phrase")
+
+
+def test_the_levels_of_the_model_are_put_together_without_a_shuffle(spark, monkeypatch):
+    plans = {}
+
+    def noting_plan(rows, job):
+        plans[job] = plan_of(rows)
+        return staged(rows, job)
+
+    monkeypatch.setattr(suffix_tree, "staged", noting_plan)
+    train_suffix_tree(frame(spark, [(seed, phrased(seed)) for seed in range(50)]))
+    assert "Exchange" not in plans["phrases"]
+
+
+def test_nested_contexts_count_once_and_odd_rows_are_each_scored_alone(spark):
+    # "to" and "one way to" are retained, while "way to" between them tells nothing new.
+    texts = ["one way to go", "no way to know"] * 60 + [f"way to place{n}" for n in range(30)]
+    texts += [None, "", " \n", "unseen", "to", None]
+    ids = [None, 1, 1] * (len(texts) // 3)
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    tree = train_suffix_tree(docs, min_probability=1)
+    nesting = dict(values(tree.phrases.where("is_retained"), "phrase", "is_nested"))
+    assert [nesting.get(key) for key in ("to", "way to", "one way to")] == [False, None, True]
+
+    found = records(score_documents(docs.selectExpr("*", "text AS original"), tree))
+    assert Counter((row["doc_id"], row["original"]) for row in found) == Counter(zip(ids, texts))
+    chance, _, _ = plain_model(texts)
+    for row in found:
+        tokens = (*words_in(lower(row["original"])), END)
+        chances = [chance(tokens[max(at - 3, 0) : at], token) for at, token in enumerate(tokens)]
+        assert row["score"] == pytest.approx(sum(map(log10, chances)))
+        assert row["n_in_context"] == sum(p != chance((), t) for p, t in zip(chances, tokens))
+
+
 def test_phrases_with_equal_hashes_are_counted_apart():
     cursor = Cursor(pa.array(["a b a b b b a"]), pa.array([], pa.string()), short_codes(0))
     cursor.lengthen()

@@ -49,13 +49,14 @@ from waybill.llm.phrases import (
 from waybill.llm.tasks import MEGABYTE, map_texts, per_worker, text_slices
 
 SLICE_BYTES = 4 * MEGABYTE
-# A task adds up about as many word counts at once as this much text gives.
+# A task takes about as many word counts, or phrases to look up, as this much text gives.
 TEXT_BYTES_PER_SHARE = 16 * MEGABYTE
 # What a task holds at once: of the phrases to be counted, of the model, and of the texts' sums.
 TOKENS_PER_SHARE = 1_000_000
 PHRASES_PER_SHARE = 250_000
 TEXTS_PER_SHARE = 1024
-# Texts meet the model in so many portions in turn, and only one portion's shuffle is on disk.
+# The model's shares meet the texts in so many portions in turn, so that each share is shuffled once
+# and only one portion's shuffle is on disk.
 PORTIONS = 4
 
 # What an occurrence of a phrase adds to the figures of its text.
@@ -64,6 +65,8 @@ _SUM_COLUMNS = "n_known int, n_in_context int, log_counts double, lift double"
 _PACKED_SUMS = ", ".join(f"{name} binary" for name in SUMS)
 
 RARE_BUNDLE = pa.struct({"share": pa.int32(), "keys": pa.string(), "texts": pa.binary()})
+# With a field of its own, each portion's bundles are read without those of the others.
+RARE_FIELDS = [f"rare_phrases_{portion}" for portion in range(PORTIONS)]
 PARTIAL_SCORE = pa.struct(
     {
         "n_tokens": pa.int64(),
@@ -71,7 +74,7 @@ PARTIAL_SCORE = pa.struct(
         "n_in_context": pa.int64(),
         "log_counts": pa.float64(),
         "lift": pa.float64(),
-        "rare_phrases": pa.list_(RARE_BUNDLE),
+        **dict.fromkeys(RARE_FIELDS, pa.list_(RARE_BUNDLE)),
     }
 )
 
@@ -146,22 +149,22 @@ def train_suffix_tree(
         encode = partial(_code_words, per_worker(spark, (symbols, codes), tuple))
         words = stage(vocabulary.mapInArrow(encode, "phrase string, count long"), "words")
 
-        by_length, retained = [words.withColumn("lift", F.lit(0.0))], []
+        words = words.withColumn("lift", F.lit(0.0))
+        at_root = {"chance": (F.col("count") + 1) / root_total, "in_context": F.lit(False)}
+        shorter, tested = words.where(takes_part).withColumns(at_root), []
         shares = share_count(spark, tokens, TOKENS_PER_SHARE)
-        shorter = words.where(takes_part).withColumn("chance", (F.col("count") + 1) / root_total)
         for depth in range(1, max_depth + 1):
             shared = per_worker(spark, (symbols, codes, screen_of(shorter)), tuple)
             counted = _phrase_totals(texts, shared, depth, shares, min_count)
             edges = stage(_with_expected(counted, shorter, depth), "edges")
             if edges.isEmpty():
                 break
-            contexts = stage(_retained(edges, shorter, root_total, smoothing), "contexts")
-            shorter = stage(_smoothed(edges, contexts, smoothing), "chances")
-            by_length.append(shorter)
-            retained.append(contexts)
-        phrases = staged(_merged(by_length, retained, is_frequent), "phrases")
+            contexts = stage(_retained(edges, shorter, depth, root_total, smoothing), "contexts")
+            shorter = stage(_smoothed(edges, contexts, depth, smoothing), "chances")
+            tested.append(contexts)
+        phrases = staged(_merged(words.where(~takes_part), tested, shorter, is_frequent), "phrases")
 
-    levels = _levels(phrases.where(is_frequent), codes, len(retained) + 1)
+    levels = _levels(phrases.where(is_frequent), codes, len(tested) + 1)
     head = Contexts(symbols, frequent["count"].to_numpy(), levels)
     return SuffixTree(phrases, tokens, distinct, head)
 
@@ -175,25 +178,29 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     itself, whatever its id, and an empty table stays empty.
     """
     spark = docs.sparkSession
-    working = [unused_name(docs, stem) for stem in ("row", "portion", "part", "rest")]
-    row, portion, part, rest = working
-    shares = share_count(spark, tree.phrases.count(), PHRASES_PER_SHARE)
+    working = [unused_name(docs, stem) for stem in ("row", "part", "rest")]
+    row, part, rest = working
+    shares_per_portion = max(
+        share_count(spark, tree.phrases.count(), PORTIONS * PHRASES_PER_SHARE),
+        share_count(spark, _text_bytes(docs), PORTIONS * TEXT_BYTES_PER_SHARE),
+    )
+    shares = PORTIONS * shares_per_portion
     with releasing_shuffles(spark), staging(spark) as stage:
         screen = screen_of(tree.phrases.where("length > 1 AND (lift != 0 OR is_retained)"))
         head = (*tree.contexts[:2], list(map(tuple, tree.contexts.levels)), screen)
         walk = partial(_walk_texts, per_worker(spark, head, _indexed), shares)
         walked = docs.withColumn(part, map_texts(walk, PARTIAL_SCORE, slice_bytes=SLICE_BYTES))
         # Once written, these numbers cannot change, whichever tasks are retried.
-        numbers = {row: F.monotonically_increasing_id(), portion: F.spark_partition_id() % PORTIONS}
-        walked = staged(walked.drop("text").withColumns(numbers), "walks")
+        numbered = walked.drop("text").withColumn(row, F.monotonically_increasing_id())
+        walked = staged(numbered, "walks")
 
         entries, sums = stage(_entries(tree.phrases, shares), "entries"), []
-        for number in range(PORTIONS):
-            wanted = walked.where(F.col(portion) == number)
-            wanted = wanted.select(F.col(row).alias("first_row"), F.inline(f"{part}.rare_phrases"))
-            sums.append(staged(_rare_sums(wanted, entries), "sums"))
-    rare = reduce(DataFrame.unionByName, sums)
-    rare = rare.select(F.col("row").alias(row), F.struct(*SUMS).alias(rest))
+        for portion, field in enumerate(RARE_FIELDS):
+            wanted = walked.select(F.col(row).alias("first_row"), F.inline(f"{part}.{field}"))
+            offered = entries.where(F.col("share") % PORTIONS == portion)
+            sums.append(staged(_rare_sums(wanted, offered, shares_per_portion), "sums"))
+    rare = reduce(DataFrame.unionByName, sums).groupBy(F.col("row").alias(row))
+    rare = rare.agg(F.struct(*(F.sum(name).alias(name) for name in SUMS)).alias(rest))
     total = {name: F.col(f"{part}.{name}") + F.zeroifnull(f"{rest}.{name}") for name in SUMS}
     root_total = tree.tokens + tree.distinct_tokens + 1
     base_score = total["log_counts"] - F.col(f"{part}.n_tokens") * log10(root_total)
@@ -207,9 +214,12 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     return with_fields(walked.join(rare, row, "left"), scores).drop(*working)
 
 
+def _text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+
+
 def _word_totals(texts: DataFrame) -> DataFrame:
-    size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    shares = share_count(texts.sparkSession, size, TEXT_BYTES_PER_SHARE)
+    shares = share_count(texts.sparkSession, _text_bytes(texts), TEXT_BYTES_PER_SHARE)
     return _totals(texts, partial(_count_words, shares), min_count=1)
 
 
@@ -242,11 +252,14 @@ def _entries(phrases: DataFrame, shares: int) -> DataFrame:
     return terms.mapInArrow(bundle, f"share int, keys string, {_PACKED_SUMS}")
 
 
-def _rare_sums(wanted: DataFrame, entries: DataFrame) -> DataFrame:
-    """What the ``wanted`` phrases add to each ``row``. In each share the ``entries`` go first."""
+def _rare_sums(wanted: DataFrame, entries: DataFrame, shares: int) -> DataFrame:
+    """What the ``wanted`` phrases of one portion add to each ``row``.
+
+    Each of the portion's ``shares`` has a task to itself, in which its ``entries`` go first.
+    """
     return (
         entries.unionByName(wanted, allowMissingColumns=True)
-        .repartition("share")
+        .repartitionById(shares, (F.col("share") / PORTIONS).cast("int"))
         .sortWithinPartitions("share", F.asc_nulls_first("first_row"))
         .mapInArrow(_match_shares, f"share long, row binary, {_PACKED_SUMS}")
         .groupBy("share")
@@ -258,81 +271,81 @@ def _last_words(phrase: str, number: int) -> Column:
     return F.substring_index(phrase, " ", -number)
 
 
+def _first_words(phrase: str, number: int) -> Column:
+    return F.substring_index(phrase, " ", number)
+
+
 def _with_expected(counted: DataFrame, shorter: DataFrame, depth: int) -> DataFrame:
-    """Add each phrase's ``context``, and the chance that its suffix gives to the last symbol."""
-    suffixes = shorter.select(F.col("phrase").alias("suffix"), F.col("chance").alias("expected"))
-    context = F.substring_index("phrase", " ", depth).alias("context")
-    return (
-        counted.withColumn("suffix", _last_words("phrase", depth))
-        .join(suffixes.hint("shuffle_hash"), "suffix")
-        .select("phrase", "count", "expected", context)
-    )
+    """Add the chance that each phrase's suffix gives to the last symbol.
+
+    The phrase's context ``is_nested`` if that chance comes from a retained context.
+    """
+    suffixes = shorter.selectExpr("phrase AS suffix", "chance", "in_context")
+    return counted.join(
+        suffixes.hint("shuffle_hash"), _last_words("phrase", depth) == F.col("suffix")
+    ).selectExpr("phrase", "count", "chance AS expected", "in_context AS is_nested")
 
 
-def _retained(edges: DataFrame, shorter: DataFrame, root_total: int, smoothing: float) -> DataFrame:
-    """The contexts that pass the divergence test, how often each was ``seen``, and its backoff."""
+def _retained(
+    edges: DataFrame, shorter: DataFrame, depth: int, root_total: int, smoothing: float
+) -> DataFrame:
+    """The ``shorter`` phrases, with a ``backoff`` and ``is_nested`` for those that are retained.
+
+    Those are the contexts that pass the divergence test. The others have nulls.
+    """
     count, seen = F.col("count"), F.col("seen")
-    followers = edges.groupBy("context").agg(
+    followers = edges.groupBy(_first_words("phrase", depth).alias("phrase")).agg(
         F.count("*").alias("followers"),
         F.sum("count").alias("count"),
         F.sum("expected").alias("expected"),
         F.sum(count * F.log(count / F.col("expected"))).alias("nats"),
+        F.bool_or("is_nested").alias("is_nested"),
     )
     # Symbols that follow a context fewer than min_count times are tested and smoothed as one.
     others = seen - count
     others_expected = F.greatest(1 - F.col("expected"), F.lit(sys.float_info.epsilon))
     divergence = F.col("nats") - count * F.log(seen)
     divergence += others * F.log(F.greatest(others, F.lit(1)) / (seen * others_expected))
+    passes = divergence > log(root_total) / 2 * F.col("followers")
     backoff = F.log10((others / others_expected + smoothing) / (seen + smoothing))
     return (
-        shorter.select(F.col("phrase").alias("context"), count.alias("seen"))
-        .join(followers.hint("shuffle_hash"), "context")
-        .where(divergence > log(root_total) / 2 * F.col("followers"))
-        .select("context", "seen", backoff.alias("backoff"))
+        shorter.select("phrase", "lift", count.alias("seen"))
+        .join(followers.hint("shuffle_hash"), "phrase", "left")
+        .select(
+            "phrase",
+            seen.alias("count"),
+            "lift",
+            F.when(passes, backoff).alias("backoff"),
+            F.when(passes, F.col("is_nested")).alias("is_nested"),
+        )
     )
 
 
-def _smoothed(edges: DataFrame, contexts: DataFrame, smoothing: float) -> DataFrame:
-    """Each phrase's ``chance`` and, if its context is retained, its ``lift`` over backing off."""
+def _smoothed(edges: DataFrame, contexts: DataFrame, depth: int, smoothing: float) -> DataFrame:
+    """Each phrase's ``chance`` and, if its context is retained, its ``lift`` over backing off.
+
+    It is ``in_context`` if its context or any suffix of that is retained.
+    """
+    retained = contexts.where(F.isnotnull("is_nested"))
+    retained = retained.selectExpr("phrase AS context", "count AS seen", "backoff")
+    is_context = _first_words("phrase", depth) == F.col("context")
     expected = F.col("expected")
     chance = (F.col("count") + smoothing * expected) / (F.col("seen") + smoothing)
-    return edges.join(contexts.hint("shuffle_hash"), "context", "left").select(
+    return edges.join(retained.hint("shuffle_hash"), is_context, "left").select(
         "phrase",
         "count",
         F.coalesce(chance, expected).alias("chance"),
         (F.log10(chance / expected) - F.col("backoff")).alias("lift"),
+        (F.isnotnull("context") | F.col("is_nested")).alias("in_context"),
     )
 
 
-def _nodes(contexts: DataFrame, shallower: list[DataFrame]) -> DataFrame:
-    """Retained contexts as phrases. A token follows each occurrence, and pays the backoff."""
-    nodes = contexts.withColumn("is_nested", F.lit(False))
-    for depth, level in enumerate(shallower, 1):
-        suffixes = level.select(F.col("context").alias("suffix"), F.lit(True).alias("found"))
-        nodes = (
-            nodes.withColumn("suffix", _last_words("context", depth))
-            .join(suffixes, "suffix", "left")
-            .withColumn("is_nested", F.coalesce("found", "is_nested"))
-            .drop("suffix", "found")
-        )
-    return nodes.selectExpr("context AS phrase", "backoff", "is_nested")
-
-
-def _merged(
-    by_length: list[DataFrame], retained: list[DataFrame], is_frequent: Column
-) -> DataFrame:
-    """One row per phrase that is frequent, a word, a context's continuation or a context."""
-    parts = [level.withColumn("length", F.lit(length)) for length, level in enumerate(by_length, 1)]
-    for depth, contexts in enumerate(retained):
-        nodes = _nodes(contexts, retained[:depth])
-        parts[depth] = parts[depth].join(nodes.hint("shuffle_hash"), "phrase", "left")
-    no_node = {"backoff": F.lit(None).cast("double"), "is_nested": F.lit(None).cast("boolean")}
-    parts[-1] = parts[-1].withColumns(no_node)
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+def _nodes(level: DataFrame, length: int, is_frequent: Column) -> DataFrame:
+    """The phrases that matter. A token follows each retained one, and pays the backoff."""
     is_retained = F.isnotnull("is_nested")
-    return rows.where(is_frequent | F.isnotnull("lift") | is_retained).select(
+    return level.where(is_frequent | F.isnotnull("lift") | is_retained).select(
         "phrase",
-        "length",
+        F.lit(length).alias("length"),
         "count",
         (F.zeroifnull("lift") + F.zeroifnull("backoff")).alias("lift"),
         is_retained.alias("is_retained"),
@@ -340,6 +353,17 @@ def _merged(
     )
 
 
+def _merged(
+    rare_words: DataFrame, tested: list[DataFrame], longest: DataFrame, is_frequent: Column
+) -> DataFrame:
+    """One row per phrase that is frequent, a word, a context's continuation or a context."""
+    untested = {"backoff": F.lit(None).cast("double"), "is_nested": F.lit(None).cast("boolean")}
+    levels = [*tested, longest.withColumns(untested)]
+    parts = [_nodes(level, length, is_frequent) for length, level in enumerate(levels, 1)]
+    parts.append(_nodes(rare_words.withColumns(untested), 1, is_frequent))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _levels(frequent: DataFrame, codes: pa.Array, longest: int) -> list[Level]:
     phrases, levels = frequent.drop("count").toArrow(), []
     for length in range(1, longest + 1):
@@ -442,13 +466,15 @@ def _walk_texts(shared: Callable[[], tuple], shares: int, texts: pa.Array) -> pa
 
     keys, owners = pa.concat_arrays(rare_keys), np.concatenate(rare_texts)
     rare = bundled(np.concatenate(rare_shares), keys, texts=owners).to_struct_array()
+    portions = rare.field("share").to_numpy() % PORTIONS
+    by_portion = (rare.filter(portions == portion) for portion in range(PORTIONS))
     fields = [
         np.diff(cursor.offsets),
         n_known,
         n_in_context,
         log_counts.astype(np.float64),
         lift,
-        pa.ListArray.from_arrays([0] + [len(rare)] * len(texts), rare),
+        *(pa.ListArray.from_arrays([0] + [len(each)] * len(texts), each) for each in by_portion),
     ]
     return pa.StructArray.from_arrays(fields, fields=list(PARTIAL_SCORE))
 
@@ -472,7 +498,8 @@ def _match_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             if is_entry[first]:
                 entries.append(bundles)
             elif entries:
-                yield _add_matches(bundles, pa.concat_tables(entries))
+                for rows in text_slices(batch["keys"][first:end], SLICE_BYTES):
+                    yield _add_matches(bundles[rows], pa.concat_tables(entries))
 
 
 def _add_matches(wanted: pa.Table, entries: pa.Table) -> pa.RecordBatch:
