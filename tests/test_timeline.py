@@ -7,7 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.comparing import plan_of, values
-from waybill.operators.timeline import HEAVY_ROWS_SETTING, Timeline, greatest, last, total
+from waybill.operators.timeline import HEAVY_ROWS_SETTING, Census, Timeline, greatest, last, total
 
 SCHEMA = "key string, time bigint, number bigint, value bigint"
 ORDER = ["time", "number"]
@@ -75,6 +75,16 @@ def test_no_chunk_holds_much_of_a_heavy_key(spark):
     assert max(values(timeline.rows.groupBy(timeline.chunk_columns).count(), "count")) < 100
 
 
+@pytest.mark.parametrize("size", [0, 3, 300_000])
+def test_a_census_counts_every_row_and_slot_and_lets_a_timeline_cut_the_heavy_key(spark, size):
+    rows = spark.range(size).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key")
+    census = Census.of(rows, F.col("key"), F.floor(F.col("id") / 2))
+    assert census.rows == size
+    assert census.slots == {number // 2 for number in range(size)}
+    cut = Timeline.of(rows, ["key"], ["id"], census).rows.where("is_heavy")
+    assert values(cut.select("key").distinct(), "key") == ([None] if size > 3 else [])
+
+
 def test_without_heavy_keys_there_is_one_shuffle_and_no_join(spark):
     timeline = timeline_with(spark, heavy_rows=100_000)
     rows = timeline.with_earlier(latest=last(F.col("value"))).distinct().rows

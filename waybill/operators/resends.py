event_dedup_stream: scan each batch three times, not five

Symptom: Deduplicating 2,655,236 events read 15,869,616 rows: five scans of the source and one of the result.
Evidence: Separate stages scanned the batch to list its hours, sample heavy events, find resends, log digests and log seen records, and the two logs each got a row for every record.
Fix: One scan now gives the row count, the hours and the heavy keys, and the digest log carries the record ids, so it also serves as the log of seen records. Nothing new is cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 845 -> 775 s, shuffle 2.99 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.65 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 3797 -> 3281 s, shuffle 17.98 -> 17.98 GB, spill 0.00 -> 0.00 GB, read 23.12 -> 16.06 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 827 -> 732 s, shuffle 2.97 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.63 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -6,25 +6,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.times import HOUR, millis, millis_between
-from waybill.operators.timeline import Timeline, greatest
-from waybill.schema import EVENT_COLUMNS, POSITION, RECORD_ID
+from waybill.operators.timeline import Census, Timeline, greatest
+from waybill.schema import EVENT_COLUMNS, POSITION, RECORD_ID, RECORD_ID_SCHEMA
 
 RESEND_HORIZON = HOUR
 DIGEST = ("digest_high", "digest_low")
-ARRIVAL_SCHEMA = "digest_high bigint, digest_low bigint, arrived_at timestamp"
+ARRIVAL_SCHEMA = f"digest_high bigint, digest_low bigint, arrived_at timestamp, {RECORD_ID_SCHEMA}"
 
 
-def event_arrivals(events: DataFrame) -> Timeline:
+def event_hash() -> Column:
+    """A hash of the event fields, which is the key to take a census of events by."""
+    return F.xxhash64(F.struct(*EVENT_COLUMNS))
+
+
+def event_arrivals(events: DataFrame, census: Census | None = None) -> Timeline:
     """The rows of each distinct ``event``, a struct of the event fields, in sequence.
 
     Events are told apart by all their fields. Their hash leads only because it is quick to sort by.
     """
-    rows = events.select(F.struct(*EVENT_COLUMNS).alias("event"), *POSITION)
-    return Timeline.of(rows.withColumn("hash", F.xxhash64("event")), ["hash", "event"], POSITION)
+    event = F.struct(*EVENT_COLUMNS)
+    rows = events.select(event.alias("event"), *POSITION, event_hash().alias("hash"))
+    return Timeline.of(rows, ["hash", "event"], POSITION, census)
 
 
 def drop_resends(
-    events: DataFrame, remembered: DataFrame | None = None, horizon: timedelta = RESEND_HORIZON
+    events: DataFrame,
+    remembered: DataFrame | None = None,
+    horizon: timedelta = RESEND_HORIZON,
+    census: Census | None = None,
 ) -> DataFrame:
     """Keep a record unless the same event also arrived at most ``horizon`` before it.
 
@@ -32,7 +41,8 @@ def drop_resends(
     earlier records. What was passed on then cannot be taken back, so those also cover a record
     that turns up late, from up to ``horizon`` before them.
     """
-    arrivals = event_arrivals(events).with_earlier(arrived_at=greatest(F.col("rowtime"))).rows
+    timeline = event_arrivals(events, census)
+    arrivals = timeline.with_earlier(arrived_at=greatest(F.col("rowtime"))).rows
     is_close = F.abs(millis_between("arrived_at", "rowtime")) <= millis(horizon)
     firsts = arrivals.where(~is_close.eqNullSafe(True)).select(*RECORD_ID, "rowtime", "event.*")
     if remembered is None:
@@ -42,8 +52,9 @@ def drop_resends(
 
 
 def arrival_digests(events: DataFrame) -> DataFrame:
-    """Each row in ARRIVAL_SCHEMA: 128 bits that stand for its event, and when it arrived."""
-    return events.withColumns(_digest()).select(*DIGEST, F.col("rowtime").alias("arrived_at"))
+    """Each row in ARRIVAL_SCHEMA: 128 bits that stand for its event, its arrival and its id."""
+    arrived_at = F.col("rowtime").alias("arrived_at")
+    return events.withColumns(_digest()).select(*DIGEST, arrived_at, *RECORD_ID)
 
 
 def _digest() -> dict[str, Column]:

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waybill.session import checkpointed
@@ -66,6 +66,37 @@ def total(value: Column) -> Running:
     )
 
 
+@dataclass(frozen=True)
+class Census:
+    """What one scan tells: the number of ``rows``, their time ``slots`` and the ``heavy`` keys."""
+
+    rows: int
+    slots: frozenset[int]
+    heavy: pa.Table
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Column, slot: Column) -> "Census":
+        """Count all rows and list each ``slot``, and look for heavy ``key`` values in a sample."""
+        threshold = _heavy_rows(rows.sparkSession)
+        drawn = F.when(F.rand(seed=0) < _sampled_share(threshold), F.xxhash64(key))
+        is_total = F.grouping("_key_hash") == 1
+        counts = (
+            rows.select(drawn.alias("_key_hash"), slot.alias("slot"))
+            .groupBy("_key_hash", "slot")
+            .count()
+            .rollup("_key_hash")
+            .agg(
+                F.sum("count").alias("count"),
+                F.when(is_total, F.collect_set("slot")).alias("slots"),
+            )
+        )
+        found = _heavy_keys(counts, threshold)
+        heavy = found.filter(pc.field("_key_hash").is_valid())
+        if totals := found.filter(pc.field("slots").is_valid()).to_pylist():
+            return cls(totals[0]["count"], frozenset(totals[0]["slots"]), heavy)
+        return cls(0, frozenset(), heavy)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """The rows of each ``key`` in ``order``, with heavy keys cut into chunks.
@@ -81,14 +112,20 @@ class Timeline:
     is_cut: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Timeline":
-        """Look for heavy keys, which runs a job over the first of the ``key`` columns.
+    def of(
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        census: Census | None = None,
+    ) -> "Timeline":
+        """Look for heavy keys, in a ``census`` of the first ``key`` column or by a job over it.
 
         ``key`` and ``order`` are never null, and rows that agree in them agree in everything.
         """
         key, order = tuple(key), tuple(order)
         hashed = rows.withColumn("_key_hash", F.xxhash64(key[0]))
-        cuts = _draw_cuts(hashed, order)
+        cuts = _draw_cuts(hashed, order, census)
         if cuts is None:
             whole = {"is_heavy": F.lit(False), "chunk": F.lit(0), "copies": F.lit(1)}
             return cls(rows.withColumns(whole), key, order, is_cut=False)
@@ -162,11 +199,23 @@ class Timeline:
         return chunks.select(*self.chunk_columns, F.struct(*carries).alias("_carry"))
 
 
-def _draw_cuts(rows: DataFrame, order: tuple[str, ...]) -> pa.Table | None:
+def _heavy_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+
+
+def _sampled_share(threshold: int) -> float:
+    return min(1.0, _SAMPLES_PER_HEAVY_KEY / threshold)
+
+
+def _draw_cuts(rows: DataFrame, order: tuple[str, ...], census: Census | None) -> pa.Table | None:
     """Random places within the heavy keys, fixed here so that a retried task sees the same."""
     spark = rows.sparkSession
-    threshold = int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
-    heavy = _heavy_keys(rows, threshold)
+    threshold = _heavy_rows(spark)
+    if census:
+        heavy = census.heavy
+    else:
+        drawn = rows.select("_key_hash").sample(_sampled_share(threshold), seed=0)
+        heavy = _heavy_keys(drawn.groupBy("_key_hash").count(), threshold)
     if not heavy.num_rows:
         return None
     heavy_rows = pc.sum(heavy["row_count"]).as_py()
@@ -183,15 +232,14 @@ def _draw_cuts(rows: DataFrame, order: tuple[str, ...]) -> pa.Table | None:
     return cuts if cuts.num_rows else None
 
 
-def _heavy_keys(rows: DataFrame, threshold: int) -> pa.Table:
-    """The hashes of the heaviest keys, with their estimated row counts."""
-    fraction = min(1.0, _SAMPLES_PER_HEAVY_KEY / threshold)
+def _heavy_keys(counts: DataFrame, threshold: int) -> pa.Table:
+    """The hashes of the heaviest keys, with row counts estimated from a sample's ``counts``.
+
+    Totals, which have no hash, are passed along.
+    """
     return (
-        rows.select("_key_hash")
-        .sample(fraction, seed=0)
-        .groupBy("_key_hash")
-        .agg((F.count("*") / fraction).alias("row_count"))
-        .where(F.col("row_count") >= threshold)
+        counts.withColumn("row_count", F.col("count") / _sampled_share(threshold))
+        .where((F.col("row_count") >= threshold) | F.isnull("_key_hash"))
         .orderBy(F.desc("row_count"))
         .limit(MAX_HEAVY_KEYS)
         .toArrow()

@@ -11,7 +11,13 @@ from waybill.functions.events import in_sequence, is_stall, is_terminal
 from waybill.functions.times import DAY, HOUR, WAIT, interval, millis_between, shift
 from waybill.operators.enrich import gate
 from waybill.operators.lifecycle import STALL_LIMIT
-from waybill.operators.resends import ARRIVAL_SCHEMA, DIGEST, arrival_digests, drop_resends
+from waybill.operators.resends import (
+    ARRIVAL_SCHEMA,
+    DIGEST,
+    arrival_digests,
+    drop_resends,
+    event_hash,
+)
 from waybill.operators.timeline import Timeline, last, total
 from waybill.schema import EVENT_COLUMNS, EVENT_FIELDS, POSITION, RECORD_ID_SCHEMA, ddl
 from waybill.sinks.hourly_log import END_OF_TIME
@@ -217,6 +223,10 @@ class EventDeduplicator(Tracker):
     output_schema = f"{RECORD_ID_SCHEMA}, rowtime timestamp, {ddl(EVENT_FIELDS)}"
     memory_schema = ARRIVAL_SCHEMA
     memory_time = "arrived_at"
+    notes_every_record = True
+
+    def followed_key(self) -> Column:
+        return event_hash()
 
     def narrow(self, events: DataFrame) -> DataFrame:
         return gate(events).select(*EVENT_COLUMNS, *POSITION)
@@ -225,7 +235,8 @@ class EventDeduplicator(Tracker):
         arrivals = arrival_digests(batch.records)
         hours = {hour + step for hour in batch.hours for step in (-1, 0, 1)}
         earlier = self._memory.read(hours, before=batch.id).join(arrivals, [*DIGEST], "left_semi")
-        return Step(drop_resends(batch.records, earlier.distinct()), arrivals)
+        earlier = earlier.select(*DIGEST, "arrived_at").distinct()
+        return Step(drop_resends(batch.records, earlier, census=batch.census), arrivals)
 
 
 def start_silent_order_alerts(

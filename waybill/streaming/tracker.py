@@ -11,10 +11,12 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.functions.times import HOUR, slot_of
+from waybill.operators.timeline import Census
 from waybill.schema import POSITION_FIELDS, RECORD_ID, ddl
 from waybill.session import caching, in_parallel
 from waybill.sinks.hourly_log import HourlyLog
@@ -30,9 +32,14 @@ class MicroBatch:
     id: int
     rows: DataFrame
     records: DataFrame
-    hours: Collection[int]
+    census: Census
     cache: Callable[[DataFrame], DataFrame]
 
+    @property
+    def hours(self) -> Collection[int]:
+        """The hours in which the rows arrived."""
+        return self.census.slots
+
 
 @dataclass(frozen=True)
 class Step:
@@ -53,14 +60,21 @@ class Tracker(ABC):
     memory_schema: str
     memory_time: str
     memory_key: Sequence[str] = ()
+    # A memory that files each record's id by its rowtime doubles as the log of seen records.
+    notes_every_record = False
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, path
         self._output = AppendTable(spark, f"{path}/output", self.output_schema)
-        self._seen = HourlyLog(spark, f"{path}/seen_records", ddl(POSITION_FIELDS), "rowtime")
         self._memory = HourlyLog(
             spark, f"{path}/memory", self.memory_schema, self.memory_time, self.memory_key
         )
+        positions = HourlyLog(spark, f"{path}/seen_records", ddl(POSITION_FIELDS), "rowtime")
+        self._seen = self._memory if self.notes_every_record else positions
+
+    def followed_key(self) -> Column:
+        """What the job sequences its rows by. Each batch's census names the heavy values."""
+        return F.col("order_id")
 
     @abstractmethod
     def narrow(self, events: DataFrame) -> DataFrame:
@@ -80,25 +94,27 @@ class Tracker(ABC):
         The rows are scanned several times rather than cached, which for Parquet input takes no
         longer and keeps a large backlog off local disks.
         """
-        per_hour = dict(rows.groupBy(slot_of("rowtime", HOUR)).count().collect())
-        if not per_hour:
+        census = Census.of(rows, self.followed_key(), slot_of("rowtime", HOUR))
+        if not census.rows:
             return
+        hours = census.slots
         with caching() as cache:
             records, landed_again = rows, 0
             # Copies share their rowtime, so only the batch's own hours can hold their originals.
-            if self._seen.periods(per_hour):
-                seen = self._seen.read(per_hour, before=batch_id).select(*RECORD_ID)
+            if self._seen.periods(hours):
+                seen = self._seen.read(hours, before=batch_id).select(*RECORD_ID)
                 again = cache(seen.join(rows, [*RECORD_ID], "left_semi").distinct())
                 if landed_again := again.count():
                     records = rows.join(again, [*RECORD_ID], "left_anti")
-            step = self.advance(MicroBatch(batch_id, rows, records, per_hour.keys(), cache))
-            in_parallel(
-                self._spark,
+            step = self.advance(MicroBatch(batch_id, rows, records, census, cache))
+            writes = [
                 lambda: self._output.append(step.output, batch_id),
-                lambda: self._memory.append(step.notes, batch_id, max(per_hour)),
-                lambda: self._seen.append(records, batch_id, max(per_hour)),
-            )
-        figures = {"rows": sum(per_hour.values()), "records_landed_again": landed_again}
+                lambda: self._memory.append(step.notes, batch_id, max(hours)),
+            ]
+            if not self.notes_every_record:
+                writes.append(lambda: self._seen.append(records, batch_id, max(hours)))
+            in_parallel(self._spark, *writes)
+        figures = {"rows": census.rows, "records_landed_again": landed_again}
         report_batch(self._spark, self._path, batch_id, {**figures, **step.figures})
 
     def read(self) -> DataFrame:
