@@ -5,7 +5,7 @@ import pytest
 from tests.comparing import assert_same_rows, run_sql, values
 from tests.samples import HOURS, at, event, frame, land, stall
 from waybill.operators.resends import arrival_digests, event_arrivals
-from waybill.operators.timeline import Census
+from waybill.operators.timeline import Census, Timeline
 from waybill.plans.catalog import QUERIES, sql_of
 from waybill.sinks.hourly_log import END_OF_TIME, HourlyLog
 from waybill.sinks.reports import read_batch_reports
@@ -14,7 +14,7 @@ from waybill.streaming import orders
 from waybill.streaming.runtime import finish
 
 
-@pytest.mark.parametrize("kind", [orders.EventDeduplicator])
+@pytest.mark.parametrize("kind", [orders.EventDeduplicator, orders.Completions])
 def test_a_backlog_is_scanned_three_times(spark, tmp_path, output, kind):
     rows = [event(0), stall(10), event(2 * HOURS, "DELIVERED")]
     events = stream_events(spark, land(tmp_path / "data", order_events=rows))
@@ -23,7 +23,7 @@ def test_a_backlog_is_scanned_three_times(spark, tmp_path, output, kind):
     assert [progress.numInputRows for progress in query.recentProgress] == [3 * len(rows)]
 
 
-@pytest.mark.parametrize("name", ["event_dedup_stream"])
+@pytest.mark.parametrize("name", ["event_dedup_stream", "order_completion_stream"])
 def test_nulls_copies_and_batches_without_a_usable_row_change_nothing(
     spark, tmp_path, output, name
 ):
@@ -39,6 +39,28 @@ def test_nulls_copies_and_batches_without_a_usable_row_change_nothing(
     assert [(each["rows"], each["records_landed_again"]) for each in reports] == [(2, 0), (3, 1)]
 
 
+def test_the_memory_is_written_once_the_output_has_filled_their_cache(spark, output, monkeypatch):
+    job, append, summaries_by_then = orders.Completions(spark, output), HourlyLog.append, {}
+
+    def noting_output(log, *arguments):
+        summaries_by_then[log.folder.path] = job.read().count()
+        append(log, *arguments)
+
+    monkeypatch.setattr(HourlyLog, "append", noting_output)
+    job.process(job.narrow(frame(spark, [event(0), event(10, "DELIVERED")])), 0)
+    assert summaries_by_then[f"{output}/memory"] == 1
+
+
+def test_a_heavy_order_is_summed_up_in_chunks(skewed_spark, output, monkeypatch):
+    cut, distinct = [], Timeline.distinct
+    monkeypatch.setattr(Timeline, "distinct", lambda own: cut.append(own.is_cut) or distinct(own))
+    job = orders.Completions(skewed_spark, output)
+    rows = [*map(stall, range(200)), event(200, "DELIVERED")]
+    job.process(job.narrow(frame(skewed_spark, rows)), 0)
+    assert cut == [True]
+    assert values(job.read(), "event_count", "stall_events") == [(201, 200)]
+
+
 def test_an_event_that_is_resent_very_often_is_cut_into_chunks(skewed_spark, output):
     rows = frame(skewed_spark, [event(seconds, event_timestamp=0) for seconds in range(200)])
     key = orders.EventDeduplicator(skewed_spark, output).followed_key()
